@@ -6,6 +6,7 @@ folders of which the highest is current. This needs a file system with atomic re
 checkpoints of Structured Streaming do.
 """
 
+import logging
 import posixpath
 import tempfile
 from collections.abc import Iterator
@@ -17,6 +18,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 LATEST = "latest"
 
 
@@ -102,10 +105,17 @@ def promote_model(spark: SparkSession, model_dir: str, version: str) -> None:
 def save_model(
     spark: SparkSession, model: PipelineModel, model_dir: str, version: str | None = None
 ) -> str:
-    """Store a model with its preprocessing under a new version and as latest."""
-    version = version or new_model_version()
-    with publishing(spark, f"{model_dir}/{version}") as staging:
-        model.save(staging)
+    """Store a model with its preprocessing under a version, by default the time, and as latest.
+
+    A version never changes. If a restarted job names one that it has already stored, that copy is
+    kept and only made the latest.
+    """
+    if version and exists(spark, f"{model_dir}/{version}"):
+        log.warning("Keeping the stored version %s in %s", version, model_dir)
+    else:
+        version = version or new_model_version()
+        with publishing(spark, f"{model_dir}/{version}") as staging:
+            model.save(staging)
     promote_model(spark, model_dir, version)
     return version
 
