@@ -43,26 +43,25 @@ UPSET_ORDERS = [
 SLAB_SIZE = 16_384
 
 
-def _count_ahead(orders: list[np.ndarray], is_counted: np.ndarray) -> np.ndarray:
-    """For each other row, the number of counted rows that precede it in every order."""
-    size = int(is_counted.sum())
-    bit_of_row = is_counted.cumsum() - 1
-    ahead_in_all = ~np.zeros((len(is_counted) - size, size // 64 + 1), dtype=np.uint64)
-    for order in orders:
-        words, bits = np.divmod(bit_of_row[order[is_counted[order]]], 64)
-        # Row k is the set of the first k counted rows.
-        prefixes = np.zeros((size + 1, ahead_in_all.shape[1]), dtype=np.uint64)
-        prefixes[np.arange(1, size + 1), words] = 1 << bits.astype(np.uint64)
-        np.bitwise_or.accumulate(prefixes, out=prefixes)
-        counted_so_far = np.empty_like(order)
-        counted_so_far[order] = is_counted[order].cumsum()
-        ahead_in_all &= prefixes[counted_so_far[~is_counted]]
-    return np.bitwise_count(ahead_in_all).sum(axis=1, dtype=np.int64)
-
-
 def _upsets_within_slabs(slabs: DataFrame, sort_keys: list[list[str]]) -> DataFrame:
     """Count the upsets whose two entries lie in the same slab, with bit sets in memory."""
 
+    def count_ahead(orders: list[np.ndarray], is_counted: np.ndarray) -> np.ndarray:
+        """For each other row, the number of counted rows that precede it in every order."""
+        size = int(is_counted.sum())
+        bit_of_row = is_counted.cumsum() - 1
+        ahead_in_all = ~np.zeros((len(is_counted) - size, size // 64 + 1), dtype=np.uint64)
+        for order in orders:
+            words, bits = np.divmod(bit_of_row[order[is_counted[order]]], 64)
+            # Row k is the set of the first k counted rows.
+            prefixes = np.zeros((size + 1, ahead_in_all.shape[1]), dtype=np.uint64)
+            prefixes[np.arange(1, size + 1), words] = 1 << bits.astype(np.uint64)
+            np.bitwise_or.accumulate(prefixes, out=prefixes)
+            counted_so_far = np.empty_like(order)
+            counted_so_far[order] = is_counted[order].cumsum()
+            ahead_in_all &= prefixes[counted_so_far[~is_counted]]
+        return np.bitwise_count(ahead_in_all).sum(axis=1, dtype=np.int64)
+
     def count(slab: pd.DataFrame) -> pd.DataFrame:
         heat = pd.factorize(slab["heat"])[0]
         moves_first = slab["moves_first"].to_numpy()
@@ -70,8 +69,8 @@ def _upsets_within_slabs(slabs: DataFrame, sort_keys: list[list[str]]) -> DataFr
         # Only entries of the same heat are ahead with the heats ascending and descending too.
         orders.append(np.lexsort([~moves_first, -heat]))
         upsets = np.empty(len(slab), dtype=np.int64)
-        upsets[~moves_first] = _count_ahead(orders, moves_first)
-        upsets[moves_first] = _count_ahead([order[::-1] for order in orders], ~moves_first)
+        upsets[~moves_first] = count_ahead(orders, moves_first)
+        upsets[moves_first] = count_ahead([order[::-1] for order in orders], ~moves_first)
         return slab[["creature_id", "worth"]].assign(upsets=upsets)
 
     return slabs.groupBy("slab").applyInPandas(count, "creature_id long, worth int, upsets long")
