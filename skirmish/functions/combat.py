@@ -171,6 +171,11 @@ def damage(
     return F.when(base.isNotNull(), F.greatest(rounded, F.lit(1.0))).cast("long")
 
 
+def example_damage(chart: TypeChart, attacker: Column, defender: Column) -> Column:
+    """The damage of a physical move that has the attacker's first type and its attack as power."""
+    return damage(chart, attacker, defender, attacker["attack"], attacker["type1"], F.lit(True))
+
+
 def duel_exposure(chart: TypeChart, defender: Column, move_type: Column) -> Column:
     """The chart's say in a duel: its entry against type1, if the defender has the move's type."""
     against_type1 = chart.factor(chart.code(move_type), chart.code(defender["type1"]))

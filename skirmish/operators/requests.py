@@ -13,6 +13,7 @@ from skirmish.functions.combat import (
     TypeChart,
     damage,
     duel_exposure,
+    example_damage,
     fighter,
     same_type_bonus,
     stat_differential,
@@ -126,8 +127,8 @@ def match_damage_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id",
         p1["creature_id"].alias("p1_id"),
         p2["creature_id"].alias("p2_id"),
-        damage(chart, p1, p2, p1["attack"], p1["type1"], F.lit(True)).alias("p1_damage"),
-        damage(chart, p2, p1, p2["attack"], p2["type1"], F.lit(True)).alias("p2_damage"),
+        example_damage(chart, p1, p2).alias("p1_damage"),
+        example_damage(chart, p2, p1).alias("p2_damage"),
     )
 
 

@@ -27,21 +27,32 @@ CACHE_SCHEMA = (
     "move_power int, move_priority int"
 )
 
-# The columns of a cache entry, and the key that each has in a JSON cache file.
-CACHE_FILE_KEYS = {
-    "is_found": "exists",
-    "move_name": "name",
-    "move_type": "type",
-    "damage_class": "damage_class",
-    "move_power": "power",
-    "move_priority": "priority",
+# The columns of a cache entry, each with its key in a JSON cache file and its type.
+ENTRY_FIELDS = {
+    "is_found": ("exists", "boolean"),
+    "move_name": ("name", "string"),
+    "move_type": ("type", "string"),
+    "damage_class": ("damage_class", "string"),
+    "move_power": ("power", "int"),
+    "move_priority": ("priority", "int"),
 }
-ENTRY_COLUMNS = list(CACHE_FILE_KEYS)
+ENTRY_COLUMNS = list(ENTRY_FIELDS)
 ENTRIES_PER_CACHE_FILE = 50_000
 
+# The parts of each JSON format that are read. The leaves stay variants until their type is checked.
+MOVE_BODY = (
+    "struct<name: variant, type: struct<name: variant>, damage_class: struct<name: variant>, "
+    "power: variant, priority: variant>"
+)
+SPECIES_BODY = "struct<moves: array<struct<move: struct<name: variant>>>>"
+CACHE_FILE = "map<string, map<string, variant>>"
+
+
+def _with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
+    """Add ``document``: the text read into a shape, or null unless it is one whole JSON object.
 
-def _with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: the text as a variant, or null unless it is exactly one JSON value."""
+    A part that does not fit the shape is null, and leaves the other parts as they are.
+    """
     # Spark's parser ignores whatever follows the first value. Parsed as the head of a list that
     # ends in the text's checksum, a text with such a tail fails or loses the checksum.
     checksum = F.crc32(text.cast("binary"))
@@ -49,15 +60,14 @@ def _with_document(rows: DataFrame, text: Column) -> DataFrame:
     is_whole = F.try_variant_get("framed", "$[1]", "long") == checksum
     return (
         rows.withColumn("framed", F.try_parse_json(framed))
-        .withColumn("document", F.when(is_whole, F.try_variant_get("framed", "$[0]", "variant")))
+        .withColumn("document", F.when(is_whole, F.try_variant_get("framed", "$[0]", shape)))
         .drop("framed")
     )
 
 
-def _json_field(document: Column | str, path: str, data_type: str) -> Column:
-    """The value at a path if it has this JSON type. A plain cast would accept "80" for 80."""
+def _typed(value: Column, data_type: str) -> Column:
+    """A variant's value if it has the matching JSON type. A plain cast would take "80" for 80."""
     json_type = {"string": "STRING", "int": "BIGINT", "boolean": "BOOLEAN"}[data_type]
-    value = F.try_variant_get(document, path, "variant")
     return F.when(F.schema_of_variant(value) == json_type, value.try_cast(data_type))
 
 
@@ -65,13 +75,14 @@ def parse_move_responses(responses: DataFrame) -> DataFrame:
     """Give each move response a ``verdict`` and, if it is 'found', the move's attributes."""
     status = F.col("http_status")
     attributes = {
-        "move_name": _json_field("document", "$.name", "string"),
-        "move_type": _json_field("document", "$.type.name", "string"),
-        "damage_class": _json_field("document", "$.damage_class.name", "string"),
-        "move_power": _json_field("document", "$.power", "int"),
-        "move_priority": _json_field("document", "$.priority", "int"),
+        "move_name": _typed(F.col("document.name"), "string"),
+        "move_type": _typed(F.col("document.type.name"), "string"),
+        "damage_class": _typed(F.col("document.damage_class.name"), "string"),
+        "move_power": _typed(F.col("document.power"), "int"),
+        "move_priority": _typed(F.col("document.priority"), "int"),
     }
-    parsed = _with_document(responses, F.when(status == 200, F.col("body"))).withColumns(attributes)
+    body = F.when(status == 200, F.col("body"))
+    parsed = _with_document(responses, body, MOVE_BODY).withColumns(attributes)
 
     is_found = F.isnotnull("move_name") & F.isnotnull("move_type") & F.isnotnull("damage_class")
     verdict = (
@@ -129,19 +140,14 @@ def settled_species(responses: DataFrame) -> DataFrame:
     Works on a stream as well as on a table.
     """
     status = F.col("http_status")
-    parsed = _with_document(responses, F.when(status == 200, F.col("body"))).withColumn(
-        "entries", F.try_variant_get("document", "$.moves", "array<variant>")
-    )
-    names = F.transform("entries", lambda entry: _json_field(entry, "$.move.name", "string"))
-    answer = F.struct(
-        "response_id",
-        (status == 200).alias("is_found"),
-        F.sort_array(F.array_distinct(F.array_compact(names))).alias("moves"),
-    )
-    is_conclusive = (status == 404) | F.isnotnull("entries")
+    names = F.transform("document.moves", lambda entry: _typed(entry["move"]["name"], "string"))
+    answer = F.struct("response_id", (status == 200).alias("is_found"), "moves")
+    is_conclusive = (status == 404) | F.isnotnull("moves")
     arrival = F.when(is_conclusive, F.struct("fetched_at", "response_id"))
     return (
-        parsed.groupBy(lookup_name("species_key").alias("species"))
+        _with_document(responses, F.when(status == 200, F.col("body")), SPECIES_BODY)
+        .withColumn("moves", F.sort_array(F.array_distinct(F.array_compact(names))))
+        .groupBy(lookup_name("species_key").alias("species"))
         .agg(F.min_by(answer, arrival).alias("answer"))
         .select(
             "species",
@@ -241,23 +247,16 @@ def unpack_cache_files(files: DataFrame) -> DataFrame:
     A file without entries keeps one row with a null slug; ``is_readable`` tells an empty cache
     from a broken one. An entry that does not say whether its move exists has a null ``is_found``.
     """
-    entries = F.col("document").try_cast("map<string, variant>")
+    fields = {
+        name: _typed(F.col("entry")[key], data_type)
+        for name, (key, data_type) in ENTRY_FIELDS.items()
+    }
     return (
-        _with_document(files, F.col("json_text"))
-        .withColumn("entries", entries)
-        .withColumn("is_readable", F.isnotnull("entries"))
-        .select("*", F.explode_outer("entries").alias("slug", "entry"))
-        .withColumns(
-            {
-                "is_found": _json_field("entry", "$.exists", "boolean"),
-                "move_name": _json_field("entry", "$.name", "string"),
-                "move_type": _json_field("entry", "$.type", "string"),
-                "damage_class": _json_field("entry", "$.damage_class", "string"),
-                "move_power": _json_field("entry", "$.power", "int"),
-                "move_priority": _json_field("entry", "$.priority", "int"),
-            }
-        )
-        .drop("json_text", "document", "entries", "entry")
+        _with_document(files, F.col("json_text"), CACHE_FILE)
+        .withColumn("is_readable", F.isnotnull("document"))
+        .select("*", F.explode_outer("document").alias("slug", "entry"))
+        .withColumns(fields)
+        .drop("json_text", "document", "entry")
     )
 
 
@@ -291,7 +290,7 @@ def cache_file_import(
 
     catalog = spark.read.parquet(f"{output_dir}/imported_catalog")
     shard_count = catalog.count() // ENTRIES_PER_CACHE_FILE + 1
-    entry = F.struct(*[F.col(name).alias(key) for name, key in CACHE_FILE_KEYS.items()])
+    entry = F.struct(*[F.col(name).alias(key) for name, (key, _) in ENTRY_FIELDS.items()])
     by_slug = F.map_from_entries(F.sort_array(F.collect_list(F.struct("slug", entry))))
     (
         catalog.groupBy(F.pmod(F.xxhash64("slug"), F.lit(shard_count)))

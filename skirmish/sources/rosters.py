@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from skirmish.functions.combat import STATS
 from skirmish.functions.text import lookup_name, squash, strip
-from skirmish.operators.cleaning import clean_creatures, first_rows
+from skirmish.operators.cleaning import ROSTER_COLUMNS, clean_creatures, first_rows
+from skirmish.operators.ordering import number_rows
 from skirmish.sources.catalog import settled_species
 from skirmish.sources.storage import current_revision, new_run_folder, next_revision, publishing
 
@@ -89,38 +90,42 @@ def read_headers(files: DataFrame) -> DataFrame:
 
 def read_records(headed_files: DataFrame) -> DataFrame:
     """One row per record after the header, numbered from 1. Empty lines are not records."""
-    records = F.regexp_extract_all("text", F.lit(RECORD), 0)
+    # Cells are cut before the explode, or each filter on them would cut them once more.
+    records = F.transform(
+        F.regexp_extract_all("text", F.lit(RECORD), 0),
+        lambda record, number: F.struct(
+            number.alias("record_no"), record.alias("record"), _cells(record).alias("cells")
+        ),
+    )
     return (
-        headed_files.select(
-            "file_id", "sent_at", "raw_header", "header",
-            F.posexplode(records).alias("record_no", "record"),
-        )
+        headed_files.select("file_id", "sent_at", "raw_header", "header", F.inline(records))
         .where(F.col("record_no") > 0)
-        .withColumn("cells", _cells(F.col("record")))
         .withColumn("is_too_long", F.size("cells") > F.size("header"))
     )
 
 
-def _cell_under(header_name: str, header: str = "header") -> Column:
+def _cell_under(header_name: Column | str, header: str = "header") -> Column:
     """The record's cell under a header; null if the record ends early or marks it as missing."""
     cell = F.get("cells", F.array_position(header, header_name).cast("int") - 1)
     return F.when(~cell.isin(MISSING_MARKS), cell)
 
 
 def clean_records(records: DataFrame) -> DataFrame:
-    """Type and clean the records that fit their header. Junk in a numeric cell counts as missing."""
-    numbers = {}
-    for name, data_type in ROSTER_HEADERS.values():
+    """Type and clean the records that fit their header. Junk in a numeric cell is missing."""
+    columns = []
+    for index, (name, data_type) in enumerate(ROSTER_HEADERS.values()):
+        cell = F.col("roster_cells")[index]
         if data_type == "double":
-            numbers[name] = F.regexp_extract(strip(name), DECIMAL_NUMBER, 0).try_cast("double")
+            cell = F.regexp_extract(strip(cell), DECIMAL_NUMBER, 0)
         elif data_type == "long":
-            numbers[name] = F.regexp_extract(strip(name), WHOLE_NUMBER, 1).try_cast("long")
+            cell = F.regexp_extract(strip(cell), WHOLE_NUMBER, 1)
+        columns.append(cell.try_cast(data_type).alias(name))
 
-    cells = [_cell_under(header).alias(name) for header, (name, _) in ROSTER_HEADERS.items()]
+    roster_cells = F.transform(F.lit(list(ROSTER_HEADERS)), lambda name: _cell_under(name))
     typed = (
         records.where(~F.col("is_too_long"))
-        .select("file_id", "sent_at", "record_no", *cells)
-        .withColumns(numbers)
+        .withColumn("roster_cells", roster_cells)
+        .select("file_id", "sent_at", "record_no", *columns)
     )
     return clean_creatures(typed)
 
@@ -167,6 +172,22 @@ def roster_csv_ingest(
     return spark.read.parquet(f"{output_dir}/roster_records")
 
 
+def roster_creature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster files as a creatures table, so that every other job can run on them.
+
+    Each file is a league, and creature_id numbers the records in the order in which they were sent.
+    """
+    files = read_headers(spark.read.parquet(f"{data_dir}/roster_files.parquet"))
+
+    records = clean_records(read_records(files.where(F.col("is_accepted"))))
+    in_order, _ = number_rows(records, "sent_at", "file_id", "record_no")
+    return in_order.select(
+        (F.col("position") + 1).alias("creature_id"),
+        F.col("file_id").alias("league_id"),
+        *ROSTER_COLUMNS,
+    )
+
+
 def roster_bad_cells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -175,29 +196,27 @@ def roster_bad_cells(
     files = read_headers(spark.read.parquet(f"{data_dir}/roster_files.parquet"))
     records = read_records(files.where(F.col("is_accepted")))
 
+    def check_number(header_name: Column) -> Column:
+        cell = _cell_under(header_name)
+        is_junk = ~F.col("is_too_long") & ~strip(cell).rlike(DECIMAL_NUMBER)
+        return F.struct(
+            header_name.alias("header_name"),
+            F.when(is_junk, "not_a_number").alias("problem"),
+            cell.alias("cell_text"),
+        )
+
     wrong_length = F.when(F.col("is_too_long"), "too_many_cells").when(
         F.size("cells") < F.size("header"), "too_few_cells"
     )
-    checks = [
-        F.struct(
-            F.lit("").alias("header_name"),
-            wrong_length.alias("problem"),
-            F.lit(None).cast("string").alias("cell_text"),
-        )
-    ]
-    for header, (_, data_type) in ROSTER_HEADERS.items():
-        if data_type != "string":
-            cell = _cell_under(header)
-            is_junk = ~F.col("is_too_long") & ~strip(cell).rlike(DECIMAL_NUMBER)
-            checks.append(
-                F.struct(
-                    F.lit(header).alias("header_name"),
-                    F.when(is_junk, "not_a_number").alias("problem"),
-                    cell.alias("cell_text"),
-                )
-            )
+    length_check = F.struct(
+        F.lit("").alias("header_name"),
+        wrong_length.alias("problem"),
+        F.lit(None).cast("string").alias("cell_text"),
+    )
+    numeric = [name for name, (_, data_type) in ROSTER_HEADERS.items() if data_type != "string"]
+    checks = F.concat(F.array(length_check), F.transform(F.lit(numeric), check_number))
     (
-        records.select("file_id", "record_no", F.inline(F.array(*checks)))
+        records.select("file_id", "record_no", F.inline(checks))
         .where(F.isnotnull("problem"))
         .write.parquet(f"{output_dir}/roster_problems")
     )
