@@ -67,9 +67,9 @@ def class_weights(labelled: DataFrame) -> dict[int, float]:
 
 
 def battle_examples(battles: DataFrame, creatures: DataFrame, chart: TypeChart) -> DataFrame:
-    """The usable battles as examples for the outcome model. The battles may be a stream."""
+    """Each usable battle, once, as an example for the outcome model."""
     return (
-        usable_battles(battles, creatures)
+        usable_battles(battles.distinct(), creatures)
         .withColumns(outcome_features(chart, F.col("p1"), F.col("p2")))
         .withColumn("outcome", F.col("p1_won").cast("int"))
         .select("battle_id", "fought_at", "outcome", "p1_species", "p2_species", *NUMERIC_FEATURES)
@@ -147,7 +147,7 @@ def stratified_battle_split(spark: SparkSession, data_dir: str, seed: int = 42)
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
 
     outcome = F.col("p1_won").cast("int").alias("outcome")
-    labelled = usable_battles(battles, creatures).select("battle_id", outcome)
+    labelled = usable_battles(battles.distinct(), creatures).select("battle_id", outcome)
     return split_by_class(labelled, "battle_id", seed)
 
 
@@ -157,7 +157,7 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
 
     outcome = F.col("p1_won").cast("int").alias("outcome")
-    labelled = usable_battles(battles, creatures).select("battle_id", outcome)
+    labelled = usable_battles(battles.distinct(), creatures).select("battle_id", outcome)
     weights = class_weights(labelled)
     weight = F.when(F.col("outcome") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
     return labelled.withColumn("class_weight", weight)
@@ -199,7 +199,7 @@ def rule_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
 
-    votes = usable_battles(battles, creatures).select(
+    votes = usable_battles(battles.distinct(), creatures).select(
         F.col("p1_won").cast("int").alias("outcome"),
         vote(chart, F.col("p1"), F.col("p2")).alias("prediction"),
     )
@@ -212,7 +212,7 @@ def rule_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
 
-    votes = usable_battles(battles, creatures).select(
+    votes = usable_battles(battles.distinct(), creatures).select(
         F.col("p1_won").cast("int").alias("outcome"),
         vote(chart, F.col("p1"), F.col("p2")).alias("prediction"),
     )

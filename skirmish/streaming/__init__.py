@@ -6,8 +6,9 @@ the same ``output_dir``, it resumes from its checkpoint there and reads only wha
 No job sets a watermark, because a row has to count once however late it comes. The ids seen so far
 therefore stay in the state store, for which a cluster should use the RocksDB provider.
 
-Stateful queries run without adaptive execution, which elsewhere splits hot join keys. Here
-``batch_bytes`` limits a micro-batch, and with it the rows that one key can bring to a task.
+Stateful queries run without adaptive execution, which is what splits the hot keys of a join. So a
+job that needs both runs as two queries: a stateless one joins the arrivals to the roster and logs
+the result, and a stateful one reads that log to drop the copies and aggregate.
 
 Source paths are written as patterns, such as ``{battles.parquet}``. A plain path has to be a
 folder, while a pattern also matches a table that is a single file.

@@ -21,13 +21,7 @@ from skirmish.operators.outcome_model import (
     predict_outcomes,
 )
 from skirmish.operators.requests import resolve_names
-from skirmish.sources.storage import (
-    ensure_checkpoint_dir,
-    exists,
-    new_run_folder,
-    promote_model,
-    publishing,
-)
+from skirmish.sources.storage import exists, new_run_folder, promote_model, publishing
 from skirmish.streaming import BATCH_BYTES
 from skirmish.streaming.requests import MATCH_REQUEST_SCHEMA
 from skirmish.streaming.upserts import merge_changes, newest_rows
@@ -262,9 +256,22 @@ def stream_rolling_rule_accuracy(
     )
 
     is_correct = vote(chart, F.col("p1"), F.col("p2")) == F.col("p1_won").cast("int")
+    votes = usable_battles(battles, creatures).select(
+        "battle_id", "fought_at", is_correct.alias("is_correct")
+    )
+    (
+        votes.writeStream.format("parquet")
+        .option("checkpointLocation", f"{output_dir}/checkpoints/checked_votes")
+        .trigger(availableNow=True)
+        .start(f"{output_dir}/checked_votes")
+        .awaitTermination()
+    )
+
     weeks = (
-        usable_battles(battles, creatures)
-        .select("fought_at", is_correct.alias("is_correct"))
+        spark.readStream.schema(votes.schema)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(f"{output_dir}/checked_votes")
+        .dropDuplicates(["battle_id"])
         .groupBy(F.window("fought_at", "7 days", "1 day"))
         .agg(F.count("*").alias("battle_count"), F.count_if("is_correct").alias("correct_count"))
         .select(
@@ -307,7 +314,6 @@ def stream_model_retraining(
     """
     output_dir = output_dir or new_run_folder(spark, "stream_model_retraining")
     model_dir, table_dir = f"{output_dir}/{OUTCOME_MODELS}", f"{output_dir}/retraining"
-    ensure_checkpoint_dir(spark)
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
     battles = (
@@ -343,11 +349,13 @@ def stream_model_retraining(
         return version, train_count, test_count, new, old, new > old
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
-        examples = split_by_time(batch.checkpoint())
         examples_dir = f"{table_dir}/examples/batch_id={batch_id}"
         if not exists(spark, examples_dir):
+            if batch_id > 0:
+                known = spark.read.parquet(f"{table_dir}/examples")
+                batch = batch.join(known, "battle_id", "left_anti")
             with publishing(spark, examples_dir) as staging:
-                examples.write.parquet(staging)
+                split_by_time(battle_examples(batch, creatures, chart)).write.parquet(staging)
 
         # The verdict is stored before it takes effect, so a replay cannot reach another one.
         verdict_dir = f"{table_dir}/ledger/batch_id={batch_id}"
@@ -360,8 +368,7 @@ def stream_model_retraining(
             promote_model(spark, model_dir, verdict.version)
 
     (
-        battle_examples(battles, creatures, chart)
-        .writeStream.foreachBatch(retrain)
+        battles.writeStream.foreachBatch(retrain)
         .option("checkpointLocation", f"{output_dir}/checkpoints/retraining")
         .trigger(availableNow=True)
         .start()

@@ -7,7 +7,7 @@ from skirmish.functions.combat import TypeChart
 from skirmish.functions.text import lookup_name, roster_name
 from skirmish.operators.outcome_model import latest_outcome_model, predict_matches
 from skirmish.operators.requests import score_attacks
-from skirmish.sources.storage import exists, new_run_folder, publishing
+from skirmish.sources.storage import new_run_folder
 from skirmish.streaming import BATCH_BYTES
 from skirmish.streaming.upserts import merge_changes
 
@@ -20,14 +20,10 @@ DAMAGE_REQUEST_SCHEMA = (
 )
 
 
-def stream_damage_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+def _scored_attacks(
+    spark: SparkSession, data_dir: str, output_dir: str, batch_bytes: int
 ) -> DataFrame:
-    """Answer each damage request exactly once, appending to ``damage_answers``."""
-    output_dir = output_dir or new_run_folder(spark, "stream_damage_scoring")
+    """Score the damage requests that have arrived, copies and all, and stream the results."""
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
     requests = (
@@ -36,8 +32,34 @@ def stream_damage_scoring(
         .parquet(f"{data_dir}/{{damage_requests.parquet}}")
     )
 
+    scored = score_attacks(requests, creatures, chart).select(
+        "request_id", "requested_at", "move_type", "damage"
+    )
+    (
+        scored.writeStream.format("parquet")
+        .option("checkpointLocation", f"{output_dir}/checkpoints/scored_attacks")
+        .trigger(availableNow=True)
+        .start(f"{output_dir}/scored_attacks")
+        .awaitTermination()
+    )
+    return (
+        spark.readStream.schema(scored.schema)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(f"{output_dir}/scored_attacks")
+    )
+
+
+def stream_damage_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Answer each damage request exactly once, appending to ``damage_answers``."""
+    output_dir = output_dir or new_run_folder(spark, "stream_damage_scoring")
+
     answers = (
-        score_attacks(requests, creatures, chart)
+        _scored_attacks(spark, data_dir, output_dir, batch_bytes)
         .select("request_id", "requested_at", "damage")
         .dropDuplicates(["request_id"])
     )
@@ -60,16 +82,10 @@ def stream_hourly_damage(
     """Keep ``hourly_damage`` current: requests and expected damage per UTC hour and move type."""
     output_dir = output_dir or new_run_folder(spark, "stream_hourly_damage")
     table_dir = f"{output_dir}/hourly_damage"
-    creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
-    chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
-    requests = (
-        spark.readStream.schema(DAMAGE_REQUEST_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(f"{data_dir}/{{damage_requests.parquet}}")
-    )
 
     totals = (
-        score_attacks(requests.dropDuplicates(["request_id"]), creatures, chart)
+        _scored_attacks(spark, data_dir, output_dir, batch_bytes)
+        .dropDuplicates(["request_id"])
         .fillna({"move_type": "None"})
         .groupBy(F.window("requested_at", "1 hour"), "move_type")
         .agg(
@@ -116,32 +132,34 @@ def stream_match_prediction(
         .parquet(f"{data_dir}/{{match_requests.parquet}}")
     )
 
-    scored = predict_matches(model, requests.dropDuplicates(["request_id"]), creatures, chart)
-    is_resolved, chance = F.col("is_resolved"), F.col("probability_p1_wins")
-    winner_id = F.when(chance > 0.5, F.col("p1_id")).otherwise(F.col("p2_id")).alias("winner_id")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch must be computed even if both tables have it, to commit its state.
-        batch.persist().count()
-        predictions = batch.where(is_resolved).select(
-            "request_id", "p1_id", "p2_id", chance, winner_id
-        )
-        unresolved = batch.where(~is_resolved).select("request_id", "p1_species", "p2_species")
-        for table, rows in [("match_predictions", predictions), ("unresolved_requests", unresolved)]:
-            batch_dir = f"{output_dir}/{table}/batch_id={batch_id}"
-            if not exists(spark, batch_dir):
-                with publishing(spark, batch_dir) as staging:
-                    rows.write.parquet(staging)
-        batch.unpersist()
-
+    scored = predict_matches(model, requests, creatures, chart)
     (
-        scored.writeStream.foreachBatch(store)
-        .option("checkpointLocation", f"{output_dir}/checkpoints/match_predictions")
+        scored.writeStream.format("parquet")
+        .option("checkpointLocation", f"{output_dir}/checkpoints/scored_matches")
         .trigger(availableNow=True)
-        .start()
+        .start(f"{output_dir}/scored_matches")
         .awaitTermination()
     )
-    return spark.read.parquet(f"{output_dir}/match_predictions").drop("batch_id")
+
+    arrivals = (
+        spark.readStream.schema(scored.schema)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(f"{output_dir}/scored_matches")
+    )
+    is_resolved, chance = F.col("is_resolved"), F.col("probability_p1_wins")
+    winner = F.when(chance > 0.5, F.col("p1_id")).otherwise(F.col("p2_id")).alias("winner_id")
+    predictions = arrivals.where(is_resolved).select("request_id", "p1_id", "p2_id", chance, winner)
+    unresolved = arrivals.where(~is_resolved).select("request_id", "p1_species", "p2_species")
+    for table, rows in [("match_predictions", predictions), ("unresolved_requests", unresolved)]:
+        (
+            rows.dropDuplicates(["request_id"])
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{output_dir}/checkpoints/{table}")
+            .trigger(availableNow=True)
+            .start(f"{output_dir}/{table}")
+            .awaitTermination()
+        )
+    return spark.read.schema(predictions.schema).parquet(f"{output_dir}/match_predictions")
 
 
 def stream_unknown_names(
@@ -168,13 +186,26 @@ def stream_unknown_names(
     request = ["request_id", "requested_at"]
     match_sides, attack_sides = ["p1_species", "p2_species"], ["attacker", "defender"]
     known = creatures.select(roster_name("species").alias("requested_name")).distinct()
-    counts = (
+    misses = (
         matches.unpivot(request, match_sides, "side", "typed")
         .unionByName(attacks.unpivot(request, attack_sides, "side", "typed"))
         .dropna(subset=["typed"])
-        .withColumn("requested_name", lookup_name("typed"))
-        # Known names go first, so that the state holds only the few unknown mentions.
-        .join(known, "requested_name", "left_anti")
+        .select(*request, "side", lookup_name("typed").alias("requested_name"))
+        .join(known.hint("rebalance"), "requested_name", "left_anti")
+    )
+    (
+        misses.writeStream.format("parquet")
+        .option("checkpointLocation", f"{output_dir}/checkpoints/unknown_mentions")
+        .trigger(availableNow=True)
+        .start(f"{output_dir}/unknown_mentions")
+        .awaitTermination()
+    )
+
+    # The sides' names differ between the logs, so they also keep the two series of ids apart.
+    counts = (
+        spark.readStream.schema(misses.schema)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(f"{output_dir}/unknown_mentions")
         .dropDuplicates(["request_id", "side"])
         .groupBy("requested_name")
         .agg(
