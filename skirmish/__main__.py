@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
         outputs = full_analysis_run(spark, arguments.data_dir, arguments.output_dir, arguments.seed)
         outputs.show(truncate=False)
         ranking = spark.read.parquet(f"{arguments.output_dir}/effectiveness_ranking")
-        ranking.select("rank", "species", "effectiveness_score", "win_rate").orderBy("rank").show(20)
+        ranking.select("rank", "species", "effectiveness_score", "win_rate").sort("rank").show(20)
 
 
 if __name__ == "__main__":

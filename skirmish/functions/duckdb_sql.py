@@ -49,7 +49,8 @@ def advantage(p1: str, p2: str) -> str:
 
 def differential(p1: str, p2: str, terms: int = 6) -> str:
     weighted = zip([0.3, 0.4, 0.3, 0.2, 0.2, 0.1], STATS[:terms])
-    return " + ".join(f"{weight}::DOUBLE * ({p1}.{stat} - {p2}.{stat})" for weight, stat in weighted)
+    leads = [f"{weight}::DOUBLE * ({p1}.{stat} - {p2}.{stat})" for weight, stat in weighted]
+    return " + ".join(leads)
 
 
 def vote(p1: str, p2: str, terms: int = 6) -> str:

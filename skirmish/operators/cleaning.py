@@ -84,7 +84,7 @@ def _missing_counts(creatures: DataFrame) -> list[Column]:
 def creature_cleaning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate and clean the roster, write it to ``clean_creatures`` and return what was written."""
+    """Validate and clean the roster, and write it to ``clean_creatures``."""
     output_dir = output_dir or new_run_folder(spark, "creature_cleaning")
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
 

@@ -364,7 +364,10 @@ WITH {ROSTER}, {SCORES}
 SELECT creature_id, {each_stat("weighted_{stat}")}, stat_score FROM scores
 """
 
-EFFECTIVENESS_RANKING_EXACT = f"WITH {ROSTER}, {RANKING} SELECT * EXCLUDE (type1, type2) FROM ranking"
+EFFECTIVENESS_RANKING_EXACT = f"""
+WITH {ROSTER}, {RANKING}
+SELECT * EXCLUDE (type1, type2) FROM ranking
+"""
 
 TOP_EFFECTIVE_CREATURES = f"""
 WITH {ROSTER}, {RANKING}
@@ -403,8 +406,8 @@ margins AS (
     FROM species p1 JOIN species p2 ON p1.species <> p2.species
 )
 SELECT species,
-       (row_number() OVER (PARTITION BY species ORDER BY round(margin, 9) DESC, creature_id))::INTEGER
-           AS place,
+       (row_number() OVER (PARTITION BY species ORDER BY round(margin, 9) DESC, creature_id))
+           ::INTEGER AS place,
        counter_species, margin
 FROM margins QUALIFY place <= 3
 """

@@ -5,6 +5,7 @@ other move. The filters work on the roster as loaded, where a missing list has n
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from skirmish.sources.storage import new_run_folder, next_revision, publishing
 
 log = logging.getLogger(__name__)
 
+Rules = Mapping[str, list[str]]
+
 # The parts of a name that tag a move without power. The first tag that matches wins.
 TAG_KEYWORDS = {
     "physical_setup": ["swords-dance", "dragon-dance", "bulk-up"],
@@ -128,7 +131,7 @@ def move_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.join(counts, "verdict", "left").fillna(0)
 
 
-def tag_moves(catalog: DataFrame) -> DataFrame:
+def tag_moves(catalog: DataFrame, tag_keywords: Rules = TAG_KEYWORDS) -> DataFrame:
     """Add ``tag`` to the moves that exist. One with power is an attack, whatever its name says."""
     by_class = F.when(F.col("damage_class") == "physical", "physical_attack").when(
         F.col("damage_class") == "special", "special_attack"
@@ -136,7 +139,7 @@ def tag_moves(catalog: DataFrame) -> DataFrame:
     by_name = F.coalesce(
         *[
             F.when(F.col("move_name").contains(keyword), tag)
-            for tag, keywords in TAG_KEYWORDS.items()
+            for tag, keywords in tag_keywords.items()
             for keyword in keywords
         ]
     )
@@ -153,26 +156,32 @@ def move_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("slug", "damage_class", "move_power", "tag")
 
 
-def _role(tags: str) -> Column:
+def _role(tags: str, role_tags: Rules = ROLE_TAGS) -> Column:
     """The role for an array of tags, which may be null."""
     filled = [
         F.when(F.size(F.array_intersect(tags, F.lit(needed))) == len(needed), role)
-        for role, needed in ROLE_TAGS.items()
+        for role, needed in role_tags.items()
     ]
     return F.coalesce(*filled, F.lit(FALLBACK_ROLE))
 
 
-def assign_roles(creatures: DataFrame, catalog: DataFrame) -> DataFrame:
+def assign_roles(
+    creatures: DataFrame,
+    catalog: DataFrame,
+    tag_keywords: Rules = TAG_KEYWORDS,
+    role_tags: Rules = ROLE_TAGS,
+) -> DataFrame:
     """Add ``parsed_moves`` and ``role`` to the clean roster."""
     parsed = creatures.withColumn("parsed_moves", move_tokens("moves"))
     slugs = F.array_distinct(F.transform("parsed_moves", move_slug))
     tags = (
         parsed.select("creature_id", F.explode(slugs).alias("slug"))
-        .join(tag_moves(catalog).where(F.isnotnull("tag")), "slug")
+        .join(tag_moves(catalog, tag_keywords).where(F.isnotnull("tag")), "slug")
         .groupBy("creature_id")
         .agg(F.collect_set("tag").alias("tags"))
     )
-    return parsed.join(tags, "creature_id", "left").withColumn("role", _role("tags")).drop("tags")
+    tagged = parsed.join(tags, "creature_id", "left")
+    return tagged.withColumn("role", _role("tags", role_tags)).drop("tags")
 
 
 def role_classification(

@@ -151,7 +151,7 @@ def best_move_duels(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("move_power").alias("power"))
         .groupBy("species")
         .agg(F.collect_list(F.struct("move_type", "damage_class", "power")).alias("arsenal"))
-        .hint("rebalance")
+        .hint("rebalance")  # lets adaptive execution split a popular name in the joins
     )
 
     def best_hit(attacker: Column, defender: Column, arsenal: str) -> Column:

@@ -97,7 +97,7 @@ def _net_upsets(entries: DataFrame, slab_size: int) -> DataFrame:
             slabs.groupBy("heat")
             .agg(F.min("slab").alias("first_slab"), (F.max("slab") - F.min("slab")).alias("span"))
             .where(F.col("span") > 0)
-            .hint("rebalance")
+            .hint("rebalance")  # lets adaptive execution split a large heat in the join
         )
         leaf = F.col("slab") - F.col("first_slab")
         entries = (
@@ -133,10 +133,13 @@ def _might(side: Column) -> Column:
 
 
 def _polarity(side: Column) -> Column:
-    """1 for an ordinary duellist, 0 if it neither deals nor takes hits, -1 if negative values
-    turn the order of might round."""
-    takes_hits = side["exposure"] != 0
-    return F.signum(F.when(takes_hits, side["exposure"] * side["defence"]).otherwise(side["attack"]))
+    """Which way the order of might runs for this duellist.
+
+    Ordinarily 1. It is 0 if the duellist neither deals nor takes damage, so that all its hits tie,
+    and -1 if a negative number turns the order round.
+    """
+    damage_taken = side["exposure"] * side["defence"]
+    return F.signum(F.when(damage_taken != 0, damage_taken).otherwise(side["attack"]))
 
 
 def _knockout_attack(attacker: Column, defender: Column, direction: Column) -> Column:
@@ -229,7 +232,8 @@ def play_round_robin(species: DataFrame, chart: TypeChart, slab_size: int = SLAB
     players = (
         species.withColumn("own", fighter())
         .select("pool", "species", "creature_id", duellist(chart, own).alias("own"))
-        .withColumn("own", own.withField("might", _might(own)).withField("polarity", _polarity(own)))
+        .withColumn("own", own.withField("might", _might(own)))
+        .withColumn("own", own.withField("polarity", _polarity(own)))
     )
     # At equal speed p2, the higher id, moves first.
     moving_order = [own["speed"].desc(), F.desc("creature_id")]

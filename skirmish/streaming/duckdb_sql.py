@@ -52,7 +52,8 @@ BATTLE_STANDINGS = f"""
 WITH {ROSTER}, {APPEARANCES},
 forms AS (
     SELECT creature_id, count(*) AS battle_count, count(*) FILTER (won) AS win_count,
-           string_split(string_agg(if(won, 'W', 'L'), '' ORDER BY fought_at, battle_id), 'L') AS runs,
+           string_split(string_agg(if(won, 'W', 'L'), '' ORDER BY fought_at, battle_id), 'L')
+               AS runs,
            timezone('UTC', max(fought_at)) AS last_fought_at
     FROM appearances GROUP BY creature_id
 )

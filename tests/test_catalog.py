@@ -8,6 +8,7 @@ from skirmish.sources import catalog, storage
 from tests.tables import at, creature, move_body, species_body, write_tables
 
 JAB = ("jab", True, "jab", "ash", "physical", 80, 0)
+GONE = ("gone", False, "gone", None, None, None, None)
 
 
 def test_only_one_whole_object_with_string_fields_is_an_answer(spark, tmp_path):
@@ -32,7 +33,7 @@ def test_refresh_starts_from_nothing_and_never_changes_a_stored_slug(spark, tmp_
     write_tables(data_dir, move_responses=late)
     for _ in range(2):
         stored = catalog.move_cache_refresh(spark, data_dir, str(tmp_path))
-        assert sorted(stored.collect()) == [("gone", False, "gone", *[None] * 4, True), (*JAB, True)]
+        assert sorted(stored.collect()) == [(*GONE, True), (*JAB, True)]
 
 
 def test_a_second_repair_changes_nothing(spark, odd_dir, tmp_path):

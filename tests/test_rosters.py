@@ -19,7 +19,8 @@ RECORD = '0,Ember,Ash,,Glow,,,50,64,60,80,50,70,50,90,400,8.5,0.6,Étin,Field,,"
 # Made-up files, each damaged on purpose.
 ODD_FILES = [
     f"{HEADER}\n{RECORD}\n\n{RECORD}\n{RECORD},one too many\n3,Short,Tide\n   \n\"\"",
-    f"\r\n\r\n{HEADER.replace('Type2,Ab', ' Tyep2 ,Ab')},Notes\r\n{RECORD},\"say \"\"hi\"\",\r\nok\"\r\n",
+    f"\r\n\r\n{HEADER.replace('Type2,Ab', ' Tyep2 ,Ab')},Notes\r\n"
+    f'{RECORD},"say ""hi"",\r\nok"\r\n',
     f'{HEADER}\n7.0,\xa0NÉW ,NA,"null",,,, 45.0 ,12kg,-3,1e3,+4,"1,5", NA,.5,,nan,Infinity,,,,None',
     f"{HEADER}\n7.5,N/A,{'x' * 50_000},5\" tall,\"{'a,' * 20_000}\"",
     ",".join(reversed(ROSTER_HEADERS)) + ",notes,\nu-turn" + "," * 20 + "néw,9,lower,nameless",
@@ -35,7 +36,8 @@ ODD_FILES = [
 def odd_files_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_files")
     for file_id, text in enumerate(ODD_FILES):
-        write_tables(folder, roster_files=[(file_id, "r.csv", at(-file_id), text.encode("latin-1"))])
+        file = (file_id, "roster.csv", at(-file_id), text.encode("latin-1"))
+        write_tables(folder, roster_files=[file])
     return write_tables(
         folder,
         creatures=[creature(2, "ember", hp=1), creature(1, " Ember", hp=None), creature(3, "old")],

@@ -65,8 +65,9 @@ def test_pairs_need_two_creatures(spark, tmp_path):
 
 def test_bracket_draw(spark, tmp_path, spread_out):
     creatures = [creature(number, f" No {number % 7}") for number in range(2001)]
+    data_dir = write_tables(tmp_path, creatures=creatures)
 
-    pairs = sorted(tournaments.bracket_draw(spark, write_tables(tmp_path, creatures=creatures)).collect())
+    pairs = sorted(tournaments.bracket_draw(spark, data_dir).collect())
 
     assert [pair.pair_no for pair in pairs] == list(range(1, 1001))
     assert len({pair.p1_id for pair in pairs} | {pair.p2_id for pair in pairs}) == 2000
@@ -111,7 +112,14 @@ def test_battle_split(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("losses", "wins", "expected"),
-    [(2, 2, [1, 0]), (2, 3, [0, 1]), (2, 6, [1, 1]), (0, 6, [0, 2]), (31, 9, [6, 2]), (1, 0, [1, 0])],
+    [
+        (2, 2, [1, 0]),
+        (2, 3, [0, 1]),
+        (2, 6, [1, 1]),
+        (0, 6, [0, 2]),
+        (31, 9, [6, 2]),
+        (1, 0, [1, 0]),
+    ],
 )
 def test_a_spare_test_row_goes_to_the_larger_remainder(spark, losses, wins, expected):
     labelled = spark.createDataFrame(enumerate([0] * losses + [1] * wins), "id long, outcome int")

@@ -79,7 +79,7 @@ def test_a_battle_answers_from_the_same_instant_to_24_hours_later(spark, tmp_pat
 
 def test_only_a_better_model_becomes_latest(spark, tmp_path, stop_after_second_batch):
     output_dir, model_dir = f"{tmp_path}/out", f"{tmp_path}/out/models/outcome"
-    creatures = [creature(number, f"no {number}", hp=10 + 200 * (number % 2)) for number in range(8)]
+    creatures = [creature(n, f"no {n}", hp=10 + 200 * (n % 2)) for n in range(8)]
     data_dir = write_tables(tmp_path / "in", creatures=creatures, type_chart=CHART)
     # The weaker side always wins, so the first challenger beats the vote and cannot be bettered.
     results = [(n, at(n), n % 8, (n + 3) % 8, n % 2 == 0) for n in range(200)]

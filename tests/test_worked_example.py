@@ -4,6 +4,7 @@ import pytest
 
 from skirmish.functions.combat import TypeChart
 from skirmish.operators import cleaning, moves, ranking, requests, tournaments
+from skirmish.plans.csv_import import DEFAULT_TYPE_CHART
 from tests.tables import STATS, at, creature, write_tables
 
 CREATURES = [
@@ -16,19 +17,6 @@ CREATURES = [
     ("gale", "Ice", "Flying", 50, (60, 50, 60, 90, 90, 90), "aqua-beam"),
 ]
 
-# For each attacking type: the types that it hits twice as hard, half as hard, and not at all.
-CHART = {
-    "Normal": ("", "Rock", "Ghost"),
-    "Fire": ("Grass Ice", "Fire Water Rock", ""),
-    "Water": ("Fire Rock", "Water Grass", ""),
-    "Grass": ("Water Rock", "Fire Grass Poison Flying", ""),
-    "Ice": ("Grass Flying", "Fire Water Ice", ""),
-    "Poison": ("Grass", "Poison Rock Ghost", ""),
-    "Flying": ("Grass", "Rock", ""),
-    "Rock": ("Fire Ice Flying", "", ""),
-    "Ghost": ("Ghost", "", "Normal"),
-}
-
 MOVES = [
     ("flame-hit", "fire", "physical", 80),
     ("aqua-beam", "water", "special", 90),
@@ -52,8 +40,8 @@ def data_dir(tmp_path_factory):
         ],
         type_chart=[
             (attack_type, defend_type, multiplier)
-            for attack_type, targets in CHART.items()
-            for multiplier, defend_types in zip((2.0, 0.5, 0.0), targets)
+            for attack_type, targets in DEFAULT_TYPE_CHART.items()
+            for multiplier, defend_types in targets.items()
             for defend_type in defend_types.split()
         ],
         move_cache=[(slug, True, slug, *attributes, 0) for slug, *attributes in MOVES],
@@ -67,7 +55,9 @@ def data_dir(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("job", [ranking.effectiveness_ranking, ranking.effectiveness_ranking_exact])
+@pytest.mark.parametrize(
+    "job", [ranking.effectiveness_ranking, ranking.effectiveness_ranking_exact]
+)
 def test_ranking(spark, data_dir, job):
     ranked = job(spark, data_dir).orderBy("rank").collect()
 
