@@ -267,7 +267,7 @@ def cache_file_import(
 
     Writes the table ``imported_catalog``, the list ``unreadable_cache_files``, and the catalog in
     the files' own format to ``imported_catalog_json``. Each text file there is one JSON object of
-    limited size, and ``unpack_cache_files`` reads it back.
+    limited size. Returns the entries as loaded back from those, each with the file it came from.
     """
     output_dir = output_dir or new_run_folder(spark, "cache_file_import")
     entries = unpack_cache_files(spark.read.parquet(f"{data_dir}/cache_files.parquet")).persist()
@@ -299,7 +299,10 @@ def cache_file_import(
         .write.option("maxRecordsPerFile", 1)
         .text(f"{output_dir}/imported_catalog_json")
     )
-    return catalog
+
+    saved = spark.read.text(f"{output_dir}/imported_catalog_json").toDF("json_text")
+    origins = catalog.select("slug", "cache_file_id", "file_count")
+    return unpack_cache_files(saved).join(origins, "slug").select(catalog.columns)
 
 
 def fetch_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

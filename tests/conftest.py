@@ -41,11 +41,12 @@ def settings(spark):
 
 @pytest.fixture
 def spread_out(settings):
-    """Plan small tables as if they were large: no automatic broadcasts, no merged partitions."""
+    """Plan small tables as if they were large: no broadcasts, many partitions and batches."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
         }
     )
 
