@@ -10,6 +10,10 @@ that it suffers, plus those that it causes. An upset takes three things:
 
 Each compares a number of one duellist with a number of the other. Counting upsets is therefore
 counting the pairs that lie the same way round in three sort orders, which takes n log^2 n work.
+
+The counting works on *entries*: a duellist enters once as a first mover and once as a second, with
+its three numbers and with what an upset is *worth* to its wins. Only entries of the same *heat* are
+compared. A *build* is a combination of attack, defence, bonus and exposure.
 """
 
 from functools import reduce

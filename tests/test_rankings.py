@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.combat import TypeChart
 from skirmish.operators import battles, duckdb_sql, ranking, round_robin
 from skirmish.operators.ordering import number_rows, with_running_totals
-from tests.expected import Roster, assert_same_rows, run_sql
+from tests.expected import Roster, assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import CHART, creature, write_tables
 
 
@@ -70,6 +70,14 @@ def test_ranking_needs_two_names(spark, tmp_path):
     assert sorted(exact) == [(1, "ember", 0, 0, 0.0, 0.0, 1), (2, "ember", 0, 0, 0.0, 0.0, 2)]
 
 
+def test_the_exact_ranking_with_fewer_ranges_than_partitions(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_OPENING_COUNTS", 70)
+
+    ranked = ranking.effectiveness_ranking_exact(spark, odd_dir)
+
+    assert_matches_sql(ranked, duckdb_sql.EFFECTIVENESS_RANKING_EXACT, odd_dir)
+
+
 def test_tiers(spark, odd_dir, spread_out):
     roster = Roster(odd_dir)
     pool, tier, expected = roster.rows, 1, {}
