@@ -15,7 +15,13 @@ from skirmish.functions.text import lookup_name, squash, strip
 from skirmish.operators.cleaning import ROSTER_COLUMNS, clean_creatures, first_rows
 from skirmish.operators.ordering import number_rows
 from skirmish.sources.catalog import settled_species
-from skirmish.sources.storage import current_revision, new_run_folder, next_revision, publishing
+from skirmish.sources.storage import (
+    current_revision,
+    ensure_checkpoint_dir,
+    new_run_folder,
+    next_revision,
+    publishing,
+)
 
 log = logging.getLogger(__name__)
 
@@ -223,6 +229,19 @@ def roster_bad_cells(
     return spark.read.parquet(f"{output_dir}/roster_problems")
 
 
+def _extra_headers(headed_files: DataFrame, count: int) -> list[str]:
+    """The most common further headers that can name a column: not empty, nor taken in any case."""
+    taken = ["", "file_id", "record_no", "other_cells", "filtered_moves", *ROSTER_HEADERS]
+    extras = (
+        headed_files.select(F.explode("header").alias("name"))
+        .where(~F.lower("name").isin([name.lower() for name in taken]))
+        .groupBy(F.lower("name"))
+        .agg(F.min("name").alias("name"), F.count("*").alias("file_count"))
+        .orderBy(F.desc("file_count"), "name")
+    )
+    return [extra.name for extra in extras.take(count)]
+
+
 def roster_csv_move_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_extra_columns: int = 100
 ) -> DataFrame:
@@ -237,6 +256,7 @@ def roster_csv_move_filter(
     under any others are kept as JSON in ``other_cells``.
     """
     output_dir = output_dir or new_run_folder(spark, "roster_csv_move_filter")
+    ensure_checkpoint_dir(spark)
     files = read_headers(spark.read.parquet(f"{data_dir}/roster_files.parquet")).withColumn(
         "missing_headers", F.array_except(F.lit(["Species", "Moves"]), "raw_header")
     )
@@ -250,11 +270,15 @@ def roster_csv_move_filter(
         spark.read.parquet(f"{output_dir}/skipped_files").count(),
     )
 
-    # The rebalance makes the join shuffle both sides, so a common species can be split.
-    allow_lists = settled_species(responses).withColumnRenamed("species", "name").hint("rebalance")
+    allow_lists = (
+        settled_species(responses)
+        .select(F.col("species").alias("name"), "allowed_moves")
+        .hint("rebalance")  # lets adaptive execution split a common species in the join
+    )
     kept = F.filter(
         F.split(squash("moves"), ","), lambda move: F.array_contains("allowed_moves", move)
     )
+    result = ["file_id", "record_no", "species", "moves", "filtered_moves"]
     filtered = (
         read_records(files.where(is_usable))
         .where(~F.col("is_too_long"))
@@ -263,31 +287,18 @@ def roster_csv_move_filter(
         .withColumn("name", lookup_name("species"))
         .join(allow_lists, "name", "left")
         .withColumn("filtered_moves", F.concat_ws(", ", kept))
+        .select(*result, "header", "cells")
+        .checkpoint()
     )
 
-    # Column names must differ by more than case, and cannot be empty.
-    taken = ["", "file_id", "record_no", "other_cells", "filtered_moves", *ROSTER_HEADERS]
-    extras = (
-        files.where(is_usable)
-        .select(F.explode("header").alias("name"))
-        .where(~F.lower("name").isin([name.lower() for name in taken]))
-        .groupBy(F.lower("name"))
-        .agg(F.min("name").alias("name"), F.count("*").alias("file_count"))
-        .orderBy(F.desc("file_count"), "name")
-        .take(max_extra_columns)
-    )
-    headers = [*ROSTER_HEADERS, *[extra.name for extra in extras]]
+    headers = [*ROSTER_HEADERS, *_extra_headers(files.where(is_usable), max_extra_columns)]
+    as_read = [
+        F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
+        for name in headers
+    ]
     others = F.filter(F.arrays_zip("header", "cells"), lambda cell: ~cell["header"].isin(headers))
-    filtered.select(
-        "file_id",
-        "record_no",
-        *[
-            F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
-            for name in headers
-        ],
-        F.nullif(F.to_json(others), F.lit("[]")).alias("other_cells"),
-        "filtered_moves",
-    ).write.csv(
+    other_cells = F.when(F.size(others) > 0, F.to_json(others)).alias("other_cells")
+    filtered.select("file_id", "record_no", *as_read, other_cells, "filtered_moves").write.csv(
         f"{output_dir}/filtered_rosters",
         header=True,
         encoding="UTF-8",
@@ -295,7 +306,7 @@ def roster_csv_move_filter(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return filtered.select("file_id", "record_no", "species", "moves", "filtered_moves")
+    return filtered.select(result)
 
 
 def species_table_merge(

@@ -14,4 +14,4 @@ Source paths are written as patterns, such as ``{battles.parquet}``. A plain pat
 folder, while a pattern also matches a table that is a single file.
 """
 
-BATCH_BYTES = 2 * 1024**3
+FILES_PER_BATCH = 1000

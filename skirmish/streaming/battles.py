@@ -22,7 +22,7 @@ from skirmish.operators.outcome_model import (
 )
 from skirmish.operators.requests import resolve_names
 from skirmish.sources.storage import exists, new_run_folder, promote_model, publishing
-from skirmish.streaming import BATCH_BYTES
+from skirmish.streaming import FILES_PER_BATCH
 from skirmish.streaming.requests import MATCH_REQUEST_SCHEMA
 from skirmish.streaming.upserts import merge_changes, newest_rows
 
@@ -82,7 +82,7 @@ def stream_battle_standings(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``battle_standings`` current: each creature's battles, wins and winning streaks."""
     output_dir = output_dir or new_run_folder(spark, "stream_battle_standings")
@@ -90,7 +90,7 @@ def stream_battle_standings(
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     battles = (
         spark.readStream.schema(BATTLE_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{battles.parquet}}")
     )
 
@@ -171,7 +171,7 @@ def stream_request_results(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``request_results`` current: the first battle that followed each match request.
 
@@ -182,12 +182,12 @@ def stream_request_results(
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     requests = (
         spark.readStream.schema(MATCH_REQUEST_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{match_requests.parquet}}")
     )
     battles = (
         spark.readStream.schema(BATTLE_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{battles.parquet}}")
     )
 
@@ -242,7 +242,7 @@ def stream_rolling_rule_accuracy(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``rule_accuracy`` current: the vote's accuracy in the week from each UTC midnight."""
     output_dir = output_dir or new_run_folder(spark, "stream_rolling_rule_accuracy")
@@ -251,7 +251,7 @@ def stream_rolling_rule_accuracy(
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
     battles = (
         spark.readStream.schema(BATTLE_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{battles.parquet}}")
     )
 
@@ -269,7 +269,7 @@ def stream_rolling_rule_accuracy(
 
     weeks = (
         spark.readStream.schema(votes.schema)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{output_dir}/checked_votes")
         .dropDuplicates(["battle_id"])
         .groupBy(F.window("fought_at", "7 days", "1 day"))
@@ -301,7 +301,7 @@ def stream_model_retraining(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
     tree_count: int = 200,
     max_depth: int = 10,
 ) -> DataFrame:
@@ -318,7 +318,7 @@ def stream_model_retraining(
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
     battles = (
         spark.readStream.schema(BATTLE_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{battles.parquet}}")
     )
     ledger_schema = (

@@ -14,7 +14,7 @@ from skirmish.sources.storage import (
     next_revision,
     publishing,
 )
-from skirmish.streaming import BATCH_BYTES
+from skirmish.streaming import FILES_PER_BATCH
 from skirmish.streaming.upserts import merge_changes
 
 ROSTER_FILE_SCHEMA = "file_id long, file_name string, sent_at timestamp, file_bytes binary"
@@ -33,7 +33,7 @@ def stream_roster_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append arriving roster files to ``arrived_records``, and return the ``roster_ledger``.
 
@@ -42,7 +42,7 @@ def stream_roster_ingest(
     output_dir = output_dir or new_run_folder(spark, "stream_roster_ingest")
     arrivals = (
         spark.readStream.schema(ROSTER_FILE_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{roster_files.parquet}}")
     )
 
@@ -88,7 +88,7 @@ def stream_move_cache_merge(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Grow ``live_move_cache`` from the stream of move responses, starting from the given cache.
 
@@ -100,7 +100,7 @@ def stream_move_cache_merge(
     cache = spark.read.parquet(f"{data_dir}/move_cache.parquet")
     responses = (
         spark.readStream.schema(MOVE_RESPONSE_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{move_responses.parquet}}")
     )
 
@@ -134,7 +134,7 @@ def stream_legal_move_updates(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``legal_moves`` current: each creature's moves that its species may learn.
 
@@ -145,7 +145,7 @@ def stream_legal_move_updates(
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     responses = (
         spark.readStream.schema(SPECIES_RESPONSE_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{species_responses.parquet}}")
     )
 

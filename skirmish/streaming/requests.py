@@ -8,7 +8,7 @@ from skirmish.functions.text import lookup_name, roster_name
 from skirmish.operators.outcome_model import latest_outcome_model, predict_matches
 from skirmish.operators.requests import score_attacks
 from skirmish.sources.storage import new_run_folder
-from skirmish.streaming import BATCH_BYTES
+from skirmish.streaming import FILES_PER_BATCH
 from skirmish.streaming.upserts import merge_changes
 
 MATCH_REQUEST_SCHEMA = (
@@ -21,14 +21,14 @@ DAMAGE_REQUEST_SCHEMA = (
 
 
 def _scored_attacks(
-    spark: SparkSession, data_dir: str, output_dir: str, batch_bytes: int
+    spark: SparkSession, data_dir: str, output_dir: str, files_per_batch: int
 ) -> DataFrame:
     """Score the damage requests that have arrived, copies and all, and stream the results."""
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
     requests = (
         spark.readStream.schema(DAMAGE_REQUEST_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{damage_requests.parquet}}")
     )
 
@@ -44,7 +44,7 @@ def _scored_attacks(
     )
     return (
         spark.readStream.schema(scored.schema)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{output_dir}/scored_attacks")
     )
 
@@ -53,13 +53,13 @@ def stream_damage_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer each damage request exactly once, appending to ``damage_answers``."""
     output_dir = output_dir or new_run_folder(spark, "stream_damage_scoring")
 
     answers = (
-        _scored_attacks(spark, data_dir, output_dir, batch_bytes)
+        _scored_attacks(spark, data_dir, output_dir, files_per_batch)
         .select("request_id", "requested_at", "damage")
         .dropDuplicates(["request_id"])
     )
@@ -77,14 +77,14 @@ def stream_hourly_damage(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``hourly_damage`` current: requests and expected damage per UTC hour and move type."""
     output_dir = output_dir or new_run_folder(spark, "stream_hourly_damage")
     table_dir = f"{output_dir}/hourly_damage"
 
     totals = (
-        _scored_attacks(spark, data_dir, output_dir, batch_bytes)
+        _scored_attacks(spark, data_dir, output_dir, files_per_batch)
         .dropDuplicates(["request_id"])
         .fillna({"move_type": "None"})
         .groupBy(F.window("requested_at", "1 hour"), "move_type")
@@ -116,7 +116,7 @@ def stream_match_prediction(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Predict each requested match once with the latest outcome model, into ``match_predictions``.
 
@@ -128,7 +128,7 @@ def stream_match_prediction(
     model = latest_outcome_model(spark, data_dir, output_dir)
     requests = (
         spark.readStream.schema(MATCH_REQUEST_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{match_requests.parquet}}")
     )
 
@@ -143,7 +143,7 @@ def stream_match_prediction(
 
     arrivals = (
         spark.readStream.schema(scored.schema)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{output_dir}/scored_matches")
     )
     is_resolved, chance = F.col("is_resolved"), F.col("probability_p1_wins")
@@ -166,7 +166,7 @@ def stream_unknown_names(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``unknown_names`` current: how often and when each name not in the roster was asked."""
     output_dir = output_dir or new_run_folder(spark, "stream_unknown_names")
@@ -174,12 +174,12 @@ def stream_unknown_names(
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     matches = (
         spark.readStream.schema(MATCH_REQUEST_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{match_requests.parquet}}")
     )
     attacks = (
         spark.readStream.schema(DAMAGE_REQUEST_SCHEMA)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{damage_requests.parquet}}")
     )
 
@@ -204,7 +204,7 @@ def stream_unknown_names(
     # The sides' names differ between the logs, so they also keep the two series of ids apart.
     counts = (
         spark.readStream.schema(misses.schema)
-        .option("maxBytesPerTrigger", batch_bytes)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{output_dir}/unknown_mentions")
         .dropDuplicates(["request_id", "side"])
         .groupBy("requested_name")

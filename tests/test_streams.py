@@ -57,10 +57,11 @@ def test_shuffled_logs_with_a_stop_and_restarts(spark, tmp_path, stop_after_seco
         write_tables(data_dir, **{log: tables[log][part::3] for log in LOGS})
     if job is not requests.stream_damage_scoring:
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            job(spark, data_dir, output_dir, batch_bytes=1)
+            job(spark, data_dir, output_dir, files_per_batch=1)
 
     for _ in range(2):
-        assert_matches_sql(job(spark, data_dir, output_dir, batch_bytes=1), STREAMS[job], data_dir)
+        stored = job(spark, data_dir, output_dir, files_per_batch=1)
+        assert_matches_sql(stored, STREAMS[job], data_dir)
 
 
 def test_a_battle_answers_from_the_same_instant_to_24_hours_later(spark, tmp_path):
