@@ -91,14 +91,14 @@ class TypeChart:
         )
 
 
-def fighter() -> Column:
-    """Pack the columns of a creatures row into a fighter. Missing numbers count as 0."""
+def fighter(*extra_columns: str) -> Column:
+    """Pack a creatures row, and any extra columns, into a fighter. Missing numbers count as 0."""
     numbers = [
         F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
         for name in ["creature_level", *STATS]
     ]
     name = roster_name("species").alias("species")
-    return F.struct("creature_id", name, "type1", "type2", *numbers)
+    return F.struct("creature_id", name, "type1", "type2", *numbers, *extra_columns)
 
 
 def has_type(side: Column, type_name: Column | str) -> Column:

@@ -3,15 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property. Spark's own trim removes U+0020 only.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
-    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-
 
 def strip(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text from its first to its last character that is not Unicode white space.
+
+    Spark's own trim leaves tabs, line breaks and no-break spaces.
+    """
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def lookup_name(species: Column | str) -> Column:

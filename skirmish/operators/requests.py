@@ -4,6 +4,8 @@ Requests name species as people type them. A name resolves to the first roster r
 The logs repeat some rows, and every job counts a request once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,12 @@ SKETCH_BITS = 14
 
 
 def resolve_names(
-    requests: DataFrame, creatures: DataFrame, p1_column: str, p2_column: str, how: str
+    requests: DataFrame,
+    creatures: DataFrame,
+    p1_column: str,
+    p2_column: str,
+    how: str,
+    extra_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Normalise two name columns and add the fighters ``p1`` and ``p2`` that they resolve to.
 
@@ -43,7 +50,7 @@ def resolve_names(
     # partitioned by their aggregate.
     species = first_rows(creatures).hint("rebalance")
     for side, name in [("p1", p1_column), ("p2", p2_column)]:
-        fighters = species.select(F.col("species").alias(name), fighter().alias(side))
+        fighters = species.select("species", fighter(*extra_columns)).toDF(name, side)
         requests = requests.withColumn(name, lookup_name(name)).join(fighters, name, how)
     return requests
 
@@ -132,6 +139,23 @@ def match_damage_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _best_hit(chart: TypeChart, attacker: Column, defender: Column) -> Column:
+    """The hardest hit in the attacker's ``arsenal``; null if any move meets no defence."""
+
+    def keep_harder(best: Column, move: Column) -> Column:
+        is_physical = move["damage_class"] == "physical"
+        offence = F.when(is_physical, attacker["attack"]).otherwise(attacker["sp_attack"])
+        defence = F.when(is_physical, defender["defence"]).otherwise(defender["sp_defence"])
+        hit = (
+            F.try_divide(move["power"] * offence, defence)
+            * duel_exposure(chart, defender, move["move_type"])
+            * same_type_bonus(attacker, move["move_type"])
+        )
+        return F.when(best.isNotNull() & (defence != 0), F.greatest(best, hit))
+
+    return F.aggregate(F.coalesce(attacker["arsenal"], F.array()), F.lit(0.0), keep_harder)
+
+
 def best_move_duels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide each requested match by both sides' best catalog move instead of the stock move."""
     requests = spark.read.parquet(f"{data_dir}/match_requests.parquet")
@@ -143,40 +167,23 @@ def best_move_duels(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only the strongest move of each type and class can be the best, so an arsenal stays short
     # however long the move list is.
     slugs = F.array_distinct(F.transform(move_tokens("moves"), move_slug))
+    species = first_rows(creatures)
     arsenals = (
-        first_rows(creatures)
-        .select("species", F.explode(slugs).alias("slug"))
+        species.select("species", F.explode(slugs).alias("slug"))
         .join(attacking_moves(move_catalog(cache, responses)), "slug")
         .groupBy("species", "move_type", "damage_class")
         .agg(F.max("move_power").alias("power"))
         .groupBy("species")
         .agg(F.collect_list(F.struct("move_type", "damage_class", "power")).alias("arsenal"))
-        .hint("rebalance")  # lets adaptive execution split a popular name in the joins
     )
-
-    def best_hit(attacker: Column, defender: Column, arsenal: str) -> Column:
-        def keep_harder(best: Column, move: Column) -> Column:
-            is_physical = move["damage_class"] == "physical"
-            offence = F.when(is_physical, attacker["attack"]).otherwise(attacker["sp_attack"])
-            defence = F.when(is_physical, defender["defence"]).otherwise(defender["sp_defence"])
-            hit = (
-                F.try_divide(move["power"] * offence, defence)
-                * duel_exposure(chart, defender, move["move_type"])
-                * same_type_bonus(attacker, move["move_type"])
-            )
-            # One move that meets no defence leaves the best hit undefined.
-            return F.when(best.isNotNull() & (defence != 0), F.greatest(best, hit))
-
-        return F.aggregate(F.coalesce(arsenal, F.array()), F.lit(0.0), keep_harder)
+    armed = species.join(arsenals, "species", "left")
 
     matches = requests.select("request_id", "p1_species", "p2_species").distinct()
     p1, p2 = F.col("p1"), F.col("p2")
     return (
-        resolve_names(matches, creatures, "p1_species", "p2_species", "inner")
-        .join(arsenals.toDF("p1_species", "p1_arsenal"), "p1_species", "left")
-        .join(arsenals.toDF("p2_species", "p2_arsenal"), "p2_species", "left")
-        .withColumn("p1_hit", best_hit(p1, p2, "p1_arsenal"))
-        .withColumn("p2_hit", best_hit(p2, p1, "p2_arsenal"))
+        resolve_names(matches, armed, "p1_species", "p2_species", "inner", ["arsenal"])
+        .withColumn("p1_hit", _best_hit(chart, p1, p2))
+        .withColumn("p2_hit", _best_hit(chart, p2, p1))
         .withColumn("p1_wins", wins_exchange(p1, p2, F.col("p1_hit"), F.col("p2_hit")))
         .select("request_id", "p1_hit", "p2_hit", "p1_wins")
     )
@@ -206,17 +213,19 @@ def approx_popular_matchups(
 
 
 def score_attacks(requests: DataFrame, creatures: DataFrame, chart: TypeChart) -> DataFrame:
-    """Add ``damage`` to damage requests, with the attacker as ``p1`` and the defender as ``p2``.
+    """Add both sides' ids, ``defender_hp`` and ``damage`` to a table or stream of damage requests.
 
-    Damage is null if a name is unknown, the power is missing or the defence is 0. The requests
-    may be a stream.
+    Damage is null if a name is unknown, the power is missing or the defence is 0.
     """
+    attacker, defender = F.col("p1"), F.col("p2")
+    power, move_type = F.col("move_power"), F.col("move_type")
     is_physical = F.coalesce("is_physical", F.lit(True))
-    return resolve_names(requests, creatures, "attacker", "defender", "left").withColumn(
-        "damage",
-        damage(
-            chart, F.col("p1"), F.col("p2"), F.col("move_power"), F.col("move_type"), is_physical
-        ),
+    return resolve_names(requests, creatures, "attacker", "defender", "left").select(
+        *requests.columns,
+        attacker["creature_id"].alias("attacker_id"),
+        defender["creature_id"].alias("defender_id"),
+        defender["hp"].alias("defender_hp"),
+        damage(chart, attacker, defender, power, move_type, is_physical).alias("damage"),
     )
 
 
@@ -226,20 +235,15 @@ def expected_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
 
-    attacker_id, defender_id = F.col("p1.creature_id"), F.col("p2.creature_id")
     status = (
-        F.when(attacker_id.isNull(), "unknown_attacker")
-        .when(defender_id.isNull(), "unknown_defender")
+        F.when(F.isnull("attacker_id"), "unknown_attacker")
+        .when(F.isnull("defender_id"), "unknown_defender")
         .when(F.isnull("move_power"), "no_power")
         .when(F.isnull("damage"), "zero_defence")
         .otherwise("ok")
     )
     return score_attacks(requests.drop("requested_at").distinct(), creatures, chart).select(
-        "request_id",
-        attacker_id.alias("attacker_id"),
-        defender_id.alias("defender_id"),
-        status.alias("status"),
-        "damage",
+        "request_id", "attacker_id", "defender_id", status.alias("status"), "damage"
     )
 
 
@@ -257,7 +261,7 @@ def attacker_damage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("attacker", "damage")
         .agg(
             F.count("*").alias("hits"),
-            F.count_if(F.col("damage") >= F.col("p2.hp")).alias("knockouts"),
+            F.count_if(F.col("damage") >= F.col("defender_hp")).alias("knockouts"),
         )
     )
     attacker = Window.partitionBy("attacker")

@@ -185,13 +185,17 @@ def stream_unknown_names(
 
     request = ["request_id", "requested_at"]
     match_sides, attack_sides = ["p1_species", "p2_species"], ["attacker", "defender"]
-    known = creatures.select(roster_name("species").alias("requested_name")).distinct()
+    known = (
+        creatures.select(roster_name("species").alias("requested_name"))
+        .distinct()
+        .hint("rebalance")  # lets adaptive execution split a popular name in the join
+    )
     misses = (
         matches.unpivot(request, match_sides, "side", "typed")
         .unionByName(attacks.unpivot(request, attack_sides, "side", "typed"))
         .dropna(subset=["typed"])
         .select(*request, "side", lookup_name("typed").alias("requested_name"))
-        .join(known.hint("rebalance"), "requested_name", "left_anti")
+        .join(known, "requested_name", "left_anti")
     )
     (
         misses.writeStream.format("parquet")
