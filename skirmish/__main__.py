@@ -17,22 +17,25 @@ def main(argv: list[str] | None = None) -> None:
     importing.add_argument("csv_path", help="a CSV file, or a folder or pattern of them")
     importing.add_argument("data_dir", help="the folder to write the tables to")
     importing.add_argument("--move-cache", help="JSON move caches to start from")
+    importing.add_argument(
+        "--one-roster", action="store_true", help="read the files as parts of one large roster"
+    )
 
     analysing = commands.add_parser("analyse", help="run the full analysis, or carry on with it")
     analysing.add_argument("data_dir", help="the folder that holds the input tables")
     analysing.add_argument("output_dir", help="the folder for results and models")
     analysing.add_argument("--seed", type=int, default=42)
-    arguments = parser.parse_args(argv)
+    args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skirmish").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("skirmish").config("spark.ui.enabled", False).getOrCreate()
-    if arguments.command == "import":
-        import_csv_rosters(spark, arguments.csv_path, arguments.data_dir, arguments.move_cache)
+    if args.command == "import":
+        import_csv_rosters(spark, args.csv_path, args.data_dir, args.move_cache, args.one_roster)
     else:
-        outputs = full_analysis_run(spark, arguments.data_dir, arguments.output_dir, arguments.seed)
+        outputs = full_analysis_run(spark, args.data_dir, args.output_dir, args.seed)
         outputs.show(truncate=False)
-        ranking = spark.read.parquet(f"{arguments.output_dir}/effectiveness_ranking")
+        ranking = spark.read.parquet(f"{args.output_dir}/effectiveness_ranking")
         ranking.select("rank", "species", "effectiveness_score", "win_rate").sort("rank").show(20)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skirmish.operators.ordering import number_rows
 from skirmish.sources.catalog import CACHE_SCHEMA, ENTRY_COLUMNS, cache_file_import
-from skirmish.sources.rosters import roster_creature_table, roster_header_check
+from skirmish.sources.rosters import load_large_roster, roster_creature_table, roster_header_check
 from skirmish.streaming.ingest import MOVE_RESPONSE_SCHEMA, SPECIES_RESPONSE_SCHEMA
 from skirmish.streaming.requests import MATCH_REQUEST_SCHEMA
 
@@ -41,25 +41,34 @@ DEFAULT_TYPE_CHART = {
 
 
 def import_csv_rosters(
-    spark: SparkSession, csv_path: str, data_dir: str, cache_path: str | None = None
+    spark: SparkSession,
+    csv_path: str,
+    data_dir: str,
+    cache_path: str | None = None,
+    one_roster: bool = False,
 ) -> None:
     """Start a data folder from a CSV file, or a folder or pattern of them.
 
-    ``cache_path`` names JSON move caches to start the ``move_cache`` with. The folder gets the
-    default type chart, and empty request and response logs to which files can be added.
+    Each file is a league with a header of its own, unless ``one_roster`` says that they are parts
+    of a single, possibly huge roster. ``cache_path`` names JSON move caches to start the
+    ``move_cache`` with. The folder gets the default type chart, and empty request and response logs
+    to which files can be added.
     """
-    sent, _ = number_rows(spark.read.format("binaryFile").load(csv_path), "path")
-    sent.select(
-        (F.col("position") + 1).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("sent_at"),
-        F.col("content").alias("file_bytes"),
-    ).write.parquet(f"{data_dir}/roster_files.parquet")
-
-    rejected = roster_header_check(spark, data_dir).where(~F.col("is_accepted")).count()
-    if rejected:
-        log.warning("%d files lack required headers; roster_header_check lists them", rejected)
-    roster_creature_table(spark, data_dir).write.parquet(f"{data_dir}/creatures.parquet")
+    if one_roster:
+        creatures = load_large_roster(spark, csv_path)
+    else:
+        sent, _ = number_rows(spark.read.format("binaryFile").load(csv_path), "path")
+        sent.select(
+            (F.col("position") + 1).alias("file_id"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").alias("sent_at"),
+            F.col("content").alias("file_bytes"),
+        ).write.parquet(f"{data_dir}/roster_files.parquet")
+        rejected = roster_header_check(spark, data_dir).where(~F.col("is_accepted")).count()
+        if rejected:
+            log.warning("%d files lack required headers; roster_header_check lists them", rejected)
+        creatures = roster_creature_table(spark, data_dir)
+    creatures.write.parquet(f"{data_dir}/creatures.parquet")
 
     entries = [
         (attack_type, defend_type, multiplier)

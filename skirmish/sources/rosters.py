@@ -6,13 +6,14 @@ content in ``file_bytes``, and are cut into records and cells without a shuffle.
 """
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.functions.combat import STATS
 from skirmish.functions.text import lookup_name, squash, strip
-from skirmish.operators.cleaning import ROSTER_COLUMNS, clean_creatures, first_rows
+from skirmish.operators.cleaning import ROSTER_COLUMNS, clean_creatures, first_rows, require_columns
 from skirmish.operators.ordering import number_rows
 from skirmish.sources.catalog import settled_species
 from skirmish.sources.storage import (
@@ -25,6 +26,8 @@ from skirmish.sources.storage import (
 
 log = logging.getLogger(__name__)
 
+LATIN_1 = "ISO-8859-1"
+
 # The required headers, each with the name and type of the column that it fills.
 ROSTER_HEADERS = {
     "Index": ("entry_no", "long"),
@@ -86,7 +89,7 @@ def read_headers(files: DataFrame) -> DataFrame:
         lambda name: F.when(name == TYPE2_MISSPELLED, "Type2").otherwise(name),
     )
     return (
-        files.withColumn("text", F.decode("file_bytes", "ISO-8859-1"))
+        files.withColumn("text", F.decode("file_bytes", LATIN_1))
         .withColumn("raw_header", F.coalesce(_cells(first_record), F.array()))
         .withColumn("header", repaired)
         .withColumn("missing_headers", F.array_except(F.lit(list(ROSTER_HEADERS)), "header"))
@@ -116,22 +119,56 @@ def _cell_under(header_name: Column | str, header: str = "header") -> Column:
     return F.when(~cell.isin(MISSING_MARKS), cell)
 
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """Type and clean the records that fit their header. Junk in a numeric cell is missing."""
+def _roster_columns(cells: Iterable[Column]) -> list[Column]:
+    """Name and type the cells under the roster headers. Junk in a numeric cell becomes null."""
     columns = []
-    for index, (name, data_type) in enumerate(ROSTER_HEADERS.values()):
-        cell = F.col("roster_cells")[index]
+    for cell, (name, data_type) in zip(cells, ROSTER_HEADERS.values(), strict=True):
         if data_type == "double":
             cell = F.regexp_extract(strip(cell), DECIMAL_NUMBER, 0)
         elif data_type == "long":
             cell = F.regexp_extract(strip(cell), WHOLE_NUMBER, 1)
         columns.append(cell.try_cast(data_type).alias(name))
+    return columns
 
-    roster_cells = F.transform(F.lit(list(ROSTER_HEADERS)), lambda name: _cell_under(name))
+
+def clean_records(records: DataFrame) -> DataFrame:
+    """Type and clean the records that fit their header."""
+    in_roster_order = F.transform(F.lit(list(ROSTER_HEADERS)), lambda name: _cell_under(name))
+    cells = [F.col("roster_cells")[index] for index in range(len(ROSTER_HEADERS))]
     typed = (
         records.where(~F.col("is_too_long"))
-        .withColumn("roster_cells", roster_cells)
-        .select("file_id", "sent_at", "record_no", *columns)
+        .withColumn("roster_cells", in_roster_order)
+        .select("file_id", "sent_at", "record_no", *_roster_columns(cells))
+    )
+    return clean_creatures(typed)
+
+
+def load_large_roster(spark: SparkSession, csv_path: str, encoding: str = LATIN_1) -> DataFrame:
+    """A clean creatures table, of one league, from a roster too large to be a row of a table.
+
+    Spark's CSV source splits it over many tasks. In return all its files must have the same header
+    and no cell may hold a line break. Cells beyond the header are ignored.
+    """
+    lines = spark.read.csv(
+        csv_path, header=True, enforceSchema=False, encoding=encoding, escape='"'
+    )
+    header = [name.strip() for name in lines.columns]
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    records = (
+        lines.select("*", place)
+        .toDF(*header, "_place")
+        .withColumnRenamed(TYPE2_MISSPELLED, "Type2")
+    )
+    require_columns(records, ROSTER_HEADERS, csv_path)
+
+    cells = [F.col(f"`{name}`") for name in ROSTER_HEADERS]
+    in_order, _ = number_rows(records, "_place")
+    typed = in_order.select(
+        (F.col("position") + 1).alias("creature_id"),
+        F.lit(1).cast("long").alias("league_id"),
+        *_roster_columns(F.when(~cell.isin(MISSING_MARKS), cell) for cell in cells),
     )
     return clean_creatures(typed)
 

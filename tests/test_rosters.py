@@ -115,6 +115,20 @@ def test_ingest_reports_what_it_leaves_out(spark, odd_files_dir, tmp_path):
     assert quarantined == [(0, 3, f"{RECORD},one too many")]
 
 
+def test_a_large_roster_is_split_and_keeps_its_order(spark, tmp_path, settings):
+    lines = [RECORD.replace("0,Ember,Ash", f"{number}, Nö {number},NA") for number in range(500)]
+    content = "\r\n".join([HEADER.replace("Type2,Ab", " Tyep2,Ab"), *lines, "7,short"])
+    Path(tmp_path, "large.csv").write_bytes(content.encode("latin-1"))
+    write_tables(tmp_path, roster_files=[(1, "large.csv", at(0), content.encode("latin-1"))])
+    settings({"spark.sql.files.maxPartitionBytes": "5000"})
+
+    loaded = rosters.load_large_roster(spark, f"{tmp_path}/large.csv").collect()
+
+    records = [list(record.values()) for record in loaded_records(tmp_path)]
+    assert sorted(loaded) == [(number, league, *cells) for league, number, *cells in records]
+    assert sorted(rosters.roster_creature_table(spark, str(tmp_path)).collect()) == sorted(loaded)
+
+
 def test_bad_cells(spark, data_dir):
     numeric = [name for name, (_, data_type) in ROSTER_HEADERS.items() if data_type != "string"]
     expected = []
