@@ -60,16 +60,11 @@ def distinct_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a move in the rosters, with its mentions, creatures and species."""
     creatures = clean_creatures(spark.read.parquet(f"{data_dir}/creatures.parquet"))
 
-    # Marking each list's first mention of a token saves a shuffle on creature_id.
-    mentions = (
-        creatures.select("species", move_tokens("moves").alias("tokens"))
-        .select("*", F.posexplode("tokens").alias("index", "token"))
-        .withColumn("is_first", F.array_position("tokens", F.col("token")) == F.col("index") + 1)
-    )
+    mentions = creatures.withColumn("token", F.explode(move_tokens("moves")))
     return mentions.groupBy("token").agg(
         move_slug("token").alias("slug"),
         F.count("*").alias("mention_count"),
-        F.count_if("is_first").alias("creature_count"),
+        F.count_distinct("creature_id").alias("creature_count"),
         F.count_distinct("species").alias("species_count"),
     )
 

@@ -32,6 +32,28 @@ BATTLE_SCHEMA = "battle_id long, fought_at timestamp, p1_id long, p2_id long, p1
 SECONDS_PER_DAY = 86_400
 
 
+def _log_and_recall(arrived: DataFrame, log_dir: str, keys: list[str]) -> DataFrame:
+    """Append events to a log by ``day``, and return all logged events of the days and keys touched.
+
+    Repeated rows and replayed batches leave copies in the log, which are dropped on the way out.
+    """
+    arrived.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(log_dir)
+
+    days = [row.day for row in arrived.select("day").distinct().collect()]
+    touched = (
+        arrived.select(*keys, "day")
+        .distinct()
+        .hint("rebalance")  # lets adaptive execution split a busy key in the join
+    )
+    return (
+        arrived.sparkSession.read.schema(arrived.schema)
+        .parquet(log_dir)
+        .where(F.col("day").isin(days))
+        .join(touched, touched.columns, "left_semi")
+        .distinct()
+    )
+
+
 def _streaks_per_day(appearances: DataFrame) -> DataFrame:
     """Sum up each creature's day, with the winning runs that open it, top it and close it."""
     # The wins between two losses share the same number of losses so far.
@@ -106,18 +128,7 @@ def stream_battle_standings(
             .select("battle_id", "fought_at", F.inline(sides), day.alias("day"))
             .persist()
         )
-        arrived.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(
-            f"{table_dir}/appearances"
-        )
-
-        touched_days = [row.day for row in arrived.select("day").distinct().collect()]
-        appearances = (
-            spark.read.schema(arrived.schema)
-            .parquet(f"{table_dir}/appearances")
-            .where(F.col("day").isin(touched_days))
-            .join(arrived, ["creature_id", "day"], "left_semi")
-            .distinct()
-        )
+        appearances = _log_and_recall(arrived, f"{table_dir}/appearances", ["creature_id"])
         _streaks_per_day(appearances).write.mode("append").parquet(
             f"{table_dir}/days/batch_id={batch_id}"
         )
@@ -210,18 +221,7 @@ def stream_request_results(
     )
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        arrived.persist()
-        arrived.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(
-            f"{table_dir}/events"
-        )
-        touched_days = [row.day for row in arrived.select("day").distinct().collect()]
-        events = (
-            spark.read.schema(arrived.schema)
-            .parquet(f"{table_dir}/events")
-            .where(F.col("day").isin(touched_days))
-            .join(arrived, ["p1_id", "p2_id", "day"], "left_semi")
-            .distinct()
-        )
+        events = _log_and_recall(arrived.persist(), f"{table_dir}/events", ["p1_id", "p2_id"])
         answers = _first_battle_after(events)
         answers.write.mode("append").parquet(f"{table_dir}/changes/batch_id={batch_id}")
         arrived.unpersist()
