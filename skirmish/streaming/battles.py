@@ -49,8 +49,9 @@ def _log_and_recall(arrived: DataFrame, log_dir: str, keys: list[str]) -> DataFr
         arrived.sparkSession.read.schema(arrived.schema)
         .parquet(log_dir)
         .where(F.col("day").isin(days))
-        .join(touched, touched.columns, "left_semi")
+        # After the join, this would rely on its partitioning and so keep it from being split.
         .distinct()
+        .join(touched, touched.columns, "left_semi")
     )
 
 
