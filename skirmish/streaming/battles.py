@@ -29,6 +29,19 @@ from skirmish.streaming.upserts import merge_changes, newest_rows
 log = logging.getLogger(__name__)
 
 BATTLE_SCHEMA = "battle_id long, fought_at timestamp, p1_id long, p2_id long, p1_won boolean"
+
+STANDING_SCHEMA = (
+    "creature_id long, battle_count long, win_count long, longest_streak long, "
+    "current_streak long, last_fought_at timestamp"
+)
+REQUEST_RESULT_SCHEMA = (
+    "request_id long, battle_id long, p1_id long, p2_id long, p1_won boolean, delay_seconds long"
+)
+TRIAL_SCHEMA = (
+    "version string, train_count long, test_count long, challenger_accuracy double, "
+    "incumbent_accuracy double, is_promoted boolean"
+)
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -147,7 +160,7 @@ def stream_battle_standings(
         .start()
         .awaitTermination()
     )
-    revision = merge_changes(spark, table_dir, ["creature_id"])
+    revision = merge_changes(spark, table_dir, STANDING_SCHEMA, ["creature_id"])
     return spark.read.parquet(revision).drop("batch_id")
 
 
@@ -235,7 +248,7 @@ def stream_request_results(
         .start()
         .awaitTermination()
     )
-    revision = merge_changes(spark, table_dir, ["request_id"])
+    revision = merge_changes(spark, table_dir, REQUEST_RESULT_SCHEMA, ["request_id"])
     return spark.read.parquet(revision).drop("batch_id")
 
 
@@ -294,7 +307,7 @@ def stream_rolling_rule_accuracy(
         .start()
         .awaitTermination()
     )
-    revision = merge_changes(spark, table_dir, ["window_start"])
+    revision = merge_changes(spark, table_dir, weeks.schema, ["window_start"])
     return spark.read.parquet(revision).drop("batch_id")
 
 
@@ -322,10 +335,6 @@ def stream_model_retraining(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{data_dir}/{{battles.parquet}}")
     )
-    ledger_schema = (
-        "version string, train_count long, test_count long, challenger_accuracy double, "
-        "incumbent_accuracy double, is_promoted boolean"
-    )
 
     def hold_trial(batch_id: int) -> tuple:
         history = spark.read.parquet(f"{table_dir}/examples")
@@ -362,7 +371,7 @@ def stream_model_retraining(
         verdict_dir = f"{table_dir}/ledger/batch_id={batch_id}"
         if not exists(spark, verdict_dir):
             with publishing(spark, verdict_dir) as staging:
-                spark.createDataFrame([hold_trial(batch_id)], ledger_schema).write.parquet(staging)
+                spark.createDataFrame([hold_trial(batch_id)], TRIAL_SCHEMA).write.parquet(staging)
         verdict = spark.read.parquet(verdict_dir).first()
         log.info("Retraining after batch %d: %s", batch_id, verdict.asDict())
         if verdict.is_promoted:
@@ -375,4 +384,6 @@ def stream_model_retraining(
         .start()
         .awaitTermination()
     )
+    if not exists(spark, f"{table_dir}/ledger"):
+        return spark.createDataFrame([], f"{TRIAL_SCHEMA}, batch_id int")
     return spark.read.parquet(f"{table_dir}/ledger")

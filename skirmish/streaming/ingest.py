@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skirmish.functions.text import roster_name
 from skirmish.operators.moves import legal_slugs
-from skirmish.sources.catalog import ENTRY_COLUMNS, settled_moves, settled_species
+from skirmish.sources.catalog import CACHE_SCHEMA, ENTRY_COLUMNS, settled_moves, settled_species
 from skirmish.sources.rosters import clean_records, read_headers, read_records
 from skirmish.sources.storage import (
     current_revision,
@@ -25,6 +25,12 @@ SPECIES_RESPONSE_SCHEMA = (
     "response_id long, fetched_at timestamp, species_key string, http_status int, body string"
 )
 
+LEDGER_SCHEMA = (
+    "file_id long, is_accepted boolean, loaded_count long, dropped_count long, species_count long"
+)
+LIVE_CACHE_SCHEMA = f"{CACHE_SCHEMA}, response_id long"
+LEGAL_MOVES_SCHEMA = "creature_id long, response_id long, filtered_moves string"
+
 # The batch_id of the rows that a stored table starts with.
 BEFORE_FIRST_BATCH = -1
 
@@ -81,6 +87,8 @@ def stream_roster_ingest(
         .start()
         .awaitTermination()
     )
+    if not exists(spark, f"{output_dir}/roster_ledger"):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.parquet(f"{output_dir}/roster_ledger").drop("batch_id")
 
 
@@ -126,7 +134,7 @@ def stream_move_cache_merge(
         .start()
         .awaitTermination()
     )
-    revision = merge_changes(spark, table_dir, ["slug"])
+    revision = merge_changes(spark, table_dir, LIVE_CACHE_SCHEMA, ["slug"])
     return spark.read.parquet(revision).drop("batch_id")
 
 
@@ -181,5 +189,5 @@ def stream_legal_move_updates(
         .start()
         .awaitTermination()
     )
-    revision = merge_changes(spark, table_dir, ["creature_id"])
+    revision = merge_changes(spark, table_dir, LEGAL_MOVES_SCHEMA, ["creature_id"])
     return spark.read.parquet(revision).drop("batch_id")

@@ -108,7 +108,7 @@ def stream_hourly_damage(
         .start()
         .awaitTermination()
     )
-    revision = merge_changes(spark, table_dir, ["hour_start", "move_type"])
+    revision = merge_changes(spark, table_dir, totals.schema, ["hour_start", "move_type"])
     return spark.read.parquet(revision).drop("batch_id")
 
 
@@ -231,5 +231,5 @@ def stream_unknown_names(
         .start()
         .awaitTermination()
     )
-    revision = merge_changes(spark, table_dir, ["requested_name"])
+    revision = merge_changes(spark, table_dir, counts.schema, ["requested_name"])
     return spark.read.parquet(revision).drop("batch_id")

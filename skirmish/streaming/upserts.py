@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skirmish.sources.storage import current_revision, next_revision, publishing
+from skirmish.sources.storage import current_revision, exists, next_revision, publishing
 
 
 def newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,9 +21,15 @@ def newest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
 
 
-def merge_changes(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> str:
+def merge_changes(
+    spark: SparkSession, table_dir: str, schema: StructType | str, keys: Sequence[str]
+) -> str:
     """Upsert the batches that the current revision lacks, and return the path of the result."""
-    rows = spark.read.parquet(f"{table_dir}/changes")
+    if exists(spark, f"{table_dir}/changes"):
+        rows = spark.read.parquet(f"{table_dir}/changes")
+    else:
+        rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+
     current = current_revision(spark, table_dir)
     if current:
         stored = spark.read.parquet(current)

@@ -67,3 +67,9 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def data_dir(request):
+    """The built odd tables and the sample tables in turn."""
+    return request.getfixturevalue(request.param)

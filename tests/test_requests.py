@@ -11,11 +11,6 @@ from tests.expected import name_of, run_sql
 from tests.tables import at, creature, read_table, write_tables
 
 
-@pytest.fixture(params=["odd_dir", "medium_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def mentions(data_dir, table, sides):
     once = {row["request_id"]: row for row in read_table(data_dir, table)}.values()
     return Counter(name_of(row[side]) for row in once for side in sides if row[side] is not None)

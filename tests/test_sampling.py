@@ -78,12 +78,12 @@ def test_bracket_draw(spark, tmp_path, spread_out):
     assert fmean(pair.p1_id < 1000 for pair in pairs[:500]) == half
 
 
-def test_league_matchups(spark, medium_dir):
+def test_league_matchups(spark, data_dir):
     leagues = defaultdict(list)
-    for row in Roster(medium_dir).rows:
+    for row in Roster(data_dir).rows:
         leagues[row["league_id"]].append((row["creature_id"], row["species"]))
 
-    drawn = tournaments.random_league_matchups(spark, medium_dir).collect()
+    drawn = tournaments.random_league_matchups(spark, data_dir).collect()
 
     assert {row.league_id: row.creature_count for row in drawn} == {
         league_id: len(members) for league_id, members in leagues.items()
@@ -100,10 +100,10 @@ def test_league_matchups(spark, medium_dir):
     )
 
 
-def test_battle_split(spark, medium_dir):
-    rows = sorted(evaluation.stratified_battle_split(spark, medium_dir).collect())
+def test_battle_split(spark, data_dir):
+    rows = sorted(evaluation.stratified_battle_split(spark, data_dir).collect())
 
-    usable = run_sql(duckdb_sql.BALANCED_CLASS_WEIGHTS, medium_dir)
+    usable = run_sql(duckdb_sql.BALANCED_CLASS_WEIGHTS, data_dir)
     assert [row[:2] for row in rows] == sorted((row["battle_id"], row["outcome"]) for row in usable)
     assert sum(row.split == "test" for row in rows) == math.ceil(len(rows) / 5)
     early_share = fmean(row.split == "test" for row in rows[: len(rows) // 2])

@@ -64,6 +64,25 @@ def test_shuffled_logs_with_a_stop_and_restarts(spark, tmp_path, stop_after_seco
         assert_matches_sql(stored, STREAMS[job], data_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [*STREAMS, ingest.stream_roster_ingest, battles.stream_model_retraining],
+    ids=lambda job: job.__name__,
+)
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job):
+    tables, output_dir = odd_tables(), f"{tmp_path}/out"
+    data_dir = write_tables(tmp_path / "in", **{n: tables[n] for n in tables if n not in LOGS})
+    for log in [*LOGS, "roster_files"]:
+        (tmp_path / "in" / f"{log}.parquet").mkdir()
+
+    starting_rows = {ingest.stream_move_cache_merge: 5, ingest.stream_legal_move_updates: 130}
+    assert job(spark, data_dir, output_dir).count() == starting_rows.get(job, 0)
+
+    if job in STREAMS:
+        write_tables(data_dir, **{log: tables[log] for log in LOGS})
+        assert_matches_sql(job(spark, data_dir, output_dir), STREAMS[job], data_dir)
+
+
 def test_a_battle_answers_from_the_same_instant_to_24_hours_later(spark, tmp_path):
     hours = [5.999, 6, 30, 30.001]
     data_dir = write_tables(
