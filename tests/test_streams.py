@@ -79,7 +79,7 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job):
     assert job(spark, data_dir, output_dir).count() == starting_rows.get(job, 0)
 
     if job in STREAMS:
-        write_tables(data_dir, **{log: tables[log] for log in LOGS})
+        write_tables(data_dir, roster_files=[], **{log: tables[log] for log in LOGS})
         assert_matches_sql(job(spark, data_dir, output_dir), STREAMS[job], data_dir)
 
 
