@@ -235,7 +235,8 @@ def scan_licenses(
     agreed = F.array_distinct(F.filter(votes, lambda vote, k: vote == F.get(votes, k + 1)))
     return (
         texts.withColumn("votes", F.sort_array(F.flatten(F.transform(words, votes_of))))
-        .withColumn("matches", F.array_compact(F.transform(agreed, verify)))
+        # The explode keeps a later filter from splitting the text anew for each vote.
+        .withColumn("matches", F.explode(F.array(F.array_compact(F.transform(agreed, verify)))))
         .withColumn("base", F.filter("matches", lambda match: match["is_base"]))
         .select(
             "doc_id",

@@ -335,18 +335,20 @@ def remove_repeats(docs: DataFrame, window: int = 35, shard_words: int = 200_000
         F.filter(starts, lambda start, k: (k == 0) | (start > F.get(ends, k - 1))).alias("start"),
         F.filter(ends, lambda end, k: end < F.coalesce(F.get(starts, k + 1), end + 1)).alias("end"),
     )
+    spaced_words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+\s*"), 0)
+    results = {
+        "n_words": F.size(words).cast("long"),
+        "n_removed": (F.size(words) - F.size(F.coalesce("kept", words))).cast("long"),
+        "removed_spans": F.coalesce(spans, F.array()),
+    }
     kept_text = F.coalesce(F.array_join("kept", ""), text)
     return (
         keyed.join(cuts.hint("rebalance"), "doc", "left")
-        .withColumn("words", F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+\s*"), 0))
+        # The explode keeps a later filter from splitting the text anew for each cut.
+        .withColumn("words", F.explode(F.array(spaced_words)))
         .withColumn("kept", F.flatten(between_cuts))
-        .withColumn("row", F.col("row").withField("text", kept_text))
-        .select(
-            "row.*",
-            F.size(words).cast("long").alias("n_words"),
-            (F.size(words) - F.size(F.coalesce("kept", words))).cast("long").alias("n_removed"),
-            F.coalesce(spans, F.array()).alias("removed_spans"),
-        )
+        .withColumns({**results, "row": F.col("row").withField("text", kept_text)})
+        .select("row.*", *results)
     )
 
 
