@@ -12,10 +12,10 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set S
 4. Connected components over the tiles' spanning links give the classes.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,7 +32,7 @@ from skirmish.llm.corpus import (
     split_words,
     window_hashes,
 )
-from skirmish.sources.storage import ensure_checkpoint_dir
+from skirmish.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 SIGNATURE_SIZE = 128
 # A split sends each text down this many paths, and a path is at most this many splits long.
@@ -139,6 +139,8 @@ def _final_buckets(
     texts: DataFrame, threshold: float, recall: float, small_bucket: int
 ) -> DataFrame:
     """Follow the chosen paths of all runs at once; return ``bucket``, ``text_id`` at their ends."""
+    spark = texts.sparkSession
+    work_dir = new_run_folder(spark, "chosen_paths")
     tokens, runs = plan_runs(threshold, recall)
     bucket, signature = F.col("bucket"), F.col("signature")
 
@@ -169,7 +171,9 @@ def _final_buckets(
             break
         crowded = crowded.join(signatures, "text_id")
         density = crowded.groupBy("bucket").agg(is_dense.alias("is_dense"))
-        crowded = crowded.join(density.hint("rebalance"), "bucket").checkpoint()
+        # A checkpoint would keep Spark's size estimate, whose digits multiply with every join.
+        crowded.join(density.hint("rebalance"), "bucket").write.parquet(f"{work_dir}/{split}")
+        crowded = spark.read.parquet(f"{work_dir}/{split}")
         large.append(crowded.where(F.col("is_dense")).select("bucket", "text_id"))
         crowded = crowded.where(~F.col("is_dense"))
     # Whatever the last split leaves crowded is compared in full, like the dense buckets.
@@ -247,10 +251,10 @@ def _compare_tiles(
             members.field(name).to_numpy() for name in ("text_id", "copies", "block")
         )
         shingles, offsets = _shingles(members.field("text"), width)
-        sets = [pd.unique(shingles[start:end]) for start, end in pairwise(offsets)]
+        sets = [pd.unique(shingles[start:end]) for start, end in itertools.pairwise(offsets)]
         roots, linked_texts, linked_docs = np.zeros((3, len(members)), dtype=np.int64)
 
-        bounds = pairwise(offsets_of(batch["members"].value_lengths().to_numpy()))
+        bounds = itertools.pairwise(offsets_of(batch["members"].value_lengths().to_numpy()))
         for (start, end), (one, other) in zip(bounds, batch["tile"].to_pylist()):
             tile = slice(start, end)
             is_link = _similarities(sets[tile]) >= threshold
@@ -274,9 +278,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014), which need few
     rounds even on long chains.
     """
+    spark = edges.sparkSession
+    work_dir = new_run_folder(spark, "components")
     text_id, root, lowest = F.col("text_id"), F.col("root"), F.col("lowest")
-    while True:
-        edges = edges.where(text_id != root).distinct().checkpoint()
+    for round_no in itertools.count():
+        edges.where(text_id != root).distinct().write.parquet(f"{work_dir}/{round_no}")
+        edges = spark.read.parquet(f"{work_dir}/{round_no}")
         # In a star, a text that has an edge to a root is at the end of no other edge.
         tangled = (
             edges.select(F.posexplode(F.array(root, text_id)).alias("is_leaf", "node"))
