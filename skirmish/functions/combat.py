@@ -1,24 +1,28 @@
 """The rules of combat as Column expressions.
 
-A *fighter* is a struct column with one creature's id, name, types, level and stats. The rules take
-two fighters, so the same expression serves requests, recorded battles and generated pairs, and
-Catalyst prunes the fields that a job leaves unused.
+A *fighter* is a struct column with one creature's id, name, types and stats. The rules take two
+fighters, so the same expression serves requests, recorded battles and generated pairs, and Catalyst
+prunes the fields that a job leaves unused.
 
 Arithmetic is in doubles and in the order written. Verdicts hinge on exact ties, so rearranging a
 formula changes results.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add, mul
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skirmish.functions.text import roster_name
 
 STATS = ["hp", "attack", "defence", "sp_attack", "sp_defence", "speed"]
+TYPE_SLOTS = ["type1", "type2"]
+
+# The level of every creature in a roster that has no level column. A missing cell counts as 0.
+DEFAULT_LEVEL = 50
 
 # What one point of lead in each stat adds to the stat differential.
 DIFFERENTIAL_WEIGHTS = {
@@ -39,66 +43,95 @@ DUEL_MOVE_POWER = 50.0
 
 
 class TypeChart:
-    """How well each type hits each other type, embedded in the plan as a literal matrix.
+    """How well each type hits each other type.
+
+    A chart is part of the rules and normally tiny, so it is embedded in the plan as a matrix: that
+    costs an array lookup per factor, where a table costs up to four joins per pair. Types are
+    numbered from 1; code 0 stands for every null or uncharted type and has factor 1 both ways.
 
-    The chart is part of the rules and does not grow with the data. As a literal it costs an array
-    lookup per factor, where a table would cost up to four joins per pair. Types are numbered from
-    1; code 0 stands for every null or uncharted type and has factor 1 in both directions.
+    Beyond ``MAX_EMBEDDED_TYPES``, ``effectiveness`` and ``multiplier`` join the table instead. The
+    matrix is then loaded only by the jobs that ask for codes, to set all types against each other.
     """
 
-    MAX_TYPES = 64
+    MAX_EMBEDDED_TYPES = 64
 
     def __init__(self, type_chart: DataFrame):
-        most_entries = self.MAX_TYPES**2
-        entries = type_chart.select("attack_type", "defend_type", "multiplier").take(
-            most_entries + 1
+        self._table = type_chart.select("attack_type", "defend_type", "multiplier")
+        most_entries = self.MAX_EMBEDDED_TYPES**2
+        self._first_entries = self._table.take(most_entries + 1)
+        type_count = len({name for entry in self._first_entries for name in entry[:2]})
+        self._is_small = (
+            len(self._first_entries) <= most_entries and type_count <= self.MAX_EMBEDDED_TYPES
         )
-        self.defend_types = sorted({entry.defend_type for entry in entries})
-        self.types = sorted({entry.attack_type for entry in entries}.union(self.defend_types))
-        if len(self.types) > self.MAX_TYPES or len(entries) > most_entries:
-            raise ValueError(f"A type chart holds at most {self.MAX_TYPES} types, each pair once")
 
+    @cached_property
+    def _entries(self) -> list[Row]:
+        return self._first_entries if self._is_small else self._table.collect()
+
+    @cached_property
+    def defend_types(self) -> list[str]:
+        return sorted({entry.defend_type for entry in self._entries})
+
+    @cached_property
+    def types(self) -> list[str]:
+        return sorted({entry.attack_type for entry in self._entries}.union(self.defend_types))
+
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """The matrix, by attacking and defending code."""
         codes = {name: code for code, name in enumerate(self.types, start=1)}
-        self.factors = np.ones((len(codes) + 1, len(codes) + 1))
-        for attack_type, defend_type, multiplier in entries:
-            self.factors[codes[attack_type], codes[defend_type]] = multiplier
-        self._types = F.lit(self.types).cast("array<string>")
-        self._factors = F.lit(self.factors.ravel())
+        factors = np.ones((len(codes) + 1, len(codes) + 1))
+        for attack_type, defend_type, multiplier in self._entries:
+            factors[codes[attack_type], codes[defend_type]] = multiplier
+        return factors
+
+    @cached_property
+    def _type_list(self) -> Column:
+        return F.lit(self.types).cast("array<string>")
+
+    @cached_property
+    def _factor_list(self) -> Column:
+        return F.lit(self.factors.ravel())
 
     def code(self, type_name: Column) -> Column:
         """The type's number. Names match exactly, so 'fire' and 'Fire ' are uncharted."""
-        return F.coalesce(F.array_position(self._types, type_name), F.lit(0)).cast("int")
+        return F.coalesce(F.array_position(self._type_list, type_name), F.lit(0)).cast("int")
 
     def factor(self, attack_code: Column, defend_code: Column) -> Column:
         """The chart's entry for two type codes."""
-        return self._factors[attack_code * len(self.factors) + defend_code]
+        return self._factor_list[attack_code * len(self.factors) + defend_code]
 
     def product(self, attack_codes: list[Column], defend_codes: list[Column]) -> Column:
         """Every attacking code against every defending one; a type listed twice counts twice."""
         return reduce(mul, [self.factor(a, d) for a in attack_codes for d in defend_codes])
 
+    def _look_up(self, attack_type: Column, defend_type: Column) -> Column:
+        if self._is_small:
+            return self.factor(self.code(attack_type), self.code(defend_type))
+        # Spark plans this subquery as a left join on the two types.
+        entry = self._table.where(
+            (F.col("attack_type") == attack_type.outer())
+            & (F.col("defend_type") == defend_type.outer())
+        )
+        return F.coalesce(entry.select(F.max("multiplier")).scalar(), F.lit(1.0))
+
     def effectiveness(self, move_type: Column, defender: Column) -> Column:
         """The multiplier of one move against a fighter's two types."""
-        return self.product(
-            [self.code(move_type)], [self.code(defender["type1"]), self.code(defender["type2"])]
-        )
+        return reduce(mul, [self._look_up(move_type, defender[slot]) for slot in TYPE_SLOTS])
 
     def multiplier(self, p1: Column, p2: Column) -> Column:
         """The multiplier of p1's types against p2's. The reverse direction plays no part."""
-        return self.product(
-            [self.code(p1["type1"]), self.code(p1["type2"])],
-            [self.code(p2["type1"]), self.code(p2["type2"])],
-        )
+        return reduce(mul, [self._look_up(p1[a], p2[d]) for a in TYPE_SLOTS for d in TYPE_SLOTS])
 
 
 def fighter(*extra_columns: str) -> Column:
-    """Pack a creatures row, and any extra columns, into a fighter. Missing numbers count as 0."""
-    numbers = [
-        F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name)
-        for name in ["creature_level", *STATS]
-    ]
+    """Pack a creatures row, and any extra columns, into a fighter. Missing stats count as 0.
+
+    Only a fighter that deals ``damage`` needs ``creature_level`` among the extras.
+    """
+    stats = [F.coalesce(F.col(stat).cast("double"), F.lit(0.0)).alias(stat) for stat in STATS]
     name = roster_name("species").alias("species")
-    return F.struct("creature_id", name, "type1", "type2", *numbers, *extra_columns)
+    return F.struct("creature_id", name, *TYPE_SLOTS, *stats, *extra_columns)
 
 
 def has_type(side: Column, type_name: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skirmish.functions.combat import (
+    DEFAULT_LEVEL,
     DIFFERENTIAL_WEIGHTS,
     STATS,
     TypeChart,
@@ -45,13 +46,17 @@ def resolve_names(
     With ``how="inner"`` requests with an unknown name are dropped; with ``"left"`` that side's
     fighter is null. The requests may be a stream.
     """
+    has_levels = "creature_level" in creatures.columns
+    level = F.zeroifnull("creature_level") if has_levels else F.lit(DEFAULT_LEVEL)
+    creatures = creatures.withColumn("creature_level", level.cast("double"))
     # A few species draw most requests. Adaptive execution splits such a key only if both sides
     # of a join are shuffled for it, and without the rebalance the species would arrive already
     # partitioned by their aggregate.
     species = first_rows(creatures).hint("rebalance")
+    fighters = species.select("species", fighter("creature_level", *extra_columns))
     for side, name in [("p1", p1_column), ("p2", p2_column)]:
-        fighters = species.select("species", fighter(*extra_columns)).toDF(name, side)
-        requests = requests.withColumn(name, lookup_name(name)).join(fighters, name, how)
+        named = requests.withColumn(name, lookup_name(name))
+        requests = named.join(fighters.toDF(name, side), name, how)
     return requests
 
 
