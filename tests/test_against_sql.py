@@ -15,7 +15,10 @@ from skirmish.operators import (
 from skirmish.operators import duckdb_sql as sql
 from skirmish.sources import catalog
 from skirmish.sources import duckdb_sql as catalog_sql
+from skirmish.streaming.duckdb_sql import DAMAGE_ANSWERS
+from skirmish.streaming.requests import stream_damage_scoring
 from tests.expected import assert_matches_sql
+from tests.tables import CHART, odd_tables, write_tables
 
 JOBS = {
     catalog.move_response_parsing: catalog_sql.MOVE_RESPONSE_PARSING,
@@ -81,3 +84,24 @@ def test_odd_tables_spread_over_many_tasks(spark, odd_dir, spread_out, job, caps
     plan = capsys.readouterr().out
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        requests.match_features,
+        requests.match_damage_exchange,
+        requests.best_move_duels,
+        requests.move_type_effectiveness,
+        evaluation.rule_confusion_matrix,
+        moves.move_coverage,
+        ranking.effectiveness_ranking_exact,
+        stream_damage_scoring,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_chart_of_65_types(spark, tmp_path, job):
+    more_types = [(f"Type {number}", "Void", 2.0) for number in range(59)] + [("Void", "Ash", 0.5)]
+    data_dir = write_tables(tmp_path, **odd_tables() | {"type_chart": CHART + more_types})
+
+    assert_matches_sql(job(spark, data_dir), JOBS.get(job, DAMAGE_ANSWERS), data_dir)
