@@ -13,7 +13,7 @@ from skirmish.functions.combat import TypeChart
 from skirmish.operators import battles, duckdb_sql, ranking, round_robin
 from skirmish.operators.ordering import number_rows, with_running_totals
 from tests.expected import Roster, assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import CHART, creature, write_tables
+from tests.tables import CHART, at, creature, read_table, write_tables
 
 
 def test_rows_are_numbered_across_partitions(spark, spread_out):
@@ -60,6 +60,48 @@ def test_sampled_opponents_are_never_namesakes(spark, tmp_path, spread_out):
         assert [row.win_rate for row in sorted(ranked)] == [1.0] * 60 + [0.0] * 40
 
 
+def test_a_name_with_nearly_all_rows_gets_small_panels_in_many_tasks(spark, tmp_path, monkeypatch):
+    opponent_panels, panels = ranking._opponent_panels, []
+
+    def watched(*arguments):
+        panels.append(opponent_panels(*arguments))
+        return panels[0]
+
+    monkeypatch.setattr(ranking, "_opponent_panels", watched)
+    rare = [creature(number, f"rare {number}", hp=20 * number) for number in range(4)]
+    common = [creature(number, "common") for number in range(4, 4000)]
+    data_dir = write_tables(tmp_path, creatures=rare + common, type_chart=CHART)
+
+    ranked = sorted(ranking.effectiveness_ranking(spark, data_dir, opponents=20).collect())
+
+    assert [row.win_rate for row in ranked] == [0, 0, 0, 1] + [0.75] * 3996
+    loads = (
+        panels[0]
+        .withColumn("task", F.spark_partition_id())
+        .groupBy("task")
+        .agg(F.count("*").alias("rows"), F.max(F.size("members")).alias("largest"))
+    )
+    assert all(task.rows < 4000 / 3 and task.largest <= 4 * 21 for task in loads.collect())
+
+
+@pytest.mark.parametrize(
+    "job", [ranking.effectiveness_ranking, ranking.effectiveness_ranking_exact]
+)
+def test_a_tie_is_no_win(spark, tmp_path, job):
+    # Rows 0 and 1 lead the last five by exactly 1.5, which their advantage of -1 just cancels.
+    creatures = [
+        creature(number, f"no {number}", type1="A" if number < 2 else "B")
+        | dict.fromkeys(["hp", "attack"], 60 if number < 2 else 50)
+        | dict.fromkeys(["defence", "sp_attack"], 60 if number < 5 else 50)
+        for number in range(10)
+    ]
+    data_dir = write_tables(tmp_path, creatures=creatures, type_chart=[("A", "B", 0.5)])
+
+    ranked = sorted(job(spark, data_dir).collect())
+
+    assert [round(9 * row.win_rate) for row in ranked] == [0, 0, 5, 5, 5, 0, 0, 0, 0, 0]
+
+
 def test_ranking_needs_two_names(spark, tmp_path):
     twins = [creature(1, "ember"), creature(2, " EMBER")]
     data_dir = write_tables(tmp_path, creatures=twins, type_chart=CHART)
@@ -115,6 +157,56 @@ def test_strengths_solve_the_bradley_terry_equations(spark, tables, request):
     assert [row.strength for row in rated] == pytest.approx(strengths.tolist(), rel=0.005)
 
 
+def dense_newton_strengths(wins):
+    """The strengths for a matrix of wins, by Newton steps that move no lead by more than 1."""
+    games, ratings = wins + wins.T, np.zeros(len(wins))
+    while True:
+        chances, solo = 1 / (1 + np.exp(ratings - ratings[:, None])), 1 / (1 + np.exp(-ratings))
+        excess = (games * chances).sum(axis=1) + 2 * solo - wins.sum(axis=1) - 1
+        slopes = games * chances * chances.T
+        step = np.linalg.solve(np.diag(slopes.sum(axis=1) + 2 * solo * (1 - solo)) - slopes, excess)
+        ratings -= step / max(1, np.abs(step - step[:, None])[games > 0].max())
+        if np.abs(step).max() < 1e-8:
+            return np.exp(ratings)
+
+
+def assert_rated_within(spark, data_dir, passes):
+    rated = battles.battle_strength_ratings(spark, data_dir, max_iterations=passes).collect()
+
+    index = {row.species: number for number, row in enumerate(rated)}
+    wins = np.zeros((len(rated), len(rated)))
+    for record in run_sql(duckdb_sql.HEAD_TO_HEAD_RECORDS, data_dir):
+        a, b = index[record["species_a"]], index[record["species_b"]]
+        wins[a, b], wins[b, a] = record["wins_a"], record["wins_b"]
+    ratios = [row.strength for row in rated] / dense_newton_strengths(wins)
+    assert np.abs(ratios - 1).max() <= 0.005
+
+
+def test_strengths_converge_when_every_battle_comes_100_times(spark, medium_dir, tmp_path):
+    creatures = read_table(medium_dir, "creatures")
+    data_dir = write_tables(tmp_path, creatures=creatures, type_chart=CHART)
+    repeated = F.sequence(F.col("battle_id") * 100, F.col("battle_id") * 100 + 99)
+    fought = spark.read.parquet(f"{medium_dir}/battles.parquet")
+    fought.withColumn("battle_id", F.explode(repeated)).write.parquet(f"{data_dir}/battles.parquet")
+
+    assert_rated_within(spark, data_dir, passes=12)
+
+
+def test_strengths_converge_on_a_one_sided_ladder(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        creatures=[creature(number, f"rung {number}") for number in range(100)],
+        battles=[(number, at(0), number % 99, number % 99 + 1, True) for number in range(9900)],
+        type_chart=CHART,
+    )
+    assert_rated_within(spark, data_dir, passes=12)
+
+
+def test_strengths_converge_across_many_blocks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(battles, "RECORDS_PER_BLOCK", 40)
+    assert_rated_within(spark, small_dir, passes=15)
+
+
 @pytest.mark.parametrize("slab_size", [61, round_robin.SLAB_SIZE])
 def test_duel_counts_hold_for_ties_rounding_zeros_and_negatives(spark, tmp_path, slab_size):
     rng = random.Random(slab_size)
