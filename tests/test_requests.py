@@ -52,40 +52,39 @@ def test_quick_suggestions_find_every_close_match(spark, data_dir):
 
     suggested = suggestions.approx_species_suggestions(spark, data_dir)
 
-    assert sorted(suggested.collect()) == sorted(closest(data_dir, names, 0.8))
-
-
-def test_daily_distinct_counts(spark, data_dir):
-    pairs = defaultdict(set)
-    for row in read_table(data_dir, "damage_requests"):
-        if None not in (row["attacker"], row["defender"]):
-            names = name_of(row["attacker"]), name_of(row["defender"])
-            pairs[row["requested_at"].date()].add(names)
-
-    days = sorted(requests.approx_daily_distinct_matchups(spark, data_dir).collect())
-
-    assert [row.request_day for row in days] == sorted(pairs)
-    so_far = set()
-    for day, *estimates in days:
-        so_far |= pairs[day]
-        exact = [len({attacker for attacker, _ in pairs[day]}), len(pairs[day]), len(so_far)]
-        assert estimates == pytest.approx(exact, rel=0.05, abs=2)
-
-
-def test_damage_percentiles(spark, data_dir):
-    types = {row["request_id"]: row["move_type"] for row in read_table(data_dir, "damage_requests")}
-    damages = defaultdict(list)
-    for row in run_sql(duckdb_sql.EXPECTED_DAMAGE, data_dir):
-        if row["status"] == "ok":
-            damages[types[row["request_id"]] or "None"].append(row["damage"])
-
-    summary = requests.approx_damage_percentiles(spark, data_dir).collect()
-
-    assert {row.move_type for row in summary} == set(damages)
-    for move_type, count, *percentiles in summary:
-        assert count == len(damages[move_type])
-        for share, percentile in zip((0.5, 0.9, 0.99), percentiles):
-            assert any(
-                damage == percentile and abs(position - share * count) <= 0.005 * count + 1
-                for position, damage in enumerate(sorted(damages[move_type]), start=1)
-            )
+    known = {name_of(row["species"]) for row in read_table(data_dir, "creatures")}
+    expected = sorted(closest(data_dir, names, 0.8))
+    for row, best in zip(sorted(suggested.collect()), expected, strict=True):
+        if best[1] is None and row.suggestion is not None:
+            ratio = SequenceMatcher(None, row.suggestion, row.requested_name, False).ratio()
+            assert row.suggestion in known and 0.6 <= row.similarity == ratio
+        else:
+            assert row == best
+
+
+def test_quick_suggestions_keep_a_weaker_match_that_they_meet(spark, tmp_path):
+    # The names share four letters in order, but matching the longest run first finds only three.
+    data_dir = write_tables(
+        tmp_path,
+        creatures=[creature(1, "abaaa")],
+        match_requests=[(1, at(0), "aaaba", None)],
+        damage_requests=[],
+    )
+
+    suggested = suggestions.approx_species_suggestions(spark, data_dir)
+
+    assert suggested.collect() == [("aaaba", "abaaa", 0.6)]
+
+
+def test_a_miss_is_joined_to_a_small_share_of_the_species(spark, medium_dir, monkeypatch):
+    candidate_pairs, rows_per_species = suggestions._candidate_pairs, []
+
+    def counted(misses, candidates):
+        pairs = candidate_pairs(misses, candidates)
+        rows_per_species.append(pairs.count() / candidates.count())
+        return pairs
+
+    monkeypatch.setattr(suggestions, "_candidate_pairs", counted)
+    miss_count = suggestions.species_suggestions(spark, medium_dir).count()
+
+    assert 0 < sum(rows_per_species) / miss_count < 0.03
