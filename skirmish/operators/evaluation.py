@@ -80,8 +80,8 @@ def _cell_count(actual: int, predicted: int) -> Column:
     return F.count_if((F.col("outcome") == actual) & (F.col("prediction") == predicted))
 
 
-def confusion_matrix(predictions: DataFrame) -> DataFrame:
-    """Count each of the four combinations of actual and predicted class, zeros included."""
+def confusion_cells() -> Column:
+    """An aggregate: the counts of all four combinations of actual and predicted class."""
     cells = [
         F.struct(
             F.lit(actual).alias("actual"),
@@ -91,11 +91,16 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
         for actual in (0, 1)
         for predicted in (0, 1)
     ]
-    return predictions.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    return F.array(*cells)
 
 
-def classification_report(predictions: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support per class, their averages and the accuracy. 0/0 is 0."""
+def confusion_matrix(predictions: DataFrame) -> DataFrame:
+    """Count each of the four combinations of actual and predicted class, zeros included."""
+    return predictions.agg(confusion_cells().alias("cells")).select(F.inline("cells"))
+
+
+def _report_lines() -> Column:
+    """An aggregate: the lines of the classification report."""
 
     def share(part: Column, whole: Column) -> Column:
         return F.zeroifnull(F.try_divide(part, whole))
@@ -126,19 +131,25 @@ def classification_report(predictions: DataFrame) -> DataFrame:
         )
         for label, (precision, recall, f1_score) in measures.items()
     ]
-    return predictions.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return F.array(*lines)
+
+
+def classification_report(predictions: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and support per class, their averages and the accuracy. 0/0 is 0."""
+    return predictions.agg(_report_lines().alias("lines")).select(F.inline("lines"))
 
 
 def log_evaluation(predictions: DataFrame) -> None:
     """Log each split's accuracy, and the test rows' confusion matrix and per-class measures."""
     is_right = (F.col("prediction") == F.col("outcome")).cast("int")
-    for split, accuracy in sorted(predictions.groupBy("split").agg(F.avg(is_right)).collect()):
+    splits = predictions.groupBy("split").agg(F.avg(is_right), confusion_cells(), _report_lines())
+    for split, accuracy, cells, lines in sorted(splits.collect()):
         log.info("Accuracy on %s rows: %.4f", split, accuracy)
-    held_out = predictions.where(F.col("split") == "test")
-    for cell in confusion_matrix(held_out).collect():
-        log.info("Actual %d, predicted %d: %d test rows", *cell)
-    for line in classification_report(held_out).collect():
-        log.info("%s: precision %.4f, recall %.4f, F1 %.4f, support %d", *line)
+        if split == "test":
+            for cell in cells:
+                log.info("Actual %d, predicted %d: %d test rows", *cell)
+            for line in lines:
+                log.info("%s: precision %.4f, recall %.4f, F1 %.4f, support %d", *line)
 
 
 def stratified_battle_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

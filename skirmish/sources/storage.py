@@ -9,7 +9,7 @@ checkpoints of Structured Streaming do.
 import logging
 import posixpath
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from uuid import uuid4
@@ -107,15 +107,11 @@ def save_model(
 ) -> str:
     """Store a model with its preprocessing under a version, by default the time, and as latest.
 
-    A version never changes. If a restarted job names one that it has already stored, that copy is
-    kept and only made the latest.
+    A version never changes, so one that is already stored is refused.
     """
-    if version and exists(spark, f"{model_dir}/{version}"):
-        log.warning("Keeping the stored version %s in %s", version, model_dir)
-    else:
-        version = version or new_model_version()
-        with publishing(spark, f"{model_dir}/{version}") as staging:
-            model.save(staging)
+    version = version or new_model_version()
+    with publishing(spark, f"{model_dir}/{version}") as staging:
+        model.save(staging)
     promote_model(spark, model_dir, version)
     return version
 
@@ -126,3 +122,19 @@ def load_model(spark: SparkSession, model_dir: str, version: str = LATEST) -> Pi
     if stored is None or not exists(spark, f"{model_dir}/{stored}"):
         raise FileNotFoundError(f"No model version '{version}' is stored in {model_dir}")
     return PipelineModel.load(f"{model_dir}/{stored}")
+
+
+def fit_once(
+    spark: SparkSession, model_dir: str, version: str | None, fit: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """Make a version the latest model and return it, calling ``fit`` only if it is not stored.
+
+    So a restarted job neither trains again nor scores with any model but the stored one.
+    """
+    if version and exists(spark, f"{model_dir}/{version}"):
+        log.info("Using the stored version %s in %s", version, model_dir)
+        promote_model(spark, model_dir, version)
+        return load_model(spark, model_dir, version)
+    model = fit()
+    save_model(spark, model, model_dir, version)
+    return model

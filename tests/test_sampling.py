@@ -33,10 +33,12 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(spark, odd_dir, tmp_path
         assert_same_rows(job(spark, odd_dir, seed=43).toArrow().to_pylist(), drawn)
 
 
-def test_labelled_pairs(spark, odd_dir):
-    roster = Roster(odd_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+def test_labelled_pairs(spark, tables, request):
+    data_dir = request.getfixturevalue(tables)
+    roster = Roster(data_dir)
 
-    pairs = sorted(outcome_model.labelled_pair_sample(spark, odd_dir).collect())
+    pairs = sorted(outcome_model.labelled_pair_sample(spark, data_dir).collect())
 
     assert [pair.pair_id for pair in pairs] == list(range(1, 10_001))
     for pair in pairs:
