@@ -1,12 +1,14 @@
-"""Command line: ``python -m skirmish import ...`` and ``python -m skirmish analyse ...``."""
+"""Command line: ``python -m skirmish`` with ``import``, ``filter-moves`` or ``analyse``."""
 
 import argparse
 import logging
 
 from pyspark.sql import SparkSession
 
+from skirmish.operators.tournaments import TOURNAMENT_DEPTH
 from skirmish.plans.csv_import import import_csv_rosters
 from skirmish.plans.full_analysis import full_analysis_run
+from skirmish.sources.rosters import filter_csv_moves, read_large_files
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -21,10 +23,18 @@ def main(argv: list[str] | None = None) -> None:
         "--one-roster", action="store_true", help="read the files as parts of one large roster"
     )
 
+    filtering = commands.add_parser("filter-moves", help="copy CSV files with their legal moves")
+    filtering.add_argument("csv_path", help="a CSV file, or a folder or pattern of them")
+    filtering.add_argument("data_dir", help="the folder that holds the species responses")
+    filtering.add_argument("output_dir", help="a new folder for the filtered CSV")
+
     analysing = commands.add_parser("analyse", help="run the full analysis, or carry on with it")
     analysing.add_argument("data_dir", help="the folder that holds the input tables")
     analysing.add_argument("output_dir", help="the folder for results and models")
     analysing.add_argument("--seed", type=int, default=42)
+    analysing.add_argument(
+        "--tournament-depth", type=int, default=TOURNAMENT_DEPTH, help="tree depth, at most 30"
+    )
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -32,8 +42,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("skirmish").config("spark.ui.enabled", False).getOrCreate()
     if args.command == "import":
         import_csv_rosters(spark, args.csv_path, args.data_dir, args.move_cache, args.one_roster)
+    elif args.command == "filter-moves":
+        responses = spark.read.parquet(f"{args.data_dir}/species_responses.parquet")
+        filter_csv_moves(read_large_files(spark, args.csv_path), responses, args.output_dir)
     else:
-        outputs = full_analysis_run(spark, args.data_dir, args.output_dir, args.seed)
+        outputs = full_analysis_run(
+            spark, args.data_dir, args.output_dir, args.seed, args.tournament_depth
+        )
         outputs.show(truncate=False)
         ranking = spark.read.parquet(f"{args.output_dir}/effectiveness_ranking")
         ranking.select("rank", "species", "effectiveness_score", "win_rate").sort("rank").show(20)

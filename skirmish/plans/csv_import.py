@@ -13,6 +13,8 @@ from skirmish.streaming.requests import MATCH_REQUEST_SCHEMA
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_PATHS = 100_000
+
 # The default type chart: for each attacking type, the defending types under each multiplier.
 DEFAULT_TYPE_CHART = {
     "Normal": {0.5: "Rock Steel", 0.0: "Ghost"},
@@ -57,8 +59,11 @@ def import_csv_rosters(
     if one_roster:
         creatures = load_large_roster(spark, csv_path)
     else:
-        sent, _ = number_rows(spark.read.format("binaryFile").load(csv_path), "path")
-        sent.select(
+        files = spark.read.format("binaryFile").load(csv_path)
+        paths, file_count = number_rows(files.select("path"), "path")
+        if file_count <= MAX_BROADCAST_PATHS:
+            paths = F.broadcast(paths)
+        files.join(paths, "path").select(
             (F.col("position") + 1).alias("file_id"),
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("modificationTime").alias("sent_at"),

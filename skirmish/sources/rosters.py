@@ -2,18 +2,18 @@
 
 Senders order, pad and misspell their headers as they please, so each file has to be read under its
 own header, which Spark's CSV source cannot do. The files are therefore rows of a table, with the
-content in ``file_bytes``, and are cut into records and cells without a shuffle.
+content in ``file_bytes``, and are cut into records and cells without a shuffle. A file too large
+for a row is first cut into pieces of whole records, which then take the same path.
 """
 
 import logging
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skirmish.functions.combat import STATS
+from skirmish.functions.combat import DEFAULT_LEVEL, STATS, TypeChart, example_damage, fighter
 from skirmish.functions.text import lookup_name, squash, strip
-from skirmish.operators.cleaning import ROSTER_COLUMNS, clean_creatures, first_rows, require_columns
+from skirmish.operators.cleaning import ROSTER_COLUMNS, clean_creatures, first_rows
 from skirmish.operators.ordering import number_rows
 from skirmish.sources.catalog import settled_species
 from skirmish.sources.storage import (
@@ -65,9 +65,16 @@ MISSING_MARKS = [
 # The quantifiers are possessive, so matching never backtracks, however long the cell.
 CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 RECORD = rf"(?=[^\r\n]){CELL}(?:,{CELL})*+"
+CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+ENDS_IN_QUOTES = rf'\A(?:{CLOSED_CELL}[,\r\n])*+"(?:[^"]++|"")*+\z'
 DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 WHOLE_NUMBER = r"\A([+-]?\d+)(\.0*)?\z"
 
+LINES_PER_PIECE = 2000
+RECORDS_PER_OUTPUT_FILE = 1_000_000
+# The attackers of one file and type meet their opponents in groups of about this many.
+ATTACKERS_PER_GROUP = 256
+
 
 def _cells(record: Column) -> Column:
     """A record's cells, unquoted."""
@@ -81,22 +88,98 @@ def _cells(record: Column) -> Column:
     return F.transform(cells, unquote)
 
 
-def read_headers(files: DataFrame) -> DataFrame:
-    """Add each file's ``text``, its header as sent and repaired, and its ``missing_headers``."""
+def _with_headers(files: DataFrame) -> DataFrame:
+    """Add the header of each ``text`` as sent and repaired, and its ``missing_headers``."""
     first_record = F.regexp_substr("text", F.lit(RECORD))
     repaired = F.transform(
         F.transform("raw_header", strip),
         lambda name: F.when(name == TYPE2_MISSPELLED, "Type2").otherwise(name),
     )
     return (
-        files.withColumn("text", F.decode("file_bytes", LATIN_1))
-        .withColumn("raw_header", F.coalesce(_cells(first_record), F.array()))
+        files.withColumn("raw_header", F.coalesce(_cells(first_record), F.array()))
         .withColumn("header", repaired)
         .withColumn("missing_headers", F.array_except(F.lit(list(ROSTER_HEADERS)), "header"))
         .withColumn("is_accepted", F.size("missing_headers") == 0)
     )
 
 
+def read_headers(files: DataFrame) -> DataFrame:
+    """Decode each row of a table of files, and add what its header says."""
+    decoded = {"text": F.decode("file_bytes", LATIN_1), "records_before": F.lit(0)}
+    return _with_headers(files.withColumns(decoded))
+
+
+def read_large_files(spark: SparkSession, csv_path: str, encoding: str = LATIN_1) -> DataFrame:
+    """What ``read_headers`` gives, for files of any size: a row per piece, with its file's header.
+
+    Lines are read in parallel and gathered into blocks. A quoted cell can hold line breaks, so each
+    block tells where it would end if it began outside quotes and if it began inside. Chaining these
+    answers, one row per block, shows which blocks begin a record; the others join the one before.
+    """
+    ensure_checkpoint_dir(spark)
+    serial = F.col("serial")
+    # Uneven blocks, or records of always two lines could straddle every border.
+    stretch = F.call_function("div", serial, F.lit(LINES_PER_PIECE))
+    is_past_border = serial % LINES_PER_PIECE >= F.pmod(F.hash(stretch), F.lit(LINES_PER_PIECE))
+    line = F.decode(F.col("value").cast("binary"), encoding).alias("line")
+    blocks = (
+        spark.read.text(csv_path, lineSep="\n")
+        .select("_metadata.*", line, F.monotonically_increasing_id().alias("serial"))
+        .withColumn("block", F.struct("file_block_start", stretch + is_past_border.cast("int")))
+        .withColumnRenamed("file_modification_time", "sent_at")
+        .groupBy("file_path", "file_name", "sent_at", "block")
+        .agg(F.sort_array(F.collect_list(F.struct(serial, "line"))).alias("lines"))
+        .withColumn("text", F.array_join("lines.line", "\n"))
+        .drop("lines")
+        .checkpoint()
+    )
+
+    # A block either fixes whether quotes are open, whatever came before, or keeps or flips that.
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
+    earlier = (
+        Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    last_fixed = F.last(F.when(opens == stays_open, opens.cast("int") + flips), ignorenulls=True)
+    begins_record = (F.zeroifnull(last_fixed.over(earlier)) + flips) % 2 == 0
+    piece = F.coalesce("first_block", F.max("first_block").over(earlier))
+    borders = (
+        blocks.withColumn("opens", F.col("text").rlike(ENDS_IN_QUOTES))
+        .withColumn("stays_open", F.concat(F.lit('"\n'), "text").rlike(ENDS_IN_QUOTES))
+        .withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+        .withColumn("first_block", F.when(begins_record, F.col("block")))
+        .select("file_path", "block", piece.alias("piece"))
+    )
+    pieces = (
+        blocks.join(borders, ["file_path", "block"])
+        .groupBy("file_path", "file_name", "sent_at", "piece")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "text"))).alias("blocks"))
+        .withColumns({"block": F.col("piece"), "text": F.array_join("blocks.text", "\n")})
+        .withColumn("record_count", F.regexp_count("text", F.lit(RECORD)))
+        .drop("piece", "blocks")
+        .checkpoint()
+        .where(F.col("record_count") > 0)
+    )
+
+    files, _ = number_rows(
+        pieces.groupBy("file_path").agg(
+            F.min_by(F.regexp_substr("text", F.lit(RECORD)), "block").alias("header_record")
+        ),
+        "file_path",
+    )
+    # The count is null for a file's first piece, which is the one that holds the header.
+    counted = pieces.select("file_path", "block", F.sum("record_count").over(earlier).alias("seen"))
+    lacking_header = F.when(F.isnotnull("seen"), F.col("header_record"))
+    return _with_headers(
+        pieces.join(counted.join(files, "file_path"), ["file_path", "block"]).select(
+            (F.col("position") + 1).alias("file_id"),
+            "file_name",
+            "sent_at",
+            F.concat_ws("\n", lacking_header, "text").alias("text"),
+            F.zeroifnull(F.col("seen") - 1).alias("records_before"),
+        )
+    )
+
+
 def read_records(headed_files: DataFrame) -> DataFrame:
     """One row per record after the header, numbered from 1. Empty lines are not records."""
     # Cells are cut before the explode, or each filter on them would cut them once more.
@@ -106,9 +189,11 @@ def read_records(headed_files: DataFrame) -> DataFrame:
             number.alias("record_no"), record.alias("record"), _cells(record).alias("cells")
         ),
     )
+    file = ["file_id", "sent_at", "raw_header", "header", "records_before"]
     return (
-        headed_files.select("file_id", "sent_at", "raw_header", "header", F.inline(records))
+        headed_files.select(*file, F.inline(records))
         .where(F.col("record_no") > 0)
+        .withColumn("record_no", F.col("records_before") + F.col("record_no"))
         .withColumn("is_too_long", F.size("cells") > F.size("header"))
     )
 
@@ -119,58 +204,57 @@ def _cell_under(header_name: Column | str, header: str = "header") -> Column:
     return F.when(~cell.isin(MISSING_MARKS), cell)
 
 
-def _roster_columns(cells: Iterable[Column]) -> list[Column]:
-    """Name and type the cells under the roster headers. Junk in a numeric cell becomes null."""
-    columns = []
-    for cell, (name, data_type) in zip(cells, ROSTER_HEADERS.values(), strict=True):
+def sort_out_records(records: DataFrame) -> DataFrame:
+    """Type and clean every record. One too long for its header keeps its text as ``overlong``.
+
+    Junk in a numeric cell counts as missing. A file without a level header gets the default level.
+    """
+    columns = {}
+    for index, (name, data_type) in enumerate(ROSTER_HEADERS.values()):
+        cell = F.col("roster_cells")[index]
         if data_type == "double":
             cell = F.regexp_extract(strip(cell), DECIMAL_NUMBER, 0)
         elif data_type == "long":
             cell = F.regexp_extract(strip(cell), WHOLE_NUMBER, 1)
-        columns.append(cell.try_cast(data_type).alias(name))
-    return columns
+        columns[name] = cell.try_cast(data_type)
+    given_level = F.when(F.array_contains("header", "level"), columns["creature_level"])
+    columns["creature_level"] = given_level.otherwise(DEFAULT_LEVEL)
+
+    in_roster_order = F.transform(F.lit(list(ROSTER_HEADERS)), lambda name: _cell_under(name))
+    typed = records.withColumn("roster_cells", in_roster_order).select(
+        "file_id",
+        "sent_at",
+        "record_no",
+        *[column.alias(name) for name, column in columns.items()],
+        F.when(F.col("is_too_long"), F.col("record")).alias("overlong"),
+    )
+    return clean_creatures(typed)
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Type and clean the records that fit their header."""
-    in_roster_order = F.transform(F.lit(list(ROSTER_HEADERS)), lambda name: _cell_under(name))
-    cells = [F.col("roster_cells")[index] for index in range(len(ROSTER_HEADERS))]
-    typed = (
-        records.where(~F.col("is_too_long"))
-        .withColumn("roster_cells", in_roster_order)
-        .select("file_id", "sent_at", "record_no", *_roster_columns(cells))
+    return sort_out_records(records.where(~F.col("is_too_long"))).drop("overlong")
+
+
+def _as_creatures(headed_files: DataFrame, league: Column, *order: str) -> DataFrame:
+    """The clean records of the accepted files, with a creature_id that follows the order."""
+    records = clean_records(read_records(headed_files.where(F.col("is_accepted"))))
+    in_order, _ = number_rows(records, *order)
+    return in_order.select(
+        (F.col("position") + 1).alias("creature_id"), league.alias("league_id"), *ROSTER_COLUMNS
     )
-    return clean_creatures(typed)
 
 
 def load_large_roster(spark: SparkSession, csv_path: str, encoding: str = LATIN_1) -> DataFrame:
-    """A clean creatures table, of one league, from a roster too large to be a row of a table.
+    """A clean creatures table, of one league, from CSV files of any size in order of their paths.
 
-    Spark's CSV source splits it over many tasks. In return all its files must have the same header
-    and no cell may hold a line break. Cells beyond the header are ignored.
+    Files and records are read, and left out, exactly as by ``roster_csv_ingest``.
     """
-    lines = spark.read.csv(
-        csv_path, header=True, enforceSchema=False, encoding=encoding, escape='"'
-    )
-    header = [name.strip() for name in lines.columns]
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    records = (
-        lines.select("*", place)
-        .toDF(*header, "_place")
-        .withColumnRenamed(TYPE2_MISSPELLED, "Type2")
-    )
-    require_columns(records, ROSTER_HEADERS, csv_path)
-
-    cells = [F.col(f"`{name}`") for name in ROSTER_HEADERS]
-    in_order, _ = number_rows(records, "_place")
-    typed = in_order.select(
-        (F.col("position") + 1).alias("creature_id"),
-        F.lit(1).cast("long").alias("league_id"),
-        *_roster_columns(F.when(~cell.isin(MISSING_MARKS), cell) for cell in cells),
-    )
-    return clean_creatures(typed)
+    pieces = read_large_files(spark, csv_path, encoding)
+    rejected = pieces.where(~F.col("is_accepted")).select("file_id").distinct().count()
+    if rejected:
+        log.warning("%d files of %s lack required headers", rejected, csv_path)
+    return _as_creatures(pieces, F.lit(1).cast("long"), "file_id", "record_no")
 
 
 def roster_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,10 +285,13 @@ def roster_csv_ingest(
     rejected = files.where(~F.col("is_accepted")).select("file_id", "file_name", "missing_headers")
     rejected.write.parquet(f"{output_dir}/rejected_files")
 
-    records = read_records(files.where(F.col("is_accepted")))
-    too_long = records.where(F.col("is_too_long")).select("file_id", "record_no", "record")
+    records = sort_out_records(read_records(files.where(F.col("is_accepted")))).persist()
+    fits = F.isnull("overlong")
+    records.where(fits).drop("sent_at", "overlong").write.parquet(f"{output_dir}/roster_records")
+    record = F.col("overlong").alias("record")
+    too_long = records.where(~fits).select("file_id", "record_no", record)
     too_long.write.parquet(f"{output_dir}/quarantined_records")
-    clean_records(records).drop("sent_at").write.parquet(f"{output_dir}/roster_records")
+    records.unpersist()
 
     log.info(
         "Rejected %d files and quarantined %d records; see %s",
@@ -221,14 +308,7 @@ def roster_creature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Each file is a league, and creature_id numbers the records in the order in which they were sent.
     """
     files = read_headers(spark.read.parquet(f"{data_dir}/roster_files.parquet"))
-
-    records = clean_records(read_records(files.where(F.col("is_accepted"))))
-    in_order, _ = number_rows(records, "sent_at", "file_id", "record_no")
-    return in_order.select(
-        (F.col("position") + 1).alias("creature_id"),
-        F.col("file_id").alias("league_id"),
-        *ROSTER_COLUMNS,
-    )
+    return _as_creatures(files, F.col("file_id"), "sent_at", "file_id", "record_no")
 
 
 def roster_bad_cells(
@@ -266,41 +346,34 @@ def roster_bad_cells(
     return spark.read.parquet(f"{output_dir}/roster_problems")
 
 
-def _extra_headers(headed_files: DataFrame, count: int) -> list[str]:
-    """The most common further headers that can name a column: not empty, nor taken in any case."""
-    taken = ["", "file_id", "record_no", "other_cells", "filtered_moves", *ROSTER_HEADERS]
-    extras = (
-        headed_files.select(F.explode("header").alias("name"))
-        .where(~F.lower("name").isin([name.lower() for name in taken]))
-        .groupBy(F.lower("name"))
-        .agg(F.min("name").alias("name"), F.count("*").alias("file_count"))
-        .orderBy(F.desc("file_count"), "name")
-    )
-    return [extra.name for extra in extras.take(count)]
+def _csv_line(cells: Column) -> Column:
+    """An array of cells as one CSV record."""
 
+    def quote(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
 
-def roster_csv_move_filter(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_extra_columns: int = 100
-) -> DataFrame:
+    return F.array_join(F.transform(cells, quote), ",")
+
+
+def filter_csv_moves(headed_files: DataFrame, responses: DataFrame, output_dir: str) -> DataFrame:
     """CSV to CSV: add ``filtered_moves``, the listed moves that the record's species may learn.
 
     A file needs only the exact headers Species and Moves; others are listed in ``skipped_files``.
     Moves are compared without their spaces, so 'Calm Mind' does not match 'calm-mind' here as it
     does in ``legal_move_filter``.
 
-    The output ``filtered_rosters`` is UTF-8 CSV with every input cell as it was read. Beyond the
-    roster headers, the most common ``max_extra_columns`` headers get a column each, and cells
-    under any others are kept as JSON in ``other_cells``.
+    ``filtered_rosters`` gets a folder of UTF-8 CSV for each different header, since Spark's CSV
+    sink could only write one. Its columns are file_id, record_no, every input column exactly as it
+    was sent, and filtered_moves.
     """
-    output_dir = output_dir or new_run_folder(spark, "roster_csv_move_filter")
+    spark = headed_files.sparkSession
     ensure_checkpoint_dir(spark)
-    files = read_headers(spark.read.parquet(f"{data_dir}/roster_files.parquet")).withColumn(
-        "missing_headers", F.array_except(F.lit(["Species", "Moves"]), "raw_header")
-    )
-    responses = spark.read.parquet(f"{data_dir}/species_responses.parquet")
+    missing = F.array_except(F.lit(["Species", "Moves"]), "raw_header")
+    files = headed_files.withColumn("missing_headers", missing)
 
     is_usable = F.size("missing_headers") == 0
-    skipped = files.where(~is_usable).select("file_id", "file_name", "missing_headers")
+    skipped = files.where(~is_usable).select("file_id", "file_name", "missing_headers").distinct()
     skipped.write.parquet(f"{output_dir}/skipped_files")
     log.info(
         "Skipped %d files without Species or Moves",
@@ -324,28 +397,113 @@ def roster_csv_move_filter(
         .withColumn("name", lookup_name("species"))
         .join(allow_lists, "name", "left")
         .withColumn("filtered_moves", F.concat_ws(", ", kept))
-        .select(*result, "header", "cells")
+        .select(*result, "raw_header", "cells")
         .checkpoint()
     )
 
-    headers = [*ROSTER_HEADERS, *_extra_headers(files.where(is_usable), max_extra_columns)]
-    as_read = [
-        F.get("cells", F.array_position("header", name).cast("int") - 1).alias(name)
-        for name in headers
-    ]
-    others = F.filter(F.arrays_zip("header", "cells"), lambda cell: ~cell["header"].isin(headers))
-    other_cells = F.when(F.size(others) > 0, F.to_json(others)).alias("other_cells")
-    filtered.select("file_id", "record_no", *as_read, other_cells, "filtered_moves").write.csv(
-        f"{output_dir}/filtered_rosters",
-        header=True,
-        encoding="UTF-8",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    header = F.concat(F.lit(["file_id", "record_no"]), "raw_header", F.lit(["filtered_moves"]))
+    cells = F.concat(
+        F.array("file_id", "record_no").cast("array<string>"),
+        "cells",
+        F.array_repeat(F.lit(""), F.size("raw_header") - F.size("cells")),
+        F.array("filtered_moves"),
+    )
+    part_count = filtered.count() // RECORDS_PER_OUTPUT_FILE + 1
+    stretch = F.xxhash64("file_id", F.floor(F.col("record_no") / RECORDS_PER_OUTPUT_FILE))
+    in_output_file = Window.partitionBy("layout", "part").orderBy("file_id", "record_no")
+    header_line = F.when(F.row_number().over(in_output_file) == 1, _csv_line(header))
+    (
+        filtered.withColumn("layout", F.md5(_csv_line(F.col("raw_header"))))
+        .withColumn("part", F.pmod(stretch, F.lit(part_count)))
+        .withColumn("lines", F.concat_ws("\n", header_line, _csv_line(cells)))
+        .sortWithinPartitions("layout", "part", "file_id", "record_no")
+        .select("layout", "part", "lines")
+        .write.partitionBy("layout", "part")
+        .text(f"{output_dir}/filtered_rosters")
     )
     return filtered.select(result)
 
 
+def roster_csv_move_filter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run ``filter_csv_moves`` over the folder's roster files; return what each record keeps."""
+    output_dir = output_dir or new_run_folder(spark, "roster_csv_move_filter")
+    files = read_headers(spark.read.parquet(f"{data_dir}/roster_files.parquet"))
+    responses = spark.read.parquet(f"{data_dir}/species_responses.parquet")
+    return filter_csv_moves(files, responses, output_dir)
+
+
+def roster_damage_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank each file's records by the mean damage that their example move deals to the others.
+
+    A file needs only Species, Type1, Attack and Defence; others are listed in ``skipped_files``.
+    Records without defence attack but are not attacked. To one attacking type, opponents differ
+    only in defence and in how well they are hit, so each such kind is met once, with its count.
+    """
+    output_dir = output_dir or new_run_folder(spark, "roster_damage_ranking")
+    ensure_checkpoint_dir(spark)
+    chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
+    needed = F.lit(["Species", "Type1", "Attack", "Defence"])
+    files = read_headers(spark.read.parquet(f"{data_dir}/roster_files.parquet")).withColumn(
+        "missing_headers", F.array_except(needed, "header")
+    )
+
+    is_usable = F.size("missing_headers") == 0
+    skipped = files.where(~is_usable).select("file_id", "file_name", "missing_headers")
+    skipped.write.parquet(f"{output_dir}/skipped_files")
+    log.info(
+        "Skipped %d files that lack a needed header",
+        spark.read.parquet(f"{output_dir}/skipped_files").count(),
+    )
+
+    own, opponent = F.col("own"), F.col("opponent")
+    records = (
+        clean_records(read_records(files.where(is_usable)))
+        .withColumn("creature_id", F.col("record_no"))
+        .select("file_id", "record_no", fighter("creature_level").alias("own"))
+        .withColumn("type_code", chart.code(own["type1"]))
+        .checkpoint()
+    )
+    attacks = records.groupBy("file_id", "type_code").agg(
+        F.min(own["type1"]).alias("move_type"),
+        F.ceil(F.count("*") / ATTACKERS_PER_GROUP).alias("groups"),
+    )
+    effectiveness = chart.effectiveness(F.col("move_type"), own)
+    kinds = (
+        records.where(own["defence"] != 0)
+        .drop("type_code")
+        .join(attacks, "file_id")
+        .withColumn("effectiveness", effectiveness)
+        .groupBy("file_id", "type_code", "groups", "effectiveness", own["defence"])
+        .agg(F.min(own).alias("opponent"), F.count("*").alias("size"))
+        .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+        .drop("groups")
+    )
+
+    # A record is no opponent of itself.
+    is_hit_alike = F.col("effectiveness") == effectiveness
+    is_own_kind = is_hit_alike & (opponent["defence"] == own["defence"])
+    met, group = F.col("met"), ["file_id", "type_code", "group"]
+    best_first = Window.partitionBy("file_id").orderBy(F.desc("mean_damage"), "record_no")
+    return (
+        records.join(attacks.hint("rebalance"), ["file_id", "type_code"])
+        .withColumn("group", F.pmod(F.xxhash64("record_no"), F.col("groups")))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *group)
+        .join(kinds.hint("merge"), group, "left")
+        .withColumn("met", F.zeroifnull(F.col("size") - is_own_kind.cast("int")))
+        .withColumn("damage", F.when(met > 0, example_damage(chart, own, opponent).cast("double")))
+        .groupBy("file_id", "record_no", "own.species", "own.creature_level")
+        .agg(
+            F.sum(met).alias("opponent_count"),
+            F.try_divide(F.sum(met * F.col("damage")), F.sum(met)).alias("mean_damage"),
+        )
+        .withColumn("rank", F.row_number().over(best_first))
+    )
+
+
 def species_table_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,17 +1,19 @@
 import csv
 import io
-import json
+import math
+import random
 import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from skirmish.__main__ import main
 from skirmish.sources import duckdb_sql, rosters
 from skirmish.sources.rosters import MISSING_MARKS, ROSTER_HEADERS
 from skirmish.streaming.ingest import stream_roster_ingest
 from tests.expected import assert_same_rows, name_of, run_sql
-from tests.tables import STATS, at, creature, read_table, species_body, write_tables
+from tests.tables import CHART, STATS, at, creature, read_table, species_body, write_tables
 
 HEADER = ",".join(ROSTER_HEADERS)
 RECORD = '0,Ember,Ash,,Glow,,,50,64,60,80,50,70,50,90,400,8.5,0.6,Étin,Field,,"Ember Jab, u-turn"'
@@ -29,6 +31,10 @@ ODD_FILES = [
     "Moves,Species\n\"U-turn,u - turn,emberjab,\tu-turn\", EMBER\nu-turn,\n,ember",
     HEADER,
     "",
+    "Species,Moves,Type2,Tyep2, Moves\nember,u-turn,a,b,c",
+    ",".join(["Species", "Moves", *map(str, range(105))]) + "\nember,u-turn" + ",x" * 105,
+    "Species,Type1,Attack,Defence\na,Ash,100,50\nb,Moss,50,100\nb,Moss,50,100\nc,,10,0\nd,x,1,1,1",
+    "Species,Type1,Attack,Defence,level\nalone,Ash,100,50,?",
 ]
 
 
@@ -40,6 +46,7 @@ def odd_files_dir(tmp_path_factory):
         write_tables(folder, roster_files=[file])
     return write_tables(
         folder,
+        type_chart=CHART,
         creatures=[creature(2, "ember", hp=1), creature(1, " Ember", hp=None), creature(3, "old")],
         species_responses=[(1, at(0), "Ember", 200, species_body("ember-jab", "u-turn"))],
     )
@@ -63,16 +70,16 @@ def is_number(cell):
     return re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", cell.strip()) is not None
 
 
-def loaded_records(data_dir):
+def loaded_records(data_dir, required=ROSTER_HEADERS):
     rows = []
     for file, _, header, records in parsed_files(data_dir):
         for record_no, cells in records:
-            if set(ROSTER_HEADERS) - set(header) or len(cells) > len(header):
+            if set(required) - set(header) or len(cells) > len(header):
                 continue
             given = {name: cell for name, cell in zip(header, cells) if cell not in MISSING_MARKS}
             row = {"file_id": file["file_id"], "record_no": record_no}
             for name, (column, data_type) in ROSTER_HEADERS.items():
-                value = given.get(name)
+                value = "50" if name == "level" and name not in header else given.get(name)
                 if data_type != "string" and value is not None:
                     value = float(value) if is_number(value) else None
                 if data_type == "long" and value is not None:
@@ -110,14 +117,23 @@ def test_ingest_reports_what_it_leaves_out(spark, odd_files_dir, tmp_path):
     rosters.roster_csv_ingest(spark, odd_files_dir, str(tmp_path))
 
     rejected = spark.read.parquet(f"{tmp_path}/rejected_files").collect()
-    assert {row.file_id: len(row.missing_headers) for row in rejected} == {5: 1, 7: 20, 9: 22}
+    missing = {5: 1, 7: 20, 9: 22, 10: 19, 11: 20, 12: 18, 13: 17}
+    assert {row.file_id: len(row.missing_headers) for row in rejected} == missing
     quarantined = spark.read.parquet(f"{tmp_path}/quarantined_records").collect()
     assert quarantined == [(0, 3, f"{RECORD},one too many")]
 
 
-def test_a_large_roster_is_split_and_keeps_its_order(spark, tmp_path, settings):
-    lines = [RECORD.replace("0,Ember,Ash", f"{number}, Nö {number},NA") for number in range(500)]
-    content = "\r\n".join([HEADER.replace("Type2,Ab", " Tyep2,Ab"), *lines, "7,short"])
+def test_a_large_roster_is_split_and_read_like_a_small_one(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(rosters, "LINES_PER_PIECE", 2)
+    rng = random.Random(0)
+    moves = ['"a\nb"', '"a\r\n\n""b""\n,"', '"\n"', '5" tall', '""', '"x\n1,y,""\n"', "a,too many"]
+    lines = [
+        RECORD.replace("0,Ember,Ash", f"{number}, Nö {number},NA")
+        .replace("Glow", rng.choice(["Glow", '"Gl\now"', 'Gl"ow']))
+        .replace('"Ember Jab, u-turn"', rng.choice(moves) + rng.choice(["", "", "\n\n"]))
+        for number in range(500)
+    ]
+    content = "\r\n".join(["\n" * 9, HEADER.replace("Type2,Ab", " Tyep2,Ab"), *lines, "7,short"])
     Path(tmp_path, "large.csv").write_bytes(content.encode("latin-1"))
     write_tables(tmp_path, roster_files=[(1, "large.csv", at(0), content.encode("latin-1"))])
     settings({"spark.sql.files.maxPartitionBytes": "5000"})
@@ -125,7 +141,8 @@ def test_a_large_roster_is_split_and_keeps_its_order(spark, tmp_path, settings):
     loaded = rosters.load_large_roster(spark, f"{tmp_path}/large.csv").collect()
 
     records = [list(record.values()) for record in loaded_records(tmp_path)]
-    assert sorted(loaded) == [(number, league, *cells) for league, number, *cells in records]
+    assert 400 < len(records) < 500, "the records with a cell too many are left out"
+    assert sorted(loaded) == [(k, 1, *record[2:]) for k, record in enumerate(records, start=1)]
     assert sorted(rosters.roster_creature_table(spark, str(tmp_path)).collect()) == sorted(loaded)
 
 
@@ -164,22 +181,68 @@ def test_move_filter(spark, data_dir):
     assert sorted(rosters.roster_csv_move_filter(spark, data_dir).collect()) == sorted(expected)
 
 
-def test_move_filter_writes_every_cell_as_utf8_csv(spark, odd_files_dir, tmp_path):
+def written_records(output_dir):
+    """Each record of the move filter's output, with the header of the file that it is in."""
+    for part in Path(output_dir, "filtered_rosters").glob("*/*/part-*"):
+        with part.open(encoding="utf-8", newline="") as lines:
+            header, *records = csv.reader(lines)
+        yield from [(header, cells) for cells in records]
+
+
+def test_move_filter_writes_every_column_as_it_was_sent(spark, odd_files_dir, tmp_path):
     result = rosters.roster_csv_move_filter(spark, odd_files_dir, str(tmp_path))
 
-    written = {}
-    for part in Path(tmp_path, "filtered_rosters").glob("*.csv"):
-        with part.open(encoding="utf-8", newline="") as lines:
-            written |= {(row["file_id"], row["record_no"]): row for row in csv.DictReader(lines)}
-    assert len(written) == result.count()
-    row = written["1", "1"]
-    assert [row[name] for name in ROSTER_HEADERS] == next(csv.reader([RECORD]))
-    assert (row["Notes"], row["filtered_moves"]) == ('say "hi",\r\nok', "u-turn")
-    assert written["2", "1"]["Species"] == "\xa0NÉW "
-    others = json.loads(written["4", "1"]["other_cells"])
-    assert [list(cell.values()) for cell in others] == [["notes", "lower"], ["", "nameless"]]
+    kept = {row[:2]: row.filtered_moves for row in result.collect()}
+    expected = [
+        (
+            ["file_id", "record_no", *header, "filtered_moves"],
+            [*map(str, key), *cells, *[""] * (len(header) - len(cells)), kept[key]],
+        )
+        for file, header, _, records in parsed_files(odd_files_dir)
+        for record_no, cells in records
+        if (key := (file["file_id"], record_no)) in kept
+    ]
+    assert {1, 4, 10, 11} <= {file_id for file_id, _ in kept}
+    assert sorted(written_records(tmp_path)) == sorted(expected)
     skipped = spark.read.parquet(f"{tmp_path}/skipped_files").collect()
-    assert sorted(row.file_id for row in skipped) == [6, 9]
+    assert sorted(row.file_id for row in skipped) == [6, 9, 12, 13]
+
+
+def test_the_move_filter_as_a_command(spark, odd_files_dir, tmp_path):
+    content = 'Species,Moves\nEmber,"U-Turn,\nsplash"\nNöne,u-turn\n'
+    Path(tmp_path, "in.csv").write_text(content, encoding="latin-1")
+
+    main(["filter-moves", f"{tmp_path}/in.csv", odd_files_dir, f"{tmp_path}/out"])
+
+    assert [cells for _, cells in written_records(tmp_path / "out")] == [
+        ["1", "1", "Ember", "U-Turn,\nsplash", "u-turn"],
+        ["1", "2", "Nöne", "u-turn", ""],
+    ]
+
+
+def test_damage_ranking_agrees_with_all_pairs(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(rosters, "ATTACKERS_PER_GROUP", 2)
+    entries = map(dict.values, read_table(data_dir, "type_chart"))
+    chart = {(attack_type, defend_type): factor for attack_type, defend_type, factor in entries}
+
+    def hit(own, other):
+        factors = [chart.get((own["type1"], other[slot]), 1) for slot in ("type1", "type2")]
+        force = (2 * own["creature_level"] / 5 + 2) * own["attack"] * own["attack"]
+        base = force / other["defence"] / 50 + 2
+        bonus = 1 if own["type1"] is None else 1.5
+        return max(1, round(base * (bonus * math.prod(factors) * 0.925)))
+
+    records, expected = loaded_records(data_dir, ["Species", "Type1", "Attack", "Defence"]), []
+    for file_id in {record["file_id"] for record in records}:
+        roster, rated = [record for record in records if record["file_id"] == file_id], []
+        for own in roster:
+            hits = [hit(own, other) for other in roster if other is not own and other["defence"]]
+            mean = sum(hits) / len(hits) if hits else None
+            rated.append((own["record_no"], own["species"], own["creature_level"], len(hits), mean))
+        rated.sort(key=lambda row: -(row[-1] or 0))
+        expected += [(file_id, *row, rank) for rank, row in enumerate(rated, start=1)]
+
+    assert sorted(rosters.roster_damage_ranking(spark, data_dir).collect()) == sorted(expected)
 
 
 def test_species_merge_keeps_first_rows_and_counts_each_file_once(spark, data_dir, tmp_path):
