@@ -4,7 +4,7 @@ Each job works off the files that have arrived, stops, and returns its stored ta
 the same ``output_dir``, it resumes from its checkpoint there and reads only what is new.
 
 No job sets a watermark, because a row has to count once however late it comes. The ids seen so far
-therefore stay in the state store, for which a cluster should use the RocksDB provider.
+therefore stay in the state store, which is RocksDB unless the session names another provider.
 
 Stateful queries run without adaptive execution, which is what splits the hot keys of a join. So a
 job that needs both runs as two queries: a stateless one joins the arrivals to the roster and logs
@@ -14,4 +14,19 @@ Source paths are written as patterns, such as ``{battles.parquet}``. A plain pat
 folder, while a pattern also matches a table that is a single file.
 """
 
+from pyspark.sql import SparkSession
+
 FILES_PER_BATCH = 1000
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_COMMITS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Default to RocksDB, whose state need not fit the heap and whose commits write only changes.
+
+    A query that resumes from a checkpoint keeps the provider with which it began.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        spark.conf.set(CHANGELOG_COMMITS, True)

@@ -6,6 +6,7 @@ recomputes only the days and keys that it touches.
 """
 
 import logging
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.combat import TypeChart, vote
 from skirmish.operators.battles import usable_battles
 from skirmish.operators.evaluation import battle_examples, class_weights, split_by_time
-from skirmish.operators.ordering import with_running_totals
+from skirmish.operators.ordering import number_rows, with_running_totals
 from skirmish.operators.outcome_model import (
     OUTCOME_MODELS,
     fit_outcome_model,
@@ -21,8 +22,14 @@ from skirmish.operators.outcome_model import (
     predict_outcomes,
 )
 from skirmish.operators.requests import resolve_names
-from skirmish.sources.storage import exists, new_run_folder, promote_model, publishing
-from skirmish.streaming import FILES_PER_BATCH
+from skirmish.sources.storage import (
+    current_revision,
+    exists,
+    new_run_folder,
+    promote_model,
+    publishing,
+)
+from skirmish.streaming import FILES_PER_BATCH, keep_state_on_disk
 from skirmish.streaming.requests import MATCH_REQUEST_SCHEMA
 from skirmish.streaming.upserts import merge_changes, newest_rows
 
@@ -44,6 +51,10 @@ TRIAL_SCHEMA = (
 
 SECONDS_PER_DAY = 86_400
 
+# The standings' day summaries are merged after this many batches, into this many folders by id.
+BATCHES_PER_COMPACTION = 16
+SUMMARY_BUCKETS = 128
+
 
 def _log_and_recall(arrived: DataFrame, log_dir: str, keys: list[str]) -> DataFrame:
     """Append events to a log by ``day``, and return all logged events of the days and keys touched.
@@ -62,9 +73,10 @@ def _log_and_recall(arrived: DataFrame, log_dir: str, keys: list[str]) -> DataFr
         arrived.sparkSession.read.schema(arrived.schema)
         .parquet(log_dir)
         .where(F.col("day").isin(days))
-        # After the join, this would rely on its partitioning and so keep it from being split.
+        .join(touched, touched.columns)
+        # Without its own shuffle, the distinct would keep the join from being split.
+        .repartition(*arrived.columns)
         .distinct()
-        .join(touched, touched.columns, "left_semi")
     )
 
 
@@ -114,6 +126,28 @@ def _standings(days: DataFrame) -> DataFrame:
     )
 
 
+def _day_summaries(spark: SparkSession, days_dir: str, batch_id: int) -> DataFrame:
+    """The day summaries up to a batch: the compacted ones, and those of the batches since.
+
+    If enough batches have gathered, they are compacted first. A compacted folder is named by the
+    number of batches that it covers, so a replayed batch finds it instead of writing another.
+    """
+    compacted = current_revision(spark, days_dir)
+    pending = range(int(posixpath.basename(compacted)) if compacted else 0, batch_id + 1)
+    summaries = spark.read.option("basePath", days_dir).parquet(
+        *[f"{days_dir}/batch_id={number}" for number in pending]
+    )
+    if compacted:
+        summaries = summaries.unionByName(spark.read.schema(summaries.schema).parquet(compacted))
+    if len(pending) <= BATCHES_PER_COMPACTION:
+        return summaries
+
+    settled = newest_rows(summaries.where(F.col("batch_id") < batch_id), ["creature_id", "day"])
+    with publishing(spark, f"{days_dir}/{batch_id:06d}") as staging:
+        settled.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staging)
+    return _day_summaries(spark, days_dir, batch_id)
+
+
 def stream_battle_standings(
     spark: SparkSession,
     data_dir: str,
@@ -131,6 +165,7 @@ def stream_battle_standings(
     )
 
     day = F.floor(F.unix_seconds("fought_at") / SECONDS_PER_DAY)
+    bucket = F.pmod(F.hash("creature_id"), F.lit(SUMMARY_BUCKETS))
     sides = F.array(
         F.struct(F.col("p1_id").alias("creature_id"), F.col("p1_won").alias("won")),
         F.struct(F.col("p2_id").alias("creature_id"), (~F.col("p1_won")).alias("won")),
@@ -143,12 +178,16 @@ def stream_battle_standings(
             .persist()
         )
         appearances = _log_and_recall(arrived, f"{table_dir}/appearances", ["creature_id"])
-        _streaks_per_day(appearances).write.mode("append").parquet(
-            f"{table_dir}/days/batch_id={batch_id}"
-        )
+        summaries = _streaks_per_day(appearances).withColumn("bucket", bucket)
+        summaries.write.mode("append").parquet(f"{table_dir}/days/batch_id={batch_id}")
 
         touched_creatures = arrived.select("creature_id").distinct()
-        days = spark.read.parquet(f"{table_dir}/days").join(touched_creatures, "creature_id")
+        touched_buckets = [row[0] for row in arrived.select(bucket).distinct().collect()]
+        days = (
+            _day_summaries(spark, f"{table_dir}/days", batch_id)
+            .where(F.col("bucket").isin(touched_buckets))
+            .join(touched_creatures, "creature_id")
+        )
         standings = _standings(newest_rows(days, ["creature_id", "day"]))
         standings.write.mode("append").parquet(f"{table_dir}/changes/batch_id={batch_id}")
         arrived.unpersist()
@@ -259,6 +298,7 @@ def stream_rolling_rule_accuracy(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``rule_accuracy`` current: the vote's accuracy in the week from each UTC midnight."""
+    keep_state_on_disk(spark)
     output_dir = output_dir or new_run_folder(spark, "stream_rolling_rule_accuracy")
     table_dir = f"{output_dir}/rule_accuracy"
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
@@ -318,13 +358,15 @@ def stream_model_retraining(
     files_per_batch: int = FILES_PER_BATCH,
     tree_count: int = 200,
     max_depth: int = 10,
+    max_training_rows: int = 500_000,
 ) -> DataFrame:
     """Retrain the outcome model after each batch of battles, and promote it only if it is better.
 
     The latest fifth of the batch is held out, so neither model can have seen it. A challenger
-    learns from all other battles so far and is saved as a version. It becomes the latest model if
-    it predicts the held-out battles better than the incumbent, which in an empty store is the model
-    trained on the voting rule. Returns the ledger of these trials.
+    learns from the ``max_training_rows`` other battles that came last, so its cost does not grow
+    with the history, and is saved as a version. It becomes the latest model if it predicts the
+    held-out battles better than the incumbent, which in an empty store is the model trained on the
+    voting rule. Returns the ledger of these trials.
     """
     output_dir = output_dir or new_run_folder(spark, "stream_model_retraining")
     model_dir, table_dir = f"{output_dir}/{OUTCOME_MODELS}", f"{output_dir}/retraining"
@@ -337,9 +379,17 @@ def stream_model_retraining(
     )
 
     def hold_trial(batch_id: int) -> tuple:
-        history = spark.read.parquet(f"{table_dir}/examples")
+        folders, older_count = [f"{table_dir}/examples/batch_id={batch_id}"], 0
+        while len(folders) <= batch_id and older_count < max_training_rows:
+            folders.append(f"{table_dir}/examples/batch_id={batch_id - len(folders)}")
+            older_count += spark.read.parquet(folders[-1]).count()
+        history = spark.read.option("basePath", f"{table_dir}/examples").parquet(*folders)
+
         is_recent = (F.col("batch_id") == batch_id) & (F.col("split") == "test")
-        train, recent = history.where(~is_recent), history.where(is_recent)
+        last_first = [F.desc("batch_id"), F.desc("fought_at"), F.desc("battle_id")]
+        usable, _ = number_rows(history.where(~is_recent), *last_first)
+        train = usable.where(F.col("position") < max_training_rows)
+        recent = history.where(is_recent)
         train_count, test_count = train.count(), recent.count()
         if test_count == 0 or len(class_weights(train)) < 2:
             return None, train_count, test_count, None, None, False
@@ -362,8 +412,11 @@ def stream_model_retraining(
         examples_dir = f"{table_dir}/examples/batch_id={batch_id}"
         if not exists(spark, examples_dir):
             if batch_id > 0:
+                # The range of ids lets Parquet skip the older files, which cannot hold a copy.
+                lowest, highest = batch.agg(F.min("battle_id"), F.max("battle_id")).first()
                 known = spark.read.parquet(f"{table_dir}/examples")
-                batch = batch.join(known, "battle_id", "left_anti")
+                nearby = known.where(F.col("battle_id").between(lowest, highest))
+                batch = batch.join(nearby, "battle_id", "left_anti")
             with publishing(spark, examples_dir) as staging:
                 split_by_time(battle_examples(batch, creatures, chart)).write.parquet(staging)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skirmish.functions.text import roster_name
 from skirmish.operators.moves import legal_slugs
 from skirmish.sources.catalog import CACHE_SCHEMA, ENTRY_COLUMNS, settled_moves, settled_species
-from skirmish.sources.rosters import clean_records, read_headers, read_records
+from skirmish.sources.rosters import read_headers, read_records, sort_out_records
 from skirmish.sources.storage import (
     current_revision,
     exists,
@@ -14,7 +14,7 @@ from skirmish.sources.storage import (
     next_revision,
     publishing,
 )
-from skirmish.streaming import FILES_PER_BATCH
+from skirmish.streaming import FILES_PER_BATCH, keep_state_on_disk
 from skirmish.streaming.upserts import merge_changes
 
 ROSTER_FILE_SCHEMA = "file_id long, file_name string, sent_at timestamp, file_bytes binary"
@@ -54,31 +54,24 @@ def stream_roster_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         files = read_headers(batch)
-        records = read_records(files.where(F.col("is_accepted")))
+        records = sort_out_records(read_records(files.where(F.col("is_accepted")))).persist()
+        fits = F.isnull("overlong")
         records_dir = f"{output_dir}/arrived_records/batch_id={batch_id}"
         if not exists(spark, records_dir):
             with publishing(spark, records_dir) as staging:
-                clean_records(records).drop("sent_at").write.parquet(staging)
-
-        loaded = (
-            spark.read.parquet(records_dir)
-            .groupBy("file_id")
-            .agg(
-                F.count("*").alias("loaded_count"),
-                F.count_distinct("species").alias("species_count"),
-            )
-        )
-        dropped = records.groupBy("file_id").agg(F.count_if("is_too_long").alias("dropped_count"))
-        ledger = (
-            files.join(loaded, "file_id", "left")
-            .join(dropped, "file_id", "left")
-            .select("file_id", "is_accepted", "loaded_count", "dropped_count", "species_count")
-            .fillna(0)
+                records.where(fits).drop("sent_at", "overlong").write.parquet(staging)
+
+        counts = records.groupBy("file_id").agg(
+            F.count_if(fits).alias("loaded_count"),
+            F.count_if(~fits).alias("dropped_count"),
+            F.count_distinct(F.when(fits, F.col("species"))).alias("species_count"),
         )
+        ledger = files.select("file_id", "is_accepted").join(counts, "file_id", "left").fillna(0)
         ledger_dir = f"{output_dir}/roster_ledger/batch_id={batch_id}"
         if not exists(spark, ledger_dir):
             with publishing(spark, ledger_dir) as staging:
                 ledger.write.parquet(staging)
+        records.unpersist()
 
     (
         arrivals.writeStream.foreachBatch(load)
@@ -103,6 +96,7 @@ def stream_move_cache_merge(
     Given entries never change. Any other slug shows its earliest conclusive response, so a late
     arrival can replace an entry.
     """
+    keep_state_on_disk(spark)
     output_dir = output_dir or new_run_folder(spark, "stream_move_cache_merge")
     table_dir = f"{output_dir}/live_move_cache"
     cache = spark.read.parquet(f"{data_dir}/move_cache.parquet")
@@ -148,6 +142,7 @@ def stream_legal_move_updates(
 
     All lists start empty, and a response updates only the creatures of its species.
     """
+    keep_state_on_disk(spark)
     output_dir = output_dir or new_run_folder(spark, "stream_legal_move_updates")
     table_dir = f"{output_dir}/legal_moves"
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")

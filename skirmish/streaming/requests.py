@@ -8,7 +8,7 @@ from skirmish.functions.text import lookup_name, roster_name
 from skirmish.operators.outcome_model import latest_outcome_model, predict_matches
 from skirmish.operators.requests import score_attacks
 from skirmish.sources.storage import new_run_folder
-from skirmish.streaming import FILES_PER_BATCH
+from skirmish.streaming import FILES_PER_BATCH, keep_state_on_disk
 from skirmish.streaming.upserts import merge_changes
 
 MATCH_REQUEST_SCHEMA = (
@@ -56,6 +56,7 @@ def stream_damage_scoring(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer each damage request exactly once, appending to ``damage_answers``."""
+    keep_state_on_disk(spark)
     output_dir = output_dir or new_run_folder(spark, "stream_damage_scoring")
 
     answers = (
@@ -80,6 +81,7 @@ def stream_hourly_damage(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``hourly_damage`` current: requests and expected damage per UTC hour and move type."""
+    keep_state_on_disk(spark)
     output_dir = output_dir or new_run_folder(spark, "stream_hourly_damage")
     table_dir = f"{output_dir}/hourly_damage"
 
@@ -122,6 +124,7 @@ def stream_match_prediction(
 
     Requests with a name that does not resolve are set aside in ``unresolved_requests``.
     """
+    keep_state_on_disk(spark)
     output_dir = output_dir or new_run_folder(spark, "stream_match_prediction")
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
     chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
@@ -169,6 +172,7 @@ def stream_unknown_names(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``unknown_names`` current: how often and when each name not in the roster was asked."""
+    keep_state_on_disk(spark)
     output_dir = output_dir or new_run_folder(spark, "stream_unknown_names")
     table_dir = f"{output_dir}/unknown_names"
     creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")

@@ -1,9 +1,13 @@
 """Streams must end where the batch statement does, however they are cut, stopped and replayed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skirmish import streaming
 from skirmish.sources import storage
 from skirmish.streaming import battles, ingest, requests
 from skirmish.streaming import duckdb_sql as sql
@@ -83,6 +87,47 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, job):
         assert_matches_sql(job(spark, data_dir, output_dir), STREAMS[job], data_dir)
 
 
+def test_state_is_kept_in_rocksdb_unless_the_session_chooses(spark, odd_dir, tmp_path):
+    requests.stream_damage_scoring(spark.newSession(), odd_dir, str(tmp_path))
+    assert list(Path(tmp_path, "checkpoints/damage_answers/state").rglob("*.changelog"))
+
+    choosy = spark.newSession()
+    choosy.conf.set(streaming.STATE_PROVIDER, "another.Provider")
+    streaming.keep_state_on_disk(choosy)
+    assert choosy.conf.get(streaming.STATE_PROVIDER) == "another.Provider"
+
+
+def test_a_small_late_batch_reads_little_of_the_history(
+    spark, tmp_path, monkeypatch, stop_after_second_batch
+):
+    monkeypatch.setattr(battles, "BATCHES_PER_COMPACTION", 1)
+    data_dir = write_tables(tmp_path / "in", creatures=[creature(n, "any") for n in range(20)])
+    output_dir, table_dir = f"{tmp_path}/out", tmp_path / "out" / "battle_standings"
+    # On each of four days, every even creature beats the next one.
+    results = [(n, at(n // 10 * 24), 2 * n % 20, 2 * n % 20 + 1, True) for n in range(40)]
+    battles.stream_battle_standings(spark, write_tables(data_dir, battles=results[:30]), output_dir)
+    write_tables(data_dir, battles=results[30:])
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        battles.stream_battle_standings(spark, data_dir, output_dir)
+    battles.stream_battle_standings(spark, data_dir, output_dir)
+
+    # Spoil, on purpose, every file that the next batch should have no need to read.
+    bucket = F.pmod(F.hash("id"), F.lit(battles.SUMMARY_BUCKETS))
+    needed = {f"bucket={row[0]}" for row in spark.range(2).select(bucket).collect()}
+    needed |= {"batch_id=1", f"day={int(at(24).timestamp()) // battles.SECONDS_PER_DAY}"}
+    history = [*table_dir.glob("days/**/*.parquet"), *table_dir.glob("appearances/**/*.parquet")]
+    unneeded = [path for path in history if path.parent.name not in needed]
+    for path in unneeded:
+        path.write_bytes(b"unreadable")
+    monkeypatch.setattr(battles, "BATCHES_PER_COMPACTION", 16)
+    write_tables(data_dir, battles=[(99, at(25), 0, 1, False)])
+
+    standings = sorted(battles.stream_battle_standings(spark, data_dir, output_dir).collect())
+
+    assert len(unneeded) > len(history) / 2
+    assert [row[:5] for row in standings[:3]] == [(0, 5, 4, 2, 2), (1, 5, 1, 1, 0), (2, 4, 4, 4, 4)]
+
+
 def test_a_battle_answers_from_the_same_instant_to_24_hours_later(spark, tmp_path):
     hours = [5.999, 6, 30, 30.001]
     data_dir = write_tables(
@@ -116,3 +161,11 @@ def test_only_a_better_model_becomes_latest(spark, tmp_path, stop_after_second_b
     assert second[1:] == (180, 20, 1.0, 1.0, False, 1)
     assert storage.latest_model_version(spark, model_dir) == first.version
     assert storage.load_model(spark, model_dir, second.version).stages[-1].getNumTrees == 5
+
+    # From here on the stronger side wins, which a challenger sees only if it forgets the old rows.
+    reversed_results = [(n + 200, at(n + 200), p1, p2, not won) for n, _, p1, p2, won in results]
+    write_tables(data_dir, battles=reversed_results)
+    ledger = battles.stream_model_retraining(
+        spark, data_dir, output_dir, tree_count=5, max_training_rows=50
+    )
+    assert ledger.orderBy("batch_id").tail(1)[0][1:] == (50, 40, 1.0, 0.0, True, 2)
