@@ -185,7 +185,8 @@ def role_classification(
     """Give every creature a battle role from its verified moves.
 
     Saves the ``move_cache`` with the newly settled moves, and writes ``creature_roles`` (the clean
-    roster with parsed moves and role) and ``move_verification``.
+    roster with parsed moves and role) and ``move_verification``. Each run adds a revision to all
+    three, so it can build on the cache of the last one.
     """
     output_dir = output_dir or new_run_folder(spark, "role_classification")
     creatures = clean_creatures(spark.read.parquet(f"{data_dir}/creatures.parquet"))
@@ -197,14 +198,17 @@ def role_classification(
         move_catalog(cache, responses).write.parquet(staging)
     catalog = spark.read.parquet(revision)
 
-    assign_roles(creatures, catalog).write.parquet(f"{output_dir}/creature_roles")
-    verify_moves(creatures, catalog).write.parquet(f"{output_dir}/move_verification")
+    roles_dir = next_revision(spark, f"{output_dir}/creature_roles")
+    with publishing(spark, roles_dir) as staging:
+        assign_roles(creatures, catalog).write.parquet(staging)
+    report_dir = next_revision(spark, f"{output_dir}/move_verification")
+    with publishing(spark, report_dir) as staging:
+        verify_moves(creatures, catalog).write.parquet(staging)
 
-    report = spark.read.parquet(f"{output_dir}/move_verification")
+    report = spark.read.parquet(report_dir)
     valid, invalid = report.agg(F.count_if("is_found"), F.count_if(~F.col("is_found"))).first()
     log.info("The rosters list %d valid and %d invalid moves", valid, invalid)
-    roles = spark.read.parquet(f"{output_dir}/creature_roles")
-    return roles.select("creature_id", "parsed_moves", "role")
+    return spark.read.parquet(roles_dir).select("creature_id", "parsed_moves", "role")
 
 
 def role_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:

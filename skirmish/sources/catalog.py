@@ -51,8 +51,11 @@ CACHE_FILE = "map<string, map<string, variant>>"
 def _with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
     """Add ``document``: the text read into a shape, or null unless it is one whole JSON object.
 
-    A part that does not fit the shape is null, and leaves the other parts as they are.
+    A part that does not fit the shape is null, and leaves the other parts as they are. Of a
+    repeated key the last value counts.
     """
+    # JSON allows repeated keys, but Spark's parser takes them only with this session setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     # Spark's parser ignores whatever follows the first value. Parsed as the head of a list that
     # ends in the text's checksum, a text with such a tail fails or loses the checksum.
     checksum = F.crc32(text.cast("binary"))

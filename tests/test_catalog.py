@@ -5,6 +5,7 @@ import pytest
 
 from skirmish.operators import moves
 from skirmish.sources import catalog, storage
+from skirmish.streaming import ingest
 from tests.tables import at, creature, move_body, species_body, write_tables
 
 JAB = ("jab", True, "jab", "ash", "physical", 80, 0)
@@ -24,6 +25,40 @@ def test_only_one_whole_object_with_string_fields_is_an_answer(spark, tmp_path):
     assert verdicts == [("found", 80), ("found", None)] + [("bad_body", None)] * len(bad)
 
 
+def test_repeated_keys_do_not_spoil_a_body(spark, tmp_path):
+    # Made-up bodies. For each key, the first two are damaged on purpose.
+    repeats = ', "meta": {"a": 1, "a": 1}, "id": 1, "id": 2'
+    move, species = move_body("jab")[:-1], species_body("jab")[:-1]
+    endings = list(enumerate([repeats, repeats + "} x", repeats + "}"]))
+    data_dir = write_tables(
+        tmp_path,
+        creatures=[creature(1, "ember", moves="jab")],
+        move_cache=[],
+        move_responses=[(n, at(n), "jab", 1, 200, move + e) for n, e in endings],
+        species_responses=[(n, at(n), "ember", 200, species + e) for n, e in endings],
+    )
+
+    for job, expected in [
+        (catalog.move_cache_refresh, (*JAB, True)),
+        (catalog.species_allow_lists, ("ember", 2, True, ["jab"], 1)),
+        (ingest.stream_move_cache_merge, (*JAB, 2)),
+        (ingest.stream_legal_move_updates, (1, 2, "jab")),
+    ]:
+        assert job(spark.newSession(), data_dir).collect() == [expected]
+
+
+def test_roles_can_be_assigned_again_into_the_same_folder(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in", creatures=[creature(1, "ember", moves="jab")], move_responses=[]
+    )
+    assert moves.role_classification(spark, data_dir, str(tmp_path)).first().role == "Balanced"
+
+    write_tables(data_dir, move_responses=[(1, at(0), "jab", 1, 200, move_body("jab"))])
+    again = moves.role_classification(spark, data_dir, str(tmp_path))
+
+    assert again.first().role == "Physical Attacker"
+
+
 def test_refresh_starts_from_nothing_and_never_changes_a_stored_slug(spark, tmp_path):
     first = [(1, at(5), "jab", 1, 200, move_body("jab")), (2, at(5), "gone", 1, 503, None)]
     data_dir = write_tables(tmp_path / "in", move_responses=first)

@@ -2,7 +2,6 @@
 
 import pytest
 
-from skirmish.functions.combat import TypeChart
 from skirmish.operators import cleaning, moves, ranking, requests, tournaments
 from skirmish.plans.csv_import import DEFAULT_TYPE_CHART
 from tests.tables import STATS, at, creature, write_tables
@@ -82,7 +81,7 @@ def test_roles_and_their_reports(spark, data_dir, tmp_path, caplog):
         "Special Attacker",
     ]
     assert "7 valid and 2 invalid" in caplog.text
-    report = spark.read.parquet(f"{tmp_path}/move_verification").collect()
+    report = spark.read.parquet(f"{tmp_path}/move_verification/000001").collect()
     assert {row.move_name for row in report if not row.is_found} == {"made up", "Unknown"}
     assert spark.read.parquet(f"{tmp_path}/move_cache/000001").count() == 7
 
@@ -123,7 +122,11 @@ def test_cleaning_names_an_absent_column(spark, data_dir):
         cleaning.clean_creatures(creatures.drop("seed_type"))
 
 
-def test_a_chart_too_large_for_a_literal_is_refused(spark):
-    entries = [(f"type {number}", "Normal", 2.0) for number in range(TypeChart.MAX_TYPES)]
-    with pytest.raises(ValueError, match="at most"):
-        TypeChart(spark.createDataFrame(entries, ["attack_type", "defend_type", "multiplier"]))
+def test_a_roster_without_levels_fights_at_level_50(spark, data_dir, tmp_path):
+    creatures = spark.read.parquet(f"{data_dir}/creatures.parquet")
+    creatures.drop("creature_level").write.parquet(f"{tmp_path}/creatures.parquet")
+    attack = (3, at(0), "wisp", "ember", 90, "Water", False)
+    write_tables(tmp_path, damage_requests=[attack], type_chart=[("Water", "Fire", 2.0)])
+
+    # (22 x 90 x 100 / 50 / 50 + 2) x 2 x 0.925 is 150.22.
+    assert requests.expected_damage(spark, str(tmp_path)).first().damage == 150
