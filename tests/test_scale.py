@@ -4,9 +4,20 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-
-from skirmish.operators import battles, moves, requests, tournaments
+from pyspark.sql.streaming import StreamingQuery
+
+from skirmish.operators import (
+    battles,
+    evaluation,
+    moves,
+    ranking,
+    requests,
+    round_robin,
+    tournaments,
+)
 from skirmish.sources.storage import ensure_checkpoint_dir
+from skirmish.streaming.battles import stream_rolling_rule_accuracy
+from skirmish.streaming.requests import stream_damage_scoring
 from tests.tables import CHART, at, creature, species_body, write_tables
 
 
@@ -27,6 +38,19 @@ def hot_dir(tmp_path_factory):
     return write_tables(folder, type_chart=CHART, move_responses=[])
 
 
+@pytest.fixture
+def explained_steps(spark, monkeypatch):
+    """Print the plan that ran for each checkpoint and each streaming query within a job."""
+    for owner, name in [(type(spark.range(0)), "checkpoint"), (StreamingQuery, "awaitTermination")]:
+
+        def run_and_explain(step, run=getattr(owner, name)):
+            result = run(step)
+            step.explain()
+            return result
+
+        monkeypatch.setattr(owner, name, run_and_explain)
+
+
 @pytest.mark.parametrize(
     ("job", "hot_key"),
     [
@@ -34,9 +58,17 @@ def hot_dir(tmp_path_factory):
         (battles.head_to_head_records, "p1_id"),
         (moves.role_shift_after_filter, "name"),
         (moves.move_coverage, "slug"),
+        (round_robin.global_duel_standings, "pool"),
+        (ranking.effectiveness_ranking_exact, "species"),
+        (ranking.best_counters, "profile"),
+        (evaluation.battle_feature_encoding, "p1_species"),
+        (stream_damage_scoring, "attacker"),
+        (stream_rolling_rule_accuracy, "p1_id"),
     ],
 )
-def test_lookup_joins_split_a_hot_key(spark, hot_dir, spread_out, settings, capsys, job, hot_key):
+def test_lookup_joins_split_a_hot_key(
+    spark, hot_dir, spread_out, settings, explained_steps, capsys, job, hot_key
+):
     settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
