@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 # The work arrays of a batch take about twenty times its size.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 # 2**64 divided by the golden ratio, the usual odd multiplier for hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -37,6 +37,7 @@ from skirmish.sources.storage import ensure_checkpoint_dir
 
 UNIGRAM_PRIOR = 0.1
 KEY_BITS = 63
+TEXT_BYTES_PER_BATCH = 4 << 20
 TEXT_BYTES_PER_BLOCK = 8 << 20
 # With these, about one probe in a thousand is a false yes.
 BITS_PER_ENTRY = 16
@@ -168,7 +169,7 @@ def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
     shift = KEY_BITS - ((order - 1) * text_bytes // TEXT_BYTES_PER_BLOCK).bit_length()
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
             tokens, contexts, _ = _token_keys(batch["text"], order)
             contexts, following = contexts.ravel(), np.tile(_short_keys(tokens), order - 1)
             ngrams = _ngram_keys(contexts, following)
@@ -355,7 +356,7 @@ def score_documents(
         shared = docs.sparkSession.sparkContext.broadcast(_load_blocks(model.blocks.toArrow()))
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
+            for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
                 questions = _Questions(batch["text"], order)
                 answers = _look_up(shared.value, questions.ngrams, questions.contexts, shift)
                 scores = questions.scores(answers, unigram_mass)
@@ -364,7 +365,7 @@ def score_documents(
         return texts.mapInArrow(score_batches, schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
             rows = pa.StructArray.from_arrays(batch.columns, batch.schema.names)
             yield pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(rows)], rows)})
 

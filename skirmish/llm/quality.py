@@ -12,9 +12,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from skirmish.llm.corpus import labelled_sample, scramble, small_batches, split_words, window_hashes
 
@@ -23,16 +23,6 @@ MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 
 BASE_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-STATISTICS = [
-    *BASE_STATISTICS,
-    "n_lines",
-    "n_doubled_words",
-    "n_capital_words",
-    "n_letterless_words",
-    "n_short_words",
-    "n_exclamations",
-    "n_full_stops",
-]
 
 # A feature is one statistic divided by another. Its direction is -1 if the score may only fall as
 # the feature grows, 1 if it may only rise, and 0 if it is free.
@@ -80,50 +70,47 @@ FROM texts LEFT JOIN covered USING (row_no)
 """
 
 
-@F.arrow_udf(StructType([StructField(name, LongType()) for name in STATISTICS]))
-def text_statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The ``STATISTICS`` of each text, all zero for a null text."""
-    for texts in small_batches(batches):
-        words = split_words(texts)
-        spellings, lengths = words.vocabulary, pc.utf8_length(words.vocabulary)
-        has_letter = pc.match_substring_regex(spellings, r"\pL")
-        per_spelling = {
-            "word_chars": lengths,
-            "n_symbols": pc.count_substring_regex(spellings, "[#*$%&|<>]"),
-            "n_capital_words": pc.utf8_is_upper(spellings),
-            "n_letterless_words": pc.invert(has_letter),
-            "n_short_words": pc.and_(has_letter, pc.less_equal(lengths, 3)),
-            "n_exclamations": pc.count_substring(spellings, "!"),
-            "n_full_stops": pc.ends_with(spellings, "."),
-        }
-        found = {
-            name: words.sums(values.to_numpy(zero_copy_only=False)[words.ids])
-            for name, values in per_spelling.items()
-        }
-        found["n_words"] = words.sizes()
-
-        # With the row mixed in, two words or windows can only be equal within one text.
-        keys = scramble((words.rows() << 32 | words.ids).astype(np.uint64))
-        starts = words.window_starts(REPEAT_WINDOW)
-        windows = pd.Index(window_hashes(keys, REPEAT_WINDOW)[starts])
-        is_covered = np.zeros(len(keys), dtype=bool)
-        is_covered[starts[windows.duplicated(keep=False), None] + np.arange(REPEAT_WINDOW)] = True
-        found["n_repeat_words"] = words.sums(is_covered)
-        found["n_doubled_words"] = words.sums(np.concatenate([[False], keys[1:] == keys[:-1]]))
-
-        lines = [
-            [line for line in text.split(b"\n") if line.strip()]
-            for text in texts.fill_null("").cast(pa.binary()).to_pylist()
-        ]
-        found["n_lines"] = np.array([len(own) for own in lines])
-        found["n_dup_lines"] = np.array([len(own) - len(set(own)) for own in lines])
-        yield pa.StructArray.from_arrays([found[name] for name in STATISTICS], STATISTICS)
-
-
-def _features(statistics: Column) -> Column:
-    return F.array(
-        *[statistics[count] / F.greatest(statistics[per], F.lit(1)) for count, per, _ in FEATURES]
-    )
+def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The counts that the rules and the features are made of, all zero for a null text."""
+    words = split_words(texts)
+    spellings, lengths = words.vocabulary, pc.utf8_length(words.vocabulary)
+    has_letter = pc.match_substring_regex(spellings, r"\pL")
+    per_spelling = {
+        "word_chars": lengths,
+        "n_symbols": pc.count_substring_regex(spellings, "[#*$%&|<>]"),
+        "n_capital_words": pc.utf8_is_upper(spellings),
+        "n_letterless_words": pc.invert(has_letter),
+        "n_short_words": pc.and_(has_letter, pc.less_equal(lengths, 3)),
+        "n_exclamations": pc.count_substring(spellings, "!"),
+        "n_full_stops": pc.ends_with(spellings, "."),
+    }
+    found = {
+        name: words.sums(values.to_numpy(zero_copy_only=False)[words.ids])
+        for name, values in per_spelling.items()
+    }
+    found["n_words"] = words.sizes()
+
+    # With the row mixed in, two words or windows can only be equal within one text.
+    keys = scramble((words.rows() << 32 | words.ids).astype(np.uint64))
+    starts = words.window_starts(REPEAT_WINDOW)
+    windows = pd.Index(window_hashes(keys, REPEAT_WINDOW)[starts])
+    is_covered = np.zeros(len(keys), dtype=bool)
+    is_covered[starts[windows.duplicated(keep=False), None] + np.arange(REPEAT_WINDOW)] = True
+    found["n_repeat_words"] = words.sums(is_covered)
+    found["n_doubled_words"] = words.sums(np.concatenate([[False], keys[1:] == keys[:-1]]))
+
+    lines = [
+        [line for line in text.split(b"\n") if line.strip()]
+        for text in texts.fill_null("").cast(pa.binary()).to_pylist()
+    ]
+    found["n_lines"] = np.array([len(own) for own in lines])
+    found["n_dup_lines"] = np.array([len(own) - len(set(own)) for own in lines])
+    return found
+
+
+def _features(statistics: dict[str, np.ndarray]) -> np.ndarray:
+    ratios = [statistics[count] / np.maximum(statistics[per], 1) for count, per, _ in FEATURES]
+    return np.column_stack(ratios)
 
 
 class BoostedTrees(NamedTuple):
@@ -223,10 +210,15 @@ def boost_trees(
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> BoostedTrees:
     """Fit the trees to ``labels.quality`` (1 is good) on at most ``max_rows`` documents."""
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def text_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_batches(batches):
+            yield pa.array(_features(text_statistics(texts)).tolist())
+
     sample = (
         labelled_sample(docs, labels, "quality", max_rows)
-        .select("doc_id", "label", text_statistics("text").alias("statistics"))
-        .select("doc_id", "label", _features(F.col("statistics")).alias("features"))
+        .select("doc_id", "label", text_features("text").alias("features"))
         .toArrow()
         .sort_by("doc_id")
     )
@@ -243,26 +235,30 @@ def judge_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5)
     more. Null and empty texts have no words and fail; long texts are read whole. Each row is judged
     on its own, repeated or not. Other columns pass through unless they bear a result's name.
     """
-
-    @F.arrow_udf(DoubleType())
-    def tree_score(features: pa.Array) -> pa.Array:
-        matrix = features.flatten().to_numpy().reshape(-1, len(FEATURES))
-        return pa.array(model.probabilities(matrix))
-
-    statistics, n_words = F.col("statistics"), F.col("statistics.n_words")
-    is_repetitive = 100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words
+    counts = [StructField(name, LongType()) for name in BASE_STATISTICS]
+
+    @F.arrow_udf(StructType([*counts, StructField("quality_score", DoubleType())]))
+    def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = [*BASE_STATISTICS, "quality_score"]
+        for texts in small_batches(batches):
+            found = text_statistics(texts)
+            found["quality_score"] = model.probabilities(_features(found))
+            yield pa.StructArray.from_arrays([found[name] for name in names], names)
+
+    found, n_words = F.col("found"), F.col("found.n_words")
+    is_repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words
     base_failed = (n_words < MIN_WORDS) | is_repetitive
+    results = {
+        **{name: found[name] for name in BASE_STATISTICS},
+        "base_failed": base_failed,
+        "kept": ~base_failed & (found["quality_score"] >= min_score),
+        "quality_score": found["quality_score"],
+    }
     return (
-        docs.drop(*BASE_STATISTICS, "base_failed", "kept", "quality_score")
-        .select(F.struct("*").alias("row"), text_statistics("text").alias("statistics"))
-        .withColumn("quality_score", tree_score(_features(statistics)))
-        .select(
-            "row.*",
-            *[statistics[name].alias(name) for name in BASE_STATISTICS],
-            base_failed.alias("base_failed"),
-            (~base_failed & (F.col("quality_score") >= min_score)).alias("kept"),
-            "quality_score",
-        )
+        docs.drop(*results)
+        .select(F.struct("*").alias("row"), assess("text").alias("found"))
+        .withColumns(results)
+        .select("row.*", *results)
     )
 
 
