@@ -55,8 +55,13 @@ FURNITURE_MARKS = """
     ad ads advert advertisement promo sponsor sponsored form button label select textarea search
     comment comments replies reply discussion
 """.split()
-TEXT_PATHS = ["p", "div", "div p", "section p", "h1", "h2", "h3", "ul li", "ol li", "dl dd"]
-TEXT_PATHS += ["blockquote", "blockquote p", "pre", "table tbody tr td", "figure figcaption"]
+# A class such as 'has-sidebar' or 'tag-social' does not say what its element is.
+MODIFIER_CLASS = r"\b(?:has|with|no|tag|category)[-_]\S*"
+# Usual ways to nest a block of text.
+TEXT_PATHS = [
+    "p", "div", "div p", "section p", "h1", "h2", "h3", "ul li", "ol li", "dl dd", "blockquote",
+    "blockquote p", "pre", "table tbody tr td", "figure figcaption",
+]
 
 # A tag path is a bit set. Each landmark has a bit of its own, and other names are hashed.
 MARK_BITS = {mark: bit for bit, mark in enumerate(ARTICLE_MARKS + FURNITURE_MARKS)}
@@ -142,20 +147,20 @@ class _BlockParser(HTMLParser):
         if tag == "hr":
             return
 
-        path = self.open_elements[-1][1]
-        # The classes of the whole page name its layout, such as 'has-sidebar', not a part of it.
-        if tag not in ("html", "body"):
-            names = (tag, *[value or "" for key, value in attrs if key in ("class", "id", "role")])
-            if names not in self.own_paths:
-                found = re.findall("[A-Z]?[a-z][a-z0-9]*|[A-Z]+", " ".join(names))
-                self.own_paths[names] = _path_of([name.lower() for name in found])
-            own = self.own_paths[names]
-            # Whatever holds the main element is no furniture, nor is an article's own heading.
-            path = (path & ~FURNITURE if tag == "main" else path) | (
-                own & ~HEADER if path & ARTICLE_ELEMENT else own
-            )
+        # The classes of the whole page name its layout, not a part of it.
+        keys = () if tag in ("html", "body") else ("class", "id", "role")
+        names = " ".join([tag, *[value for key, value in attrs if value and key in keys]])
+        if names not in self.own_paths:
+            found = re.findall("[A-Z]?[a-z][a-z0-9]*|[A-Z]+", re.sub(MODIFIER_CLASS, "", names))
+            self.own_paths[names] = _path_of([name.lower() for name in found])
+        around, own = self.open_elements[-1][1], self.own_paths[names]
+        # Whatever holds the main element is no furniture, nor is an article's own heading.
+        if tag == "main":
+            around &= ~FURNITURE
+        if around & ARTICLE_ELEMENT:
+            own &= ~HEADER
         self.element_count += 1
-        self.open_elements.append((tag, path, self.element_count))
+        self.open_elements.append((tag, around | own, self.element_count))
         self.open_counts[tag] += 1
         self.hidden_depth += tag in HIDDEN_TAGS
 
@@ -314,17 +319,20 @@ def fit_network(examples: list[np.ndarray], epochs: int, seed: int) -> Weights:
 def _landmark_labels(blocks: list[Block]) -> list[bool]:
     """Which blocks are the article by the page's own markup.
 
-    They lie under its most telling article landmark and under no furniture. Without a landmark,
-    the article is the stretch of the element whose children hold the most unlinked text.
+    They lie under no furniture, and under the most telling article landmarks that hold over half
+    of the marked text. Without a landmark, the article is the stretch of the element whose children
+    hold the most unlinked text.
     """
     is_free = [not block.path & FURNITURE for block in blocks]
-    for mark in ARTICLE_MARKS:
-        bit = 1 << MARK_BITS[mark]
-        labels = [free and bool(block.path & bit) for block, free in zip(blocks, is_free)]
-        if any(labels):
-            return labels
+    free_blocks = list(compress(blocks, is_free))
+    marked_chars = sum(len(block.text) for block in free_blocks if block.path & ARTICLE)
+    for count in range(1, len(ARTICLE_MARKS) + 1):
+        marks = _path_of(ARTICLE_MARKS[:count])
+        if 2 * sum(len(block.text) for block in free_blocks if block.path & marks) > marked_chars:
+            return [free and bool(block.path & marks) for block, free in zip(blocks, is_free)]
+
     amounts = Counter()
-    for block in compress(blocks, is_free):
+    for block in free_blocks:
         amounts[block.parent] += len(block.text) * (1 - block.link_share)
     fullest = max(+amounts, key=amounts.get, default=None)
     places = [place for place, block in enumerate(blocks) if block.parent == fullest] or [-1]

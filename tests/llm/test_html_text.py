@@ -93,6 +93,8 @@ def test_layouts_that_training_never_saw(spark, weights):
         f"<p>{FIRST}<div class='advert'>{REMARK}</div><p>{SECOND}"
         f"<form><label>Mail</label><button>Send</button></form></article>",
         f"<body class='has-sidebar'><div>{LINKS}</div><div>{ARTICLE}</div><div>{LINKS}</div>",
+        f"<div class='page with-sidebar'><article class='post tag-social'>{ARTICLE}</article>"
+        f"<div role='complementary'>{REMARK}</div></div>",
         f"<nav>{LINKS}</nav><article><h2>{TITLE}</h2><blockquote>{FIRST}</blockquote>"
         f"<ul><li>{SECOND}</ul></article><section id='comments'><article><p>{REMARK}</article>",
     ]
