@@ -315,13 +315,14 @@ def remove_repeats(docs: DataFrame, window: int = 35, shard_words: int = 200_000
             "anchor long, fingerprint long, cut_from long, cut_to long",
         )
     )
-    # No interval lies inside another, so starts and ends are in the same order.
+    # No interval lies inside another, so starts and ends are in the same order. As sets they stay
+    # within the document's length, however often its row is repeated.
     cuts = (
         occurrences.join(intervals, ["anchor", "fingerprint"])
         .groupBy("doc")
         .agg(
-            F.sort_array(F.collect_list(F.col("start") + F.col("cut_from"))).alias("starts"),
-            F.sort_array(F.collect_list(F.col("start") + F.col("cut_to"))).alias("ends"),
+            F.sort_array(F.collect_set(F.col("start") + F.col("cut_from"))).alias("starts"),
+            F.sort_array(F.collect_set(F.col("start") + F.col("cut_to"))).alias("ends"),
         )
     )
 
