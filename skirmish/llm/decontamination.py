@@ -152,9 +152,8 @@ def find_leaks(
 
     bit = F.pmod("template", F.lit(FILTER_BITS)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    set_words = (
-        items.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
-    )
+    by_word = items.groupBy(F.shiftright(bit, 6).alias("word"))
+    set_words = by_word.agg(F.bit_or(mask).alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     bitmap[set_words["word"].to_numpy()] = set_words["bits"].to_numpy().view(np.uint64)
     candidates = _template_windows(
@@ -245,6 +244,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds an item of the benchmark, as it is or re-parameterised."""
+    """For each document, whether it holds a benchmark item, as it is or re-parameterised."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return flag_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -7,8 +7,8 @@ until the filter says no. Probabilities are interpolated with an absolute discou
     P(word | context) = (count - 1 + successors * P(word | shorter context)) / total
 
 So an n-gram seen once weighs on its context's figures but needs no room in the filter. Those
-figures, ``total`` and the number of distinct ``successors``, are kept exactly. A single word's total
-is its count, which gives the add-0.1 unigram model at the bottom.
+figures, ``total`` and the number of distinct ``successors``, are kept exactly. A single word's
+total is its count, which gives the add-0.1 unigram model at the bottom.
 
 The model is a table of *blocks*, each a range of the keys, and their number grows with the corpus.
 Counts travel as one array per batch and block, so a frequent n-gram costs one entry per batch.
@@ -380,8 +380,8 @@ def score_documents(
         .withColumn("chunk", F.monotonically_increasing_id())
         .checkpoint()
     )
-    answers = _answers_by_shuffle(chunks, model)
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score_chunk, schema)
+    answers = _answers_by_shuffle(chunks, model).groupBy("chunk")
+    return chunks.groupBy("chunk").cogroup(answers).applyInArrow(score_chunk, schema)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:

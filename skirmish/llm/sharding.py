@@ -139,7 +139,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
 def write_shards(
     docs: DataFrame, output_dir: str, max_bytes: int = DEFAULT_SHARD_BYTES
 ) -> DataFrame:
-    """Write one Parquet file per shard, under ``shard=NAME`` in a new folder, and read them back."""
+    """Write one Parquet file per shard, under ``shard=NAME`` in a new folder; return them."""
     assigned = assign_shards(docs, max_bytes)
     assigned.repartition("shard").write.partitionBy("shard").parquet(output_dir)
     return docs.sparkSession.read.schema(assigned.schema).parquet(output_dir)

@@ -2,9 +2,9 @@
 
 Byte-pair encoding has two properties that make its merge queue unnecessary. The encoding of a text
 without its last token is the encoding of that shorter text. And a token sequence is the encoding of
-its text exactly if every two neighbours, encoded on their own, stay those two tokens. So each prefix
-has one last token: of the pieces that an Aho-Corasick automaton finds ending there, the one that is
-compatible with the last token before it. The ids are then read off backwards.
+its text exactly if every two neighbours, encoded on their own, stay those two tokens. So each
+prefix has one last token: of the pieces that an Aho-Corasick automaton finds ending there, the one
+that is compatible with the last token before it. The ids are then read off backwards.
 
 Both jobs are one pass without a shuffle. Only the model's vocabulary is sent to the tasks.
 """

@@ -227,7 +227,8 @@ def learn_lexicon(sample: DataFrame, max_entries: int = 20_000) -> dict[str, flo
         for length in STEM_LENGTHS
     ]
     entry = F.explode(F.array(word, *stems)).alias("entry")
-    texts = sample.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){WORD}"), 0))
+    plain = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
+    texts = sample.withColumn("words", F.regexp_extract_all(plain, F.lit(f"(?U){WORD}"), 0))
 
     toxic = (
         texts.where(F.col("label") == 1)
