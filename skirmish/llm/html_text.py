@@ -202,7 +202,8 @@ def _block_features(blocks: list[Block]) -> np.ndarray:
     counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     shares = np.column_stack(
         [
-            counts / (words.sizes()[:, None] + 4),
+            # However often a word is repeated, it weighs no more than in a block of its own.
+            np.minimum(counts / (words.sizes()[:, None] + 4), 1 / 5),
             np.minimum(np.log1p(words.sizes()) / 5, 1),
             [block.link_share for block in blocks],
             [block.text[-1] in ".!?" for block in blocks],

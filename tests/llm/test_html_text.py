@@ -105,6 +105,15 @@ def test_layouts_that_training_never_saw(spark, weights):
     assert [row.page_id for row in extracted if row.text != ARTICLE_TEXT] == []
 
 
+def test_a_repeated_word_does_not_outweigh_the_markup(spark, weights):
+    texts = [text_of([word] * 200) for word in prose(7, 300)]
+    rows = [(k, "u", f"<nav>{LINKS}</nav><article><p>{text}") for k, text in enumerate(texts)]
+
+    extracted = html_text.extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA), weights)
+
+    assert [row.text for row in sorted(extracted.collect())] == texts
+
+
 def test_odd_pages(spark, weights):
     long_text = "\n\n".join([FIRST] * 3000)
     cases = [
