@@ -8,7 +8,8 @@ until the filter says no. Probabilities are interpolated with an absolute discou
 
 So an n-gram seen once weighs on its context's figures but needs no room in the filter. Those
 figures, ``total`` and the number of distinct ``successors``, are kept exactly. A single word's
-total is its count, which gives the add-0.1 unigram model at the bottom.
+total is its count, which gives the add-0.1 unigram model at the bottom. Most contexts are rare and
+have the same figures, so each pair is stored once and a context has its number, the *profile*.
 
 The model is a table of *blocks*, each a range of the keys, and their number grows with the corpus.
 Counts travel as one array per batch and block, so a frequent n-gram costs one entry per batch.
@@ -37,12 +38,15 @@ from skirmish.sources.storage import ensure_checkpoint_dir
 
 UNIGRAM_PRIOR = 0.1
 KEY_BITS = 63
+# Batches that feed a shuffle are large, so that more of their n-grams repeat.
 TEXT_BYTES_PER_BATCH = 4 << 20
 TEXT_BYTES_PER_BLOCK = 8 << 20
 # With these, about one probe in a thousand is a false yes.
 BITS_PER_ENTRY = 16
 HASH_COUNT = 6
 MAX_BROADCAST_BYTES = 192 << 20
+# The last profile of a loaded model, whose figures are 0.
+UNSEEN = -1
 
 BLOCK_SCHEMA = (
     "block long, contexts array<long>, totals array<long>, successors array<long>, bits binary"
@@ -196,18 +200,21 @@ def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
         first, totals, successors = _sum_by_key(contexts, totals, successors)
         bits = b"".join(rows["bits"].drop_null().to_pylist()) or bytes(1)
         is_token = contexts[first] & 1 == 1
+        figures, profiles = np.unique([totals, successors], axis=1, return_inverse=True)
         block = {
             "block": rows["block"][0],
             "contexts": contexts[first],
-            "totals": totals,
-            "successors": successors,
+            "totals": figures[0],
+            "successors": figures[1],
             "bits": bits,
+            "profiles": profiles.ravel().astype(np.int32),
             "n_tokens": totals[is_token].sum(),
             "n_types": is_token.sum(),
-            "n_bytes": len(bits) + 3 * totals.nbytes,
         }
-        return pa.Table.from_pylist([block])
+        finished = pa.Table.from_pylist([block])
+        return finished.append_column("n_bytes", pa.array([finished.nbytes]))
 
+    size_fields = "n_tokens long, n_types long, n_bytes long"
     blocks = (
         docs.select("text")
         .mapInArrow(
@@ -217,7 +224,7 @@ def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
         .groupBy("block")
         .applyInArrow(build_filter, BLOCK_SCHEMA)
         .groupBy("block")
-        .applyInArrow(finish_block, f"{BLOCK_SCHEMA}, n_tokens long, n_types long, n_bytes long")
+        .applyInArrow(finish_block, f"{BLOCK_SCHEMA}, profiles array<int>, {size_fields}")
         .checkpoint()
     )
     sizes = blocks.agg(F.sum("n_tokens"), F.sum("n_types"), F.sum("n_bytes")).first()
@@ -228,14 +235,19 @@ def _load_blocks(blocks: pa.Table) -> dict[str, np.ndarray]:
     """Lay blocks end to end. An empty last block answers for the keys beyond them."""
     order = pc.sort_indices(blocks["block"]).to_pylist()
     filters = [*(blocks["bits"][row].as_buffer() for row in order), bytes(1)]
+    first_profiles = offsets_of([len(blocks["totals"][row]) for row in order]).tolist()
+    profiles = [
+        blocks["profiles"][row].values.to_numpy() + first
+        for row, first in zip(order, first_profiles)
+    ]
     loaded = {
         "blocks": np.sort(blocks["block"].to_numpy()),
+        "profiles": np.concatenate([*profiles, [UNSEEN]], dtype=np.int32),
         "bit_offsets": 8 * offsets_of([len(bits) for bits in filters]),
         "bits": np.frombuffer(b"".join(filters), dtype=np.uint8),
     }
     for name, beyond in [("contexts", np.iinfo(np.int64).max), ("totals", 0), ("successors", 0)]:
-        values = np.concatenate([*(blocks[name][row].values for row in order), [beyond]])
-        loaded[name] = values.astype(np.int32) if values.max() < 2**31 else values
+        loaded[name] = np.concatenate([*(blocks[name][row].values for row in order), [beyond]])
     return loaded
 
 
@@ -259,8 +271,8 @@ def _look_up(
 ) -> list[np.ndarray]:
     """The levels of the n-grams, and the totals and successors of the contexts, 0 if unseen."""
     places = np.searchsorted(loaded["contexts"], contexts)
-    is_known = (loaded["contexts"][places] == contexts).astype(np.int64)
-    figures = [loaded[name][places] * is_known for name in ("totals", "successors")]
+    profiles = np.where(loaded["contexts"][places] == contexts, loaded["profiles"][places], UNSEEN)
+    figures = [loaded[name][profiles] for name in ("totals", "successors")]
     return [_probe_levels(loaded, ngrams, shift), *figures]
 
 
@@ -356,7 +368,7 @@ def score_documents(
         shared = docs.sparkSession.sparkContext.broadcast(_load_blocks(model.blocks.toArrow()))
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
+            for batch in small_batches(batches):
                 questions = _Questions(batch["text"], order)
                 answers = _look_up(shared.value, questions.ngrams, questions.contexts, shift)
                 scores = questions.scores(answers, unigram_mass)

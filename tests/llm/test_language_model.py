@@ -81,7 +81,8 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     keys = rng.integers(0, 2**63, 60_000)
     counts = np.append(rng.zipf(1.5, 20_000), np.zeros(40_000, dtype=int))
     bits = language_model._fill_filter(keys, counts)
-    block = {"block": 0, "bits": bits, "contexts": [1], "totals": [1], "successors": [1]}
+    figures = {"contexts": [1], "profiles": [0], "totals": [1], "successors": [1]}
+    block = {"block": 0, "bits": bits, **figures}
 
     loaded = language_model._load_blocks(pa.Table.from_pylist([block]))
     levels = language_model._probe_levels(loaded, keys, language_model.KEY_BITS)
