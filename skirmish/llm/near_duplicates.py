@@ -1,15 +1,17 @@
 """Near-duplicate documents: a Jaccard self-join on word shingles by the chosen-path method.
 
 The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
-(ICDE 2018). The job has four steps:
+(ICDE 2018). The job has five steps:
 
 1. Exact copies collapse into one text, which gets a MinHash signature.
 2. Each run splits the texts again and again on signature tokens that the path so far selects. A
    bucket is final once it is small, or so alike that splitting would no longer thin it out.
-3. Texts that share a final bucket are compared on their real shingle sets, in tiles of bounded
-   size. Any two texts belong to one tile only, so a link counts once however many runs find it,
-   and a tile reports a row per text, never a row per pair.
-4. Connected components over the tiles' spanning links give the classes.
+3. In a large cloud of near copies, the texts close to its consensus form a *core*. Any two of them
+   are provably similar enough, so their links are counted without looking at a pair.
+4. Other texts that share a final bucket are compared on their real shingle sets, in tiles of
+   bounded size. Any two texts belong to one tile only, so a link counts once however many runs
+   find it, and a tile reports a row per text, never a row per pair.
+5. Connected components over the spanning links of cores and tiles give the classes.
 """
 
 import itertools
@@ -44,6 +46,8 @@ DENSITY_BITS = 48
 # A tile compares two blocks of texts. Long texts fill a block by their bytes before their number.
 BLOCK_BYTES = 1 << 20
 SHINGLES_PER_PRODUCT = 4096
+# This many texts vote on a cloud's consensus. Any consensus gives the same links.
+CONSENSUS_VOTERS = 15
 # Up to this many 8-byte keys are broadcast, so that only the texts to be compared are shuffled.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -63,6 +67,11 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(padded, width)[ranges(starts, counts)], offsets_of(counts)
 
 
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    shingles, offsets = _shingles(texts, width)
+    return [pd.unique(shingles[start:end]) for start, end in itertools.pairwise(offsets)]
+
+
 def _distinct_texts(docs: DataFrame, width: int) -> DataFrame:
     """One row per distinct text, with its number of copies, lowest id, size and signature."""
 
@@ -191,36 +200,111 @@ def _final_buckets(
     return reduce(DataFrame.unionByName, large, screened).checkpoint()
 
 
-def _tile_seats(buckets: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
-    """For each text in a final bucket, its own ``block`` and the blocks that it has to meet.
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch each member's ``text``. While the members are few, no other text is shuffled."""
+    bodies = docs.select(_digest(), "text")
+    if members.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(members.select(F.xxhash64("digest").alias("wanted")))
+        bodies = bodies.join(wanted, F.xxhash64("digest") == F.col("wanted"), "left_semi")
+    return bodies.dropDuplicates(["digest"]).join(members, "digest")
+
+
+def _core_members(clouds: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Tell for each text of a large ``group`` whether it is ``in_core``.
+
+    Take a consensus of p shingles, of which a text lacks m and to which it adds x. Two texts have
+    a similarity of at least (p - m1 - m2) / (p + x1 + x2), which lies between their two values of
+    (p - 2m) / (p + 2x). The core is the texts for which that value reaches the threshold.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members, voters in zip(batch["members"], batch["voters"]):
+                ballots = np.concatenate(_shingle_sets(voters.values, width))
+                shingles, votes = np.unique(ballots, return_counts=True)
+                consensus = pd.Index(shingles[2 * votes > len(voters)])
+
+                sets = _shingle_sets(members.values.field("text"), width)
+                sizes = np.array([len(own) for own in sets])
+                is_shared = consensus.get_indexer(np.concatenate(sets)) >= 0
+                shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1])
+                lacking, added = len(consensus) - shared, sizes - shared
+                assured = (len(consensus) - 2 * lacking) / (len(consensus) + 2 * added)
+                yield pa.record_batch(
+                    {"text_id": members.values.field("text_id"), "in_core": assured >= threshold}
+                )
+
+    voters = (
+        clouds.groupBy("group", F.pmod(F.hash("digest"), F.lit(CONSENSUS_VOTERS)))
+        .agg(F.min_by("text", "digest").alias("text"))
+        .groupBy("group")
+        .agg(F.collect_list("text").alias("voters"))
+    )
+    return (
+        clouds.groupBy("group", "part")
+        .agg(F.collect_list(F.struct("text_id", "text")).alias("members"))
+        .join(voters.hint("rebalance"), "group")
+        .mapInArrow(measure, "text_id long, in_core boolean")
+    )
+
+
+def _group_texts(
+    buckets: DataFrame,
+    texts: DataFrame,
+    docs: DataFrame,
+    threshold: float,
+    width: int,
+    block_texts: int,
+) -> DataFrame:
+    """Give each text in a final bucket a ``group``, and a ``part`` out of that group's ``parts``.
 
-    Any cut into blocks gives the same links. Texts are grouped by the lowest text that they share a
-    bucket with, so that most of them meet their own block only, and large groups are cut by hash.
+    Any grouping gives the same links. A text's home is the lowest text that it shares a bucket
+    with, so that most texts meet their own group only. A home too large for one block has two
+    groups, its core and the rest, which are cut into blocks by hash.
     """
+
+    def cut_into_parts(members: DataFrame) -> DataFrame:
+        room = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts))
+        parts = members.groupBy("group").agg(F.ceil(F.sum(room)).alias("parts"))
+        return (
+            members.select("text_id", "group", "digest", "copies", "n_bytes")
+            .join(parts.hint("rebalance"), "group")
+            .withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+            .checkpoint()
+        )
+
     lowest = buckets.groupBy("bucket").agg(F.min("text_id").alias("home"))
-    homes = (
+    members = cut_into_parts(
         buckets.join(lowest.hint("rebalance"), "bucket")
         .groupBy("text_id")
-        .agg(F.min("home").alias("home"))
-        .join(texts.select("text_id", "digest", "copies", "n_bytes"), "text_id")
-    )
-    room = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum(room)).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "parts"))
-    blocks = (
-        homes.join(parts.hint("rebalance"), "home")
-        .select("text_id", "digest", "copies", block.alias("block"))
-        .checkpoint()
+        .agg(F.struct(F.min("home").alias("home"), F.lit(False).alias("is_core")).alias("group"))
+        .join(texts, "text_id")
     )
+    clouds = members.where(F.col("parts") > 1)
+    if clouds.isEmpty():
+        return members
 
-    blocks_in_bucket = (
-        buckets.join(blocks, "text_id").groupBy("bucket").agg(F.collect_set("block").alias("meets"))
+    cores = _core_members(_with_texts(clouds, docs).checkpoint(), threshold, width)
+    group = F.col("group").withField("is_core", F.coalesce("in_core", F.lit(False)))
+    return cut_into_parts(members.join(cores, "text_id", "left").withColumn("group", group))
+
+
+def _tile_seats(buckets: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts that have groups to meet: those that they share a bucket with, but their core."""
+    group = F.col("group")
+    groups_in_bucket = (
+        buckets.join(members, "text_id")
+        .groupBy("bucket")
+        .agg(F.collect_set(F.struct("group", "parts")).alias("meets"))
     )
+    unsettled = F.filter("meets", lambda other: ~group["is_core"] | (other["group"] != group))
     return (
-        buckets.join(blocks_in_bucket.hint("rebalance"), "bucket")
+        buckets.join(groups_in_bucket.hint("rebalance"), "bucket")
         .groupBy("text_id")
         .agg(F.array_distinct(F.flatten(F.collect_set("meets"))).alias("meets"))
-        .join(blocks, "text_id")
+        .join(members, "text_id")
+        .withColumn("meets", unsettled)
+        .where(F.size("meets") > 0)
         .checkpoint()
     )
 
@@ -250,8 +334,7 @@ def _compare_tiles(
         text_ids, copies, blocks = (
             members.field(name).to_numpy() for name in ("text_id", "copies", "block")
         )
-        shingles, offsets = _shingles(members.field("text"), width)
-        sets = [pd.unique(shingles[start:end]) for start, end in itertools.pairwise(offsets)]
+        sets = _shingle_sets(members.field("text"), width)
         roots, linked_texts, linked_docs = np.zeros((3, len(members)), dtype=np.int64)
 
         bounds = itertools.pairwise(offsets_of(batch["members"].value_lengths().to_numpy()))
@@ -322,22 +405,33 @@ def classify_texts(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = _distinct_texts(docs, shingle_words)
     buckets = _final_buckets(texts, threshold, recall, small_bucket)
-    seats = _tile_seats(buckets, texts, block_texts)
+    grouped = _group_texts(buckets, texts, docs, threshold, shingle_words, block_texts)
 
-    bodies = docs.select(_digest(), "text")
-    if seats.count() <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(seats.select(F.xxhash64("digest").alias("wanted")))
-        bodies = bodies.join(wanted, F.xxhash64("digest") == F.col("wanted"), "left_semi")
+    cores = grouped.where(F.col("group.is_core"))
+    core_sizes = cores.groupBy("group").agg(
+        F.min("text_id").alias("root"),
+        F.count("*").alias("core_texts"),
+        F.sum("copies").alias("core_docs"),
+    )
+    core_links = cores.join(core_sizes.hint("rebalance"), "group").select(
+        "text_id",
+        "root",
+        (F.col("core_texts") - 1).alias("linked_texts"),
+        (F.col("core_docs") - F.col("copies")).alias("linked_docs"),
+    )
+    other_block = F.xxhash64("other.group", "other_part")
     links = (
-        bodies.dropDuplicates(["digest"])
-        .join(seats, "digest")
+        _with_texts(_tile_seats(buckets, grouped), docs)
+        .withColumn("block", F.xxhash64("group", "part"))
         .withColumn("other", F.explode("meets"))
-        .groupBy(F.sort_array(F.array("block", "other")).alias("tile"))
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other.parts") - 1)))
+        .groupBy(F.sort_array(F.array("block", other_block)).alias("tile"))
         .agg(F.collect_list(F.struct("text_id", "copies", "block", "text")).alias("members"))
         .mapInArrow(
             partial(_compare_tiles, threshold=threshold, width=shingle_words),
             "text_id long, root long, linked_texts long, linked_docs long",
         )
+        .unionByName(core_links)
         .checkpoint()
     )
 

@@ -74,6 +74,39 @@ def test_crowded_buckets_and_split_groups_lose_no_link(spark, spread_out, monkey
     assert sorted(classes)[-3:] == [(1000, 1000, 1, 1), (1001, 1000, 1, 1), (1002, 1002, 0, 0)]
 
 
+def edited(words, places, mark):
+    return text_of([f"edit{mark}" if k in places else word for k, word in enumerate(words)])
+
+
+def test_a_tight_cloud_is_linked_without_comparing_a_pair(spark, monkeypatch):
+    def refuse_tiles(batches, **_):
+        if any(len(batch) for batch in batches):
+            raise AssertionError("A tile was compared")
+        yield from ()
+
+    monkeypatch.setattr(near_duplicates, "_compare_tiles", refuse_tiles)
+    words = prose(7, 150)
+    rows = [(number, edited(words, {number % 150}, number % 3000)) for number in range(4000)]
+
+    classes = near_duplicates.jaccard_join(as_documents(spark, rows)).collect()
+
+    assert sorted(classes) == [(number, 0, 3999, 2999) for number in range(4000)]
+
+
+def test_a_cloud_with_texts_on_and_beyond_the_edge_of_its_core(spark):
+    # An inner edit replaces 5 of the 90 shingles, so two texts with one each are exactly at 0.8.
+    rng, words = random.Random(2), prose(8, 94)
+    edits = [{rng.randrange(6, 88)} for _ in range(80)]
+    edits += [{0, rng.randrange(6, 88)} for _ in range(30)]
+    edits += [set(rng.sample(range(94), 3)) for _ in range(20)] + [set(), {0}, {93}]
+    texts = [edited(words, places, number) for number, places in enumerate(edits)]
+    rows = list(enumerate(texts + texts[::9]))
+
+    classes = near_duplicates.jaccard_join(as_documents(spark, rows), block_texts=16).collect()
+
+    assert bag(classes) == brute_force(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     near_copy = text_of(prose(5, 60), ["more"])
     docs = as_documents(spark, [*odd_documents(), (77, near_copy)])
