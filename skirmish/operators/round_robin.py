@@ -33,7 +33,6 @@ from skirmish.functions.combat import (
 )
 from skirmish.operators.cleaning import first_rows
 from skirmish.operators.ordering import number_rows, with_running_totals
-from skirmish.sources.storage import new_run_folder
 
 # The orders in which the first mover of an upset precedes the second. Equal values put the second
 # ahead in the first two, where a tie is no upset. Equal hits go to the higher id.
@@ -228,9 +227,6 @@ def play_round_robin(species: DataFrame, chart: TypeChart, slab_size: int = SLAB
 
     The lower creature_id is p1. A duel is undecided if either side has no defence.
     """
-    spark = species.sparkSession
-    work_dir = new_run_folder(spark, "round_robin")
-
     own = F.col("own")
     can_duel = own["defence"] != 0
     players = (
@@ -239,24 +235,30 @@ def play_round_robin(species: DataFrame, chart: TypeChart, slab_size: int = SLAB
         .withColumn("own", own.withField("might", _might(own)))
         .withColumn("own", own.withField("polarity", _polarity(own)))
     )
-    # At equal speed p2, the higher id, moves first.
-    moving_order = [own["speed"].desc(), F.desc("creature_id")]
-    with_running_totals(
-        players, ["pool"], moving_order, duellists=can_duel.cast("int"), players=F.lit(1)
-    ).withColumnRenamed("duellists_so_far", "turn").write.parquet(work_dir)
-    players = spark.read.parquet(work_dir)
+    # At equal speed p2, the higher id, moves first. Turns run on from one pool to the next.
+    moving_order = [can_duel.desc(), own["speed"].desc(), F.desc("creature_id")]
+    players = number_rows(players, "pool", *moving_order)[0].withColumnRenamed("position", "turn")
+    pools = players.groupBy("pool").agg(
+        F.max(F.when(can_duel, F.col("turn"))).alias("last_turn"),
+        F.count_if(can_duel).alias("duellist_count"),
+        F.count("*").alias("player_count"),
+    )
 
     upsets = _net_upsets(_heat_entries(players.where(can_duel)), slab_size)
-    outsped = F.col("duellists_total") - F.col("turn")
+    outsped = F.col("last_turn") - F.col("turn")
     wins = F.when(can_duel, outsped + F.col("net_upsets")).otherwise(0)
-    decided = F.when(can_duel, F.col("duellists_total") - 1).otherwise(0)
-    return players.join(upsets, "creature_id", "left").select(
-        "pool",
-        "species",
-        "creature_id",
-        wins.alias("wins"),
-        (decided - wins).alias("losses"),
-        (F.col("players_total") - 1 - decided).alias("undecided"),
+    decided = F.when(can_duel, F.col("duellist_count") - 1).otherwise(0)
+    return (
+        players.join(upsets, "creature_id", "left")
+        .join(pools.hint("rebalance"), "pool")
+        .select(
+            "pool",
+            "species",
+            "creature_id",
+            wins.alias("wins"),
+            (decided - wins).alias("losses"),
+            (F.col("player_count") - 1 - decided).alias("undecided"),
+        )
     )
 
 
