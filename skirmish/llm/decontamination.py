@@ -5,6 +5,10 @@ number, name and unit. Windows of the templates are joined by hash. A stretch th
 template counts if its slots are consistent: each name and unit of the item must be replaced by one
 value throughout, and different ones by different values. Numbers are free, since two equal numbers
 in a question are often a coincidence.
+
+A phrase such as "which of the following statements is true about" can stand in thousands of items
+and in a third of the documents. Joining on it would pair them all, so each item's commonest phrase
+is looked up only in the documents that match some other part of that item.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skirmish.llm.corpus import small_batches, split_words, string_hashes, window_hashes
@@ -123,6 +127,44 @@ def _union_of(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
+def _matching_windows(
+    candidates: DataFrame, items: DataFrame, window: int, min_tokens: int, min_share: float
+) -> DataFrame:
+    """Each ``doc`` and ``item`` window with one template, for all the pairs that may be a leak.
+
+    An item's *stock phrase* is the span that the documents hold most often, among those too short
+    to be a leak. Every leak therefore has a window outside it, and no leak is lost.
+    """
+    hits = candidates.groupBy("template").agg(F.count("*").alias("hits"))
+    whole_item = Window.partitionBy("key")
+    span = whole_item.orderBy("start").rangeBetween(0, max(min_tokens - 1 - window, 0))
+    reach = F.col("start") + F.size("fillers") - F.col("stock_start")
+    is_stock = (
+        (F.col("start") >= F.col("stock_start"))
+        & (reach < min_tokens)
+        & (reach / F.min("n_tokens").over(whole_item) < min_share)
+    )
+    item_windows = (
+        items.join(hits, "template")
+        .withColumn("span_hits", F.sum("hits").over(span))
+        .withColumn("stock_start", F.max(F.struct("span_hits", "start")).over(whole_item)["start"])
+        .select("template", F.struct(*items.columns).alias("item"), is_stock.alias("is_stock"))
+        .withColumn("item_key", F.col("item.key"))
+        .checkpoint()
+    )
+    doc_windows = candidates.select("template", "key", F.struct("*").alias("doc"))
+
+    telling = doc_windows.join(item_windows.where(~F.col("is_stock")), "template")
+    stock = (
+        telling.select("key", "item_key")
+        .distinct()
+        .hint("rebalance")
+        .join(item_windows.where(F.col("is_stock")), "item_key")
+        .join(doc_windows, ["key", "template"])
+    )
+    return telling.select("doc", "item").union(stock.select("doc", "item"))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -158,7 +200,7 @@ def find_leaks(
     bitmap[set_words["word"].to_numpy()] = set_words["bits"].to_numpy().view(np.uint64)
     candidates = _template_windows(
         docs.select(_row_key("doc_id"), "text"), widths, spark.sparkContext.broadcast(bitmap)
-    )
+    ).checkpoint()
 
     places = F.sequence("item.start", F.col("item.start") + F.size("item.fillers") - 1)
     swaps = F.filter(
@@ -168,8 +210,7 @@ def find_leaks(
     # A stretch is the windows that lie at the same distance in document and item. Every list that
     # is gathered here is bounded by the item's length.
     stretches = (
-        candidates.alias("doc")
-        .join(items.alias("item"), "template")
+        _matching_windows(candidates, items, window, min_tokens, min_share)
         .groupBy(
             F.col("doc.key"),
             F.col("item.key").alias("item_key"),

@@ -1,5 +1,9 @@
 """The questions and documents here are made up."""
 
+import random
+
+import pytest
+
 from skirmish.llm import decontamination
 from tests.llm.corpora import as_documents, bag, odd_documents, prose, text_of
 from tests.tables import read_table
@@ -66,6 +70,48 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert bag(kept.collect()) == bag(as_documents(spark, odd_documents()).collect())
 
 
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
+    phrase = "which of the following statements is true about this very thing".split()
+    questions = [text_of(prose(k, k % 3), phrase, prose(1000 + k, 10)) for k in range(200)]
+    texts = [text_of(["so"], phrase, ["then"]) for _ in range(300)] + [questions[6]]
+    items, candidates = (
+        decontamination._template_windows(
+            spark.createDataFrame(list(enumerate(rows)), "key long, text string"), [8]
+        )
+        for rows in (questions, texts)
+    )
+
+    matches = decontamination._matching_windows(candidates, items, 8, 13, 0.8).collect()
+
+    assert {row.doc.key for row in matches} == {300}
+    assert sorted(row.item.start for row in matches if row.item.key == 6) == list(range(14))
+
+
+@pytest.mark.parametrize("window, min_tokens, min_share", [(8, 13, 0.8), (5, 12, 0.5)])
+def test_leaks_agree_with_a_comparison_of_all_windows(spark, window, min_tokens, min_share):
+    # With only two words, items and documents share windows in every possible way.
+    rng = random.Random(window)
+    items = [rng.choices(["ab", "cd"], k=rng.randint(4, 24)) for _ in range(40)]
+    texts = [rng.choices(["ab", "cd"], k=rng.randint(0, 30)) for _ in range(60)]
+    expected = []
+    for item_id, item in enumerate(items):
+        width = min(window, len(item))
+        windows = [text_of(item[start : start + width]) for start in range(len(item) - width + 1)]
+        for doc_id, words in enumerate(texts):
+            starts = [start for start, run in enumerate(windows) if run in text_of(words)]
+            covered = len({start + step for start in starts for step in range(width)})
+            if covered >= min_tokens or covered / len(item) >= min_share:
+                expected.append((doc_id, item_id, covered))
+    docs = as_documents(spark, list(enumerate(map(text_of, texts))))
+    rows = list(enumerate(map(text_of, items)))
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+
+    leaks = decontamination.find_leaks(docs, benchmark, window, min_tokens, min_share)
+
+    assert len(expected) > 50
+    assert bag(leaks.select("key.doc_id", "item_id", "n_matched").collect()) == bag(expected)
+
+
 def test_the_report_agrees_with_a_search_for_each_item(spark, corpus_dir):
     items = [item["text"] or "" for item in read_table(corpus_dir, "benchmark")]
     items = [item for item in items if len(item.split()) >= decontamination.MIN_ITEM_TOKENS]
