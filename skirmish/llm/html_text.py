@@ -1,73 +1,37 @@
 """Main-text extraction from web pages with a recurrent block labeller.
 
-A page is read as the sequence of its text blocks. A bidirectional LSTM takes each block's tag path
-and hashed words and labels it as article or furniture, in the light of all the page's other blocks
+A page is read as the sequence of its text leaves. A bidirectional LSTM takes each leaf's tag path
+and hashed words and labels it as article or furniture, in the light of all the page's other leaves
 (Leonhardt, Anand and Khosla, "Boilerplate Removal using a Neural Sequence Labeling Model", 2020).
 
-Crawls come without labels, so the network learns from a bounded sample of pages whose own markup
-says what is what. Each is shown in several disguises, with landmarks swapped or hidden and other
-furniture put in, so that the network also copes with pages that do not say. Extraction is one pass
-without a shuffle.
+Crawls come without labels, so the network learns from the texts of a bounded sample of pages, set
+into many layouts whose article is known, and from any pages whose main text the user supplies.
+Extraction is one pass without a shuffle.
 """
 
 import math
 import random
-import re
-import zlib
-from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
-from itertools import compress, pairwise
-from typing import NamedTuple
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from skirmish.llm.corpus import offsets_of, ranges, small_batches, split_words
-from skirmish.sources.storage import ensure_checkpoint_dir
-
-HIDDEN_TAGS = set("iframe noscript script style svg template title".split())
-INLINE_TAGS = set(
-    """a abbr area b base bdi bdo big cite code col data del dfn em embed font i img input ins kbd
-    link mark meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup
-    time track tt u var wbr""".split()
-)
-# An element of the first kind ends, without an end tag, where one of the others starts.
-ENDED_BY = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "tr": {"tr"},
-    "td": {"td", "th", "tr"},
-    "th": {"td", "th", "tr"},
-    "option": {"option"},
-    "head": {"body"},
-}
-# Landmarks: the tag names and the words in a class, id or role by which pages mark their parts.
-ARTICLE_MARKS = "article story post entry main content".split()
-FURNITURE_MARKS = """
-    nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner topbar
-    footer contentinfo copyright aside sidebar complementary widget related recommended share social
-    notice alert cookie cookies consent dialog modal popup newsletter subscribe
-    ad ads advert advertisement promo sponsor sponsored form button label select textarea search
-    comment comments replies reply discussion
+from skirmish.llm.corpus import offsets_of, ranges, small_batches, split_words, string_hashes
+from skirmish.llm.html_layouts import LayoutMaker
+from skirmish.llm.html_pages import MEASURE_COUNT, PATH_WIDTHS, Outline, Page
+
+# Words that furniture is fond of share the first bucket, and all others are hashed into the rest.
+FURNITURE_WORDS = """
+    © (c) copyright rights reserved privacy powered webmaster cookies advertisement sponsored
+    subscribe newsletter login register impressum
 """.split()
-# A class such as 'has-sidebar' or 'tag-social' does not say what its element is.
-MODIFIER_CLASS = r"\b(?:has|with|no|tag|category)[-_]\S*"
-# Usual ways to nest a block of text.
-TEXT_PATHS = [
-    "p", "div", "div p", "section p", "h1", "h2", "h3", "ul li", "ol li", "dl dd", "blockquote",
-    "blockquote p", "pre", "table tbody tr td", "figure figcaption",
-]
-
-# A tag path is a bit set. Each landmark has a bit of its own, and other names are hashed.
-MARK_BITS = {mark: bit for bit, mark in enumerate(ARTICLE_MARKS + FURNITURE_MARKS)}
-PATH_BITS = 256
-WORD_BUCKETS = 64
-FEATURE_COUNT = PATH_BITS + WORD_BUCKETS + 4
+WORD_BUCKETS = 32
+FEATURE_COUNT = sum(PATH_WIDTHS) + WORD_BUCKETS + MEASURE_COUNT
 STATE_SIZE = 24
 # A leading 2 stands for the two reading directions.
 WEIGHT_SHAPES = {
@@ -81,142 +45,74 @@ WEIGHT_SHAPES = {
     "bias": (1,),
 }
 EXAMPLES_PER_STEP = 64
-LEARNING_RATE = 0.02
+LEARNING_RATE = 0.015
 WEIGHT_DECAY = 0.1
+LEAVES_PER_CHUNK = 4096
+# An example from a labelled page is a stretch of at most this many leaves.
+EXAMPLE_LEAVES = 128
+LAYOUT_TASKS = 8
+# The words of layouts for which the sample has none.
+FILLER = "the quick brown fox jumps over the lazy dog and runs back into a wood near our town"
 
 Weights = dict[str, np.ndarray]
 
 
-def _path_of(names: list[str]) -> int:
-    hashed_bits = PATH_BITS - len(MARK_BITS)
-    path = 0
-    for name in names:
-        path |= 1 << MARK_BITS.get(name, len(MARK_BITS) + zlib.crc32(name.encode()) % hashed_bits)
-    return path
-
-
-ARTICLE, FURNITURE = _path_of(ARTICLE_MARKS), _path_of(FURNITURE_MARKS)
-ARTICLE_ELEMENT, HEADER = _path_of(["article"]), _path_of(["header"])
-
-
-class Block(NamedTuple):
-    """A run of text between block-level tags. ``parent`` numbers the element around its own."""
-
-    text: str
-    path: int
-    parent: int
-    link_share: float
-
-
-class _BlockParser(HTMLParser):
-    """Collects a page's visible blocks, putting up with missing and stray end tags."""
-
-    def __init__(self):
-        super().__init__()
-        self.blocks, self.pieces = [], []
-        self.open_elements = [("", 0, 0), ("", 0, 0)]
-        self.open_counts, self.own_paths = Counter(), {}
-        self.element_count = self.hidden_depth = self.link_chars = 0
-        self.in_link = False
-
-    def end_block(self):
-        if not self.pieces:
-            return
-        if text := " ".join("".join(self.pieces).split()):
-            path, parent = self.open_elements[-1][1], self.open_elements[-2][2]
-            self.blocks.append(Block(text, path, parent, min(self.link_chars / len(text), 1)))
-        self.pieces, self.link_chars = [], 0
-
-    def close_element(self) -> str:
-        tag = self.open_elements.pop()[0]
-        self.open_counts[tag] -= 1
-        self.hidden_depth -= tag in HIDDEN_TAGS
-        return tag
-
-    def handle_starttag(self, tag, attrs):
-        if tag in INLINE_TAGS:
-            self.in_link |= tag == "a"
-            return
-        if tag == "br":
-            self.handle_data(" ")
-            return
-        if tag not in HIDDEN_TAGS and not self.hidden_depth:
-            self.end_block()
-            while (last := self.open_elements[-1][0]) == "p" or tag in ENDED_BY.get(last, ()):
-                self.close_element()
-        if tag == "hr":
-            return
-
-        # The classes of the whole page name its layout, not a part of it.
-        keys = () if tag in ("html", "body") else ("class", "id", "role")
-        names = " ".join([tag, *[value for key, value in attrs if value and key in keys]])
-        if names not in self.own_paths:
-            found = re.findall("[A-Z]?[a-z][a-z0-9]*|[A-Z]+", re.sub(MODIFIER_CLASS, "", names))
-            self.own_paths[names] = _path_of([name.lower() for name in found])
-        around, own = self.open_elements[-1][1], self.own_paths[names]
-        # Whatever holds the main element is no furniture, nor is an article's own heading.
-        if tag == "main":
-            around &= ~FURNITURE
-        if around & ARTICLE_ELEMENT:
-            own &= ~HEADER
-        self.element_count += 1
-        self.open_elements.append((tag, around | own, self.element_count))
-        self.open_counts[tag] += 1
-        self.hidden_depth += tag in HIDDEN_TAGS
-
-    def handle_endtag(self, tag):
-        if tag == "a":
-            self.in_link = False
-        elif self.open_counts[tag]:
-            if not self.hidden_depth:
-                self.end_block()
-                self.in_link = False
-            while self.close_element() != tag:
-                pass
-
-    def handle_data(self, data):
-        if not self.hidden_depth:
-            self.pieces.append(data)
-            self.link_chars += len(data) * self.in_link
-
-    def parse_marked_section(self, i, report=1):
-        """Skip '<![...>' as browsers do; the base class raises on kinds that it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-
-def page_blocks(html: str | None) -> list[Block]:
-    """The blocks of a whole page in order, with references decoded and white space collapsed."""
-    parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.blocks
-
-
-def _block_features(blocks: list[Block]) -> np.ndarray:
-    """One row of bytes per block: its path bits, its words' hash buckets, and four measures."""
-    packed = b"".join(block.path.to_bytes(PATH_BITS // 8, "little") for block in blocks)
-    paths = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).reshape(-1, PATH_BITS)
-    words = split_words(pa.array([block.text.lower() for block in blocks], pa.string()))
-    cells = words.rows() * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).astype(np.int64)
-    counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
-    shares = np.column_stack(
-        [
-            # However often a word is repeated, it weighs no more than in a block of its own.
-            np.minimum(counts / (words.sizes()[:, None] + 4), 1 / 5),
-            np.minimum(np.log1p(words.sizes()) / 5, 1),
-            [block.link_share for block in blocks],
-            [block.text[-1] in ".!?" for block in blocks],
-            np.diff([block.parent for block in blocks], prepend=-1) == 0,
-        ]
-    )
-    return np.hstack([paths * 255, (shares * 255).astype(np.uint8)])
+def leaf_features(pages: list[Page]) -> Iterator[np.ndarray]:
+    """A row of bytes per leaf, in chunks: its path's bits, its words' buckets and its measures."""
+    described = chain.from_iterable(Outline(page).describe() for page in pages)
+    texts = chain.from_iterable(page.texts for page in pages)
+    while chunk := list(islice(described, LEAVES_PER_CHUNK)):
+        paths, measures = (np.array(part) for part in zip(*chunk))
+        flags = [paths[:, k, None] >> np.arange(width) & 1 for k, width in enumerate(PATH_WIDTHS)]
+
+        words = split_words(pc.utf8_lower(pa.array(islice(texts, len(chunk)), pa.string())))
+        bare = pc.utf8_trim(words.vocabulary, ".,:;!|")
+        is_telling = np.asarray(pc.is_in(bare, pa.array(FURNITURE_WORDS)))
+        hashed = 1 + (string_hashes(bare) % (WORD_BUCKETS - 1)).astype(np.int64)
+        cells = words.rows() * WORD_BUCKETS + np.where(is_telling, 0, hashed)[words.ids]
+        counts = np.bincount(cells, minlength=len(chunk) * WORD_BUCKETS).reshape(len(chunk), -1)
+        # However often a word is repeated, it weighs no more than in a leaf of its own.
+        shares = np.minimum(counts / (words.sizes()[:, None] + 4), 1 / 5)
+        shares[:, 0] = np.minimum(12 * shares[:, 0], 1)
+        yield (np.hstack([*flags, shares, measures], dtype=np.float32) * 255).astype(np.uint8)
+
+
+def _embed(weights: Weights, features: np.ndarray) -> np.ndarray:
+    return np.tanh(features * np.float32(1 / 255) @ weights["embed"] + weights["embed_bias"])
+
+
+def label_leaves(weights: Weights, chunks: Iterator[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """The logit of each leaf of pages with ``sizes`` leaves, as ``run_network`` gives it.
+
+    Only the embeddings and the current states are kept, so a page of any length needs about a
+    hundred bytes a leaf.
+    """
+    embedded, filled = np.empty((sizes.sum(), STATE_SIZE), weights["embed"].dtype), 0
+    for features in chunks:
+        embedded[filled : filled + len(features)] = _embed(weights, features)
+        filled += len(features)
+    logits = embedded @ weights["direct"] + weights["bias"]
+
+    offsets, longest_first = offsets_of(sizes), np.argsort(-sizes, kind="stable")
+    visits = np.stack([offsets[longest_first], offsets[longest_first + 1] - 1])
+    state = cell = np.zeros((2, len(sizes), STATE_SIZE), dtype=embedded.dtype)
+    moves, outputs = np.array([[1], [-1]]), weights["output"][..., None]
+    for count in np.searchsorted(-sizes[longest_first], -np.arange(sizes.max())):
+        visits, state, cell = visits[:, :count], state[:, :count], cell[:, :count]
+        sums = embedded[visits] @ weights["input"] + state @ weights["recurrent"]
+        sums = (sums + weights["gate_bias"]).reshape(2, count, 4, STATE_SIZE)
+        gates = (1 + np.tanh(sums[:, :, :3] / 2)) / 2
+        cell = gates[:, :, 1] * cell + gates[:, :, 0] * np.tanh(sums[:, :, 3])
+        state = gates[:, :, 2] * np.tanh(cell)
+        np.add.at(logits, visits, (state @ outputs)[..., 0])
+        visits = visits + moves
+    return logits
 
 
 def run_network(weights: Weights, features: np.ndarray, sizes: np.ndarray):
-    """The logit of each block, and a function from the loss's slopes there to its gradients.
+    """The logit of each leaf, and a function from the loss's slopes there to its gradients.
 
-    ``features`` holds pages of ``sizes`` blocks end to end. Step t takes the t-th block of every
+    ``features`` holds pages of ``sizes`` leaves end to end. Step t takes the t-th leaf of every
     page that has one, from the front and from the back, so a long page pads no other.
     """
     offsets, longest_first = offsets_of(sizes), np.argsort(-sizes, kind="stable")
@@ -227,10 +123,8 @@ def run_network(weights: Weights, features: np.ndarray, sizes: np.ndarray):
     visits = np.stack([offsets[pages] + times, offsets[pages + 1] - 1 - times])
 
     inputs = features * np.float32(1 / 255)
-    # A page's first block has no neighbour before it, whichever page precedes it in the batch.
-    inputs[offsets[:-1][sizes > 0], -1] = 0
-    embedded = np.tanh(inputs @ weights["embed"] + weights["embed_bias"])
-    # Per direction and block: the input, forget and output gates, and the cell's candidate.
+    embedded = _embed(weights, features)
+    # Per direction and leaf: the input, forget and output gates, and the cell's candidate.
     gates = embedded[visits] @ weights["input"] + weights["gate_bias"]
     admit, forget, emit, candidate = np.split(gates, 4, axis=2)
     states, cells, old_states, old_cells = np.zeros((4, *admit.shape), dtype=gates.dtype)
@@ -289,9 +183,9 @@ def run_network(weights: Weights, features: np.ndarray, sizes: np.ndarray):
 
 
 def fit_network(examples: list[np.ndarray], epochs: int, seed: int) -> Weights:
-    """Fit the weights with Adam. An example has a row per block: its features, then its label.
+    """Fit the weights with Adam. An example has a row per leaf: its features, then its label.
 
-    Without examples, the result is a network that takes every block for the article.
+    Without examples, the result is a network that takes every leaf for the article.
     """
     rng = np.random.default_rng(seed)
     weights = {
@@ -317,101 +211,50 @@ def fit_network(examples: list[np.ndarray], epochs: int, seed: int) -> Weights:
     return weights
 
 
-def _landmark_labels(blocks: list[Block]) -> list[bool]:
-    """Which blocks are the article by the page's own markup.
+def _examples(pages: list[Page], articles: list[set[str]], rng: random.Random) -> pa.RecordBatch:
+    """A stretch of each page, with the labels that the texts of its article's leaves give."""
+    labels = [text.strip() in own for page, own in zip(pages, articles) for text in page.texts]
+    features = np.concatenate([np.zeros((0, FEATURE_COUNT), np.uint8), *leaf_features(pages)])
+    table, examples = np.column_stack([features, np.uint8(labels)]), []
+    for start, end in pairwise(np.unique(offsets_of([len(page.texts) for page in pages])).tolist()):
+        first = rng.randint(start, max(end - EXAMPLE_LEAVES, start))
+        examples.append(table[first:end][:EXAMPLE_LEAVES].tobytes())
+    return pa.record_batch({"example": pa.array(examples, pa.binary())})
 
-    They lie under no furniture, and under the most telling article landmarks that hold over half
-    of the marked text. Without a landmark, the article is the stretch of the element whose children
-    hold the most unlinked text.
-    """
-    is_free = [not block.path & FURNITURE for block in blocks]
-    free_blocks = list(compress(blocks, is_free))
-    marked_chars = sum(len(block.text) for block in free_blocks if block.path & ARTICLE)
-    for count in range(1, len(ARTICLE_MARKS) + 1):
-        marks = _path_of(ARTICLE_MARKS[:count])
-        if 2 * sum(len(block.text) for block in free_blocks if block.path & marks) > marked_chars:
-            return [free and bool(block.path & marks) for block, free in zip(blocks, is_free)]
-
-    amounts = Counter()
-    for block in free_blocks:
-        amounts[block.parent] += len(block.text) * (1 - block.link_share)
-    fullest = max(+amounts, key=amounts.get, default=None)
-    places = [place for place, block in enumerate(blocks) if block.parent == fullest] or [-1]
-    return [free and places[0] <= place <= places[-1] for place, free in enumerate(is_free)]
-
-
-def _disguise(page: list[tuple[Block, bool]], rng: random.Random) -> list[tuple[Block, bool]]:
-    """The labelled blocks of a page as another site might have marked them up."""
-
-    def any_path() -> int:
-        own_classes = [f"class{rng.randrange(1000)}" for _ in range(rng.randrange(3))]
-        return _path_of(rng.choice(TEXT_PATHS).split() + own_classes)
-
-    new_mark = _path_of(rng.sample(ARTICLE_MARKS, rng.choice([0, 0, 1, 1, 2])))
-    swaps_mark, hides_furniture, varies_text = (rng.random() < p for p in (0.6, 0.2, 0.4))
-    wrapper = _path_of(["div", f"class{rng.randrange(1000)}"][: rng.randrange(3)])
-    dropped_label = rng.choices([None, False, True], [0.8, 0.15, 0.05])[0]
-
-    dressed = []
-    for block, is_article in page:
-        path, link_share = block.path, block.link_share
-        if is_article and varies_text and rng.random() < 0.4:
-            path = path & ARTICLE | any_path()
-            link_share = rng.choice([link_share, link_share, rng.random(), 1.0])
-            block = block._replace(parent=rng.choice([block.parent, -2]))
-        if is_article and swaps_mark:
-            path = path & ~ARTICLE | new_mark
-        if not is_article and hides_furniture and not path & ARTICLE:
-            path = path & ~FURNITURE | _path_of(["div"])
-        if is_article != dropped_label:
-            dressed.append((block._replace(path=path | wrapper, link_share=link_share), is_article))
-
-    # More furniture, between or inside the parts, filled with text from anywhere on the page.
-    for section in range(rng.choice([0, 1, 2, 4])):
-        place = rng.choice([rng.randint(0, len(dressed)), len(dressed)])
-        around = dressed[place - 1][0].path & ARTICLE if place and rng.random() < 0.6 else 0
-        path = around | wrapper | _path_of([rng.choice(FURNITURE_MARKS)])
-        path |= _path_of(rng.sample(ARTICLE_MARKS, rng.random() < 0.2))
-        parent = rng.choice([-3 - section, dressed[place - 1][0].parent if place else 0])
-        dressed[place:place] = [
-            (block._replace(path=path | any_path(), parent=parent), False)
-            for block, _ in rng.choices(page, k=rng.randint(1, 4))
-        ]
-    return dressed or page
+
+def _sample(pages: DataFrame, max_pages: int, seed: int) -> DataFrame:
+    """At most ``max_pages`` rows, drawn by a hash of id and address, with that hash as ``draw``."""
+    drawn = pages.withColumn("draw", F.xxhash64("page_id", "url", F.lit(seed)))
+    last_draw = drawn.select("draw").orderBy("draw").limit(max_pages).agg(F.max("draw")).first()[0]
+    return drawn.where(F.col("draw") <= last_draw).orderBy("draw", "html").limit(max_pages)
 
 
 def train_block_labeller(
     pages: DataFrame,
+    labelled: DataFrame | None = None,
     max_pages: int = 512,
-    examples: int = 2048,
-    max_blocks: int = 96,
+    layouts: int = 4096,
     epochs: int = 8,
     seed: int = 0,
 ) -> Weights:
-    """Fit the network to about ``examples`` disguises of at most ``max_pages`` pages.
+    """Fit the network to about ``layouts`` pages that are made of ``max_pages`` pages' words.
 
-    The pages are drawn by a hash of their id and address. An example takes a random stretch of at
-    most ``max_blocks`` blocks from its page.
+    ``labelled`` may add pages with their true main ``text``, as ``extract_main_text`` would return
+    it; at most ``max_pages`` of them are used. An empty ``pages`` still gives a trained network.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
-    drawn = pages.select(F.xxhash64("page_id", "url", F.lit(seed)).alias("draw"), "html")
-    last_draw = drawn.select("draw").orderBy("draw").limit(max_pages).agg(F.max("draw")).first()[0]
-    sample = drawn.where(F.col("draw") <= last_draw).orderBy("draw", "html").limit(max_pages)
-    sample = sample.checkpoint()
-    disguises = math.ceil(examples / max(sample.count(), 1))
+    spark = pages.sparkSession
+
+    def lay_out(rows: pa.Table) -> pa.Table:
+        task = rows["task"][0].as_py()
+        parsed = [Page(html) for html in sorted(rows["html"].drop_null().to_pylist())]
+        maker = LayoutMaker([FILLER, *(text for page in parsed for text in page.texts)], seed + task)
+        htmls, articles = zip(*[maker.page() for _ in range(math.ceil(layouts / LAYOUT_TASKS))])
+        return pa.table(_examples([Page(html) for html in htmls], articles, maker.rng))
 
-    def make_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            blocks, rng = page_blocks(row["html"]), random.Random(row["draw"])
-            if not blocks:
-                continue
-            page = list(zip(blocks, _landmark_labels(blocks)))
-            starts = rng.choices(range(max(len(page) - max_blocks, 0) + 1), k=disguises)
-            shown = [_disguise(page[start : start + max_blocks], rng) for start in starts]
-            blocks, labels = zip(*[pair for example in shown for pair in example])
-            table = np.column_stack([_block_features(blocks), labels])
-            parts = np.split(table, offsets_of([len(example) for example in shown])[1:-1])
-            yield pa.record_batch({"example": [part.tobytes() for part in parts]})
+            article = set((row["text"] or "").split("\n\n"))
+            yield _examples([Page(row["html"])], [article], random.Random(row["draw"]))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = sorted(example for batch in batches for example in batch["example"].to_pylist())
@@ -421,44 +264,53 @@ def train_block_labeller(
             [{"name": k, "shape": v.shape, "values": v.ravel()} for k, v in weights.items()]
         )
 
+    sample = _sample(pages.select("page_id", "url", "html"), max_pages, seed)
+    examples = (
+        sample.select(F.pmod("draw", F.lit(LAYOUT_TASKS)).alias("task"), "html")
+        .unionByName(spark.range(LAYOUT_TASKS).toDF("task"), allowMissingColumns=True)
+        .repartitionByRange(LAYOUT_TASKS, "task")
+        .groupBy("task")
+        .applyInArrow(lay_out, "example binary")
+    )
+    if labelled is not None:
+        given = _sample(labelled.select("page_id", "url", "html", "text"), max_pages, seed)
+        examples = examples.union(given.repartition("draw").mapInArrow(label, "example binary"))
+
     # The examples are bounded, so one task fits them. On the driver, NumPy would spread each of the
     # many tiny matrix products over all cores, which is far slower on a busy machine.
-    fitted = (
-        sample.repartition("draw")
-        .mapInArrow(make_examples, "example binary")
-        .repartition(1)
-        .mapInArrow(fit, "name string, shape array<long>, values array<float>")
-    )
+    schema = "name string, shape array<long>, values array<float>"
+    fitted = examples.repartition(1).mapInArrow(fit, schema)
     weights = {name: np.float32(values).reshape(shape) for name, shape, values in fitted.collect()}
     return weights or fit_network([], epochs, seed)
 
 
+def main_texts(htmls: list[str | None], weights: Weights) -> list[str]:
+    """The article of each page, as the network labels its leaves."""
+    pages = [Page(html) for html in htmls]
+    sizes = np.array([len(page.texts) for page in pages])
+    logits = np.split(label_leaves(weights, leaf_features(pages), sizes), sizes.cumsum()[:-1])
+    return [page.text_of(own >= 0) for page, own in zip(pages, logits)]
+
+
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
     The article's blocks are joined in page order by an empty line. Pages are read whole, however
     long or badly nested. Null and empty pages, and those without an article, give an empty text.
-    Null ids and addresses and repeated rows pass as they are, and other columns are ignored.
+    Null ids and addresses and repeated rows pass as they are, other columns are ignored, and an
+    empty table gives no rows.
     """
 
     @F.arrow_udf(StringType())
     def main_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in small_batches(batches):
-            parsed = [page_blocks(html) for html in batch.to_pylist()]
-            sizes = np.array([len(blocks) for blocks in parsed])
-            features = _block_features([block for blocks in parsed for block in blocks])
-            logits = np.split(run_network(weights, features, sizes)[0], sizes.cumsum()[:-1])
-            texts = [
-                "\n\n".join(block.text for block in compress(blocks, own >= 0))
-                for blocks, own in zip(parsed, logits)
-            ]
-            yield pa.array(texts, pa.string())
+            yield pa.array(main_texts(batch.to_pylist(), weights), pa.string())
 
     extracted = pages.select("page_id", "url", main_text("html").alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each page, by a labeller trained on a sample of the same pages."""
+    """The main text of each page, by a labeller trained on the words of a sample of them."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     return extract_main_text(pages, train_block_labeller(pages))

@@ -2,12 +2,16 @@
 
 import html
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skirmish.llm import html_text
+from skirmish.llm.html_layouts import LayoutMaker
+from skirmish.llm.html_pages import Page
+from tests.llm import layouts
 from tests.llm.corpora import bag, prose, text_of
 
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -36,10 +40,41 @@ def weights(sample_pages):
         ("</div>a<div>b<div>c</div>d</span></div>e<hr>f", ["a", "b", "c", "d", "e", "f"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
         ("<p title='>'>1 < 2<![odd]></p>", ["1 < 2"]),
+        ("<p>The <acronym>NATO</acronym> <math><mi>x</mi></math><my-tag>y</my-tag>", ["The NATO xy"]),
+        ("<p>a<span hidden>b<i>c</i></span>d<p style='display : none'>e<p>f", ["ad", "f"]),
+        ("<p>a <span class='ad'>b</span> c<button>d</button> <label>e</label>", ["a b cd e"]),
+        ("<p><b>a<p>b</b>c<noscript><p>d</noscript>e<svg><title>f</svg>g", ["a", "bceg"]),
+        ("<head><title>t</title><p>a</body></html> b", ["a b"]),
     ],
 )
 def test_blocks(page, blocks):
-    assert [block.text for block in html_text.page_blocks(page)] == blocks
+    parsed = Page(page)
+    assert parsed.text_of([True] * len(parsed.texts)).split("\n\n") == blocks
+
+
+def test_both_passes_equal_a_plain_lstm():
+    rng = np.random.default_rng(2)
+    weights = {name: rng.normal(0, 0.3, shape) for name, shape in html_text.WEIGHT_SHAPES.items()}
+    features = rng.integers(0, 256, (30, html_text.FEATURE_COUNT), dtype=np.uint8)
+    sizes, expected = np.array([4, 0, 17, 1, 8]), []
+    for page in np.split(features, sizes.cumsum()[:-1]):
+        inputs = [np.tanh(row / 255 @ weights["embed"] + weights["embed_bias"]) for row in page]
+        logits = [x @ weights["direct"] + weights["bias"][0] for x in inputs]
+        for side, order in enumerate([range(len(page)), reversed(range(len(page)))]):
+            state = cell = np.zeros(html_text.STATE_SIZE)
+            for k in order:
+                sums = inputs[k] @ weights["input"][side] + state @ weights["recurrent"][side]
+                *gates, candidate = np.split(sums + weights["gate_bias"][side, 0], 4)
+                admit, forget, emit = (1 / (1 + np.exp(-gate)) for gate in gates)
+                cell = forget * cell + admit * np.tanh(candidate)
+                state = emit * np.tanh(cell)
+                logits[k] += state @ weights["output"][side]
+        expected += logits
+
+    in_chunks = html_text.label_leaves(weights, iter(np.array_split(features, 4)), sizes)
+
+    assert in_chunks == pytest.approx(expected, abs=1e-4)
+    assert html_text.run_network(weights, features, sizes)[0] == pytest.approx(expected, abs=1e-4)
 
 
 def test_gradients_agree_with_finite_differences():
@@ -84,7 +119,7 @@ def test_held_out_pages(sample_pages, weights):
 
 
 def test_layouts_that_training_never_saw(spark, weights):
-    layouts = [
+    htmls = [
         ARTICLE,
         f"<header><h1>Site</h1>{LINKS}</header><main>{ARTICLE}</main><aside><p>{REMARK}</aside>",
         f"<div id='menu'>{LINKS}</div><div class='post-body'>{ARTICLE}</div>"
@@ -98,13 +133,61 @@ def test_layouts_that_training_never_saw(spark, weights):
         f"<nav>{LINKS}</nav><article><h2>{TITLE}</h2><blockquote>{FIRST}</blockquote>"
         f"<ul><li>{SECOND}</ul></article><section id='comments'><article><p>{REMARK}</article>",
     ]
-    pages = spark.createDataFrame([(k, "u", page) for k, page in enumerate(layouts)], PAGE_SCHEMA)
+    pages = spark.createDataFrame([(k, "u", page) for k, page in enumerate(htmls)], PAGE_SCHEMA)
 
     extracted = sorted(html_text.extract_main_text(pages, weights).collect())
 
     assert [row.page_id for row in extracted if row.text != ARTICLE_TEXT] == []
 
 
+@pytest.mark.parametrize("kind", ["WRAPPED", "WITH_FURNITURE_INSIDE", "WITHOUT_LANDMARKS"])
+def test_hand_written_layouts_give_exactly_the_article(weights, kind):
+    texts = html_text.main_texts(getattr(layouts, kind), weights)
+    assert {k: text for k, text in enumerate(texts) if text != layouts.ARTICLE_TEXT} == {}
+
+
+def test_accuracy_on_new_layouts_of_other_words(weights):
+    maker = LayoutMaker([layouts.ARTICLE_TEXT, layouts.REMARK, FIRST, SECOND], seed=99)
+    htmls, articles = zip(*[maker.page() for _ in range(400)])
+    pages = [Page(page) for page in htmls]
+    sizes = np.array([len(page.texts) for page in pages])
+
+    logits = html_text.label_leaves(weights, html_text.leaf_features(pages), sizes)
+
+    labels = [text.strip() in own for page, own in zip(pages, articles) for text in page.texts]
+    assert np.mean((logits >= 0) == labels) > 0.97
+
+
+def test_the_network_decides(weights):
+    page = f"<nav>{REMARK}</nav><article>{ARTICLE}"
+    opposed = weights | {name: -weights[name] for name in ("output", "direct", "bias")}
+    assert html_text.main_texts([page], opposed) == [REMARK]
+
+
+def test_labelled_pages_teach_what_markup_does_not_say(spark):
+    def page(number):
+        text, note = text_of(prose(number, 40)), text_of(prose(-number, 20))
+        return number, "u", f"<article><p>{text}</p><address>{note}</address></article>", text
+
+    labelled = spark.createDataFrame(map(page, range(1, 200)), f"{PAGE_SCHEMA}, text string")
+
+    taught = html_text.train_block_labeller(labelled, labelled, layouts=512)
+
+    assert html_text.main_texts([page(500)[2]], taught) == [page(500)[3]]
+
+
+def test_a_long_page_takes_a_few_hundred_bytes_a_block(weights):
+    page = "<article>" + "<p>so" * 60_000
+    tracemalloc.start()
+
+    text = html_text.main_texts([page], weights)[0]
+
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text == "\n\n".join(["so"] * 60_000)
+    assert peak < 500 * 60_000 + (20 << 20)
+
+
 def test_a_repeated_word_does_not_outweigh_the_markup(spark, weights):
     texts = [text_of([word] * 200) for word in prose(7, 300)]
     rows = [(k, "u", f"<nav>{LINKS}</nav><article><p>{text}") for k, text in enumerate(texts)]
