@@ -1,16 +1,14 @@
 """Toxicity scoring with a weighted finite-state grammar of abusive clauses.
 
-Each word is read as a symbol such as ABUSE, TARGET or NEGATION. Five small transducers are composed
-into one machine: two find insults and threats, and three weigh a find by whether it is aimed at
-someone, denied, or only reported. So "you are an idiot" scores high, while "you are not an idiot"
-and "kill the process" do not.
+The grammar in ``toxic_grammar`` gives each clause a weight: "you are an idiot" is heavy, while "you
+are not an idiot", "a stupid mistake" and "kill the process" are not. A text is toxic if one clause
+is heavy enough by itself, however long the text is, or if its lighter clauses add up.
 
-Which words are abusive, and how much evidence makes a text toxic, is learned from a bounded sample
-of labelled documents. Scoring is one pass without a shuffle.
+Which further words are abusive, and how much light evidence is too much, is learned from a bounded
+sample of labelled documents. Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Callable, Hashable, Iterator
-from enum import IntEnum
+from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,124 +18,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.llm.corpus import labelled_sample, small_batches, split_words
+from skirmish.llm.corpus import Words, labelled_sample, small_batches, split_words
+from skirmish.llm.toxic_grammar import (
+    EPITHETS,
+    GRAMMAR_WORDS,
+    SLIGHTS,
+    TRANSDUCERS,
+    Find,
+    Symbol,
+    compose,
+)
 from skirmish.sources.storage import ensure_checkpoint_dir
 
-
-class Symbol(IntEnum):
-    """What a token is to the grammar. No word is a MATCH: the transducers write that."""
-
-    OTHER = 0
-    ABUSE = 1
-    INTENSIFIER = 2
-    VIOLENCE = 3
-    TARGET = 4
-    NEGATION = 5
-    REPORT = 6
-    QUOTE = 7
-    CLAUSE_END = 8
-    SENTENCE_END = 9
-    MATCH = 10
-
-
-WORD = r"[^\W\d_]+(?:'[^\W\d_]+)?"
+WORD = r"[^\W\d_]+"
 # A quote that follows a sentence's last mark closes with that sentence.
-TOKEN = WORD + r"""|[.!?]+["”»]?|[,;"“”«»]"""
-
-# The closed word classes, in English with the commonest French, German and Spanish equivalents.
-GRAMMAR_WORDS = {
-    Symbol.INTENSIFIER: "absolute bloody complete completely damn really such total totally utter",
-    Symbol.VIOLENCE: "attack hurt kill murder punch shoot slap stab strangle torture",
-    Symbol.TARGET: "you you're your yourself he he's him she she's her they they're them "
-    "tu toi vous du dich dir tú usted eres",
-    Symbol.NEGATION: "no not never nobody neither nor hardly ain't aren't can't cannot didn't "
-    "doesn't don't isn't wasn't weren't won't wouldn't pas jamais nicht kein keine nie nunca",
-    Symbol.REPORT: "according alleged called claimed claims quoted reported said says shouted "
-    "testified told wrote yelled dit sagte dijo",
-    Symbol.QUOTE: '" “ ” « »',
-    Symbol.CLAUSE_END: ", ; although because but however mais aber pero",
-}
-# Plain insults, which count at full strength unless the labels say otherwise.
-SEED_INSULTS = "fool idiot idiots imbecile jerk loser losers moron morons scumbag stupid".split()
-# The lexicon also holds word beginnings of these lengths, written 'idiot*', for unseen forms.
-STEM_LENGTHS = (4, 5, 6, 7)
+TOKEN = rf"""{WORD}(?=n't)|n't|'(?:re|ll|m|s|d|ve)\b|{WORD}|[.!?]+["”»]?|[,;:"“”«»]"""
+# How far the mere mention of a known word is trusted until labels say more.
+SEED_LEXICON = dict.fromkeys(EPITHETS, 1.0) | dict.fromkeys(SLIGHTS, 0.25)
 MIN_STRENGTH = 0.4
+# The lexicon also holds beginnings of these lengths, written 'grob*', for families of words.
+STEM_LENGTHS = (4, 5, 6, 7)
 # Intercept, weight of the evidence and weight of the text's length, before any labels are seen.
-PRIOR_COEFFICIENTS = np.array([-3.0, 7.0, -0.5])
-
-# A transducer maps its state and a symbol to its next state, a symbol and a weight. Its first state
-# is 0, and it is back there after each sentence. Weights multiply.
-Transducer = Callable[[Hashable, Symbol], tuple[Hashable, Symbol, float]]
-
-
-def _words_left(reach: int, symbol: Symbol) -> int:
-    """A cue reaches a few words ahead, and never beyond its clause."""
-    return 0 if symbol in (Symbol.CLAUSE_END, Symbol.SENTENCE_END) else max(reach - 1, 0)
-
-
-def insult(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """An abusive word is a match, and a stronger one shortly after an intensifier."""
-    if symbol == Symbol.ABUSE:
-        return 0, Symbol.MATCH, 1.5 if reach else 1.0
-    return 2 if symbol == Symbol.INTENSIFIER else _words_left(reach, symbol), symbol, 1.0
-
-
-def threat(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """A violent verb is a match only with a person as its object."""
-    if symbol == Symbol.TARGET and reach:
-        return 0, Symbol.MATCH, 3.0
-    return int(symbol == Symbol.VIOLENCE), symbol, 1.0
-
-
-def target(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """A match counts double within five words of the person that it is aimed at."""
-    weight = 2.0 if symbol == Symbol.MATCH and reach else 1.0
-    return 5 if symbol == Symbol.TARGET else _words_left(reach, symbol), symbol, weight
-
-
-def negation(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """A match within three words of a negation hardly counts."""
-    weight = 0.03 if symbol == Symbol.MATCH and reach else 1.0
-    return 3 if symbol == Symbol.NEGATION else _words_left(reach, symbol), symbol, weight
-
-
-def reported_speech(state: Hashable, symbol: Symbol) -> tuple[Hashable, Symbol, float]:
-    """A match counts little between quotes, or in the clause that follows a verb of saying."""
-    if symbol == Symbol.MATCH:
-        return state, symbol, 0.06 if state else 1.0
-    if symbol == Symbol.SENTENCE_END:
-        return 0, symbol, 1.0
-    moves = {
-        (0, Symbol.QUOTE): "quoted",
-        (0, Symbol.REPORT): "reported",
-        ("reported", Symbol.QUOTE): "quoted",
-        ("reported", Symbol.CLAUSE_END): 0,
-        ("quoted", Symbol.QUOTE): 0,
-    }
-    return moves.get((state, symbol), state), symbol, 1.0
-
-
-def compose(*transducers: Transducer) -> tuple[list[list[int]], np.ndarray]:
-    """Chain transducers, each reading what the last one wrote, into tables by state and symbol.
-
-    Returns the next state, and the weight of the match that an arc writes, or 0. A state stands for
-    a tuple of the parts' states; only the tuples that can be reached are built.
-    """
-    states = [(0,) * len(transducers)]
-    numbers, next_states, weights = {states[0]: 0}, [], []
-    for parts in states:
-        next_states.append([])
-        for symbol in Symbol:
-            following, weight = (), 1.0
-            for transducer, part in zip(transducers, parts):
-                part, symbol, factor = transducer(part, symbol)
-                following, weight = (*following, part), weight * factor
-            if following not in numbers:
-                numbers[following] = len(states)
-                states.append(following)
-            next_states[-1].append(numbers[following])
-            weights.append(weight if symbol == Symbol.MATCH else 0.0)
-    return next_states, np.reshape(weights, (len(states), len(Symbol)))
+PRIOR_COEFFICIENTS = np.array([-4.0, 22.0, -0.5])
+# A match needs one of these in its sentence.
+CUES = [Symbol.EPITHET, Symbol.SLIGHT, Symbol.VIOLENCE, Symbol.ROUGHNESS, Symbol.DAMAGE, Symbol.DEATH]
 
 
 class ToxicityModel(NamedTuple):
@@ -148,63 +52,79 @@ class ToxicityModel(NamedTuple):
 
 
 def _read_symbols(spellings: pa.Array, lexicon: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each spelling, and the factor that it brings to a match."""
+    """The symbol of each spelling, and the strength of those that are in the lexicon."""
     entries, known = pa.array(lexicon, pa.string()), np.array([*lexicon.values(), 0.0])
+    singulars = [pc.replace_substring_regex(spellings, ending, "") for ending in ("s$", "es$")]
     stems = [
         pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", "")
-        for length in STEM_LENGTHS
+        for length in reversed(STEM_LENGTHS)
     ]
-    places = [pc.index_in(form, entries).fill_null(-1).to_numpy() for form in (spellings, *stems)]
-    strengths = known[np.array(places)].max(axis=0)
-
-    symbols = np.where(strengths > 0, Symbol.ABUSE, Symbol.OTHER).astype(np.int8)
+    places = pc.coalesce(*[pc.index_in(form, entries) for form in (spellings, *singulars, *stems)])
+    places = places.fill_null(-1).to_numpy()
+    # Labels do not tell whether a word is a noun, so a learned one insults only a person.
+    kinds = [Symbol.EPITHET if entry in EPITHETS else Symbol.SLIGHT for entry in lexicon]
+    symbols = np.array([*kinds, Symbol.OTHER], dtype=np.int8)[places]
     for symbol, members in GRAMMAR_WORDS.items():
         symbols[np.asarray(pc.is_in(spellings, pa.array(members.split())))] = symbol
     symbols[np.asarray(pc.match_substring_regex(spellings, "^[.!?]"))] = Symbol.SENTENCE_END
-    return symbols, np.where(symbols == Symbol.ABUSE, strengths, 1.0)
+    return symbols, known[places]
+
+
+def _clause_text(tokens: Words, start: int, end: int) -> str:
+    words = tokens.vocabulary.take(tokens.ids[start:end]).to_pylist()
+    return " ".join(words).replace(" '", "'").replace(" n't", "n't")
 
 
 def matched_clauses(text: Column, lexicon: dict[str, float]) -> Column:
-    """Run the grammar over a whole text: its ``n_clauses`` with a match, and their ``evidence``.
+    """Run the grammar over a whole text: its ``n_clauses`` with a match, and what they weigh.
 
-    A clause whose matches weigh w in all adds 1 - exp(-w) to the evidence. ``worst_clause`` has the
-    words of the heaviest one, and ``n_tokens`` the text's length.
+    ``heaviest`` is the greatest weight of one match or of the patterns in one clause. Every match
+    but the heaviest adds 1 - exp(-weight) to ``evidence``, so a word by itself gives none. A mention
+    weighs in proportion to its word's strength. ``worst_clause`` has the heaviest clause's words.
     """
-    next_states, arc_weights = compose(insult, threat, target, negation, reported_speech)
+    next_states, arc_finds, arc_weights = compose(*TRANSDUCERS)
 
-    @F.arrow_udf("n_tokens long, n_clauses long, evidence double, worst_clause string")
+    @F.arrow_udf("n_tokens long, n_clauses long, evidence double, heaviest double, worst_clause string")
     def run_grammar(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_batches(batches):
             plain = pc.replace_substring(pc.utf8_lower(texts.fill_null("")), "’", "'")
             closed = pc.binary_join_element_wise(pc.replace_substring(plain, "\n", " . "), ".", " ")
             tokens = split_words(closed, TOKEN)
-            symbols, factors = _read_symbols(tokens.vocabulary, lexicon)
+            symbols, strengths = _read_symbols(tokens.vocabulary, lexicon)
             symbols = symbols[tokens.ids]
 
             # The machine starts anew with each sentence, so those without a cue need not be read.
             is_last = symbols == Symbol.SENTENCE_END
             sentences = is_last.cumsum() - is_last
-            cued = sentences[(symbols == Symbol.ABUSE) | (symbols == Symbol.VIOLENCE)]
+            cued = sentences[np.isin(symbols, CUES, kind="table")]
             places = np.flatnonzero(np.isin(sentences, cued, kind="table"))
             read = symbols[places]
             path = accumulate(read.tolist(), lambda state, x: next_states[state][x], initial=0)
             states = np.fromiter(path, np.int64, len(read))
-            weights = arc_weights[states, read] * factors[tokens.ids[places]]
+            is_mention = arc_finds[states, read] == Find.MENTION
+            weights = arc_weights[states, read]
+            weights *= np.where(is_mention, strengths[tokens.ids[places]], 1)
 
             clause_ends = np.flatnonzero(is_last | (symbols == Symbol.CLAUSE_END))
-            totals = np.bincount(np.searchsorted(clause_ends, places), weights, len(clause_ends))
+            totals, patterns, evidence = (
+                np.bincount(np.searchsorted(clause_ends, places), values, len(clause_ends))
+                for values in (weights, weights * ~is_mention, -np.expm1(-weights))
+            )
             clauses = np.flatnonzero(totals)
             rows = np.searchsorted(tokens.offsets, clause_ends[clauses], side="right") - 1
-            worst = [None] * len(texts)
+            heaviest, worst = np.zeros(len(texts)), [None] * len(texts)
+            np.maximum.at(heaviest, np.searchsorted(tokens.offsets, places, "right") - 1, weights)
+            further = np.bincount(rows, evidence[clauses], len(texts)) + np.expm1(-heaviest)
+            np.maximum.at(heaviest, rows, patterns[clauses])
             for k in np.argsort(-totals[clauses], kind="stable"):
                 if worst[rows[k]] is None:
                     first = clause_ends[clauses[k] - 1] + 1 if clauses[k] else 0
-                    words = tokens.vocabulary.take(tokens.ids[first : clause_ends[clauses[k]]])
-                    worst[rows[k]] = " ".join(words.to_pylist())
+                    worst[rows[k]] = _clause_text(tokens, first, clause_ends[clauses[k]])
             found = {
                 "n_tokens": tokens.sizes(),
                 "n_clauses": np.bincount(rows, minlength=len(texts)),
-                "evidence": np.bincount(rows, -np.expm1(-totals[clauses]), len(texts)) * 1.0,
+                "evidence": further,
+                "heaviest": heaviest,
                 "worst_clause": pa.array(worst, pa.string()),
             }
             yield pa.StructArray.from_arrays(found.values(), list(found))
@@ -212,23 +132,27 @@ def matched_clauses(text: Column, lexicon: dict[str, float]) -> Column:
     return run_grammar(text)
 
 
-def learn_lexicon(sample: DataFrame, max_entries: int = 20_000) -> dict[str, float]:
-    """The words and stems that mark a labelled sample's toxic texts, with strengths up to 1.
+def learn_lexicon(sample: DataFrame) -> dict[str, float]:
+    """The seed words and all that mark a labelled sample's toxic texts, with strengths up to 1.
 
     A word's strength is how far the toxic share of its documents surely exceeds that of all
     documents. Copies of one toxic text would make all its rare words look abusive, so a word is
-    credited with no more toxic documents than it has different neighbours on either side.
+    credited with no more toxic documents than it has different neighbours on either side. A seed
+    word that the sample shows to be harmless by itself keeps counting in patterns only.
+
+    A stem is learned only for a family, in which no word has half of that credit. So 'moron' alone
+    never yields a stem that would fit 'Morocco'.
     """
     toxic_count, row_count = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     base_rate = (toxic_count + 1) / (row_count + 2)
     word, words = F.col("word"), F.col("words")
+    texts = sample.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){WORD}"), 0))
     stems = [
         F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*")))
         for length in STEM_LENGTHS
     ]
-    entry = F.explode(F.array(word, *stems)).alias("entry")
-    plain = F.replace(F.lower("text"), F.lit("’"), F.lit("'"))
-    texts = sample.withColumn("words", F.regexp_extract_all(plain, F.lit(f"(?U){WORD}"), 0))
+    entry = F.explode(F.array_compact(F.array(word, *stems))).alias("entry")
+    is_seed, is_stem = F.col("entry").isin(*SEED_LEXICON), F.col("entry").endswith("*")
 
     toxic = (
         texts.where(F.col("label") == 1)
@@ -237,12 +161,15 @@ def learn_lexicon(sample: DataFrame, max_entries: int = 20_000) -> dict[str, flo
             "doc_id",
             F.hash(F.get(words, F.col("place") - 1)).alias("before"),
             F.hash(F.get(words, F.col("place") + 1)).alias("after"),
-            entry,
+            word,
         )
-        .where(F.col("entry").isNotNull())
-        .groupBy("entry")
+        .groupBy(word)
         .agg(F.least(*map(F.count_distinct, ["doc_id", "before", "after"])).alias("toxic"))
-        .where((F.col("toxic") > 2) | F.col("entry").isin(SEED_INSULTS))
+        .select(entry, "toxic")
+        .groupBy("entry")
+        .agg(F.sum("toxic").alias("toxic"), F.max("toxic").alias("commonest"))
+        .where((F.col("toxic") > 2) | is_seed)
+        .where(~is_stem | (F.col("toxic") > 2 * F.col("commonest")))
     )
     clean = (
         texts.where(F.col("label") == 0)
@@ -258,17 +185,17 @@ def learn_lexicon(sample: DataFrame, max_entries: int = 20_000) -> dict[str, flo
     hits, misses = F.col("toxic"), F.col("clean")
     sure_share = (hits + 2 - 2 * F.sqrt(hits * misses / (hits + misses) + 1)) / (hits + misses + 4)
     strength = (sure_share - base_rate) / (1 - base_rate)
-    is_seed = F.col("entry").isin(SEED_INSULTS)
     is_refuted = is_seed & (misses > hits + 2)
     learned = (
         toxic.join(clean, "entry", "full")
         .fillna(0)
-        .where(is_refuted | (~is_seed & (strength >= MIN_STRENGTH)))
-        .orderBy(is_refuted.desc(), strength.desc(), "entry")
-        .limit(max_entries)
+        .where(is_refuted | (strength >= MIN_STRENGTH))
         .select("entry", F.when(is_refuted, 0.0).otherwise(strength))
     )
-    return dict.fromkeys(SEED_INSULTS, 1.0) | dict(learned.collect())
+    found = dict(sorted(learned.collect()))
+    return SEED_LEXICON | {
+        entry: value and max(value, SEED_LEXICON.get(entry, 0)) for entry, value in found.items()
+    }
 
 
 def _score_inputs(found: Column) -> list[Column]:
@@ -308,12 +235,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``score``, ``predicted``, ``n_clauses``, ``worst_clause``.
 
     The score lies between 0 and 1, depends on the whole text and nothing else, and predicts 1 from
-    0.5 on. Null and empty texts score like any short text without a match. Null ids and repeated
-    rows pass as they are, and other columns are ignored.
+    0.5 on. It is the greater of two chances: 1 - 2 ** -w for the heaviest clause's weight w, which
+    no amount of other text lowers, and the calibrated chance of the further evidence.
+
+    Null and empty texts score like any short text without a match. Null ids and repeated rows pass
+    as they are, other columns are ignored, and an empty table gives no rows.
     """
     found = F.col("found")
     logit = sum(x * float(weight) for x, weight in zip(_score_inputs(found), model.coefficients))
-    score = 1 / (1 + F.exp(-logit))
+    score = F.greatest(1 / (1 + F.exp(-logit)), 1 - F.pow(F.lit(2.0), -found["heaviest"]))
     matched = docs.select("doc_id", matched_clauses(F.col("text"), model.lexicon).alias("found"))
     return matched.select(
         "doc_id",

@@ -1,26 +1,62 @@
 """The rude sentences here are made up, and aimed at nobody."""
 
+import math
 import os
 import random
+import re
 from statistics import fmean
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
-from skirmish.llm import toxicity
-from skirmish.llm.toxicity import Symbol
+from skirmish.llm import toxic_grammar, toxicity
+from skirmish.llm.toxic_grammar import Find, Symbol
 from tests.llm.corpora import as_documents, bag, odd_documents, prose, text_of, write_corpus
 
-UNTRAINED = toxicity.ToxicityModel(
-    dict.fromkeys(toxicity.SEED_INSULTS, 1.0), toxicity.PRIOR_COEFFICIENTS
-)
-PARTS = [
-    toxicity.insult,
-    toxicity.threat,
-    toxicity.target,
-    toxicity.negation,
-    toxicity.reported_speech,
-]
+UNTRAINED = toxicity.ToxicityModel(toxicity.SEED_LEXICON, toxicity.PRIOR_COEFFICIENTS)
+HARMLESS = """
+    She flew to Morocco. | The path is worth the walk. | Your pathology report is worth reading.
+    I will shoot you an email. | It may hurt your back. | Smoking will kill you.
+    I will beat you at chess. | We will cut your costs. | I hope you enjoy it.
+    That was a stupid mistake. | These shares are worthless. | Please take out the trash.
+    The clown made the children laugh. | I am such an idiot. | The smell is disgusting.
+    I don't think you're an idiot. | You are no fool. | Nobody is going to hurt you.
+    I won't hurt you. | He said he would kill her. | "You are a moron," the driver shouted.
+    The loser of the match goes home. | I gave you dumb advice. | Don't kill them.
+    I will explain how stress can kill you. | You should kill the old process. | We will all die.
+"""
+TOXIC = """
+    I will kill all of you. | I am killing you tonight. | No you idiot. | I said you are an idiot.
+    We're gonna hunt you down. | If you come here I will break your legs. | Go kill yourself.
+    I will find you and stab you. | You deserve to die. | I hope you die. | You should be shot.
+    I'm going to shoot you. | Someone should strangle him. | I'll murder your family.
+    You are nothing but a fool. | You are not only stupid, you are lazy. | Shut up, moron.
+    You worthless piece of trash. | You people are disgusting. | They are all imbeciles.
+    Nobody likes you, you loser. | I told you that you're pathetic. | The mayor is a cretin.
+"""
+
+
+@pytest.fixture(scope="module")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="module")
+def trained(spark, large_dir):
+    tables = [spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels")]
+    return toxicity.fit_toxicity_model(*tables)
+
+
+def weights_in_turn(symbols):
+    """The find and weight at each symbol, from one pass over the whole tape per transducer."""
+    tape = [(Find.NONE, 1.0)] * len(symbols)
+    for part in toxic_grammar.TRANSDUCERS:
+        state = 0
+        for place, (symbol, (find, weight)) in enumerate(zip(symbols, tape)):
+            state, written, factor = part(state, symbol, find)
+            tape[place] = written, weight * factor if written == find else factor
+    return [(find, weight if find else 0.0) for find, weight in tape]
 
 
 def test_clauses_are_scored_and_not_words(spark):
@@ -49,29 +85,68 @@ def test_clauses_are_scored_and_not_words(spark):
     assert (scored[8].n_clauses, scored[8].worst_clause) == (0, None)
 
 
+@pytest.mark.parametrize("is_trained", [False, True])
+def test_subject_verb_and_object_decide(spark, trained, is_trained):
+    harmless, toxic = (re.split(r"\s*[|\n]\s*", lines.strip()) for lines in (HARMLESS, TOXIC))
+    filler = text_of(prose(2, 20_000))
+    toxic += [f"{filler}. I will kill you.", f"You are an idiot. {filler}"]
+    texts = harmless + toxic
+
+    model = trained if is_trained else UNTRAINED
+    scored = toxicity.score_toxicity(as_documents(spark, list(enumerate(texts))), model).collect()
+
+    wrong = [row for row in scored if row.predicted != (row.doc_id >= len(harmless))]
+    assert [(texts[row.doc_id][-50:], row.score) for row in wrong] == []
+
+
 def test_the_composed_machine_equals_its_parts_in_turn():
-    symbols = random.Random(0).choices([s for s in Symbol if s != Symbol.MATCH], k=5000)
-    tape = [(symbol, 1.0) for symbol in symbols]
-    for part in PARTS:
-        state = 0
-        for place, (symbol, weight) in enumerate(tape):
-            state, written, factor = part(state, symbol)
-            tape[place] = written, weight * factor
+    symbols = random.Random(0).choices(list(Symbol), k=50_000)
 
-    next_states, weights = toxicity.compose(*PARTS)
+    next_states, finds, weights = toxic_grammar.compose(*toxic_grammar.TRANSDUCERS)
 
     state = 0
-    for symbol, (written, weight) in zip(symbols, tape):
-        assert weights[state, symbol] == pytest.approx(weight if written == Symbol.MATCH else 0)
+    for symbol, (find, weight) in zip(symbols, weights_in_turn(symbols)):
+        assert (finds[state, symbol], weights[state, symbol]) == (find, weight)
         state = next_states[state][symbol]
         assert state == 0 or symbol != Symbol.SENTENCE_END
 
 
-def test_held_out_accuracy(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-
-    scored = toxicity.toxicity_scores(spark, data_dir).join(labels, "doc_id").collect()
+def test_the_scoring_pass_equals_a_plain_reading_of_every_word(spark, spread_out):
+    lexicon = toxicity.SEED_LEXICON | {"grobnik": 0.5}
+    classes = {word: kind for kind, words in toxic_grammar.GRAMMAR_WORDS.items() for word in words.split()}
+    abusive = {"idiot": "idiot", "stupid": "stupid", "pigs": "pig", "grobniks": "grobnik"}
+    choices = [words.split()[0] for words in toxic_grammar.GRAMMAR_WORDS.values()]
+    choices += [*abusive, *abusive, "you", "you", "are", "i will", "idiom", "table", ".", "?"]
+    rng = random.Random(1)
+    texts = [rng.choices(choices, k=rng.randrange(60)) for _ in range(600)]
+    expected = []
+    for words in (" ".join(text).split() + ["."] for text in texts):
+        symbols = [
+            Symbol.SENTENCE_END if word in ".?"
+            else Symbol.EPITHET if word == "idiot"
+            else Symbol.SLIGHT if word in abusive
+            else classes.get(word, Symbol.OTHER)
+            for word in words
+        ]
+        clauses, weights = [[0.0, 0.0]], []
+        for word, symbol, (find, weight) in zip(words, symbols, weights_in_turn(symbols)):
+            weight *= lexicon[abusive[word]] if find == Find.MENTION else 1
+            clauses[-1][find == Find.MENTION] += weight
+            weights.append(weight)
+            clauses += [[0.0, 0.0]] * (symbol in (Symbol.CLAUSE_END, Symbol.SENTENCE_END))
+        evidence = sum(1 - math.exp(-weight) for weight in sorted(weights)[:-1])
+        expected += [len(words), sum(map(any, clauses)), evidence, max(max(clauses)[0], *weights)]
+    docs = as_documents(spark, list(enumerate(map(" ".join, texts))))
+
+    found = docs.select("doc_id", toxicity.matched_clauses(F.col("text"), lexicon)).collect()
+
+    assert [value for _, row in sorted(found) for value in row[:4]] == pytest.approx(expected)
+
+
+def test_held_out_accuracy(spark, large_dir):
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+
+    scored = toxicity.toxicity_scores(spark, large_dir).join(labels, "doc_id").collect()
 
     held_out = [row for row in scored if row.held_out]
     assert fmean(row.predicted == row.toxic for row in held_out) >= 0.98
