@@ -1,40 +1,69 @@
 """Benchmark decontamination that also catches questions with other numbers, names or units.
 
-Documents and benchmark items are reduced to templates, in which a typed placeholder stands for each
-number, name and unit. Windows of the templates are joined by hash. A stretch that matches only as a
-template counts if its slots are consistent: each name and unit of the item must be replaced by one
-value throughout, and different ones by different values. Numbers are free, since two equal numbers
-in a question are often a coincidence.
-
-A phrase such as "which of the following statements is true about" can stand in thousands of items
-and in a third of the documents. Joining on it would pair them all, so each item's commonest phrase
-is looked up only in the documents that match some other part of that item.
+Documents and benchmark items are read in three ways: as their case-folded wording, as a template
+with typed placeholders for numbers and units, and as one with placeholders for names too. A
+template's windows stretch until they hold enough literal words, so a question that is mostly slots
+is still recognised, while a table of figures, which has no such words, matches only as it stands.
+
+Windows are joined by hash. A stretch that matches only as a template counts if its slots are
+consistent: each name and unit of the item must be replaced by one value throughout, and different
+ones by different values. Numbers are free, since two equal numbers are often a coincidence.
+
+Stock phrases stand in thousands of items and in many documents, and joining on them would pair all
+of those. So documents are joined to *targets*. A target is what a class of items has in common at
+one tier of frequency, down to the single item. A document meets a target only through the target's
+rarest windows; its commoner ones are then looked up for that pair alone.
 """
 
+import logging
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.llm.corpus import small_batches, split_words, string_hashes, window_hashes
+from skirmish.llm.corpus import (
+    MULTIPLIER,
+    offsets_of,
+    ranges,
+    scramble,
+    small_batches,
+    split_words,
+    string_hashes,
+)
 from skirmish.sources.storage import ensure_checkpoint_dir
 
-# A number, a run of letters or a unit sign. Punctuation is skipped.
-TOKEN = r"\d+(?:[.,]\d+)*|[^\W\d_]+|[$€£¥%°]"
+log = logging.getLogger(__name__)
+
+# Scripts without spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED = (
+    r"\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1780-\u17d3\u3007\u3041-\u30fa\u30fc"
+    r"\u3400-\u9fff\U00020000-\U0003ffff"
+)
+# A number, one character of those scripts, a run of other letters or a unit sign.
+TOKEN = rf"\d+(?:[.,]\d+)*|[{UNSPACED}]|[^\W\d_{UNSPACED}]+|[$€£¥%°]"
 LITERAL, NUMBER, NAME, UNIT = range(4)
-# Shorter items say too little to be recognised.
+# A shorter item, such as 'the end', stands in many texts by chance. It matches a whole text only.
 MIN_ITEM_TOKENS = 4
 # The fixed size of the bitmap that keeps almost all document windows out of the join.
 FILTER_BITS = 1 << 26
+# A window's tier rises by one with each such factor in the number of items that hold it.
+TIER_FACTOR = 8
+INVERSE_MULTIPLIER = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+
+WINDOW_FIELDS = "start long, width long, template long, is_verbatim boolean, fillers array<long>"
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen
+    〇 零 一 二 两 三 四 五 六 七 八 九 十 百 千 万
 """.split()
 # Money, proportion, length, mass, volume, time and speed.
 UNIT_WORDS = """
@@ -69,100 +98,221 @@ def _token_kinds(spellings: pa.Array, lowered: pa.Array) -> np.ndarray:
     return np.select(conditions, list(tests), LITERAL).astype(np.uint8)
 
 
-def _template_windows(
-    texts: DataFrame, widths: Sequence[int], wanted: Broadcast | None = None
-) -> DataFrame:
+def _row_key(id_column: str) -> Column:
+    """Tells apart rows whose id is null or shared, as long as their texts differ."""
+    return F.struct(id_column, F.xxhash64("text").alias("text_hash")).alias("key")
+
+
+class _Readings:
+    """A batch of texts as tokens, ready to be cut into windows in each of the three readings."""
+
+    def __init__(self, texts: pa.Array):
+        self.tokens = tokens = split_words(texts, TOKEN)
+        lowered = pc.utf8_lower(tokens.vocabulary)
+        self.kinds = _token_kinds(tokens.vocabulary, lowered)[tokens.ids]
+        self.values = string_hashes(lowered)[tokens.ids]
+        self.text_ends = np.repeat(tokens.offsets[1:], tokens.sizes())
+        # With these powers, a difference of two running sums hashes a window of any width.
+        self.powers, self.inverse_powers = (
+            np.full(len(self.values), factor).cumprod() for factor in (MULTIPLIER, INVERSE_MULTIPLIER)
+        )
+
+    def windows(self, widths: Sequence[int]) -> Iterator[tuple]:
+        """For each reading and width: that width, the windows' starts, ends and hashes, and the slots.
+
+        A window has at least ``width`` tokens, and half as many literal ones. A template's windows
+        are left out where they equal those of the reading before. Width 0 stands for the whole of
+        a text that is too short for any other.
+        """
+        is_name = self.kinds == NAME
+        is_amount = (self.kinds != LITERAL) & ~is_name
+        nothing = np.zeros_like(is_name)
+        for is_slot, is_new in [(nothing, None), (is_amount, is_amount), (is_amount | is_name, is_name)]:
+            terms = np.where(is_slot, self.kinds, self.values) * self.powers
+            sums = np.concatenate([np.zeros(1, np.uint64), terms.cumsum()])
+            literals_before = offsets_of(~is_slot)
+            literal_ends = np.append(np.flatnonzero(~is_slot) + 1, len(is_slot) + 1)
+            new_before = None if is_new is None else offsets_of(is_new)
+            for width in widths:
+                starts = self.tokens.window_starts(width)
+                ends = starts + width
+                if is_new is not None:
+                    last = literals_before[starts] + math.ceil(width / 2) - 1
+                    ends = np.maximum(ends, literal_ends.take(last, mode="clip"))
+                    is_kept = ends <= self.text_ends[starts]
+                    is_kept &= new_before.take(ends, mode="clip") > new_before[starts]
+                    starts, ends = starts[is_kept], ends[is_kept]
+                yield width, starts, ends, self._hashes(sums, starts, ends), is_slot
+            if is_new is None:
+                sizes = self.tokens.sizes()
+                starts = self.tokens.offsets[:-1][(sizes > 0) & (sizes < MIN_ITEM_TOKENS)]
+                ends = self.text_ends[starts]
+                yield 0, starts, ends, self._hashes(sums, starts, ends), is_slot
+
+    def _hashes(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return scramble((sums[ends] - sums[starts]) * self.inverse_powers[starts])
+
+
+def _windows(texts: DataFrame, widths: Sequence[int], wanted: Broadcast | None = None) -> DataFrame:
     """The windows of each ``key`` and ``text``, or only those set in the ``wanted`` bitmap.
 
-    ``template`` hashes a window with its placeholders and ``wording`` without them. ``fillers``
-    has a hash for each name or unit in it, and 0 for any other token.
+    ``template`` hashes a window with its placeholders. ``fillers`` has a hash for each name or unit
+    that a placeholder stands for. Without a bitmap the texts are items, which have windows of the
+    greatest width only, or one for the whole text if they are shorter.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            tokens = split_words(batch["text"], TOKEN)
-            lowered = pc.utf8_lower(tokens.vocabulary)
-            kinds = _token_kinds(tokens.vocabulary, lowered)[tokens.ids]
-            values = string_hashes(lowered)[tokens.ids]
-            canonical = np.where(kinds == LITERAL, values, kinds)
-            slots_before = np.concatenate([[0], np.cumsum(kinds != LITERAL)])
-            for width in widths:
-                starts = tokens.window_starts(width)
-                wordings = window_hashes(values, width)[starts]
-                # A window of mostly placeholders would fit any table of figures or list of names.
-                is_vague = 2 * (slots_before[starts + width] - slots_before[starts]) > width
-                templates = np.where(is_vague, wordings, window_hashes(canonical, width)[starts])
-                if wanted is not None:
-                    bits = templates % FILTER_BITS
+            readings = _Readings(batch["text"])
+            offsets, sizes = readings.tokens.offsets, readings.tokens.sizes()
+            for width, starts, ends, templates, is_slot in readings.windows(widths):
+                if wanted is None:
+                    own_sizes = sizes[np.searchsorted(offsets, starts, side="right") - 1]
+                    kept = (np.minimum(own_sizes, max(widths)) == width) | (width == 0)
+                else:
+                    bits = templates & np.uint64(FILTER_BITS - 1)
                     kept = np.flatnonzero(wanted.value[bits >> 6] >> (bits & 63) & 1)
-                    starts, templates, wordings = starts[kept], templates[kept], wordings[kept]
+                starts, ends, templates = starts[kept], ends[kept], templates[kept]
 
-                rows = np.searchsorted(tokens.offsets, starts, side="right") - 1
-                inside = (starts[:, None] + np.arange(width)).ravel()
-                fillers = (values[inside] * np.isin(kinds[inside], (NAME, UNIT))).view(np.int64)
-                bounds = np.arange(len(starts) + 1) * width
+                rows = np.searchsorted(offsets, starts, side="right") - 1
+                filled = np.flatnonzero(is_slot & (readings.kinds != NUMBER))
+                first, last = np.searchsorted(filled, [starts, ends])
+                fillers = readings.values[filled[ranges(first, last - first)]].view(np.int64)
                 yield pa.record_batch(
                     {
                         "key": batch["key"].take(rows),
-                        "n_tokens": tokens.sizes()[rows],
-                        "start": starts - tokens.offsets[rows],
+                        "n_tokens": sizes[rows],
+                        "start": starts - offsets[rows],
+                        "width": ends - starts,
                         "template": templates.view(np.int64),
-                        "wording": wordings.view(np.int64),
-                        "fillers": pa.ListArray.from_arrays(bounds, fillers),
+                        "is_verbatim": np.full(len(starts), not is_slot.any()),
+                        "fillers": pa.ListArray.from_arrays(offsets_of(last - first), fillers),
                     }
                 )
 
     key_type = texts.schema["key"].dataType.simpleString()
-    fields = "n_tokens long, start long, template long, wording long, fillers array<long>"
-    return texts.mapInArrow(cut, f"key {key_type}, {fields}")
+    return texts.mapInArrow(cut, f"key {key_type}, n_tokens long, {WINDOW_FIELDS}")
 
 
-def _row_key(id_column: str) -> Column:
-    """Tells apart rows whose id is null or shared, as long as their texts differ."""
-    return F.struct(id_column, F.xxhash64("text").alias("text_hash")).alias("key")
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    items = benchmark.select(_row_key("item_id"), "text").distinct()
+    return _windows(items, range(min(MIN_ITEM_TOKENS, window), window + 1))
 
 
-def _union_of(arrays: Column) -> Column:
-    """An aggregate: the distinct elements of all the arrays in a group."""
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _targets_of(windows: list[dict], needed: int) -> Iterator[dict]:
+    """An item's targets, from the commonest tier down; those too short to be leaked are left out.
 
+    A target's windows fall into ``run``s that overlap. Gaps between runs are closed and fillers
+    are numbered, so that items with the same phrases in other places give the same target.
+    """
+    ancestors = []
+    for tier in sorted({window["tier"] for window in windows}, reverse=True):
+        shared = [window for window in windows if window["tier"] >= tier]
+        laid_out, numbers, run, end, skipped = [], defaultdict(dict), 0, 0, 0
+        for window in sorted(shared, key=lambda window: (window["start"], window["template"])):
+            if window["start"] >= end:
+                run, skipped = run + 1, skipped + window["start"] - end
+            end = max(end, window["start"] + window["width"])
+            slots = numbers[run]
+            fillers = [slots.setdefault(filler, len(slots)) for filler in window["fillers"]]
+            placed = {"start": window["start"] - skipped, "fillers": fillers, "run": run}
+            laid_out.append(window | placed)
+        if end - skipped >= needed:
+            target = xxhash.xxh3_64_intdigest(repr((needed, laid_out))) >> 1
+            yield {"target": target, "ancestors": ancestors, "tier": tier, "windows": laid_out}
+            ancestors = [*ancestors, target]
+
+
+def _targets(items: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
+    """One row per target, with its ``windows``, its ``n_items`` and the lowest of their ids."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows = [
+                target | {"row": row}
+                for row, item in enumerate(batch.select(["needed", "windows"]).to_pylist())
+                for target in _targets_of(item["windows"], item["needed"])
+            ]
+            if rows:
+                found = pa.RecordBatch.from_pylist(rows, target_schema)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.drop_columns("windows").take(found["row"]).columns, *found.columns[1:]],
+                    [*batch.schema.names[:-1], *target_schema.names[1:]],
+                )
+
+    window_type = pa.struct(
+        dict.fromkeys(["start", "width", "template"], pa.int64())
+        | {"is_verbatim": pa.bool_(), "fillers": pa.list_(pa.int64())}
+        | dict.fromkeys(["tier", "run"], pa.int64())
+    )
+    target_schema = pa.schema(
+        {"row": pa.int64(), "target": pa.int64(), "ancestors": pa.list_(pa.int64())}
+        | {"tier": pa.int64(), "windows": pa.list_(window_type)}
+    )
+    holders = F.count_distinct("key")
+    tiers = items.groupBy("template").agg(F.floor(F.log(float(TIER_FACTOR), holders + 0.5)).alias("tier"))
+    own_windows = F.struct("start", "width", "template", "is_verbatim", "fillers", "tier")
+    needed = F.least(F.lit(min_tokens), F.ceil(F.col("n_tokens") * min_share - 1e-9))
+    id_type = items.schema["key"].dataType["item_id"].dataType.simpleString()
+    return (
+        items.join(tiers.hint("rebalance"), "template")
+        .groupBy("key", "n_tokens")
+        .agg(F.collect_list(own_windows).alias("windows"))
+        .select("key.item_id", "n_tokens", needed.alias("needed"), "windows")
+        .mapInArrow(
+            classify,
+            f"item_id {id_type}, n_tokens long, needed long, target long, ancestors array<long>, "
+            f"tier long, windows array<struct<{WINDOW_FIELDS}, tier long, run long>>",
+        )
+        .groupBy("target")
+        .agg(
+            F.count("*").alias("n_items"),
+            *[F.min(name).alias(name) for name in ("item_id", "n_tokens", "needed")],
+            *[F.first(name).alias(name) for name in ("ancestors", "tier", "windows")],
+        )
+    )
 
-def _matching_windows(
-    candidates: DataFrame, items: DataFrame, window: int, min_tokens: int, min_share: float
-) -> DataFrame:
-    """Each ``doc`` and ``item`` window with one template, for all the pairs that may be a leak.
 
-    An item's *stock phrase* is the span that the documents hold most often, among those too short
-    to be a leak. Every leak therefore has a window outside it, and no leak is lost.
+def _matching_windows(candidates: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``doc`` and ``item`` window with one template, for every ``key`` and ``target`` that meet.
+
+    A document that has none of a target's rarest windows has the same matches with the target
+    above it, so no leak is lost.
     """
-    hits = candidates.groupBy("template").agg(F.count("*").alias("hits"))
-    whole_item = Window.partitionBy("key")
-    span = whole_item.orderBy("start").rangeBetween(0, max(min_tokens - 1 - window, 0))
-    reach = F.col("start") + F.size("fillers") - F.col("stock_start")
-    is_stock = (
-        (F.col("start") >= F.col("stock_start"))
-        & (reach < min_tokens)
-        & (reach / F.min("n_tokens").over(whole_item) < min_share)
-    )
     item_windows = (
-        items.join(hits, "template")
-        .withColumn("span_hits", F.sum("hits").over(span))
-        .withColumn("stock_start", F.max(F.struct("span_hits", "start")).over(whole_item)["start"])
-        .select("template", F.struct(*items.columns).alias("item"), is_stock.alias("is_stock"))
-        .withColumn("item_key", F.col("item.key"))
-        .checkpoint()
+        targets.select("target", "tier", F.explode("windows").alias("item"))
+        .select("target", "item", "item.template", (F.col("item.tier") == F.col("tier")).alias("is_rare"))
     )
-    doc_windows = candidates.select("template", "key", F.struct("*").alias("doc"))
-
-    telling = doc_windows.join(item_windows.where(~F.col("is_stock")), "template")
-    stock = (
-        telling.select("key", "item_key")
+    doc_windows = candidates.select("key", "template", F.struct("start", "fillers").alias("doc"))
+    telling = doc_windows.join(item_windows.where(F.col("is_rare")), "template")
+    common = (
+        telling.select("key", "target")
         .distinct()
         .hint("rebalance")
-        .join(item_windows.where(F.col("is_stock")), "item_key")
+        .join(item_windows.where(~F.col("is_rare")), "target")
         .join(doc_windows, ["key", "template"])
     )
-    return telling.select("doc", "item").union(stock.select("doc", "item"))
+    columns = ["key", "target", "doc", "item"]
+    return telling.select(columns).union(common.select(columns))
+
+
+def _candidates(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The document windows that a bitmap of the items' templates lets through."""
+    lengths = items.select(F.least(F.lit(window), "n_tokens")).distinct().collect()
+    widths = sorted(length for (length,) in lengths if length >= min(MIN_ITEM_TOKENS, window))
+    bit = F.pmod("template", F.lit(FILTER_BITS)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    by_word = items.groupBy(F.shiftright(bit, 6).alias("word"))
+    set_words = by_word.agg(F.bit_or(mask).alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    bitmap[set_words["word"].to_numpy()] = set_words["bits"].to_numpy().view(np.uint64)
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
+    return _windows(docs.select(_row_key("doc_id"), "text"), widths, wanted)
+
+
+def _union_of(arrays: Column) -> Column:
+    """An aggregate: the distinct elements of all the arrays in a group."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def find_leaks(
@@ -172,54 +322,31 @@ def find_leaks(
     min_tokens: int = 13,
     min_share: float = 0.8,
 ) -> DataFrame:
-    """One row per document ``key`` and ``item_id`` that it leaks.
+    """One row per document ``key`` and ``target`` that it leaks.
 
     An item leaks if matching windows cover ``min_tokens`` of its tokens, or ``min_share`` of them.
     Items shorter than ``window`` must match whole. ``n_matched`` counts the covered tokens and
-    ``n_verbatim`` those in windows whose slots are unchanged.
+    ``n_verbatim`` those in windows of the same wording.
+
+    A target is mostly one item. Where wording that many items share is enough for a leak, one row
+    stands for all ``n_items`` of them under their lowest ``item_id``, and is among the ``ancestors``
+    of the rows for those that the document has more of.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    # A copy in all small or all capital letters shows no names, so items are also indexed that way.
-    forms = benchmark.select(
-        _row_key("item_id"), F.explode(F.array("text", F.lower("text"))).alias("text")
-    )
-    items = (
-        _template_windows(forms, range(min(MIN_ITEM_TOKENS, window), window + 1))
-        .where(F.size("fillers") == F.least(F.lit(window), "n_tokens"))
-        .distinct()
-        .checkpoint()
-    )
-    widths = [row[0] for row in items.select(F.size("fillers")).distinct().collect()]
+    ensure_checkpoint_dir(docs.sparkSession)
+    items = _item_windows(benchmark, window).checkpoint()
+    targets = _targets(items, min_tokens, min_share).checkpoint()
+    candidates = _candidates(docs, items, window).checkpoint()
 
-    bit = F.pmod("template", F.lit(FILTER_BITS)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    by_word = items.groupBy(F.shiftright(bit, 6).alias("word"))
-    set_words = by_word.agg(F.bit_or(mask).alias("bits")).toArrow()
-    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    bitmap[set_words["word"].to_numpy()] = set_words["bits"].to_numpy().view(np.uint64)
-    candidates = _template_windows(
-        docs.select(_row_key("doc_id"), "text"), widths, spark.sparkContext.broadcast(bitmap)
-    ).checkpoint()
-
-    places = F.sequence("item.start", F.col("item.start") + F.size("item.fillers") - 1)
-    swaps = F.filter(
-        F.arrays_zip(F.col("item.fillers").alias("old"), F.col("doc.fillers").alias("new")),
-        lambda swap: (swap["old"] != 0) & (swap["new"] != 0),
-    )
+    places = F.sequence("item.start", F.col("item.start") + F.col("item.width") - 1)
+    swaps = F.arrays_zip(F.col("item.fillers").alias("old"), F.col("doc.fillers").alias("new"))
     # A stretch is the windows that lie at the same distance in document and item. Every list that
     # is gathered here is bounded by the item's length.
     stretches = (
-        _matching_windows(candidates, items, window, min_tokens, min_share)
-        .groupBy(
-            F.col("doc.key"),
-            F.col("item.key").alias("item_key"),
-            F.col("doc.start") - F.col("item.start"),
-        )
+        _matching_windows(candidates, targets)
+        .groupBy("key", "target", "item.run", F.col("doc.start") - F.col("item.start"))
         .agg(
-            F.max("item.n_tokens").alias("n_tokens"),
             _union_of(places).alias("matched"),
-            _union_of(F.when(F.col("doc.wording") == F.col("item.wording"), places)).alias("same"),
+            _union_of(F.when(F.col("item.is_verbatim"), places)).alias("same"),
             _union_of(swaps).alias("swaps"),
         )
     )
@@ -228,37 +355,70 @@ def find_leaks(
     )
     accepted = F.when(is_consistent, F.col("matched")).otherwise(F.col("same"))
     return (
-        stretches.groupBy("key", "item_key")
+        stretches.groupBy("key", "target")
         .agg(
-            F.max("n_tokens").alias("n_tokens"),
             F.size(_union_of(F.sort_array(accepted))).alias("n_matched"),
             F.size(_union_of(F.sort_array("same"))).alias("n_verbatim"),
         )
+        .hint("rebalance")
+        .join(targets.drop("windows", "tier"), "target")
+        .where(F.col("n_matched") >= F.col("needed"))
         .withColumn("share", F.col("n_matched") / F.col("n_tokens"))
-        .where((F.col("n_matched") >= min_tokens) | (F.col("share") >= min_share))
-        .select("key", "item_key.item_id", "n_matched", "n_verbatim", "share")
+        .select("key", "target", "ancestors", "item_id", "n_items", "n_matched", "n_verbatim", "share")
+    )
+
+
+def describe_benchmark(benchmark: DataFrame, window: int = 8) -> DataFrame:
+    """For each distinct item, its ``n_tokens`` and how a document can be ``matched`` with it.
+
+    That is 'template' (with other numbers, names or units too), 'wording' (it has no slots, or too
+    few literal words), 'whole text' (under ``MIN_ITEM_TOKENS``) or 'never' (it has no tokens).
+    """
+    found = (
+        _item_windows(benchmark, window)
+        .groupBy("key")
+        .agg(F.max("n_tokens").alias("n_tokens"), F.bool_and("is_verbatim").alias("is_verbatim"))
+    )
+    matched = (
+        F.when(F.col("n_tokens").isNull(), "never")
+        .when(F.col("n_tokens") < MIN_ITEM_TOKENS, "whole text")
+        .when(F.col("is_verbatim"), "wording")
+        .otherwise("template")
+    )
+    return (
+        benchmark.select(_row_key("item_id"), "text")
+        .distinct()
+        .join(found, "key", "left")
+        .select("key.item_id", "text", "n_tokens", matched.alias("matched"))
+        .fillna({"n_tokens": 0})
     )
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, and the evidence for it.
 
-    ``n_items`` and ``item_ids`` name the leaked items, ``share`` is the largest part of one that is
-    covered, and ``reparameterised`` says that a match needed the placeholders.
+    ``n_items`` counts the leaked items. ``item_ids`` names them, with only the lowest id for those
+    that leak by shared wording alone. ``share`` is the largest part of one that is covered, and
+    ``reparameterised`` says that a match needed the placeholders.
 
     Texts are read whole. Null and empty texts are clean, as is everything if the benchmark is
-    empty, and items of under four tokens match nothing. Ids may be null or repeat: each row is
-    judged by its own text. Other columns are ignored. ``options`` are those of ``find_leaks``.
+    empty, and no documents give no rows. ``describe_benchmark`` tells how each item can match. Ids
+    may be null or repeat: each row is judged by its own text. Other columns are ignored.
+    ``options`` are those of ``find_leaks``.
     """
+    leaks = F.col("leaks")
+    uncounted = F.filter(leaks, lambda leak: ~F.arrays_overlap(leak["ancestors"], leaks["target"]))
+    n_items = F.aggregate(uncounted, F.lit(0).cast("long"), lambda n, leak: n + leak["n_items"])
     evidence = (
         find_leaks(docs, benchmark, **options)
         .groupBy("key")
         .agg(
-            F.count("*").alias("n_items"),
+            F.collect_list(F.struct("target", "ancestors", "n_items")).alias("leaks"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.max("share").alias("share"),
             F.bool_or(F.col("n_verbatim") < F.col("n_matched")).alias("reparameterised"),
         )
+        .withColumn("n_items", n_items)
     )
     return (
         docs.select(_row_key("doc_id"))
@@ -286,5 +446,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, as it is or re-parameterised."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return flag_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    ways = describe_benchmark(benchmark).groupBy("matched").count().collect()
+    log.info("Benchmark items by how they can be matched: %s", dict(ways))
+    return flag_contamination(spark.read.parquet(f"{data_dir}/documents.parquet"), benchmark)

@@ -1,6 +1,7 @@
 """The questions and documents here are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -70,25 +71,133 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert bag(kept.collect()) == bag(as_documents(spark, odd_documents()).collect())
 
 
+def test_slot_heavy_unspaced_title_case_and_short_items(spark):
+    sums = "{0} has {2} {4} and {1} has {3} {4}. {5} takes 2 {4} from {0} and 1 {4} from {1}. How many {4} has {5}?"
+    trains = (
+        "A train leaves the station at noon and travels north at 60 miles per hour while another "
+        "train leaves an hour later on the same track. When do the two trains meet?"
+    )
+    chinese = "小明有{}个苹果，他给了小红两个，又买了一些，请问他现在还剩下多少个苹果？"
+    items = [sums.format("Tom", "Ann", 5, 3, "kg", "Bob"), trains, chinese.format(5), "Why me?", "?!"]
+    cases = [
+        ("So " + sums.format("Mia", "Leo", 70, 12, "liters", "Zoe"), "0"),
+        (sums.format("Mia", "Mia", 70, 12, "liters", "Mia"), ""),
+        ("Mia 70 kg Leo 12 kg Zoe 2 kg " * 20, ""),
+        (trains.title(), "1"),
+        (trains.replace("60 miles", "45 km").replace("an hour", "an day").title(), "1"),
+        ("今天的作业如下" + chinese.format(5) + "答案见下页", "2"),
+        (chinese.format(18).replace("两", "三"), "2"),
+        ("小明今天去学校上课，放学以后和小红一起回家吃苹果。", ""),
+        ("WHY me", "3"),
+        ("And why me, of all people?", ""),
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = as_documents(spark, [(k, text) for k, (text, _) in enumerate(cases)])
+
+    flags = sorted(decontamination.flag_contamination(docs, benchmark).collect())
+    ways = sorted(decontamination.describe_benchmark(benchmark).collect())
+
+    assert [row.item_ids for row in flags] == [item_ids for _, item_ids in cases]
+    assert [row.matched for row in ways] == ["template"] * 3 + ["whole text", "never"]
+
+
+def matched_rows(spark, questions, texts):
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    docs = as_documents(spark, list(enumerate(texts)))
+    items = decontamination._item_windows(benchmark, 8)
+    rows = decontamination._matching_windows(
+        decontamination._candidates(docs, items, 8), decontamination._targets(items, 13, 0.8)
+    )
+    return rows.collect(), sorted(decontamination.flag_contamination(docs, benchmark).collect())
+
+
 def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
     phrase = "which of the following statements is true about this very thing".split()
     questions = [text_of(prose(k, k % 3), phrase, prose(1000 + k, 10)) for k in range(200)]
     texts = [text_of(["so"], phrase, ["then"]) for _ in range(300)] + [questions[6]]
-    items, candidates = (
-        decontamination._template_windows(
-            spark.createDataFrame(list(enumerate(rows)), "key long, text string"), [8]
-        )
-        for rows in (questions, texts)
-    )
 
-    matches = decontamination._matching_windows(candidates, items, 8, 13, 0.8).collect()
+    matches, flags = matched_rows(spark, questions, texts)
+
+    assert {row.key.doc_id for row in matches} == {300}
+    assert [(row.doc_id, row.item_ids, row.share) for row in flags if row.contaminated] == [(300, "6", 1)]
+
+
+def test_two_stock_phrases_give_rows_in_proportion_to_the_documents(spark):
+    def own_words(number, count):
+        return [f"w{word}".translate(str.maketrans("0123456789", "abcdefghij")) for word in range(number * 50, number * 50 + count)]
+
+    first = "read the following passage and answer the question below".split()
+    second = "give your final answer on a line of its own".split()
+    questions = [text_of(first, own_words(k, 15 + k % 9), second) for k in range(2000)]
+    texts = [text_of(first, prose(k, 30), second) if k % 3 == 0 else text_of(prose(k, 30)) for k in range(900)]
+    texts += [text_of(first, ["only"]), questions[77], text_of(first, own_words(5, 4))]
+
+    matches, flags = matched_rows(spark, questions, texts)
+
+    assert len(matches) < 6 * 300
+    leaks = {row.doc_id: (row.n_items, row.item_ids) for row in flags if row.contaminated}
+    assert leaks == dict.fromkeys(range(0, 900, 3), (2000, "0")) | {901: (2000, "0,77"), 902: (1, "5")}
+
+
+def covered_tokens(item, text, window):
+    """What the windows of all three readings cover of an item, by trying every alignment."""
+
+    def kind(word, slot_kinds):
+        found = "number" if word.isdigit() else "unit" if word in ("kg", "m") else "name" if word.istitle() else None
+        return found if found in slot_kinds else None
+
+    width, covered = min(window, len(item)), set()
+    for shift in range(-len(item), len(text)):
+        same, matched, swaps = set(), set(), set()
+        for slot_kinds in [(), ("number", "unit"), ("number", "unit", "name")]:
+            for start in range(max(-shift, 0), len(item)):
+                ends = range(start + width, min(len(item), len(text) - shift) + 1)
+                literal_ends = (
+                    end for end in ends
+                    if 2 * sum(not kind(word, slot_kinds) for word in item[start:end]) >= width
+                )
+                places = range(start, next(literal_ends, start))
+                pairs = [(item[k], text[k + shift]) for k in places]
+                if all(
+                    kind(a, slot_kinds) == kind(b, slot_kinds) and (kind(a, slot_kinds) or a.lower() == b.lower())
+                    for a, b in pairs
+                ):
+                    (matched if slot_kinds else same).update(places)
+                    swaps |= {pair for pair in pairs if kind(pair[0], slot_kinds) in ("unit", "name")}
+        is_consistent = len(swaps) == len(dict(swaps)) == len({new for _, new in swaps})
+        covered |= same | matched if is_consistent else same
+    return len(covered)
+
+
+def test_leaks_with_slots_agree_with_trying_every_alignment(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "TIER_FACTOR", 1000)
+    rng = random.Random(3)
+    classes = [["Tom", "Ann", "Bob"], ["1", "25", "7"], ["kg", "m"], ["ab"], ["cd"], ["ef"], ["gh"]]
+    items = [[rng.choice(rng.choice(classes)) for _ in range(rng.randint(4, 22))] for _ in range(25)]
+    texts = []
+    for item in rng.choices(items, k=70):
+        renaming = {old: new for words in classes for old, new in zip(words, rng.sample(words, len(words)))}
+        copy = [renaming[word] if rng.random() < 0.93 else rng.choice(sum(classes, [])) for word in item]
+        texts.append(rng.choice(items)[:5] + copy[rng.randrange(3) :])
+    expected = [
+        (doc_id, item_id, covered)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (covered := covered_tokens(item, text, 6)) >= min(9, 0.7 * len(item))
+    ]
+    docs = as_documents(spark, list(enumerate(map(text_of, texts))))
+    benchmark = spark.createDataFrame(list(enumerate(map(text_of, items))), "item_id long, text string")
+
+    leaks = decontamination.find_leaks(docs, benchmark, 6, 9, 0.7)
 
-    assert {row.doc.key for row in matches} == {300}
-    assert sorted(row.item.start for row in matches if row.item.key == 6) == list(range(14))
+    assert 20 < len(expected) < 70
+    assert bag(leaks.select("key.doc_id", "item_id", "n_matched").collect()) == bag(expected)
 
 
 @pytest.mark.parametrize("window, min_tokens, min_share", [(8, 13, 0.8), (5, 12, 0.5)])
-def test_leaks_agree_with_a_comparison_of_all_windows(spark, window, min_tokens, min_share):
+def test_leaks_agree_with_a_comparison_of_all_windows(
+    spark, monkeypatch, window, min_tokens, min_share
+):
     # With only two words, items and documents share windows in every possible way.
     rng = random.Random(window)
     items = [rng.choices(["ab", "cd"], k=rng.randint(4, 24)) for _ in range(40)]
@@ -105,19 +214,29 @@ def test_leaks_agree_with_a_comparison_of_all_windows(spark, window, min_tokens,
     docs = as_documents(spark, list(enumerate(map(text_of, texts))))
     rows = list(enumerate(map(text_of, items)))
     benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    options = {"window": window, "min_tokens": min_tokens, "min_share": min_share}
 
-    leaks = decontamination.find_leaks(docs, benchmark, window, min_tokens, min_share)
+    monkeypatch.setattr(decontamination, "TIER_FACTOR", 1000)
+    leaks = decontamination.find_leaks(docs, benchmark, **options).collect()
+    monkeypatch.setattr(decontamination, "TIER_FACTOR", 2)
+    in_tiers = decontamination.flag_contamination(docs, benchmark, **options).collect()
 
     assert len(expected) > 50
-    assert bag(leaks.select("key.doc_id", "item_id", "n_matched").collect()) == bag(expected)
+    # Items that are equal in all their words are one target.
+    twins = [[k for k, other in enumerate(items) if other == item] for item in items]
+    found = [(row.key.doc_id, k, row.n_matched) for row in leaks for k in twins[row.item_id]]
+    assert bag(found) == bag(expected)
+    counts = {row.doc_id: row.n_items for row in in_tiers if row.contaminated}
+    assert counts == Counter(doc_id for doc_id, *_ in expected)
 
 
 def test_the_report_agrees_with_a_search_for_each_item(spark, corpus_dir):
     items = [item["text"] or "" for item in read_table(corpus_dir, "benchmark")]
-    items = [item for item in items if len(item.split()) >= decontamination.MIN_ITEM_TOKENS]
+    long_items = [item for item in items if len(item.split()) >= decontamination.MIN_ITEM_TOKENS]
     expected = [
-        (doc["doc_id"], any(item in (doc["text"] or "") for item in items))
+        (doc["doc_id"], bool(text) and (text in items or any(item in text for item in long_items)))
         for doc in read_table(corpus_dir, "documents")
+        for text in [doc["text"]]
     ]
 
     report = decontamination.contamination_report(spark, corpus_dir)
