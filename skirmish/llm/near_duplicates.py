@@ -1,17 +1,20 @@
 """Near-duplicate documents: a Jaccard self-join on word shingles by the chosen-path method.
 
 The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
-(ICDE 2018). The job has five steps:
+(ICDE 2018). The job has six steps:
 
 1. Exact copies collapse into one text, which gets a MinHash signature.
 2. Each run splits the texts again and again on signature tokens that the path so far selects. A
    bucket is final once it is small, or so alike that splitting would no longer thin it out.
-3. In a large cloud of near copies, the texts close to its consensus form a *core*. Any two of them
+3. A large dense bucket is a *cloud*. The texts close to its consensus form a *core*: any two of them
    are provably similar enough, so their links are counted without looking at a pair.
-4. Other texts that share a final bucket are compared on their real shingle sets, in tiles of
+4. The texts of a cloud with much wording of their own, such as pages of one template, are its *rim*:
+   what the cloud shares provably cannot link two of them. They are split once more, on their rare
+   shingles, which leaves small buckets and loses no link.
+5. Other texts that share a final bucket are compared on their real shingle sets, in tiles of
    bounded size. Any two texts belong to one tile only, so a link counts once however many runs
    find it, and a tile reports a row per text, never a row per pair.
-5. Connected components over the spanning links of cores and tiles give the classes.
+6. Connected components over the spanning links of cores and tiles give the classes.
 """
 
 import itertools
@@ -48,6 +51,8 @@ BLOCK_BYTES = 1 << 20
 SHINGLES_PER_PRODUCT = 4096
 # This many texts vote on a cloud's consensus. Any consensus gives the same links.
 CONSENSUS_VOTERS = 15
+# The zones of a group. Texts outside any cloud count as middle.
+CORE, MIDDLE, RIM, SPLIT_RIM = range(4)
 # Up to this many 8-byte keys are broadcast, so that only the texts to be compared are shuffled.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -178,13 +183,12 @@ def _final_buckets(
         crowded = members.where(F.col("count") > small_bucket)
         if crowded.isEmpty():
             break
-        crowded = crowded.join(signatures, "text_id")
-        density = crowded.groupBy("bucket").agg(is_dense.alias("is_dense"))
+        density = crowded.join(signatures, "text_id").groupBy("bucket").agg(is_dense.alias("is_dense"))
         # A checkpoint would keep Spark's size estimate, whose digits multiply with every join.
         crowded.join(density.hint("rebalance"), "bucket").write.parquet(f"{work_dir}/{split}")
         crowded = spark.read.parquet(f"{work_dir}/{split}")
         large.append(crowded.where(F.col("is_dense")).select("bucket", "text_id"))
-        crowded = crowded.where(~F.col("is_dense"))
+        crowded = crowded.where(~F.col("is_dense")).join(signatures, "text_id")
     # Whatever the last split leaves crowded is compared in full, like the dense buckets.
     large.append(crowded.select("bucket", "text_id"))
 
@@ -209,12 +213,15 @@ def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
     return bodies.dropDuplicates(["digest"]).join(members, "digest")
 
 
-def _core_members(clouds: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Tell for each text of a large ``group`` whether it is ``in_core``.
+def _measure_clouds(clouds: DataFrame, threshold: float, width: int, rare_limit: int) -> DataFrame:
+    """Tell for each text of a cloud whether it is ``in_core``, and else list its ``own`` shingles.
 
     Take a consensus of p shingles, of which a text lacks m and to which it adds x. Two texts have
     a similarity of at least (p - m1 - m2) / (p + x1 + x2), which lies between their two values of
     (p - 2m) / (p + 2x). The core is the texts for which that value reaches the threshold.
+
+    A shingle that over ``rare_limit`` such texts of one part hold is not listed for each of them,
+    but once, in a row without a ``text_id``.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,13 +232,25 @@ def _core_members(clouds: DataFrame, threshold: float, width: int) -> DataFrame:
                 consensus = pd.Index(shingles[2 * votes > len(voters)])
 
                 sets = _shingle_sets(members.values.field("text"), width)
-                sizes = np.array([len(own) for own in sets])
-                is_shared = consensus.get_indexer(np.concatenate(sets)) >= 0
-                shared = np.add.reduceat(is_shared, offsets_of(sizes)[:-1])
+                sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
+                starts = offsets_of(sizes)[:-1]
+                shared = np.add.reduceat(consensus.get_indexer(shingles) >= 0, starts)
                 lacking, added = len(consensus) - shared, sizes - shared
-                assured = (len(consensus) - 2 * lacking) / (len(consensus) + 2 * added)
+                in_core = (len(consensus) - 2 * lacking) / (len(consensus) + 2 * added) >= threshold
+
+                codes, distinct = pd.factorize(shingles)
+                is_outside = np.repeat(~in_core, sizes)
+                is_common = np.bincount(codes[is_outside], minlength=len(distinct)) > rare_limit
+                is_own = is_outside & ~is_common[codes]
+                listed = np.concatenate([shingles[is_own], distinct[is_common]]).view(np.int64)
+                bounds = offsets_of([*np.add.reduceat(is_own, starts), is_common.sum()])
                 yield pa.record_batch(
-                    {"text_id": members.values.field("text_id"), "in_core": assured >= threshold}
+                    {
+                        "text_id": pa.array([*members.values.field("text_id"), None], pa.int64()),
+                        "in_core": np.append(in_core, False),
+                        "size": np.append(sizes, 0),
+                        "own": pa.ListArray.from_arrays(bounds, listed),
+                    }
                 )
 
     voters = (
@@ -244,71 +263,148 @@ def _core_members(clouds: DataFrame, threshold: float, width: int) -> DataFrame:
         clouds.groupBy("group", "part")
         .agg(F.collect_list(F.struct("text_id", "text")).alias("members"))
         .join(voters.hint("rebalance"), "group")
-        .mapInArrow(measure, "text_id long, in_core boolean")
+        .mapInArrow(measure, "text_id long, in_core boolean, size long, own array<long>")
     )
 
 
-def _group_texts(
-    buckets: DataFrame,
-    texts: DataFrame,
-    docs: DataFrame,
-    threshold: float,
-    width: int,
-    block_texts: int,
-) -> DataFrame:
-    """Give each text in a final bucket a ``group``, and a ``part`` out of that group's ``parts``.
+def _zones(measured: DataFrame, threshold: float, rare_limit: int) -> DataFrame:
+    """Each cloud text's ``zone``, and for the rim the rare shingles that it is split ``on``.
 
-    Any grouping gives the same links. A text's home is the lowest text that it shares a bucket
-    with, so that most texts meet their own group only. A home too large for one block has two
-    groups, its core and the rest, which are cut into blocks by hash.
+    Two linked texts of s1 and s2 shingles share t (s1 + s2) / (1 + t) of them. If c1 and c2 are
+    common ones, that leaves d1 + d2 rare ones to be shared, where d = t s / (1 + t) - c / 2. The rim
+    is the texts with a positive d. So a rim text may set aside its floor(d) commonest rare shingles,
+    and still meets each of its partners on one of the rest.
     """
-
-    def cut_into_parts(members: DataFrame) -> DataFrame:
-        room = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts))
-        parts = members.groupBy("group").agg(F.ceil(F.sum(room)).alias("parts"))
-        return (
-            members.select("text_id", "group", "digest", "copies", "n_bytes")
-            .join(parts.hint("rebalance"), "group")
-            .withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
-            .checkpoint()
+    listed = measured.select("text_id", F.explode("own").alias("shingle"))
+    weight = F.when(F.col("text_id").isNull(), rare_limit + 1).otherwise(1)
+    holders = listed.groupBy("shingle").agg(F.sum(weight).alias("holders")).where(F.col("holders") > 1)
+    is_rare = F.col("holders") <= rare_limit
+    shared = (
+        listed.join(holders.hint("rebalance"), "shingle")
+        .where(F.col("text_id").isNotNull())
+        .groupBy("text_id")
+        .agg(
+            F.count_if(~is_rare).alias("found_common"),
+            F.collect_list(F.when(is_rare, F.struct("holders", "shingle"))).alias("rare"),
         )
+    )
+    common = F.col("size") - F.col("n_own") + F.coalesce("found_common", F.lit(0))
+    deficit = threshold * F.col("size") / (1 + threshold) - common / 2 - 1e-6
+    kept_count = F.greatest(F.size("rare") - F.floor(deficit), F.lit(0)).cast("int")
+    zone = F.when(F.col("in_core"), CORE).when(deficit > 0, RIM).otherwise(MIDDLE)
+    return (
+        measured.where(F.col("text_id").isNotNull())
+        .select("text_id", "in_core", "size", F.size("own").alias("n_own"))
+        .join(shared, "text_id", "left")
+        .select(
+            "text_id",
+            zone.alias("zone"),
+            F.when(zone == RIM, F.slice(F.sort_array("rare")["shingle"], 1, kept_count)).alias("on"),
+        )
+    )
+
+
+def _cut_into_parts(members: DataFrame, block_texts: int) -> DataFrame:
+    """Give each text a ``part`` out of its ``group``'s ``parts``, which are of bounded size."""
+    room = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_texts))
+    parts = members.groupBy("group").agg(F.ceil(F.sum(room)).alias("parts"))
+    return (
+        members.select("text_id", "group", "digest", "copies", "n_bytes")
+        .join(parts.hint("rebalance"), "group")
+        .withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+        .checkpoint()
+    )
+
 
+def _group_texts(buckets: DataFrame, texts: DataFrame, zone: int, block_texts: int) -> DataFrame:
+    """Give each text in a bucket a ``group`` of this zone, and its part in that.
+
+    Any grouping gives the same links. A text's home is the lowest text that it shares a bucket
+    with, so that most texts meet their own group only.
+    """
     lowest = buckets.groupBy("bucket").agg(F.min("text_id").alias("home"))
-    members = cut_into_parts(
+    members = (
         buckets.join(lowest.hint("rebalance"), "bucket")
         .groupBy("text_id")
-        .agg(F.struct(F.min("home").alias("home"), F.lit(False).alias("is_core")).alias("group"))
+        .agg(F.struct(F.min("home").alias("home"), F.lit(zone).alias("zone")).alias("group"))
         .join(texts, "text_id")
     )
-    clouds = members.where(F.col("parts") > 1)
-    if clouds.isEmpty():
-        return members
-
-    cores = _core_members(_with_texts(clouds, docs).checkpoint(), threshold, width)
-    group = F.col("group").withField("is_core", F.coalesce("in_core", F.lit(False)))
-    return cut_into_parts(members.join(cores, "text_id", "left").withColumn("group", group))
+    return _cut_into_parts(members, block_texts)
 
 
 def _tile_seats(buckets: DataFrame, members: DataFrame) -> DataFrame:
-    """The texts that have groups to meet: those that they share a bucket with, but their core."""
+    """The texts that have groups to meet: those that they share a bucket with.
+
+    A core does not meet itself, and no rim meets another.
+    """
     group = F.col("group")
     groups_in_bucket = (
         buckets.join(members, "text_id")
         .groupBy("bucket")
         .agg(F.collect_set(F.struct("group", "parts")).alias("meets"))
     )
-    unsettled = F.filter("meets", lambda other: ~group["is_core"] | (other["group"] != group))
+
+    def is_unsettled(other: Column) -> Column:
+        is_own_core = (group["zone"] == CORE) & (other["group"] == group)
+        return ~is_own_core & ((group["zone"] != RIM) | (other["group"]["zone"] != RIM))
+
     return (
         buckets.join(groups_in_bucket.hint("rebalance"), "bucket")
         .groupBy("text_id")
         .agg(F.array_distinct(F.flatten(F.collect_set("meets"))).alias("meets"))
         .join(members, "text_id")
-        .withColumn("meets", unsettled)
+        .withColumn("meets", F.filter("meets", is_unsettled))
         .where(F.size("meets") > 0)
         .checkpoint()
     )
 
 
+def _plan_comparisons(
+    buckets: DataFrame,
+    texts: DataFrame,
+    docs: DataFrame,
+    threshold: float,
+    width: int,
+    small_bucket: int,
+    block_texts: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The texts of the final buckets with their groups, and the seats of all tiles."""
+    members = _group_texts(buckets, texts, MIDDLE, block_texts)
+    large_groups = members.where(F.col("parts") > 1)
+    if large_groups.isEmpty():
+        return members, _tile_seats(buckets, members)
+
+    # A cloud includes the small groups that would otherwise be compared with all of it.
+    cloudy = buckets.join(large_groups, "text_id", "left_semi").select("bucket").distinct()
+    in_cloud = buckets.join(cloudy.hint("rebalance"), "bucket", "left_semi").select("text_id").distinct()
+    clouds = _with_texts(members.join(in_cloud, "text_id").checkpoint(), docs).checkpoint()
+    rare_limit = min(small_bucket, block_texts // 8)
+    measured = _measure_clouds(clouds, threshold, width, rare_limit).checkpoint()
+    zones = _zones(measured, threshold, rare_limit).checkpoint()
+
+    group = F.col("group").withField("zone", F.coalesce("zone", F.lit(MIDDLE)))
+    members = members.join(zones, "text_id", "left").withColumn("group", group)
+    members = _cut_into_parts(members, block_texts)
+    seats = _tile_seats(buckets, members)
+    rim = zones.select("text_id", F.explode("on").alias("bucket"))
+    if rim.isEmpty():
+        return members, seats
+    rim_seats = _tile_seats(rim, _group_texts(rim, texts, SPLIT_RIM, block_texts))
+    return members, seats.unionByName(rim_seats)
+
+
+def _tiles(seats: DataFrame, docs: DataFrame) -> DataFrame:
+    """A row for each text and ``tile`` that it goes to. A tile is two blocks, or one with itself."""
+    other_block = F.xxhash64("other.group", "other_part")
+    return (
+        _with_texts(seats, docs)
+        .withColumn("block", F.xxhash64("group", "part"))
+        .withColumn("other", F.explode("meets"))
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other.parts") - 1)))
+        .withColumn("tile", F.sort_array(F.array("block", other_block)))
+    )
+
+
 def _similarities(sets: list[np.ndarray]) -> np.ndarray:
     """The Jaccard similarity of every two sets, from products of their incidence matrix."""
     sizes = np.array([len(shingles) for shingles in sets])
@@ -405,9 +501,11 @@ def classify_texts(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = _distinct_texts(docs, shingle_words)
     buckets = _final_buckets(texts, threshold, recall, small_bucket)
-    grouped = _group_texts(buckets, texts, docs, threshold, shingle_words, block_texts)
+    grouped, seats = _plan_comparisons(
+        buckets, texts, docs, threshold, shingle_words, small_bucket, block_texts
+    )
 
-    cores = grouped.where(F.col("group.is_core"))
+    cores = grouped.where(F.col("group.zone") == CORE)
     core_sizes = cores.groupBy("group").agg(
         F.min("text_id").alias("root"),
         F.count("*").alias("core_texts"),
@@ -419,13 +517,9 @@ def classify_texts(
         (F.col("core_texts") - 1).alias("linked_texts"),
         (F.col("core_docs") - F.col("copies")).alias("linked_docs"),
     )
-    other_block = F.xxhash64("other.group", "other_part")
     links = (
-        _with_texts(_tile_seats(buckets, grouped), docs)
-        .withColumn("block", F.xxhash64("group", "part"))
-        .withColumn("other", F.explode("meets"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other.parts") - 1)))
-        .groupBy(F.sort_array(F.array("block", other_block)).alias("tile"))
+        _tiles(seats, docs)
+        .groupBy("tile")
         .agg(F.collect_list(F.struct("text_id", "copies", "block", "text")).alias("members"))
         .mapInArrow(
             partial(_compare_tiles, threshold=threshold, width=shingle_words),
@@ -465,7 +559,7 @@ def jaccard_join(docs: DataFrame, **options) -> DataFrame:
     Words are split at ASCII white space and compared as they are, over the whole text. A text
     shorter than a shingle is one shingle, so all null, empty and blank texts form one class. Rows
     with a null id take part; a class of only such rows has a null ``class_id``. Other columns are
-    ignored. The ``options`` are those of ``classify_texts``.
+    ignored, and an empty table gives no rows. ``options`` are those of ``classify_texts``.
     """
     return (
         docs.select("doc_id", _digest())

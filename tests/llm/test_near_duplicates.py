@@ -107,6 +107,49 @@ def test_a_cloud_with_texts_on_and_beyond_the_edge_of_its_core(spark):
     assert bag(classes) == brute_force(rows)
 
 
+def templated_pages(count, own_words=30):
+    """Pages that share 170 words, every tenth with a near copy that has one word changed."""
+    template, rows = prose(9, 170), []
+    for number in range(count):
+        words = template[:100] + prose(1000 + number, own_words) + template[100:]
+        rows.append((number, text_of(words)))
+        if number % 10 == 0:
+            rows.append((count + number, edited(words, {number // 10 % 200}, number)))
+    return rows
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    tiles, copies = near_duplicates._tiles, []
+
+    def counted_tiles(seats, docs):
+        copies.append(tiles(seats, docs).count())
+        return tiles(seats, docs)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    rows = templated_pages(4000)
+
+    classes = near_duplicates.jaccard_join(as_documents(spark, rows)).collect()
+
+    assert bag(classes) == bag((k, k % 4000, int(k % 10 == 0), int(k % 10 == 0)) for k, _ in rows)
+    assert copies[0] < len(rows) / 2
+
+
+def test_a_cloud_with_a_core_a_middle_and_a_rim_loses_no_link(spark):
+    # Pages differ in the length of their own part, and some share a section or half of that part.
+    rng, template, texts = random.Random(3), prose(9, 170), []
+    for number in range(260):
+        own = prose(2000 + number // 2, rng.randrange(30)) + prose(3000 + number, rng.randrange(25))
+        section = prose(number % 3, 12) if number % 2 else []
+        texts.append(edited(template + section + own, {rng.randrange(600)}, number))
+    rows = list(enumerate([*texts, text_of(template), *texts[::50]]))
+
+    classes = near_duplicates.jaccard_join(
+        as_documents(spark, rows), small_bucket=8, block_texts=64
+    ).collect()
+
+    assert bag(classes) == brute_force(rows)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     near_copy = text_of(prose(5, 60), ["more"])
     docs = as_documents(spark, [*odd_documents(), (77, near_copy)])
