@@ -5,15 +5,18 @@ but the last return ``DOCUMENT_COLUMNS`` and leave out any other column. No stag
 repeated rows, very long texts or an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.llm.decontamination import drop_contaminated
 from skirmish.llm.near_duplicates import drop_near_duplicates
 from skirmish.llm.quality import fit_quality_model, judge_quality
+from skirmish.llm.stage_store import StageStore, table_fingerprint, value_fingerprint
 from skirmish.llm.substrings import remove_repeats
 from skirmish.llm.tokenization import encode_documents, read_vocabulary
-from skirmish.sources.storage import exists, new_run_folder, publishing
+from skirmish.sources.storage import new_run_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -75,18 +78,24 @@ STAGES = [
 ]
 
 
+def _other_inputs(spark: SparkSession, stage: str, sf_dir: str) -> list[str]:
+    """The fingerprints of what a stage reads besides the documents that it is given."""
+    if stage == "sentencepiece":
+        return [value_fingerprint(read_vocabulary())]
+    tables = {"quality_rules": ["labels"], "decontamination": ["benchmark"]}.get(stage, [])
+    return [table_fingerprint(spark.read.parquet(f"{sf_dir}/{name}.parquet")) for name in tables]
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages and return the last one's result.
 
-    Each stage's result is stored as Parquet under its name and read back for the next. Run again
-    with the same ``output_dir``, it carries on after the last stage that was finished.
+    Each stage's result is stored as Parquet and read back for the next; ``StageStore.current``
+    gives it later. Run again with the same ``output_dir``, only the stages are computed whose
+    documents, labels, benchmark or tokenizer differ from those of every stored result.
     """
-    output_dir = output_dir or new_run_folder(spark, "corpus")
+    store = StageStore(spark, output_dir or new_run_folder(spark, "corpus"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        if not exists(spark, path):
-            with publishing(spark, path) as staging:
-                stage(spark, docs, sf_dir).write.parquet(staging)
-        docs = spark.read.parquet(path)
+        inputs = [table_fingerprint(docs), *_other_inputs(spark, name, sf_dir)]
+        docs = store.result(name, inputs, partial(stage, spark, docs, sf_dir))
     return docs

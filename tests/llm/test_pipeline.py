@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from skirmish.llm.stage_store import StageStore, table_fingerprint
 from skirmish.llm.tokenization import decode_documents, read_vocabulary
 from tests.llm.corpora import (
     as_documents,
@@ -35,17 +36,54 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, tmp_path, m
     shortened = {44: text_of(prose(52, 70)) + " ", 45: text_of(prose(53, 70))}
     decoded = decode_documents(encoded, read_vocabulary()).select("doc_id", "text")
     assert bag(decoded.collect()) == bag((clean | shortened).items())
-    stored = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    store = StageStore(spark, f"{tmp_path}/out")
+    stored = [store.current(name) for name, _ in corpus_pipeline.STAGES]
     assert [table.count() for table in stored] == [29, 24, 23, 22, 22]
     assert {table.schema for table in stored[:-1]} == {
         spark.read.parquet(f"{data_dir}/documents.parquet").schema
     }
     assert all(row.n_chars == len(row.text) for row in stored[3].collect())
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, pytest.fail) for n, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").count() == 22
 
 
+def test_a_changed_input_recomputes_the_stages_that_it_reaches(spark, tmp_path_factory, monkeypatch):
+    out, names, computed = str(tmp_path_factory.mktemp("out")), list(dict(corpus_pipeline.STAGES)), []
+
+    def recording(name):
+        def stage(spark, docs, sf_dir):
+            computed.append(name)
+            if name == "decontamination":
+                return docs.join(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "text", "anti")
+            return docs.where("text is not null")
+
+        return stage
+
+    def rerun(documents, labels, benchmark):
+        computed.clear()
+        data_dir = write_corpus(tmp_path_factory.mktemp("data"), documents, labels, benchmark)
+        ids = sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir, out).collect())
+        assert StageStore(spark, out).current(names[-1]).count() == len(ids)
+        return list(computed), ids
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(name)) for name in names])
+    docs = [(1, "a"), (2, "b")]
+
+    assert rerun(docs, [], [(1, "x")]) == (names, [1, 2])
+    assert rerun(docs[::-1], [], [(1, "x")]) == ([], [1, 2])
+    assert rerun(docs, [], [(1, "b")]) == (names[3:], [1])
+    assert rerun([*docs, (3, None)], [(1, 1, 0)], [(1, "b")]) == (names[:1], [1])
+    assert rerun([(1, "b"), (2, "a")], [], [(1, "b")]) == (names, [2])
+    assert rerun(docs, [], [(1, "x")]) == ([], [1, 2])
+
+
+def test_fingerprints_tell_nulls_and_repeats_apart(spark):
+    tables = [[], [("a", None)], [(None, "a")], [("a", None)] * 2, [("a", "")], [(None, None)]]
+    frames = [spark.createDataFrame(rows, "x string, `y.z` string") for rows in tables]
+    assert len(set(map(table_fingerprint, frames))) == len(tables)
+
+
 @pytest.mark.parametrize(
     ("name", "row_count"),
     [
