@@ -10,13 +10,14 @@ formula changes results.
 
 from collections.abc import Mapping
 from functools import cached_property, reduce
-from operator import add, mul
+from operator import add, and_, mul
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skirmish.functions.text import roster_name
+from skirmish.operators.ordering import number_rows
 
 STATS = ["hp", "attack", "defence", "sp_attack", "sp_defence", "speed"]
 TYPE_SLOTS = ["type1", "type2"]
@@ -49,11 +50,13 @@ class TypeChart:
     costs an array lookup per factor, where a table costs up to four joins per pair. Types are
     numbered from 1; code 0 stands for every null or uncharted type and has factor 1 both ways.
 
-    Beyond ``MAX_EMBEDDED_TYPES``, ``effectiveness`` and ``multiplier`` join the table instead. The
-    matrix is then loaded only by the jobs that ask for codes, to set all types against each other.
+    Beyond ``MAX_EMBEDDED_TYPES`` every lookup, by name or by code, is a join with the table. Such a
+    lookup cannot stand inside a lambda or take another lookup as its argument. Only ``factors``
+    then loads the whole chart, and it refuses one with over ``MAX_MATRIX_TYPES``.
     """
 
     MAX_EMBEDDED_TYPES = 64
+    MAX_MATRIX_TYPES = 2048
 
     def __init__(self, type_chart: DataFrame):
         self._table = type_chart.select("attack_type", "defend_type", "multiplier")
@@ -65,63 +68,86 @@ class TypeChart:
         )
 
     @cached_property
-    def _entries(self) -> list[Row]:
-        return self._first_entries if self._is_small else self._table.collect()
+    def _embedded_types(self) -> list[str]:
+        return sorted({name for entry in self._first_entries for name in entry[:2]})
 
     @cached_property
-    def defend_types(self) -> list[str]:
-        return sorted({entry.defend_type for entry in self._entries})
+    def _codes(self) -> tuple[DataFrame, int]:
+        """A large chart's types with their codes, and the number of them."""
+        names = self._table.select(F.explode(F.array("attack_type", "defend_type")).alias("charted"))
+        numbered, count = number_rows(names.distinct(), "charted")
+        return numbered.select("charted", (F.col("position") + 1).cast("int").alias("code")), count
 
     @cached_property
-    def types(self) -> list[str]:
-        return sorted({entry.attack_type for entry in self._entries}.union(self.defend_types))
+    def _coded_table(self) -> DataFrame:
+        codes = self._codes[0]
+        return (
+            self._table.join(codes.toDF("attack_type", "attack_code"), "attack_type")
+            .join(codes.toDF("defend_type", "defend_code"), "defend_type")
+            .select("attack_code", "defend_code", "multiplier")
+            .checkpoint()
+        )
 
     @cached_property
     def factors(self) -> np.ndarray:
         """The matrix, by attacking and defending code."""
-        codes = {name: code for code, name in enumerate(self.types, start=1)}
-        factors = np.ones((len(codes) + 1, len(codes) + 1))
-        for attack_type, defend_type, multiplier in self._entries:
-            factors[codes[attack_type], codes[defend_type]] = multiplier
+        if self._is_small:
+            codes = {name: code for code, name in enumerate(self._embedded_types, start=1)}
+            count, entries = len(codes), [(codes[a], codes[d], m) for a, d, m in self._first_entries]
+        elif (count := self._codes[1]) <= self.MAX_MATRIX_TYPES:
+            entries = self._coded_table.collect()
+        else:
+            raise ValueError(f"A chart of {count} types is too large to be loaded as a matrix")
+        factors = np.ones((count + 1, count + 1))
+        for attack_code, defend_code, multiplier in entries:
+            factors[attack_code, defend_code] = multiplier
         return factors
 
     @cached_property
     def _type_list(self) -> Column:
-        return F.lit(self.types).cast("array<string>")
+        return F.lit(self._embedded_types).cast("array<string>")
 
     @cached_property
     def _factor_list(self) -> Column:
         return F.lit(self.factors.ravel())
 
+    @staticmethod
+    def _joined(table: DataFrame, value: str, **keys: Column) -> Column:
+        """The table's value for these keys, or null. Spark plans the subquery as a left join."""
+        fits = reduce(and_, [F.col(name) == key.outer() for name, key in keys.items()])
+        return table.where(fits).select(F.max(value)).scalar()
+
     def code(self, type_name: Column) -> Column:
         """The type's number. Names match exactly, so 'fire' and 'Fire ' are uncharted."""
-        return F.coalesce(F.array_position(self._type_list, type_name), F.lit(0)).cast("int")
+        if self._is_small:
+            return F.zeroifnull(F.array_position(self._type_list, type_name)).cast("int")
+        return F.zeroifnull(self._joined(self._codes[0], "code", charted=type_name))
 
     def factor(self, attack_code: Column, defend_code: Column) -> Column:
         """The chart's entry for two type codes."""
-        return self._factor_list[attack_code * len(self.factors) + defend_code]
+        if self._is_small:
+            return self._factor_list[attack_code * len(self.factors) + defend_code]
+        keys = {"attack_code": attack_code, "defend_code": defend_code}
+        return F.coalesce(self._joined(self._coded_table, "multiplier", **keys), F.lit(1.0))
 
     def product(self, attack_codes: list[Column], defend_codes: list[Column]) -> Column:
         """Every attacking code against every defending one; a type listed twice counts twice."""
         return reduce(mul, [self.factor(a, d) for a in attack_codes for d in defend_codes])
 
-    def _look_up(self, attack_type: Column, defend_type: Column) -> Column:
+    def look_up(self, attack_type: Column, defend_type: Column) -> Column:
+        """The chart's entry for two type names."""
         if self._is_small:
             return self.factor(self.code(attack_type), self.code(defend_type))
-        # Spark plans this subquery as a left join on the two types.
-        entry = self._table.where(
-            (F.col("attack_type") == attack_type.outer())
-            & (F.col("defend_type") == defend_type.outer())
-        )
-        return F.coalesce(entry.select(F.max("multiplier")).scalar(), F.lit(1.0))
+        keys = {"attack_type": attack_type, "defend_type": defend_type}
+        return F.coalesce(self._joined(self._table, "multiplier", **keys), F.lit(1.0))
 
     def effectiveness(self, move_type: Column, defender: Column) -> Column:
         """The multiplier of one move against a fighter's two types."""
-        return reduce(mul, [self._look_up(move_type, defender[slot]) for slot in TYPE_SLOTS])
+        return reduce(mul, [self.look_up(move_type, defender[slot]) for slot in TYPE_SLOTS])
 
     def multiplier(self, p1: Column, p2: Column) -> Column:
         """The multiplier of p1's types against p2's. The reverse direction plays no part."""
-        return reduce(mul, [self._look_up(p1[a], p2[d]) for a in TYPE_SLOTS for d in TYPE_SLOTS])
+        return reduce(mul, [self.look_up(p1[a], p2[d]) for a in TYPE_SLOTS for d in TYPE_SLOTS])
 
 
 def fighter(*extra_columns: str) -> Column:
@@ -186,24 +212,41 @@ def duel_features(chart: TypeChart, p1: Column, p2: Column) -> dict[str, Column]
     return {"multiplier": chart.multiplier(p1, p2), **leads}
 
 
-def damage(
-    chart: TypeChart,
+def defence_against(defender: Column, is_physical: Column) -> Column:
+    """The stat with which a fighter meets a physical or a special move."""
+    return F.when(is_physical, defender["defence"]).otherwise(defender["sp_defence"])
+
+
+def damage_against(
     attacker: Column,
-    defender: Column,
+    defence: Column,
+    effectiveness: Column,
     power: Column,
     move_type: Column,
     is_physical: Column,
 ) -> Column:
-    """The expected damage of one move: at least 1, and null without power or against no defence."""
+    """The ``damage`` to any defender with this defence on which the move has this effect."""
     offence = F.when(is_physical, attacker["attack"]).otherwise(attacker["sp_attack"])
-    defence = F.when(is_physical, defender["defence"]).otherwise(defender["sp_defence"])
     level_factor = 2 * attacker["creature_level"] / 5 + 2
     base = F.try_divide(level_factor * power * offence, defence) / 50 + 2
-    by_types = same_type_bonus(attacker, move_type) * chart.effectiveness(move_type, defender)
+    by_types = same_type_bonus(attacker, move_type) * effectiveness
     rounded = F.rint(base * (by_types * MEAN_DAMAGE_ROLL))
     return F.when(base.isNotNull(), F.greatest(rounded, F.lit(1.0))).cast("long")
 
 
+def damage(
+    chart: TypeChart,
+    attacker: Column,
+    defender: Column,
+    power: Column,
+    move_type: Column,
+    is_physical: Column,
+) -> Column:
+    """The expected damage of one move: at least 1, and null without power or against no defence."""
+    defence, effect = defence_against(defender, is_physical), chart.effectiveness(move_type, defender)
+    return damage_against(attacker, defence, effect, power, move_type, is_physical)
+
+
 def example_damage(chart: TypeChart, attacker: Column, defender: Column) -> Column:
     """The damage of a physical move that has the attacker's first type and its attack as power."""
     return damage(chart, attacker, defender, attacker["attack"], attacker["type1"], F.lit(True))
@@ -211,7 +254,7 @@ def example_damage(chart: TypeChart, attacker: Column, defender: Column) -> Colu
 
 def duel_exposure(chart: TypeChart, defender: Column, move_type: Column) -> Column:
     """The chart's say in a duel: its entry against type1, if the defender has the move's type."""
-    against_type1 = chart.factor(chart.code(move_type), chart.code(defender["type1"]))
+    against_type1 = chart.look_up(move_type, defender["type1"])
     return F.when(has_type(defender, move_type), against_type1).otherwise(1.0)
 
 

@@ -278,6 +278,40 @@ LEFT JOIN best h1 ON h1.own_id = p1_id AND h1.other_id = p2_id
 LEFT JOIN best h2 ON h2.own_id = p2_id AND h2.other_id = p1_id
 """
 
+BEST_LEARNABLE_MOVES = f"""
+WITH {ROSTER}, {TOKENS}, {ALLOW_LISTS}, {MOVE_ANSWERS},
+opponents AS (
+    SELECT a.creature_id AS own_id, d.creature_id AS other_id
+    FROM roster a JOIN roster d ON a.league_id = d.league_id AND a.creature_id <> d.creature_id
+    WHERE d.defence <> 0 AND d.sp_defence <> 0
+),
+candidates AS (
+    SELECT creature_id AS own_id, slug, upper(move_type[1]) || move_type[2:] AS move_type,
+           move_power, damage_class = 'physical' AS is_physical
+    FROM (SELECT creature_id, unnest(allowed_moves) AS slug FROM roster JOIN allow_lists USING (species))
+    JOIN catalog USING (slug)
+    WHERE catalog.is_found AND move_power > 0 AND damage_class IN ('physical', 'special')
+),
+scores AS (
+    SELECT own_id, slug, avg({damage("a", "d", "move_power", "move_type", "is_physical")}) AS score
+    FROM candidates JOIN opponents USING (own_id)
+    JOIN roster a ON a.creature_id = own_id JOIN roster d ON d.creature_id = other_id
+    GROUP BY ALL
+),
+choices AS (
+    SELECT own_id, first(slug ORDER BY score DESC, slug) AS best_move, max(score) AS best_damage,
+           first(slug ORDER BY score DESC, slug) FILTER (is_listed) AS current_move,
+           max(score) FILTER (is_listed) AS current_damage
+    FROM scores LEFT JOIN (
+        SELECT DISTINCT creature_id AS own_id, slug, true AS is_listed FROM tokens WHERE NOT is_filler
+    ) USING (own_id, slug)
+    GROUP BY own_id
+)
+SELECT creature_id, (SELECT count(*) FROM opponents WHERE own_id = creature_id) AS opponent_count,
+       best_move, best_damage, current_move, current_damage
+FROM roster LEFT JOIN choices ON choices.own_id = creature_id
+"""
+
 POPULAR_MATCHUPS = f"""
 WITH pairings AS (
     SELECT DISTINCT request_id, {name("p1_species")} AS p1_species,

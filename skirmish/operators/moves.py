@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skirmish.functions.combat import STATS, TypeChart
+from skirmish.functions.combat import STATS
 from skirmish.functions.text import move_slug, move_tokens, roster_name, squash, strip
 from skirmish.operators.cleaning import clean_creatures
 from skirmish.sources.catalog import move_catalog, settled_species, stored_move_cache
@@ -248,7 +248,7 @@ def attacking_moves(catalog: DataFrame) -> DataFrame:
 def move_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defending types that a creature's attacks hit hard, and those that resist them all."""
     creatures = clean_creatures(spark.read.parquet(f"{data_dir}/creatures.parquet"))
-    chart = TypeChart(spark.read.parquet(f"{data_dir}/type_chart.parquet"))
+    chart = spark.read.parquet(f"{data_dir}/type_chart.parquet")
     cache = spark.read.parquet(f"{data_dir}/move_cache.parquet")
     responses = spark.read.parquet(f"{data_dir}/move_responses.parquet")
 
@@ -260,28 +260,35 @@ def move_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sort_array(F.collect_set("move_type")).alias("attack_types"))
     )
 
-    # The best multiplier against each defending type; null for a creature without attacks.
-    defend_types = F.lit(chart.defend_types).cast("array<string>")
-    defend_codes = F.array(*[chart.code(F.lit(name)) for name in chart.defend_types])
-    best = F.transform(
-        defend_codes.cast("array<int>"),
-        lambda defend: F.array_max(
-            F.transform("attack_types", lambda attack: chart.factor(chart.code(attack), defend))
-        ),
-    )
-    return (
-        creatures.join(armed, "creature_id", "left")
-        .withColumn("best", best)
-        .select(
-            "creature_id",
-            F.coalesce("attack_types", F.array()).alias("attack_types"),
-            F.filter(defend_types, lambda _, i: F.col("best")[i] > 1).alias("strong_against"),
-            F.filter(defend_types, lambda _, i: F.col("best")[i] < 1).alias("walled_by"),
+    # Creatures with the same attacking types are covered alike. A type without an entry has the
+    # factor 1, so a wall needs an entry under 1 for each of them.
+    multiplier, defend_type = F.col("multiplier"), F.col("defend_type")
+    coverage = (
+        armed.select("attack_types")
+        .distinct()
+        .withColumn("attack_type", F.explode("attack_types"))
+        .join(chart, "attack_type")
+        .groupBy("attack_types", defend_type)
+        .agg(
+            F.bool_or(multiplier > 1).alias("is_hit_hard"),
+            (F.count_if(multiplier < 1) == F.size("attack_types")).alias("is_wall"),
+        )
+        .groupBy("attack_types")
+        .agg(
+            *[
+                F.sort_array(F.collect_list(F.when(F.col(test), defend_type))).alias(name)
+                for name, test in [("strong_against", "is_hit_hard"), ("walled_by", "is_wall")]
+            ]
         )
     )
+    covered = armed.join(coverage.hint("rebalance"), "attack_types", "left")
+    lists = ["attack_types", "strong_against", "walled_by"]
+    return creatures.join(covered, "creature_id", "left").select(
+        "creature_id", *[F.coalesce(name, F.array()).alias(name) for name in lists]
+    )
 
 
-def _with_allow_lists(creatures: DataFrame, species_responses: DataFrame) -> DataFrame:
+def with_allow_lists(creatures: DataFrame, species_responses: DataFrame) -> DataFrame:
     """Add each creature's ``name``, its ``allowed_moves`` and whether the service knows it."""
     allow_lists = (
         settled_species(species_responses)
@@ -320,7 +327,7 @@ def legal_move_filter(
         move_tokens("moves"), lambda token: ~F.array_contains("allowed_moves", move_slug(token))
     )
     (
-        _with_allow_lists(creatures, species_responses)
+        with_allow_lists(creatures, species_responses)
         .withColumn("kept", legal_slugs("moves", "allowed_moves"))
         .select(
             *creatures.columns,
@@ -347,7 +354,7 @@ def illegal_move_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     slugs = F.array_distinct(F.array_remove(F.transform(move_tokens("moves"), move_slug), ""))
     offender = F.when(~F.array_contains("allowed_moves", F.col("slug")), F.col("name"))
     offences = (
-        _with_allow_lists(creatures, species_responses)
+        with_allow_lists(creatures, species_responses)
         .where(F.col("has_allow_list"))
         .withColumn("slug", F.explode(slugs))
         .select("slug", offender.alias("offender"))
@@ -378,7 +385,7 @@ def role_shift_after_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # A clean list has at least one token, so every creature survives the explode.
     mentions = (
-        _with_allow_lists(creatures, species_responses)
+        with_allow_lists(creatures, species_responses)
         .withColumn("slug", F.explode(F.transform(move_tokens("moves"), move_slug)))
         .withColumn("is_legal", F.array_contains("allowed_moves", F.col("slug")))
     )

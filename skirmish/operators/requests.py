@@ -13,9 +13,10 @@ from skirmish.functions.combat import (
     DEFAULT_LEVEL,
     DIFFERENTIAL_WEIGHTS,
     STATS,
+    TYPE_SLOTS,
     TypeChart,
     damage,
-    duel_exposure,
+    defence_against,
     example_damage,
     fighter,
     same_type_bonus,
@@ -144,16 +145,23 @@ def match_damage_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _best_hit(chart: TypeChart, attacker: Column, defender: Column) -> Column:
+def _best_hit(attacker: Column, defender: Column) -> Column:
     """The hardest hit in the attacker's ``arsenal``; null if any move meets no defence."""
 
     def keep_harder(best: Column, move: Column) -> Column:
         is_physical = move["damage_class"] == "physical"
         offence = F.when(is_physical, attacker["attack"]).otherwise(attacker["sp_attack"])
-        defence = F.when(is_physical, defender["defence"]).otherwise(defender["sp_defence"])
+        defence = defence_against(defender, is_physical)
+        exposure = F.coalesce(
+            *[
+                F.when(move["move_type"] == defender[slot], defender[f"{slot}_exposure"])
+                for slot in TYPE_SLOTS
+            ],
+            F.lit(1.0),
+        )
         hit = (
             F.try_divide(move["power"] * offence, defence)
-            * duel_exposure(chart, defender, move["move_type"])
+            * exposure
             * same_type_bonus(attacker, move["move_type"])
         )
         return F.when(best.isNotNull() & (defence != 0), F.greatest(best, hit))
@@ -181,14 +189,16 @@ def best_move_duels(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("species")
         .agg(F.collect_list(F.struct("move_type", "damage_class", "power")).alias("arsenal"))
     )
-    armed = species.join(arsenals, "species", "left")
+    # In a duel the chart counts only for moves of the defender's own two types.
+    exposures = {f"{slot}_exposure": chart.look_up(F.col(slot), F.col("type1")) for slot in TYPE_SLOTS}
+    armed = species.withColumns(exposures).join(arsenals, "species", "left")
 
     matches = requests.select("request_id", "p1_species", "p2_species").distinct()
     p1, p2 = F.col("p1"), F.col("p2")
     return (
-        resolve_names(matches, armed, "p1_species", "p2_species", "inner", ["arsenal"])
-        .withColumn("p1_hit", _best_hit(chart, p1, p2))
-        .withColumn("p2_hit", _best_hit(chart, p2, p1))
+        resolve_names(matches, armed, "p1_species", "p2_species", "inner", ["arsenal", *exposures])
+        .withColumn("p1_hit", _best_hit(p1, p2))
+        .withColumn("p2_hit", _best_hit(p2, p1))
         .withColumn("p1_wins", wins_exchange(p1, p2, F.col("p1_hit"), F.col("p2_hit")))
         .select("request_id", "p1_hit", "p2_hit", "p1_wins")
     )

@@ -2,10 +2,12 @@
 
 import pytest
 
+from skirmish.functions.combat import TypeChart
 from skirmish.operators import (
     battles,
     cleaning,
     evaluation,
+    move_advice,
     moves,
     ranking,
     requests,
@@ -17,7 +19,7 @@ from skirmish.sources import catalog
 from skirmish.sources import duckdb_sql as catalog_sql
 from skirmish.streaming.duckdb_sql import DAMAGE_ANSWERS
 from skirmish.streaming.requests import stream_damage_scoring
-from tests.expected import assert_matches_sql
+from tests.expected import assert_matches_sql, assert_same_rows
 from tests.tables import CHART, odd_tables, write_tables
 
 JOBS = {
@@ -41,6 +43,7 @@ JOBS = {
     moves.legal_move_filter: sql.LEGAL_MOVE_FILTER,
     moves.illegal_move_audit: sql.ILLEGAL_MOVE_AUDIT,
     moves.role_shift_after_filter: sql.ROLE_SHIFT_AFTER_FILTER,
+    move_advice.best_learnable_moves: sql.BEST_LEARNABLE_MOVES,
     requests.request_name_lookup: sql.REQUEST_NAME_LOOKUP,
     requests.match_features: sql.MATCH_FEATURES,
     requests.rule_consistency_audit: sql.RULE_CONSISTENCY_AUDIT,
@@ -95,13 +98,40 @@ def test_odd_tables_spread_over_many_tasks(spark, odd_dir, spread_out, job, caps
         requests.move_type_effectiveness,
         evaluation.rule_confusion_matrix,
         moves.move_coverage,
+        move_advice.best_learnable_moves,
         ranking.effectiveness_ranking_exact,
+        ranking.best_counters,
+        ranking.type_profile_matchups,
+        tournaments.duel_training_set,
+        round_robin.league_standings,
         stream_damage_scoring,
     ],
     ids=lambda job: job.__name__,
 )
-def test_a_chart_of_65_types(spark, tmp_path, job):
+def test_a_chart_of_65_types(spark, tmp_path, monkeypatch, job):
+    # Only the exact ranking may load the chart; all other jobs have to join it.
+    if job is not ranking.effectiveness_ranking_exact:
+        monkeypatch.setattr(TypeChart, "MAX_MATRIX_TYPES", 0)
     more_types = [(f"Type {number}", "Void", 2.0) for number in range(59)] + [("Void", "Ash", 0.5)]
     data_dir = write_tables(tmp_path, **odd_tables() | {"type_chart": CHART + more_types})
 
     assert_matches_sql(job(spark, data_dir), JOBS.get(job, DAMAGE_ANSWERS), data_dir)
+
+
+def test_a_large_league_is_scored_in_groups(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(move_advice, "ATTACKS_PER_GROUP", 2)
+    assert_matches_sql(
+        move_advice.best_learnable_moves(spark, odd_dir), sql.BEST_LEARNABLE_MOVES, odd_dir
+    )
+
+
+def test_the_sampled_ranking_is_the_same_with_a_joined_chart(spark, odd_dir, monkeypatch):
+    embedded = ranking.effectiveness_ranking(spark, odd_dir, opponents=20).toArrow().to_pylist()
+    monkeypatch.setattr(TypeChart, "MAX_EMBEDDED_TYPES", 1)
+    monkeypatch.setattr(TypeChart, "MAX_MATRIX_TYPES", 0)
+
+    joined = ranking.effectiveness_ranking(spark, odd_dir, opponents=20).toArrow().to_pylist()
+
+    assert_same_rows(joined, embedded)
+    with pytest.raises(ValueError, match="too large"):
+        ranking.effectiveness_ranking_exact(spark, odd_dir)

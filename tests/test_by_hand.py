@@ -8,7 +8,17 @@ from math import sqrt
 
 import pytest
 
-from skirmish.operators import battles, evaluation, moves, ranking, requests, tournaments
+from skirmish.operators import (
+    battles,
+    cleaning,
+    evaluation,
+    move_advice,
+    moves,
+    ranking,
+    requests,
+    round_robin,
+    tournaments,
+)
 from skirmish.sources import catalog
 from skirmish.streaming import battles as battle_streams
 from skirmish.streaming import requests as request_streams
@@ -62,6 +72,76 @@ LOGS = {
 }
 
 EXPECTED = {
+    cleaning.first_row_per_species: [
+        ("ember", 1, "Ash", None, *[100] * 6, 2, 1),
+        ("fern", 2, "Moss", None, *[50] * 6, 1, 1),
+        ("brook", 3, "Tide", None, *[50] * 6, 1, 1),
+        ("plain", 4, "Normal", None, *[100] * 6, 1, 1),
+        ("wisp", 5, "Mist", None, *[50] * 6, 1, 1),
+    ],
+    moves.move_list_tokens: [
+        (1, 1, "Jab", "jab", "jab"),
+        (1, 2, *["swords-dance"] * 3),
+        (1, 3, "made up", "made-up", "madeup"),
+        *[(number, place, *["beam"] * 3) for number, place in [(2, 1), (3, 1), (6, 2)]],
+        *[(number, place, *["jab"] * 3) for number, place in [(2, 2), (6, 1)]],
+        (5, 1, *["lost"] * 3),
+    ],
+    # The creature without a list counts as listing 'Unknown'.
+    moves.distinct_moves: [
+        ("Jab", "jab", 1, 1, 1),
+        ("jab", "jab", 2, 2, 2),
+        ("beam", "beam", 3, 3, 3),
+        ("swords-dance", "swords-dance", 1, 1, 1),
+        ("made up", "made-up", 1, 1, 1),
+        ("lost", "lost", 1, 1, 1),
+        ("Unknown", "unknown", 1, 1, 1),
+    ],
+    moves.move_validity_counts: [("valid", 3, 7, 4), ("invalid", 1, 1, 1), ("unresolved", 2, 2, 2)],
+    moves.move_tags: [
+        ("jab", "physical", 40, "physical_attack"),
+        ("beam", "special", 60, "special_attack"),
+        ("swords-dance", "status", None, "physical_setup"),
+    ],
+    # An ember's jab deals 103, 26, 27, 52 and 14, and the fern's beam 28, 26, 14, 26 and 28.
+    move_advice.best_learnable_moves: [
+        *[(number, 5, "jab", 222 / 5, "jab", 222 / 5) for number in (1, 6)],
+        (2, 5, "beam", 122 / 5, "beam", 122 / 5),
+        *[(number, 5, None, None, None, None) for number in (3, 4, 5)],
+    ],
+    # Plain and wisp are immune to each other, so each loses the vote as p1.
+    requests.rule_consistency_audit: [(1, 1, 0, 2), (0, 0, 0, 1)],
+    requests.move_type_effectiveness: [
+        ("Ash", 2, 0, 1, 0, 1, 1.25),
+        ("None", 1, 0, 0, 1, 0, 1.0),
+        ("Tide", 1, 0, 0, 0, 1, 2.0),
+    ],
+    ranking.stat_scores: [(number, *[stat / 25 - 3] * 7) for number, _, _, stat, _ in CREATURES],
+    # A lead of 2 is worth 0.8, which outweighs one step of type advantage but not immunity.
+    ranking.top_effective_creatures: [
+        (1, 1, "ember", "Ash", "None", 3 / 4, 0.825),
+        (2, 6, "ember", "Ash", "None", 3 / 4, 0.825),
+        (3, 4, "plain", "Normal", "None", 2 / 5, 0.58),
+        (4, 2, "fern", "Moss", "None", 1 / 5, -0.16),
+        (5, 3, "brook", "Tide", "None", 0.0, -0.3),
+        (6, 5, "wisp", "Mist", "None", 0.0, -0.3),
+    ],
+    ranking.top_creatures_per_role: [
+        ("Physical Setup Sweeper", 1, 1, "ember", 0.825, 1),
+        ("Physical Attacker", 1, 6, "ember", 0.825, 2),
+        ("Physical Attacker", 2, 2, "fern", -0.16, 4),
+        ("Special Attacker", 1, 3, "brook", -0.3, 5),
+        ("Balanced", 1, 4, "plain", 0.58, 3),
+        ("Balanced", 2, 5, "wisp", -0.3, 6),
+    ],
+    # Between two weak sides the later one moves first, and its hit of 50 is a knockout.
+    round_robin.league_standings: [
+        (1, "plain", 4, 4, 0, 0, 1),
+        (1, "ember", 1, 3, 1, 0, 2),
+        (1, "wisp", 5, 2, 2, 0, 3),
+        (1, "brook", 3, 1, 3, 0, 4),
+        (1, "fern", 2, 0, 4, 0, 5),
+    ],
     # The base is 22 x 100 x 100 / 50 / 50 + 2 = 90 for strong against weak, and 13 the other way.
     requests.match_damage_exchange: [(1, 1, 2, 250, 18), (2, 3, 1, 36, 62), (3, 4, 5, 1, 1)],
     requests.best_move_duels: [
@@ -222,3 +302,11 @@ def test_worked_results(spark, data_dir, job):
 
     expected = [dict(zip(result.columns, row, strict=True)) for row in EXPECTED[job]]
     assert_same_rows(result.toArrow().to_pylist(), expected)
+
+
+def test_a_popular_pairing_needs_three_requests_in_one_order(spark, tmp_path):
+    pairs = [("Ember", "fern"), (" ember", "FERN"), ("ember", "fern"), *[("fern", "ember")] * 2]
+    rows = [(number, at(0), *pair) for number, pair in enumerate(pairs + [("fern", None)] * 3)]
+    data_dir = write_tables(tmp_path, match_requests=rows + rows[3:])
+
+    assert requests.approx_popular_matchups(spark, data_dir).collect() == [("ember", "fern", 3)]
