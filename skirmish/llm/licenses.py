@@ -2,8 +2,9 @@
 
 One pass counts in how many documents each notice word occurs. The rarest words of each template go
 into an index of postings, which say at what offset of which template a word stands. In the second
-pass each rare word of a document votes for a template start. Where two votes meet, the whole
-template is laid over the text, scored, and checked for its mandatory key phrases.
+pass each rare word of a document votes for a template start. Where two votes lie close together,
+the whole template is laid over the text, checked for its mandatory key phrases, and scored. A word
+may stand a little off its place, so a notice survives a few added or dropped words.
 
 Both passes use built-in functions only. The index is as small as the template list, so it is part
 of the plan, and a document is scanned within its own row, without a join or a shuffle.
@@ -22,6 +23,12 @@ from pyspark.sql import functions as F
 # Digits, the letters a to z, and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# A notice may have one word added or dropped for each so many of its words, up to a limit. A word
+# that is off its place by no more than that brings this share of its weight.
+WORDS_PER_EDIT, MAX_EDITS, SHIFTED_SHARE = 6, 3, 0.9
+# A vote is one number: the template times this, plus the start that it implies and half of this.
+VOTE_STRIDE = 1 << 32
+
 
 class Template(NamedTuple):
     """A notice of two or more words, and the phrases without which a match does not count."""
@@ -55,14 +62,17 @@ CREATIVE_COMMONS_LICENSES = [
     ("cc-by-nd", "Attribution-NoDerivatives"),
     ("cc-by-nc", "Attribution-NonCommercial"),
     ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
 ]
+# The beginnings of SPDX identifiers, as in 'AGPL-3.0' and 'LGPL-2.1-only'.
+SPDX_LABELS = "mit apache-2 bsd isc mpl-2 gpl-2 gpl-3 lgpl-2.1 lgpl-3 agpl-3 cc0 unlicense".split()
 # The customary notices and opening sentences of common public licences.
 NOTICE_TEMPLATES = [
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
-        ["hereby granted, free of charge"],
+        ["granted", "free of charge"],
     ),
     Template("mit", "under the terms of the MIT License", ["MIT License"]),
     Template("apache-2", "www.apache.org/licenses/LICENSE-2.0", ["apache.org/licenses/LICENSE-2"]),
@@ -98,11 +108,13 @@ NOTICE_TEMPLATES = [
     *[
         Template(label, text, [text])
         for label, terms in CREATIVE_COMMONS_LICENSES
-        for text in (f"{label} 4.0", f"Creative Commons {terms} 4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+        for wording in [terms if version == "4.0" else terms.replace("Derivatives", "Derivs")]
+        for text in (f"{label} {version}", f"Creative Commons {wording} {version}")
     ],
     *[
         Template(label, f"SPDX-License-Identifier: {label}", [f"Identifier: {label}"])
-        for label in ("mit", "apache-2", "bsd", "isc", "mpl-2", "gpl-2", "gpl-3")
+        for label in SPDX_LABELS
     ],
 ]
 
@@ -137,6 +149,16 @@ def _template_words(text: str) -> list[str]:
     return re.findall(WORD, text.encode().lower().decode())
 
 
+def _is_verbatim(template: Template) -> bool:
+    return _template_words(template.text) in map(_template_words, template.key_phrases)
+
+
+def _slack(template: Template) -> int:
+    """How far off its place a word of the template may stand."""
+    edits = min(len(_template_words(template.text)) // WORDS_PER_EDIT, MAX_EDITS)
+    return 0 if _is_verbatim(template) else edits
+
+
 def _rare_offsets(weights: list[float], min_score: float) -> list[int]:
     """The heaviest places of a template, so many that a match cannot do with just one of them."""
     heaviest = sorted(range(len(weights)), key=lambda offset: -weights[offset])
@@ -151,9 +173,8 @@ def _build_index(
 ) -> tuple[dict[str, list[int]], Column]:
     """The postings of each rare word, and the templates with each word's share of their IDF.
 
-    A template and a position are packed into one number, ``position * len(templates) + template``.
-    A posting has minus the word's offset as its position, so adding where the word was found gives
-    where the template starts.
+    A posting is the vote of its word at position 0, so adding where the word was found gives the
+    vote for where the template starts.
     """
     vocabulary = sorted({word for template in templates for word in _template_words(template.text)})
     frequencies = dict(
@@ -169,8 +190,8 @@ def _build_index(
         words = _template_words(template.text)
         idfs = [math.log(1 + (doc_count + 1) / (frequencies.get(word, 0) + 1)) for word in words]
         weights = [idf / sum(idfs) for idf in idfs]
-        for offset in _rare_offsets(weights, min_score):
-            postings[words[offset]].append(number - offset * len(templates))
+        for offset in _rare_offsets(weights, 1 if _is_verbatim(template) else min_score):
+            postings[words[offset]].append(number * VOTE_STRIDE + VOTE_STRIDE // 2 - offset)
         key_phrases = [f" {' '.join(_template_words(key))} " for key in template.key_phrases]
         entries.append(
             F.struct(
@@ -178,6 +199,7 @@ def _build_index(
                 F.split(F.lit(" ".join(words)), " ").alias("words"),
                 F.lit(weights).alias("weights"),
                 F.lit(key_phrases).cast("array<string>").alias("key_phrases"),
+                F.lit(_slack(template)).alias("slack"),
             )
         )
     return postings, F.array(*entries)
@@ -188,8 +210,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the base phrases and the ``notices`` in each whole text, ignoring ASCII case and marks.
 
-    A notice matches if it holds its key phrases and the words that stand in place, two at least,
-    carry ``min_score`` of its IDF. Each input row gives one row:
+    A notice matches if it holds its key phrases and the words that stand in or near their place,
+    two at least, carry ``min_score`` of its IDF. Each input row gives one row:
 
     - ``n_words``; ``n_base``, the places where a base phrase stands; ``first_word`` and
       ``last_word``, the first and last of their starts, from 0, or null;
@@ -197,7 +219,7 @@ def scan_licenses(
     - ``score``, that of the best match, or 0.
 
     Null and empty texts have no words and empty labels. Null ids and repeated rows pass as they
-    are, and other columns are ignored.
+    are, other columns are ignored, and an empty table gives no rows.
     """
     lowered = F.translate(
         F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
@@ -205,34 +227,53 @@ def scan_licenses(
     texts = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     templates = [*BASE_TEMPLATES, *notices]
     postings, entries = _build_index(texts, templates, min_score)
-    index = F.map_from_arrays(F.lit(list(postings)), F.lit(list(postings.values())))
-    stride = F.lit(len(templates)).cast("long")
+    lists = [F.lit(own).cast("array<long>") for own in postings.values()]
+    index = F.map_from_arrays(F.lit(list(postings)), F.array(*lists))
     words, votes = F.col("words"), F.col("votes")
 
     def votes_of(word: Column, position: Column) -> Column:
-        cast = F.transform(index[word], lambda posting: position * stride + posting)
+        cast = F.transform(index[word], lambda posting: position + posting)
         return F.when(word.isin(*postings), cast).otherwise(F.array())
 
+    def number_of(vote: Column) -> Column:
+        return F.shiftright(vote, VOTE_STRIDE.bit_length() - 1).cast("int")
+
+    def slack_of(vote: Column) -> Column:
+        return entries[number_of(vote)]["slack"]
+
+    def words_between(first: Column, end: Column) -> Column:
+        first = F.greatest(first, F.lit(0))
+        return F.slice(words, first + 1, F.greatest(end - first, F.lit(0)))
+
     def verify(vote: Column) -> Column:
-        number = F.pmod(vote, stride).cast("int")
-        template, start = entries[number], F.floor(vote / stride).cast("int")
-        in_place = F.filter(
-            template["weights"], lambda _, k: F.get(words, start + k) == template["words"][k]
-        )
-        score = F.aggregate(in_place, F.lit(0.0), lambda total, weight: total + weight)
-        first = F.greatest(start, F.lit(0))
-        covered = F.slice(words, first + 1, start + F.size(template["words"]) - first)
+        template, slack = entries[number_of(vote)], slack_of(vote)
+        start = (vote % VOTE_STRIDE - VOTE_STRIDE // 2).cast("int")
+
+        def credit(weight: Column, k: Column) -> Column:
+            word, place = template["words"][k], start + k
+            is_near = F.array_contains(words_between(place - slack, place + slack + 1), word)
+            share = F.when(F.get(words, place) == word, 1.0).when(is_near, SHIFTED_SHARE)
+            return weight * share.otherwise(0.0)
+
+        credits = F.transform(template["weights"], credit)
+        score = F.round(F.aggregate(credits, F.lit(0.0), lambda total, part: total + part), 9)
+        covered = words_between(start - slack, start + F.size(template["words"]) + slack)
         stretch = F.concat(F.lit(" "), F.array_join(covered, " "), F.lit(" "))
         has_keys = F.forall(template["key_phrases"], lambda phrase: stretch.contains(phrase))
         match = F.struct(
             template["label"].alias("label"),
             start.cast("long").alias("start"),
-            F.round(score, 9).alias("score"),
-            (number < len(BASE_TEMPLATES)).alias("is_base"),
+            score.alias("score"),
+            (number_of(vote) < len(BASE_TEMPLATES)).alias("is_base"),
         )
-        return F.when(has_keys & (F.round(score, 9) >= min_score), match)
+        return F.when(has_keys & (score >= min_score), match)
 
-    agreed = F.array_distinct(F.filter(votes, lambda vote, k: vote == F.get(votes, k + 1)))
+    # Two votes for a match are each within the slack of its start, so they lie close together.
+    close = F.filter(votes, lambda vote, k: F.get(votes, k + 1) - vote <= 2 * slack_of(vote))
+    nearby = F.transform(
+        close, lambda vote: F.sequence(vote - slack_of(vote), vote + slack_of(vote))
+    )
+    agreed = F.array_distinct(F.flatten(nearby))
     return (
         texts.withColumn("votes", F.sort_array(F.flatten(F.transform(words, votes_of))))
         # The explode keeps a later filter from splitting the text anew for each vote.

@@ -1,3 +1,6 @@
+import math
+import random
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -44,6 +47,67 @@ def test_notices_are_found_scored_and_verified(spark):
         assert (found[key].labels, found[key].score) == (labels, 1.0)
 
 
+def test_small_edits_and_other_versions_are_labelled(spark):
+    cases = [
+        (MIT_GRANT.replace("any person", "any natural person"), "mit"),
+        (MIT_GRANT.replace("obtaining a copy", "obtaining copy"), "mit"),
+        (MIT_GRANT.replace("hereby ", "").replace("software", "computer software"), "mit"),
+        ("Text is available under CC BY-SA 3.0.", "cc-by-sa"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "cc-by-nc-nd"),
+        ("Creative Commons Attribution-NoDerivs 2.5 Generic", "cc-by-nd"),
+        ("// SPDX-License-Identifier: AGPL-3.0", "agpl-3"),
+        ("# SPDX-License-Identifier: LGPL-2.1-only", "lgpl-2.1"),
+    ]
+    docs = as_documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+
+    found = sorted(licenses.scan_licenses(docs).collect())
+
+    assert [row.labels for row in found] == [label for _, label in cases]
+    assert all(0.7 <= row.score < 1 for row in found[:3])
+
+
+def test_labels_and_scores_agree_with_trying_every_template_everywhere(spark):
+    templates = licenses.BASE_TEMPLATES + licenses.NOTICE_TEMPLATES
+    spelled = [licenses._template_words(template.text) for template in templates]
+    rng, texts = random.Random(0), []
+    for _ in range(200):
+        words = sum(rng.choices(spelled, [len(own) ** 2 for own in spelled], k=2), [])
+        for _ in range(rng.randrange(7)):
+            place = rng.randrange(len(words) + 1)
+            words[place : place + rng.randrange(2)] = rng.choices(
+                rng.choice(spelled), k=rng.randrange(2)
+            )
+        texts.append(words)
+    holders, expected = Counter(word for words in texts for word in set(words)), []
+    for doc_id, words in enumerate(texts):
+        matches = []
+        for template, own in zip(templates, spelled):
+            slack = licenses._slack(template)
+            idfs = [math.log(1 + (len(texts) + 1) / (holders[word] + 1)) for word in own]
+            keys = [f" {' '.join(licenses._template_words(key))} " for key in template.key_phrases]
+            for start in range(-len(own) - slack, len(words) + slack):
+
+                def around(first, end, start=start, words=words):
+                    return words[max(start + first, 0) : max(start + end, 0)]
+
+                if all(key in f" {' '.join(around(-slack, len(own) + slack))} " for key in keys):
+                    shares = [
+                        max(
+                            word in around(k, k + 1),
+                            0.9 * (word in around(k - slack, k + slack + 1)),
+                        )
+                        for k, word in enumerate(own)
+                    ]
+                    score = sum(share * idf for share, idf in zip(shares, idfs)) / sum(idfs)
+                    matches += [(template.label, score)] * (score >= 0.7)
+        best = max((score for _, score in matches), default=0)
+        expected.append((doc_id, ",".join(sorted(dict(matches))), pytest.approx(best)))
+
+    found = licenses.scan_licenses(as_documents(spark, list(enumerate(map(" ".join, texts)))))
+
+    assert sorted(map(tuple, found.select("doc_id", "labels", "score").collect())) == expected
+
+
 @pytest.mark.parametrize("weights", [[0.1] * 10, [0.5, 0.2, 0.1, 0.1, 0.05, 0.05], [0.4, 0.6]])
 def test_every_match_has_two_of_the_indexed_words(weights):
     indexed = licenses._rare_offsets(weights, 0.7)
