@@ -114,11 +114,12 @@ class _Readings:
         self.text_ends = np.repeat(tokens.offsets[1:], tokens.sizes())
         # With these powers, a difference of two running sums hashes a window of any width.
         self.powers, self.inverse_powers = (
-            np.full(len(self.values), factor).cumprod() for factor in (MULTIPLIER, INVERSE_MULTIPLIER)
+            np.full(len(self.values), factor).cumprod()
+            for factor in (MULTIPLIER, INVERSE_MULTIPLIER)
         )
 
     def windows(self, widths: Sequence[int]) -> Iterator[tuple]:
-        """For each reading and width: that width, the windows' starts, ends and hashes, and the slots.
+        """By reading and width: that width, the windows' starts, ends and hashes, and the slots.
 
         A window has at least ``width`` tokens, and half as many literal ones. A template's windows
         are left out where they equal those of the reading before. Width 0 stands for the whole of
@@ -127,7 +128,8 @@ class _Readings:
         is_name = self.kinds == NAME
         is_amount = (self.kinds != LITERAL) & ~is_name
         nothing = np.zeros_like(is_name)
-        for is_slot, is_new in [(nothing, None), (is_amount, is_amount), (is_amount | is_name, is_name)]:
+        readings = [(nothing, None), (is_amount, is_amount), (is_amount | is_name, is_name)]
+        for is_slot, is_new in readings:
             terms = np.where(is_slot, self.kinds, self.values) * self.powers
             sums = np.concatenate([np.zeros(1, np.uint64), terms.cumsum()])
             literals_before = offsets_of(~is_slot)
@@ -249,8 +251,8 @@ def _targets(items: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
         {"row": pa.int64(), "target": pa.int64(), "ancestors": pa.list_(pa.int64())}
         | {"tier": pa.int64(), "windows": pa.list_(window_type)}
     )
-    holders = F.count_distinct("key")
-    tiers = items.groupBy("template").agg(F.floor(F.log(float(TIER_FACTOR), holders + 0.5)).alias("tier"))
+    tier = F.floor(F.log(float(TIER_FACTOR), F.count_distinct("key") + 0.5))
+    tiers = items.groupBy("template").agg(tier.alias("tier"))
     own_windows = F.struct("start", "width", "template", "is_verbatim", "fillers", "tier")
     needed = F.least(F.lit(min_tokens), F.ceil(F.col("n_tokens") * min_share - 1e-9))
     id_type = items.schema["key"].dataType["item_id"].dataType.simpleString()
@@ -274,14 +276,13 @@ def _targets(items: DataFrame, min_tokens: int, min_share: float) -> DataFrame:
 
 
 def _matching_windows(candidates: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each ``doc`` and ``item`` window with one template, for every ``key`` and ``target`` that meet.
+    """Each ``doc`` and ``item`` window of one template, for each ``key`` and ``target`` that meet.
 
     A document that has none of a target's rarest windows has the same matches with the target
     above it, so no leak is lost.
     """
-    item_windows = (
-        targets.select("target", "tier", F.explode("windows").alias("item"))
-        .select("target", "item", "item.template", (F.col("item.tier") == F.col("tier")).alias("is_rare"))
+    item_windows = targets.select("target", "tier", F.explode("windows").alias("item")).select(
+        "target", "item", "item.template", (F.col("item.tier") == F.col("tier")).alias("is_rare")
     )
     doc_windows = candidates.select("key", "template", F.struct("start", "fillers").alias("doc"))
     telling = doc_windows.join(item_windows.where(F.col("is_rare")), "template")
@@ -329,7 +330,7 @@ def find_leaks(
     ``n_verbatim`` those in windows of the same wording.
 
     A target is mostly one item. Where wording that many items share is enough for a leak, one row
-    stands for all ``n_items`` of them under their lowest ``item_id``, and is among the ``ancestors``
+    stands for all ``n_items`` of them under their lowest ``item_id``. It is among the ``ancestors``
     of the rows for those that the document has more of.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -364,7 +365,9 @@ def find_leaks(
         .join(targets.drop("windows", "tier"), "target")
         .where(F.col("n_matched") >= F.col("needed"))
         .withColumn("share", F.col("n_matched") / F.col("n_tokens"))
-        .select("key", "target", "ancestors", "item_id", "n_items", "n_matched", "n_verbatim", "share")
+        .select(
+            "key", "target", "ancestors", "item_id", "n_items", "n_matched", "n_verbatim", "share"
+        )
     )
 
 

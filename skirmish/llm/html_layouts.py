@@ -36,130 +36,145 @@ NEUTRAL_NAMES = "wrap container row col inner box page site layout block grid te
 INNER_FURNITURE = [Mark.ADVERT, Mark.RELATED, Mark.FORM, Mark.NOTICE, Mark.SIDEBAR, Mark.NAVIGATION]
 
 
+def element(opening: str, *parts: str) -> str:
+    """An element from what its start tag holds, such as "div class='row'", and its content."""
+    return f"<{opening}>{''.join(parts)}</{opening.split()[0]}>"
+
+
 class LayoutMaker:
     """Draws pages from ``texts``, which must not be empty, and knows each one's article."""
 
     def __init__(self, texts: list[str], seed: int):
-        self.words, self.rng = [word for text in texts for word in text.split()], random.Random(seed)
-        self.article, self.style = [], "semantic"
+        self.words = [word for text in texts for word in text.split()]
+        self.rng, self.article, self.style = random.Random(seed), [], "semantic"
 
     def chance(self, share: float) -> bool:
         return self.rng.random() < share
 
+    def pick(self, *options):
+        return self.rng.choice(options)
+
     def text(self, fewest: int, most: int, is_sentence: bool = False) -> str:
         start, count = self.rng.randrange(len(self.words)), self.rng.randint(fewest, most)
         words = [self.words[(start + k) % len(self.words)][:20] for k in range(count)]
         return " ".join(words).rstrip(".!?") + "." * is_sentence or "-"
 
     def sentences(self) -> str:
-        return self.text(*self.rng.choice([(1, 12), (10, 40), (10, 40), (30, 200)]), self.chance(0.75))
+        return self.text(*self.pick((1, 12), (10, 40), (10, 40), (30, 200)), self.chance(0.75))
 
     def stock_phrase(self, mark: Mark) -> str:
         phrase = self.rng.choice(STOCK_PHRASES[mark])
         return phrase.format(year=self.rng.randint(1995, 2030), name=self.text(1, 2))
 
-    @staticmethod
-    def element(opening: str, *parts: str) -> str:
-        return f"<{opening}>{''.join(parts)}</{opening.split()[0]}>"
-
     def named(self, word: str, tags: tuple[str, ...] = ("div", "div", "section")) -> str:
         neutral = self.rng.choice(NEUTRAL_NAMES)
-        name = self.rng.choice([word, word, f"{word}-{neutral}", f"{neutral} {word}"])
-        return f"{self.rng.choice(tags)} {self.rng.choice(['class', 'id'])}='{name}'"
+        name = self.pick(word, word, f"{word}-{neutral}", f"{neutral} {word}")
+        return f"{self.rng.choice(tags)} {self.pick('class', 'id')}='{name}'"
 
     def word_for(self, *marks: Mark) -> str:
         return self.rng.choice(MARK_WORDS[self.rng.choice(marks)].split())
 
     def links(self) -> str:
-        items = [f"<a href='/'>{escape(self.text(1, 3))}</a>" for _ in range(self.rng.randint(1, 7))]
+        items = [
+            f"<a href='/'>{escape(self.text(1, 3))}</a>" for _ in range(self.rng.randint(1, 7))
+        ]
         if self.chance(0.5):
-            return self.element("ul", *(self.element("li", item) for item in items))
+            return element("ul", *(element("li", item) for item in items))
         if self.chance(0.3):
-            return "".join(self.element(self.rng.choice(["p", "div"]), item) for item in items)
-        return self.rng.choice([" | ", " ", "<br>", " > "]).join(items)
+            return "".join(element(self.pick("p", "div"), item) for item in items)
+        return self.pick(" | ", " ", "<br>", " > ").join(items)
 
     def kept(self, opening: str, text: str, link_share: float = 0.15) -> str:
         """A block of the article, perhaps with a link or an inline advert in it."""
         words = text.split()
         start, end = sorted(self.rng.randint(0, len(words)) for _ in range(2))
-        before, middle, after = (" ".join(part) for part in (words[:start], words[start:end], words[end:]))
+        before, middle, after = map(" ".join, (words[:start], words[start:end], words[end:]))
         if self.chance(0.04) and before and words[start:]:
             rest = " ".join(words[start:])
             self.article += [before, rest]
-            aside = self.rng.choice([self.named(self.word_for(*INNER_FURNITURE[:2]), ("span",)), "button"])
-            inner = f"{escape(before)} {self.element(aside, escape(self.text(1, 8)))} {escape(rest)}"
-            return self.element(opening, inner)
+            aside = self.rng.choice(
+                [self.named(self.word_for(*INNER_FURNITURE[:2]), ("span",)), "button"]
+            )
+            inner = f"{escape(before)} {element(aside, escape(self.text(1, 8)))} {escape(rest)}"
+            return element(opening, inner)
         self.article.append(text)
         if self.chance(link_share):
-            return self.element(opening, f"{escape(before)} <a href='/'>{escape(middle)}</a> {escape(after)}")
-        return self.element(opening, escape(text))
+            link = element("a href='/'", escape(middle))
+            return element(opening, f"{escape(before)} {link} {escape(after)}")
+        return element(opening, escape(text))
 
     def article_part(self, paragraph: str, is_marked: bool) -> str:
         """A paragraph, or one of the other things that articles are made of."""
         several = range(self.rng.randint(1, 4))
         match self.rng.choice([*["paragraph"] * 9, "heading", "list", "quote", "table", "other"]):
             case "heading":
-                heading = self.kept(self.rng.choice(["h2", "h2", "h3", "h4"]), self.text(1, 8), 0.05)
+                heading = self.kept(self.pick("h2", "h2", "h3", "h4"), self.text(1, 8), 0.05)
                 return heading + self.kept(paragraph, self.sentences())
             case "list":
                 items = [self.kept("li", self.text(1, 14, self.chance(0.3))) for _ in several]
-                return self.element(self.rng.choice(["ul", "ol"]), *items)
+                return element(self.pick("ul", "ol"), *items)
             case "quote":
                 if self.chance(0.5):
                     return self.kept("blockquote", self.sentences())
-                return self.element("blockquote", self.kept("p", self.sentences()))
+                return element("blockquote", self.kept("p", self.sentences()))
             case "table":
-                rows = [[self.kept(cell, self.text(1, 4), 0) for _ in several] for cell in ("th", "td")]
-                rows = "".join(self.element("tr", *cells) for cells in rows)
-                return self.element("table", self.element("tbody", rows) if self.chance(0.5) else rows)
+                rows = [
+                    [self.kept(cell, self.text(1, 4), 0) for _ in several] for cell in ("th", "td")
+                ]
+                rows = "".join(element("tr", *cells) for cells in rows)
+                return element("table", element("tbody", rows) if self.chance(0.5) else rows)
             case "other":
-                outer, inner = self.rng.choice([("figure", "figcaption"), ("dl", "dd"), ("div", "pre")])
-                return self.element(outer, self.kept(inner, self.text(2, 25, self.chance(0.5))))
+                outer, inner = self.pick(("figure", "figcaption"), ("dl", "dd"), ("div", "pre"))
+                return element(outer, self.kept(inner, self.text(2, 25, self.chance(0.5))))
         if is_marked and self.chance(0.06):
             # Where markup shows the article, even a bare link or a word on cookies belongs to it.
-            text = self.rng.choice([self.text(1, 8), self.stock_phrase(self.rng.choice(list(STOCK_PHRASES)))])
+            text = self.pick(
+                self.text(1, 8), self.stock_phrase(self.rng.choice(list(STOCK_PHRASES)))
+            )
             self.article.append(text)
-            return self.element(paragraph, self.rng.choice(["<a href='/'>{}</a>", "{}"]).format(escape(text)))
+            return element(paragraph, self.pick("<a href='/'>{}</a>", "{}").format(escape(text)))
         return self.kept(paragraph, self.sentences())
 
     def furniture(self, mark: Mark, may_be_bare: bool = True) -> str:
         """One part of a page that is not the article."""
         is_bare = may_be_bare and self.chance(0.85 if self.style in ("bare", "table") else 0.1)
-        heading = self.element(self.rng.choice(["h2", "h3", "h4"]), escape(self.text(1, 3)))
+        heading = element(self.pick("h2", "h3", "h4"), escape(self.text(1, 3)))
         if is_bare and mark != Mark.COMMENT:
             if mark in STOCK_PHRASES:
                 inner = escape(self.stock_phrase(mark))
-                inner = self.element("p", inner) if self.chance(0.4) else inner
+                inner = element("p", inner) if self.chance(0.4) else inner
                 if inner.startswith("<p>") and self.chance(0.5):
                     return inner
                 inner += " " + self.links() if mark == Mark.FOOTER and self.chance(0.3) else ""
             elif mark == Mark.HEADER:
-                inner = self.element(self.rng.choice(["div", "h2", "b"]), escape(self.text(1, 4)))
+                inner = element(self.pick("div", "h2", "b"), escape(self.text(1, 4)))
             else:
                 inner = heading * (mark != Mark.NAVIGATION and self.chance(0.5)) + self.links()
-            return self.element("div", inner)
+            return element("div", inner)
 
         def paragraphs() -> str:
             texts = [escape(self.sentences()) for _ in range(self.rng.randint(1, 3))]
-            return "".join(self.element("p", text) for text in texts) if self.chance(0.8) else texts[0]
+            return "".join(element("p", text) for text in texts) if self.chance(0.8) else texts[0]
 
         if mark == Mark.COMMENT:
-            opening = self.rng.choice(["article", "div", "li", "div class='comment'", "div class='post'"])
-            replies = [self.element(opening, paragraphs()) for _ in range(self.rng.randint(1, 4))]
+            opening = self.pick("article", "div", "li", "div class='comment'", "div class='post'")
+            replies = [element(opening, paragraphs()) for _ in range(self.rng.randint(1, 4))]
             inner = heading * self.chance(0.6) + "".join(replies)
         elif mark == Mark.HEADER:
-            inner = self.element(self.rng.choice(["h1", "div"]), escape(self.text(1, 4))) + self.links()
+            inner = element(self.pick("h1", "div"), escape(self.text(1, 4))) + self.links()
         elif mark == Mark.FORM:
             inner = heading * self.chance(0.3) + paragraphs() * self.chance(0.4)
-            inner += self.element(self.rng.choice(["label", "button"]), escape(self.text(1, 3)))
+            inner += element(self.pick("label", "button"), escape(self.text(1, 3)))
         else:
-            teaser = self.element(self.rng.choice(["article", "div class='content'"]), heading, paragraphs())
-            inner = self.rng.choice([paragraphs(), paragraphs(), self.links(), heading + self.links(), teaser])
+            teaser = element(self.pick("article", "div class='content'"), heading, paragraphs())
+            inner = self.pick(
+                paragraphs(), paragraphs(), self.links(), heading + self.links(), teaser
+            )
         if mark in FURNITURE_TAGS and self.chance(0.8 if self.style == "semantic" else 0.15):
-            return self.element(self.rng.choice(FURNITURE_TAGS[mark]), inner)
+            return element(self.rng.choice(FURNITURE_TAGS[mark]), inner)
         if self.chance(0.05):
-            return self.element(self.rng.choice(["div class='hidden'", "div aria-hidden='true'"]), inner)
-        return self.element(self.named(self.word_for(mark)), inner)
+            return element(self.pick("div class='hidden'", "div aria-hidden='true'"), inner)
+        return element(self.named(self.word_for(mark)), inner)
 
     def some_furniture(self, shares: dict[Mark, float], may_be_bare: bool = True) -> str:
         chosen = [mark for mark, share in shares.items() if self.chance(share)]
@@ -169,62 +184,72 @@ class LayoutMaker:
         """The article with the furniture inside and right after it."""
         landmarks = {
             "semantic": ["article", "article", "main", "div role='main'"],
-            "named": [self.named(self.word_for(Mark.ARTICLE, Mark.ARTICLE, Mark.MAIN, Mark.CONTENT))],
+            "named": [
+                self.named(self.word_for(Mark.ARTICLE, Mark.ARTICLE, Mark.MAIN, Mark.CONTENT))
+            ],
         }
         opening = self.rng.choice(landmarks.get(self.style, ["div"]))
         is_marked, paragraph = opening != "div", self.rng.choice(["p"] * 6 + ["div"])
         title = ""
         if self.chance(0.75):
-            title = self.kept(self.rng.choice(["h1"] * 5 + ["h2"]), self.text(1, 12, self.chance(0.2)), 0.05)
+            title = self.kept(
+                self.rng.choice(["h1"] * 5 + ["h2"]), self.text(1, 12, self.chance(0.2)), 0.05
+            )
             if opening == "article" and self.chance(0.3):
                 standfirst = self.kept("p", self.text(2, 20)) if self.chance(0.4) else ""
-                title = self.element("header", title, standfirst)
+                title = element("header", title, standfirst)
         parts = []
-        for _ in range(self.rng.choice([1, 1, 1, 2, 2, 3, 4, 6, 12]) - (is_marked and self.chance(0.1))):
+        for _ in range(self.pick(1, 1, 1, 2, 2, 3, 4, 6, 12) - (is_marked and self.chance(0.1))):
             parts.append(self.article_part(paragraph, is_marked))
             if self.chance(0.12):
                 parts.append(self.furniture(self.rng.choice(INNER_FURNITURE), may_be_bare=False))
         if not is_marked:
-            parts.insert(self.rng.randint(0, len(parts)), self.kept(paragraph, self.text(20, 60, True)))
+            parts.insert(
+                self.rng.randint(0, len(parts)), self.kept(paragraph, self.text(20, 60, True))
+            )
         if len(parts) > 2 and self.chance(0.2):
-            cut, tag = self.rng.randrange(1, len(parts)), self.rng.choice(["section", "div"])
-            parts = [self.element(tag, *parts[:cut]), self.element(tag, *parts[cut:])]
+            cut, tag = self.rng.randrange(1, len(parts)), self.pick("section", "div")
+            parts = [element(tag, *parts[:cut]), element(tag, *parts[cut:])]
         body = "".join(parts)
         if self.chance(0.3):
             names = ["div class='entry-content'", "div class='post-body'"] * is_marked
-            body = self.element(self.rng.choice(["div", *names]), body)
+            body = element(self.pick("div", *names), body)
 
         closing = {Mark.RELATED: 0.2, Mark.FOOTER: 0.08, Mark.COMMENT: 0.3, Mark.FORM: 0.1}
         inside, after = (self.some_furniture(closing, False) * self.chance(p) for p in (0.4, 0.8))
         if self.style == "named" and title.startswith("<h1") and self.chance(0.25):
-            return self.element("div", title, self.element(opening, body, inside), after)
+            return element("div", title, element(opening, body, inside), after)
         if not is_marked and self.chance(0.4):
-            small_print = self.element(paragraph, escape(self.stock_phrase(Mark.FOOTER)))
+            small_print = element(paragraph, escape(self.stock_phrase(Mark.FOOTER)))
             return title + body + after + small_print * self.chance(0.4)
-        return self.element(opening, title, body, inside) + after
+        return element(opening, title, body, inside) + after
 
     def wrapped(self, inner: str) -> str:
         """Containers around the article, some with names that sound like furniture."""
-        for _ in range(self.rng.choice([0, 0, 1, 1, 2, 3])):
-            misleading = self.word_for(Mark.SIDEBAR, Mark.HEADER, Mark.NAVIGATION, Mark.ADVERT, Mark.FOOTER)
+        for _ in range(self.pick(0, 0, 1, 1, 2, 3)):
+            misleading = self.word_for(
+                Mark.SIDEBAR, Mark.HEADER, Mark.NAVIGATION, Mark.ADVERT, Mark.FOOTER
+            )
             openings = ["div", self.named(self.rng.choice(NEUTRAL_NAMES))]
             if self.style in ("semantic", "named"):
                 openings.append(self.named(self.word_for(Mark.MAIN, Mark.CONTENT)))
             if "<h1" in inner and self.chance(0.3):
-                openings = [self.named(misleading), f"div class='content-{misleading}-wrap'", "form"]
-            inner = self.element(self.rng.choice(openings), inner)
+                openings = [
+                    self.named(misleading), f"div class='content-{misleading}-wrap'", "form"
+                ]
+            inner = element(self.rng.choice(openings), inner)
         return inner
 
     def plain_page(self) -> str:
         """Nothing but paragraphs, perhaps with a landmark and one declared part before or after."""
-        self.style, most = "semantic", self.rng.choice([2, 10, 60, 300])
-        count = self.rng.choice([1, 1, 1, 2, 3, 30 if most < 60 else 5])
+        self.style, most = "semantic", self.pick(2, 10, 60, 300)
+        count = self.pick(1, 1, 1, 2, 3, 30 if most < 60 else 5)
         parts = [self.kept("p", self.text(1, most, self.chance(0.5)), 0) for _ in range(count)]
         body = "".join(parts)
         if count == 1 and self.chance(0.3):
             body = body.removeprefix("<p>").removesuffix("</p>")
         if self.chance(0.7):
-            body = self.element(self.rng.choice(["article", "article", "main", "div", "body"]), body)
+            body = element(self.pick("article", "article", "main", "div", "body"), body)
         before, after = ({mark: 0.3} for mark in (Mark.NAVIGATION, Mark.FOOTER))
         return self.some_furniture(before, False) + body + self.some_furniture(after, False)
 
@@ -235,7 +260,9 @@ class LayoutMaker:
         top = self.some_furniture(
             {Mark.NOTICE: 0.2, Mark.HEADER: 0.5, Mark.NAVIGATION: 0.7, Mark.ADVERT: 0.25}
         )
-        left, right = (self.some_furniture({Mark.SIDEBAR: 0.3, Mark.NAVIGATION: 0.15}) for _ in "lr")
+        left, right = (
+            self.some_furniture({Mark.SIDEBAR: 0.3, Mark.NAVIGATION: 0.15}) for _ in "lr"
+        )
         bottom = self.some_furniture({Mark.ADVERT: 0.15, Mark.FOOTER: 0.8, Mark.NOTICE: 0.1})
         if self.chance(0.03):
             parts = [Mark.NOTICE, Mark.NAVIGATION, Mark.ADVERT, Mark.FOOTER]
@@ -251,15 +278,15 @@ class LayoutMaker:
 
             def row(*cells: str) -> str:
                 bare = [cell.removeprefix("<div>") if self.chance(0.7) else cell for cell in cells]
-                return self.element("tr", *(self.element("td", cell) for cell in bare if cell))
+                return element("tr", *(element("td", cell) for cell in bare if cell))
 
-            body = self.element("table", row(top), row(left, column, right), row(bottom))
+            body = element("table", row(top), row(left, column, right), row(bottom))
         else:
             body = top + self.wrapped(left + self.wrapped(column) + right) + bottom
         # Text outside the article's landmark is furniture even if nothing else says so.
         if self.style == "semantic" and self.chance(0.3):
-            stray = self.element(self.rng.choice(["div", "p"]), escape(self.text(2, 30, self.chance(0.6))))
-            stray = self.element("div", stray) if self.chance(0.5) else stray
-            body = self.rng.choice([stray + body, body + stray])
+            stray = element(self.pick("div", "p"), escape(self.text(2, 30, self.chance(0.6))))
+            stray = element("div", stray) if self.chance(0.5) else stray
+            body = self.pick(stray + body, body + stray)
         body = self.wrapped(body) if self.chance(0.3) and self.style != "named" else body
-        return self.element("body", body) if self.chance(0.7) else body, set(self.article)
+        return element("body", body) if self.chance(0.7) else body, set(self.article)

@@ -1,9 +1,9 @@
 """A web page as a sequence of text leaves, each described by its place in the page's tree.
 
-A name says little by itself: 'sidebar' also stands in 'content-sidebar-wrap', and some sites put the
-whole page into a form. So a leaf is described by its nearest tags and landmarks in order of depth,
-and by what the elements around it hold compared with the rest of the page. Nothing here decides
-what belongs to the article; these are the inputs of the network that does.
+A name says little by itself: 'sidebar' also stands in 'content-sidebar-wrap', and some sites put
+the whole page into a form. So a leaf is described by its nearest tags and landmarks in order of
+depth, and by what the elements around it hold compared with the rest of the page. These are the
+inputs of the network that decides what belongs to the article.
 """
 
 import math
@@ -98,7 +98,7 @@ MARK_WORDS = {
 }
 CONTROL_TAGS = set(DECLARED_MARKS[Mark.CONTROL].split())
 HIDING_CLASSES = {"hidden", "hide", "d-none", "sr-only", "visually-hidden", "screen-reader-text"}
-# A class such as 'has-sidebar' or 'comments-open' tells a state or a topic, not what its element is.
+# A class such as 'has-sidebar' or 'comments-open' tells a state or a topic, not a kind of element.
 MODIFIER_CLASS = re.compile(
     r"(?<!\S)(?:(?:has|with|without|no|tag|category|author)[-_]\S*"
     r"|\S*[-_](?:open|closed|enabled|disabled|free)(?!\S))"
@@ -244,7 +244,7 @@ class Page(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def text_of(self, is_kept: np.ndarray) -> str:
-        """The kept leaves, with those of one block run together and an empty line between blocks."""
+        """The kept leaves: those of one block run together, and an empty line parts two blocks."""
         parts, last_block = [], None
         for leaf in np.flatnonzero(is_kept).tolist():
             text = self.texts[leaf]
@@ -333,7 +333,8 @@ class Outline:
                 doubt = max(doubt, DECLARED_DOUBT * (marks >> Mark.DECLARED & 1))
                 holder = self.zones[page.parents[holder]]
             if zone:
-                is_whole_page = self.chars[zone] > 0.8 * self.chars[0] and self.leaf_counts[zone] > 1
+                is_whole_page = self.chars[zone] > 0.8 * self.chars[0]
+                is_whole_page &= self.leaf_counts[zone] > 1
                 has_evidence = zone in titled or zone in landmarked
                 if not (has_evidence or is_whole_page and not doubt):
                     return -math.inf
@@ -348,7 +349,7 @@ class Outline:
         return ((k, owner) for k, owner in enumerate(self.page.owners) if zones[owner] == leader)
 
     def _best_marks(self) -> int:
-        """The most telling article landmarks that cover a third of the zone's text, or the title."""
+        """The most telling landmarks that cover a third of the zone's text, or its title."""
         amounts, titled = Counter(), 0
         for leaf, owner in self._leading_leaves():
             amounts[self.inner[owner]] += len(self.page.texts[leaf]) - self.page.link_chars[leaf]
@@ -389,10 +390,10 @@ class Outline:
         return one
 
     def describe(self) -> Iterator[tuple[tuple[int, ...], tuple[float, ...]]]:
-        """For each leaf, the bit sets of ``PATH_WIDTHS`` and ``MEASURE_COUNT`` shares from 0 to 1."""
+        """For each leaf, the bit sets of ``PATH_WIDTHS`` and ``MEASURE_COUNT`` shares up to 1."""
         page, marks = self.page, self.marks
         parents, tags, blocks = page.parents, page.tags, page.blocks
-        # For each element: its nearest landmark, the marks beyond that, and where it meets the core.
+        # By element: its nearest landmark, the marks beyond that, and where it meets the core.
         nearest, beyond, meetings = (array("i", [0]) for _ in range(3))
         spine, element = {0}, self.core
         while element:

@@ -247,7 +247,9 @@ def train_block_labeller(
     def lay_out(rows: pa.Table) -> pa.Table:
         task = rows["task"][0].as_py()
         parsed = [Page(html) for html in sorted(rows["html"].drop_null().to_pylist())]
-        maker = LayoutMaker([FILLER, *(text for page in parsed for text in page.texts)], seed + task)
+        maker = LayoutMaker(
+            [FILLER, *(text for page in parsed for text in page.texts)], seed + task
+        )
         htmls, articles = zip(*[maker.page() for _ in range(math.ceil(layouts / LAYOUT_TASKS))])
         return pa.table(_examples([Page(html) for html in htmls], articles, maker.rng))
 

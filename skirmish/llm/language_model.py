@@ -357,6 +357,7 @@ def score_documents(
 
     A null or empty text is just the end token. Null ids and repeated rows pass as they are, and
     other columns are ignored. A model trained on no rows knows no token and scores everything 0.
+    An empty table gives no rows.
     """
     order, shift = model.order, model.shift
     unigram_mass = model.n_tokens + UNIGRAM_PRIOR * (model.n_types + 1)

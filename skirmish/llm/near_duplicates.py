@@ -6,11 +6,11 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set S
 1. Exact copies collapse into one text, which gets a MinHash signature.
 2. Each run splits the texts again and again on signature tokens that the path so far selects. A
    bucket is final once it is small, or so alike that splitting would no longer thin it out.
-3. A large dense bucket is a *cloud*. The texts close to its consensus form a *core*: any two of them
-   are provably similar enough, so their links are counted without looking at a pair.
-4. The texts of a cloud with much wording of their own, such as pages of one template, are its *rim*:
-   what the cloud shares provably cannot link two of them. They are split once more, on their rare
-   shingles, which leaves small buckets and loses no link.
+3. A large dense bucket is a *cloud*. The texts close to its consensus form a *core*: any two of
+   them are provably similar enough, so their links are counted without looking at a pair.
+4. The texts of a cloud with much wording of their own, such as pages of one template, are its
+   *rim*: what the cloud shares provably cannot link two of them. They are split once more, on their
+   rare shingles, which leaves small buckets and loses no link.
 5. Other texts that share a final bucket are compared on their real shingle sets, in tiles of
    bounded size. Any two texts belong to one tile only, so a link counts once however many runs
    find it, and a tile reports a row per text, never a row per pair.
@@ -183,7 +183,8 @@ def _final_buckets(
         crowded = members.where(F.col("count") > small_bucket)
         if crowded.isEmpty():
             break
-        density = crowded.join(signatures, "text_id").groupBy("bucket").agg(is_dense.alias("is_dense"))
+        signed = crowded.join(signatures, "text_id")
+        density = signed.groupBy("bucket").agg(is_dense.alias("is_dense"))
         # A checkpoint would keep Spark's size estimate, whose digits multiply with every join.
         crowded.join(density.hint("rebalance"), "bucket").write.parquet(f"{work_dir}/{split}")
         crowded = spark.read.parquet(f"{work_dir}/{split}")
@@ -271,16 +272,16 @@ def _zones(measured: DataFrame, threshold: float, rare_limit: int) -> DataFrame:
     """Each cloud text's ``zone``, and for the rim the rare shingles that it is split ``on``.
 
     Two linked texts of s1 and s2 shingles share t (s1 + s2) / (1 + t) of them. If c1 and c2 are
-    common ones, that leaves d1 + d2 rare ones to be shared, where d = t s / (1 + t) - c / 2. The rim
-    is the texts with a positive d. So a rim text may set aside its floor(d) commonest rare shingles,
-    and still meets each of its partners on one of the rest.
+    common ones, that leaves d1 + d2 rare ones to be shared, where d = t s / (1 + t) - c / 2. The
+    rim is the texts with a positive d. So a rim text may set aside its floor(d) commonest rare
+    shingles, and still meets each of its partners on one of the rest.
     """
     listed = measured.select("text_id", F.explode("own").alias("shingle"))
     weight = F.when(F.col("text_id").isNull(), rare_limit + 1).otherwise(1)
-    holders = listed.groupBy("shingle").agg(F.sum(weight).alias("holders")).where(F.col("holders") > 1)
+    holders = listed.groupBy("shingle").agg(F.sum(weight).alias("holders"))
     is_rare = F.col("holders") <= rare_limit
     shared = (
-        listed.join(holders.hint("rebalance"), "shingle")
+        listed.join(holders.where(F.col("holders") > 1).hint("rebalance"), "shingle")
         .where(F.col("text_id").isNotNull())
         .groupBy("text_id")
         .agg(
@@ -292,15 +293,12 @@ def _zones(measured: DataFrame, threshold: float, rare_limit: int) -> DataFrame:
     deficit = threshold * F.col("size") / (1 + threshold) - common / 2 - 1e-6
     kept_count = F.greatest(F.size("rare") - F.floor(deficit), F.lit(0)).cast("int")
     zone = F.when(F.col("in_core"), CORE).when(deficit > 0, RIM).otherwise(MIDDLE)
+    rarest = F.slice(F.sort_array("rare")["shingle"], 1, kept_count)
     return (
         measured.where(F.col("text_id").isNotNull())
         .select("text_id", "in_core", "size", F.size("own").alias("n_own"))
         .join(shared, "text_id", "left")
-        .select(
-            "text_id",
-            zone.alias("zone"),
-            F.when(zone == RIM, F.slice(F.sort_array("rare")["shingle"], 1, kept_count)).alias("on"),
-        )
+        .select("text_id", zone.alias("zone"), F.when(zone == RIM, rarest).alias("on"))
     )
 
 
@@ -376,8 +374,9 @@ def _plan_comparisons(
 
     # A cloud includes the small groups that would otherwise be compared with all of it.
     cloudy = buckets.join(large_groups, "text_id", "left_semi").select("bucket").distinct()
-    in_cloud = buckets.join(cloudy.hint("rebalance"), "bucket", "left_semi").select("text_id").distinct()
-    clouds = _with_texts(members.join(in_cloud, "text_id").checkpoint(), docs).checkpoint()
+    in_cloud = buckets.join(cloudy.hint("rebalance"), "bucket", "left_semi")
+    clouds = members.join(in_cloud.select("text_id").distinct(), "text_id").checkpoint()
+    clouds = _with_texts(clouds, docs).checkpoint()
     rare_limit = min(small_bucket, block_texts // 8)
     measured = _measure_clouds(clouds, threshold, width, rare_limit).checkpoint()
     zones = _zones(measured, threshold, rare_limit).checkpoint()
@@ -394,7 +393,7 @@ def _plan_comparisons(
 
 
 def _tiles(seats: DataFrame, docs: DataFrame) -> DataFrame:
-    """A row for each text and ``tile`` that it goes to. A tile is two blocks, or one with itself."""
+    """A row for each text and ``tile`` that it goes to: two blocks, or one with itself."""
     other_block = F.xxhash64("other.group", "other_part")
     return (
         _with_texts(seats, docs)

@@ -234,6 +234,7 @@ def judge_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5)
     three-word windows that it repeats. It is kept if it passes them and scores ``min_score`` or
     more. Null and empty texts have no words and fail; long texts are read whole. Each row is judged
     on its own, repeated or not. Other columns pass through unless they bear a result's name.
+    An empty table gives no rows.
     """
     counts = [StructField(name, LongType()) for name in BASE_STATISTICS]
 

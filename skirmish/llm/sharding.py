@@ -94,7 +94,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
     A shard holds at most ``max_bytes`` of UTF-8 text, unless it is one longer document, which is
     never cut. Repeated rows share an address, so no bit can part them; if they exceed the limit
     they fill overflow shards 'b0110-0', 'b0110-1' and so on. Null and empty texts weigh nothing,
-    ids may be null, and other columns pass through unless one is called ``shard``.
+    ids may be null, and other columns pass through unless one is called ``shard``. An empty table
+    gives no rows and no shards.
     """
     directory = shard_directory(docs, max_bytes)
     overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_docs") > 1)

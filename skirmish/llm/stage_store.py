@@ -49,7 +49,9 @@ class StageStore:
             raise FileNotFoundError(f"No result of the stage '{stage}' is stored in {self.folder}")
         return self.spark.read.parquet(f"{self.folder}/{stage}/{fingerprint}")
 
-    def result(self, stage: str, inputs: Sequence[str], compute: Callable[[], DataFrame]) -> DataFrame:
+    def result(
+        self, stage: str, inputs: Sequence[str], compute: Callable[[], DataFrame]
+    ) -> DataFrame:
         """The stored result for the fingerprints ``inputs``, which ``compute`` gives if need be."""
         spark, fingerprint = self.spark, value_fingerprint(list(inputs))
         path = f"{self.folder}/{stage}/{fingerprint}"

@@ -287,7 +287,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, shard_words: int = 200_000
     Each row comes back with ``n_words``, ``n_removed`` and ``removed_spans``, the cut word ranges
     from 0 with their ends excluded. A text with nothing to cut, null or empty included, is
     unchanged. Repeated rows are copies of each other, and ids may be null or repeat. Other columns
-    pass through unless they bear a result's name.
+    pass through unless they bear a result's name. An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.drop("n_words", "n_removed", "removed_spans").select(

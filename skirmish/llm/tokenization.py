@@ -169,7 +169,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row of ``doc_id`` and ``ids`` per input row, without begin or end ids.
 
     Null and empty texts have no ids, and long texts are encoded whole. Null ids and repeated rows
-    pass as they are. Other columns are ignored.
+    pass as they are. Other columns are ignored, and an empty table gives no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,9 +82,9 @@ GRAMMAR_WORDS = {
     S.AT: "at some my our",
     S.ARTICLE: "a an the this that these those what un une ein eine una",
     S.QUANTIFIER: "all both each every one of last single rest piece bunch",
-    S.ADVERB: "absolute absolutely actually also always big biggest bloody complete completely damn "
-    "definitely fucking literally little personally real really so still such too total totally "
-    "truly utter utterly very",
+    S.ADVERB: "absolute absolutely actually also always big biggest bloody complete completely "
+    "damn definitely fucking literally little personally real really so still such too total "
+    "totally truly utter utterly very",
     S.NEGATION: "not n't never nobody neither nor hardly cannot dont nothing pas jamais nicht nie "
     "nunca",
     S.NO: "no kein keine",
@@ -103,7 +103,7 @@ MENTION_WEIGHT, PATTERN_WEIGHT, THREAT_WEIGHT, INTENSIFIED = 0.3, 1.5, 4.0, 1.5
 DENIED, REPORTED = 0.01, 0.02
 
 # A transducer maps its state, a symbol and what those before it found there to its next state, a
-# find and a weight. Its first state is 0, and it is back there after each sentence. Weights multiply.
+# find and a weight. It starts in state 0 and is back there after each sentence. Weights multiply.
 Transducer = Callable[[Hashable, Symbol, Find], tuple[Hashable, Find, float]]
 
 

@@ -41,7 +41,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # Intercept, weight of the evidence and weight of the text's length, before any labels are seen.
 PRIOR_COEFFICIENTS = np.array([-4.0, 22.0, -0.5])
 # A match needs one of these in its sentence.
-CUES = [Symbol.EPITHET, Symbol.SLIGHT, Symbol.VIOLENCE, Symbol.ROUGHNESS, Symbol.DAMAGE, Symbol.DEATH]
+CUES = [
+    Symbol.EPITHET, Symbol.SLIGHT, Symbol.VIOLENCE, Symbol.ROUGHNESS, Symbol.DAMAGE, Symbol.DEATH
+]
 
 
 class ToxicityModel(NamedTuple):
@@ -79,12 +81,14 @@ def matched_clauses(text: Column, lexicon: dict[str, float]) -> Column:
     """Run the grammar over a whole text: its ``n_clauses`` with a match, and what they weigh.
 
     ``heaviest`` is the greatest weight of one match or of the patterns in one clause. Every match
-    but the heaviest adds 1 - exp(-weight) to ``evidence``, so a word by itself gives none. A mention
-    weighs in proportion to its word's strength. ``worst_clause`` has the heaviest clause's words.
+    but the heaviest adds 1 - exp(-weight) to ``evidence``, so a word by itself gives none. A
+    mention weighs as its word's strength says. ``worst_clause`` has the heaviest clause's words.
     """
     next_states, arc_finds, arc_weights = compose(*TRANSDUCERS)
 
-    @F.arrow_udf("n_tokens long, n_clauses long, evidence double, heaviest double, worst_clause string")
+    @F.arrow_udf(
+        "n_tokens long, n_clauses long, evidence double, heaviest double, worst_clause string"
+    )
     def run_grammar(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_batches(batches):
             plain = pc.replace_substring(pc.utf8_lower(texts.fill_null("")), "’", "'")
@@ -146,7 +150,9 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     toxic_count, row_count = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     base_rate = (toxic_count + 1) / (row_count + 2)
     word, words = F.col("word"), F.col("words")
-    texts = sample.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){WORD}"), 0))
+    texts = sample.withColumn(
+        "words", F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){WORD}"), 0)
+    )
     stems = [
         F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*")))
         for length in STEM_LENGTHS

@@ -57,9 +57,8 @@ def _prefix(digest: Column) -> Column:
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """A URL's host, with A to Z in lower case, and its path. Both are empty without a '://'."""
-    host, path = (
-        F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2)
-    )
+    given = F.coalesce(url, F.lit(""))
+    host, path = (F.regexp_extract(given, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     return _ascii_lower(host), path
 
 
@@ -209,5 +208,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = No
     if rules_path:
         lines = spark.read.text(rules_path)
     else:
-        lines = spark.range(1, numPartitions=1).select(F.explode(F.lit(DEFAULT_RULES)).alias("value"))
+        lines = spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(DEFAULT_RULES)).alias("value")
+        )
     return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), parse_rules(lines))

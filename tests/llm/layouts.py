@@ -34,10 +34,12 @@ WRAPPED = [
     f"<body style='display:none'><div id='nav-wrapper'><main>{ARTICLE}</main></div></body>",
 ]
 WITH_FURNITURE_INSIDE = [
-    f"<article>{ARTICLE}<p hidden>{REMARK}</p><div style='color:red; DISPLAY: none'><p>{REMARK}</div>",
+    f"<article>{ARTICLE}<p hidden>{REMARK}</p>"
+    f"<div style='color:red; DISPLAY: none'><p>{REMARK}</div>",
     f"<article>{ARTICLE}<p class='sr-only'>{REMARK}</p><input hidden></article>",
     f"<article><h1>{TITLE}</h1><p>{FIRST} <span class='advert'>Buy <b>boats</b> now</span></p>"
-    f"<p>{SECOND.replace(' spring,', ' <span class=ad>Cheap tram passes</span> spring,')}</p></article>",
+    f"<p>{SECOND.replace(' spring,', ' <span class=ad>Cheap tram passes</span> spring,')}</p>"
+    "</article>",
     f"<article>{ARTICLE}<div id='disqus_thread'>{THREAD}</div></article>",
     f"<main><article><header><h1>{TITLE}</h1></header><div class='entry-content'>{BODY}"
     f"<div class='sharedaddy share'>{BAR}</div></div><footer>{REMARK}</footer></article>"
@@ -50,11 +52,13 @@ WITH_FURNITURE_INSIDE = [
     f"<section><p>{SECOND}</section></article><div><p>{REMARK}</p></div>",
 ]
 WITHOUT_LANDMARKS = [
-    f"<table><tr><td>{BAR}</td></tr><tr><td>{ARTICLE}</td></tr><tr><td>{SMALL_PRINT}</td></tr></table>",
+    f"<table><tr><td>{BAR}</td></tr><tr><td>{ARTICLE}</td></tr>"
+    f"<tr><td>{SMALL_PRINT}</td></tr></table>",
     f"<table><tr><td colspan=2><b>Harbour Times</b><tr><td>{BAR.replace('|', '<br>')}<td>{ARTICLE}"
     "<tr><td colspan=2>&copy; 1999 Harbour Times</table>",
     f"<div>{BAR}</div><div>{ARTICLE}</div><div>{SMALL_PRINT}</div>",
-    f"<div><div>{LINKS}</div><div><h2>{TITLE}</h2><div>{FIRST}</div><div>{SECOND}</div></div></div>",
+    f"<div><div>{LINKS}</div><div><h2>{TITLE}</h2>"
+    f"<div>{FIRST}</div><div>{SECOND}</div></div></div>",
     f"<body><center>{BAR}</center><hr>{ARTICLE}<hr><p>{SMALL_PRINT}</p></body>",
     f"<div class='a1'><div class='b2'>{LINKS}</div><div class='c3'>{ARTICLE}</div>"
     f"<div class='d4'><h3>More news</h3>{LINKS}</div></div><div class='e5'>Harbour Times Ltd</div>",

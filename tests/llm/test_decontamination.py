@@ -72,13 +72,18 @@ def test_rows_are_dropped_by_their_own_text(spark):
 
 
 def test_slot_heavy_unspaced_title_case_and_short_items(spark):
-    sums = "{0} has {2} {4} and {1} has {3} {4}. {5} takes 2 {4} from {0} and 1 {4} from {1}. How many {4} has {5}?"
+    sums = (
+        "{0} has {2} {4} and {1} has {3} {4}. {5} takes 2 {4} from {0} and 1 {4} from {1}. "
+        "How many {4} has {5}?"
+    )
     trains = (
         "A train leaves the station at noon and travels north at 60 miles per hour while another "
         "train leaves an hour later on the same track. When do the two trains meet?"
     )
     chinese = "小明有{}个苹果，他给了小红两个，又买了一些，请问他现在还剩下多少个苹果？"
-    items = [sums.format("Tom", "Ann", 5, 3, "kg", "Bob"), trains, chinese.format(5), "Why me?", "?!"]
+    items = [
+        sums.format("Tom", "Ann", 5, 3, "kg", "Bob"), trains, chinese.format(5), "Why me?", "?!"
+    ]
     cases = [
         ("So " + sums.format("Mia", "Leo", 70, 12, "liters", "Zoe"), "0"),
         (sums.format("Mia", "Mia", 70, 12, "liters", "Mia"), ""),
@@ -119,32 +124,38 @@ def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
     matches, flags = matched_rows(spark, questions, texts)
 
     assert {row.key.doc_id for row in matches} == {300}
-    assert [(row.doc_id, row.item_ids, row.share) for row in flags if row.contaminated] == [(300, "6", 1)]
+    leaks = [(row.doc_id, row.item_ids, row.share) for row in flags if row.contaminated]
+    assert leaks == [(300, "6", 1)]
 
 
 def test_two_stock_phrases_give_rows_in_proportion_to_the_documents(spark):
     def own_words(number, count):
-        return [f"w{word}".translate(str.maketrans("0123456789", "abcdefghij")) for word in range(number * 50, number * 50 + count)]
+        letters = str.maketrans("0123456789", "abcdefghij")
+        return [f"w{50 * number + place}".translate(letters) for place in range(count)]
 
     first = "read the following passage and answer the question below".split()
     second = "give your final answer on a line of its own".split()
     questions = [text_of(first, own_words(k, 15 + k % 9), second) for k in range(2000)]
-    texts = [text_of(first, prose(k, 30), second) if k % 3 == 0 else text_of(prose(k, 30)) for k in range(900)]
+    texts = [
+        text_of(first, prose(k, 30), second) if k % 3 == 0 else text_of(prose(k, 30))
+        for k in range(900)
+    ]
     texts += [text_of(first, ["only"]), questions[77], text_of(first, own_words(5, 4))]
 
     matches, flags = matched_rows(spark, questions, texts)
 
     assert len(matches) < 6 * 300
     leaks = {row.doc_id: (row.n_items, row.item_ids) for row in flags if row.contaminated}
-    assert leaks == dict.fromkeys(range(0, 900, 3), (2000, "0")) | {901: (2000, "0,77"), 902: (1, "5")}
+    with_both = dict.fromkeys(range(0, 900, 3), (2000, "0"))
+    assert leaks == with_both | {901: (2000, "0,77"), 902: (1, "5")}
 
 
 def covered_tokens(item, text, window):
     """What the windows of all three readings cover of an item, by trying every alignment."""
 
     def kind(word, slot_kinds):
-        found = "number" if word.isdigit() else "unit" if word in ("kg", "m") else "name" if word.istitle() else None
-        return found if found in slot_kinds else None
+        tests = {"number": word.isdigit(), "unit": word in ("kg", "m"), "name": word.istitle()}
+        return next((name for name in slot_kinds if tests[name]), None)
 
     width, covered = min(window, len(item)), set()
     for shift in range(-len(item), len(text)):
@@ -159,11 +170,13 @@ def covered_tokens(item, text, window):
                 places = range(start, next(literal_ends, start))
                 pairs = [(item[k], text[k + shift]) for k in places]
                 if all(
-                    kind(a, slot_kinds) == kind(b, slot_kinds) and (kind(a, slot_kinds) or a.lower() == b.lower())
+                    (kind(a, slot_kinds) or a.lower()) == (kind(b, slot_kinds) or b.lower())
                     for a, b in pairs
                 ):
                     (matched if slot_kinds else same).update(places)
-                    swaps |= {pair for pair in pairs if kind(pair[0], slot_kinds) in ("unit", "name")}
+                    swaps |= {
+                        pair for pair in pairs if kind(pair[0], slot_kinds) in ("unit", "name")
+                    }
         is_consistent = len(swaps) == len(dict(swaps)) == len({new for _, new in swaps})
         covered |= same | matched if is_consistent else same
     return len(covered)
@@ -173,11 +186,17 @@ def test_leaks_with_slots_agree_with_trying_every_alignment(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "TIER_FACTOR", 1000)
     rng = random.Random(3)
     classes = [["Tom", "Ann", "Bob"], ["1", "25", "7"], ["kg", "m"], ["ab"], ["cd"], ["ef"], ["gh"]]
-    items = [[rng.choice(rng.choice(classes)) for _ in range(rng.randint(4, 22))] for _ in range(25)]
+    items = [
+        [rng.choice(rng.choice(classes)) for _ in range(rng.randint(4, 22))] for _ in range(25)
+    ]
     texts = []
     for item in rng.choices(items, k=70):
-        renaming = {old: new for words in classes for old, new in zip(words, rng.sample(words, len(words)))}
-        copy = [renaming[word] if rng.random() < 0.93 else rng.choice(sum(classes, [])) for word in item]
+        renaming = {
+            old: new for words in classes for old, new in zip(words, rng.sample(words, len(words)))
+        }
+        copy = [
+            renaming[word] if rng.random() < 0.93 else rng.choice(sum(classes, [])) for word in item
+        ]
         texts.append(rng.choice(items)[:5] + copy[rng.randrange(3) :])
     expected = [
         (doc_id, item_id, covered)
@@ -186,7 +205,9 @@ def test_leaks_with_slots_agree_with_trying_every_alignment(spark, monkeypatch):
         if (covered := covered_tokens(item, text, 6)) >= min(9, 0.7 * len(item))
     ]
     docs = as_documents(spark, list(enumerate(map(text_of, texts))))
-    benchmark = spark.createDataFrame(list(enumerate(map(text_of, items))), "item_id long, text string")
+    benchmark = spark.createDataFrame(
+        list(enumerate(map(text_of, items))), "item_id long, text string"
+    )
 
     leaks = decontamination.find_leaks(docs, benchmark, 6, 9, 0.7)
 

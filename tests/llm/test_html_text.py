@@ -40,7 +40,10 @@ def weights(sample_pages):
         ("</div>a<div>b<div>c</div>d</span></div>e<hr>f", ["a", "b", "c", "d", "e", "f"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
         ("<p title='>'>1 < 2<![odd]></p>", ["1 < 2"]),
-        ("<p>The <acronym>NATO</acronym> <math><mi>x</mi></math><my-tag>y</my-tag>", ["The NATO xy"]),
+        (
+            "<p>The <acronym>NATO</acronym> <math><mi>x</mi></math><my-tag>y</my-tag>",
+            ["The NATO xy"],
+        ),
         ("<p>a<span hidden>b<i>c</i></span>d<p style='display : none'>e<p>f", ["ad", "f"]),
         ("<p>a <span class='ad'>b</span> c<button>d</button> <label>e</label>", ["a b cd e"]),
         ("<p><b>a<p>b</b>c<noscript><p>d</noscript>e<svg><title>f</svg>g", ["a", "bceg"]),

@@ -44,12 +44,17 @@ def test_each_stage_takes_effect_and_a_second_run_reuses_them(spark, tmp_path, m
     }
     assert all(row.n_chars == len(row.text) for row in stored[3].collect())
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, pytest.fail) for n, _ in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(n, pytest.fail) for n, _ in corpus_pipeline.STAGES]
+    )
     assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").count() == 22
 
 
-def test_a_changed_input_recomputes_the_stages_that_it_reaches(spark, tmp_path_factory, monkeypatch):
-    out, names, computed = str(tmp_path_factory.mktemp("out")), list(dict(corpus_pipeline.STAGES)), []
+def test_a_changed_input_recomputes_the_stages_that_it_reaches(
+    spark, tmp_path_factory, monkeypatch
+):
+    out = str(tmp_path_factory.mktemp("out"))
+    names, computed = list(dict(corpus_pipeline.STAGES)), []
 
     def recording(name):
         def stage(spark, docs, sf_dir):

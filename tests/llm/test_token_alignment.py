@@ -61,7 +61,9 @@ def test_token_bytes(pair):
 
 
 def test_the_report_agrees_with_a_plain_alignment(spark, corpus_dir, plain_groups, spread_out):
-    docs = [(row["doc_id"], plain_groups(row["text"])) for row in read_table(corpus_dir, "documents")]
+    docs = [
+        (row["doc_id"], plain_groups(row["text"])) for row in read_table(corpus_dir, "documents")
+    ]
     counts = Counter((a[-1], b[-1]) for _, groups in docs for a, b in groups)
     highest = Counter()
     for (_, b_id), count in counts.items():

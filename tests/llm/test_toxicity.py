@@ -113,7 +113,9 @@ def test_the_composed_machine_equals_its_parts_in_turn():
 
 def test_the_scoring_pass_equals_a_plain_reading_of_every_word(spark, spread_out):
     lexicon = toxicity.SEED_LEXICON | {"grobnik": 0.5}
-    classes = {word: kind for kind, words in toxic_grammar.GRAMMAR_WORDS.items() for word in words.split()}
+    classes = {
+        word: kind for kind, words in toxic_grammar.GRAMMAR_WORDS.items() for word in words.split()
+    }
     abusive = {"idiot": "idiot", "stupid": "stupid", "pigs": "pig", "grobniks": "grobnik"}
     choices = [words.split()[0] for words in toxic_grammar.GRAMMAR_WORDS.values()]
     choices += [*abusive, *abusive, "you", "you", "are", "i will", "idiom", "table", ".", "?"]

@@ -15,7 +15,9 @@ PAGE_SCHEMA = "page_id long, url string"
 
 
 def rules_of(spark, lines):
-    return url_filters.parse_rules(spark.createDataFrame([(line,) for line in lines], "value string"))
+    return url_filters.parse_rules(
+        spark.createDataFrame([(line,) for line in lines], "value string")
+    )
 
 
 def test_the_verdicts_agree_with_sql_without_python(spark, medium_dir, capsys):
@@ -34,7 +36,14 @@ def test_odd_addresses(spark):
         (None, "", "", None, "allow", None),
         ("", "", "", None, "allow", None),
         ("example.net/de/", "", "", None, "allow", None),
-        ("HTTP://Www.Example.NET/en/A?q=/de/", "www.example.net", "/en/A", "example.net/en/", "allow", None),
+        (
+            "HTTP://Www.Example.NET/en/A?q=/de/",
+            "www.example.net",
+            "/en/A",
+            "example.net/en/",
+            "allow",
+            None,
+        ),
         ("http://example.net/EN/#/en/", "example.net", "/EN/", "net/", "block", None),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block", None),
         ("http://planet/x://a.net/", "planet", "/x://a.net/", None, "allow", None),
@@ -42,13 +51,22 @@ def test_odd_addresses(spark):
         ("http://a.net?x", "a.net", "", None, "block", "net/"),
         ("http://me@a.net.:80/", "me@a.net.:80", "/", None, "block", "net/"),
         ("http://a.net@a.org/", "a.net@a.org", "/", None, "allow", None),
-        ("x://example.com/a/..//%64e/.", "example.com", "/a/..//%64e/.", None, "block", "example.com/de/"),
+        (
+            "x://example.com/a/..//%64e/.",
+            "example.com",
+            "/a/..//%64e/.",
+            None,
+            "block",
+            "example.com/de/",
+        ),
         ("http://example.com/%zz/de/", "example.com", "/%zz/de/", None, "allow", None),
         (f"http://{long_host}{long_path}", long_host, long_path, "net/", "block", None),
     ]
     cases += cases[-3:]
     pages = spark.createDataFrame([(None, case[0]) for case in cases], PAGE_SCHEMA)
-    pages = pages.withColumns({name: F.lit("extra") for name in ("host", "verdict", "winner", "row")})
+    pages = pages.withColumns(
+        {name: F.lit("extra") for name in ("host", "verdict", "winner", "row")}
+    )
     rules = rules_of(spark, url_filters.DEFAULT_RULES)
 
     judged = url_filters.judge_urls(pages, rules).collect()
@@ -59,7 +77,9 @@ def test_odd_addresses(spark):
 
 
 @pytest.mark.parametrize(("prefix_bytes", "broadcast_bytes"), [(4, 1 << 20), (1, 0)])
-def test_rules_agree_with_trying_each(spark, spread_out, monkeypatch, prefix_bytes, broadcast_bytes):
+def test_rules_agree_with_trying_each(
+    spark, spread_out, monkeypatch, prefix_bytes, broadcast_bytes
+):
     # With one byte, most hits of a prefix are false and only the digest tells.
     monkeypatch.setattr(url_filters, "PREFIX_BYTES", prefix_bytes)
     monkeypatch.setattr(url_filters, "MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -84,7 +104,9 @@ def test_rules_agree_with_trying_each(spark, spread_out, monkeypatch, prefix_byt
 
     judged = url_filters.judge_urls(
         spark.createDataFrame(pages, PAGE_SCHEMA),
-        spark.createDataFrame([*rules, (None, None, None)], "host string, path string, verdict string"),
+        spark.createDataFrame(
+            [*rules, (None, None, None)], "host string, path string, verdict string"
+        ),
         default="block",
     )
 
@@ -92,7 +114,9 @@ def test_rules_agree_with_trying_each(spark, spread_out, monkeypatch, prefix_byt
 
 
 def test_rule_files(spark):
-    lines = ["# ads", None, " ", "*.ads.test", "allow\tads.test/about  # harmless", "block .b.test/"]
+    lines = [
+        "# ads", None, " ", "*.ads.test", "allow\tads.test/about  # harmless", "block .b.test/"
+    ]
 
     assert sorted(rules_of(spark, lines).collect()) == [
         ("ads.test", "", "block"),
