@@ -74,8 +74,8 @@ class TypeChart:
     @cached_property
     def _codes(self) -> tuple[DataFrame, int]:
         """A large chart's types with their codes, and the number of them."""
-        names = self._table.select(F.explode(F.array("attack_type", "defend_type")).alias("charted"))
-        numbered, count = number_rows(names.distinct(), "charted")
+        name = F.explode(F.array("attack_type", "defend_type")).alias("charted")
+        numbered, count = number_rows(self._table.select(name).distinct(), "charted")
         return numbered.select("charted", (F.col("position") + 1).cast("int").alias("code")), count
 
     @cached_property
@@ -93,7 +93,8 @@ class TypeChart:
         """The matrix, by attacking and defending code."""
         if self._is_small:
             codes = {name: code for code, name in enumerate(self._embedded_types, start=1)}
-            count, entries = len(codes), [(codes[a], codes[d], m) for a, d, m in self._first_entries]
+            entries = [(codes[a], codes[d], multiplier) for a, d, multiplier in self._first_entries]
+            count = len(codes)
         elif (count := self._codes[1]) <= self.MAX_MATRIX_TYPES:
             entries = self._coded_table.collect()
         else:
@@ -243,7 +244,8 @@ def damage(
     is_physical: Column,
 ) -> Column:
     """The expected damage of one move: at least 1, and null without power or against no defence."""
-    defence, effect = defence_against(defender, is_physical), chart.effectiveness(move_type, defender)
+    defence = defence_against(defender, is_physical)
+    effect = chart.effectiveness(move_type, defender)
     return damage_against(attacker, defence, effect, power, move_type, is_physical)
 
 

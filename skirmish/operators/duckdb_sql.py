@@ -288,7 +288,8 @@ opponents AS (
 candidates AS (
     SELECT creature_id AS own_id, slug, upper(move_type[1]) || move_type[2:] AS move_type,
            move_power, damage_class = 'physical' AS is_physical
-    FROM (SELECT creature_id, unnest(allowed_moves) AS slug FROM roster JOIN allow_lists USING (species))
+    FROM (SELECT creature_id, unnest(allowed_moves) AS slug
+          FROM roster JOIN allow_lists USING (species))
     JOIN catalog USING (slug)
     WHERE catalog.is_found AND move_power > 0 AND damage_class IN ('physical', 'special')
 ),
@@ -303,7 +304,8 @@ choices AS (
            first(slug ORDER BY score DESC, slug) FILTER (is_listed) AS current_move,
            max(score) FILTER (is_listed) AS current_damage
     FROM scores LEFT JOIN (
-        SELECT DISTINCT creature_id AS own_id, slug, true AS is_listed FROM tokens WHERE NOT is_filler
+        SELECT DISTINCT creature_id AS own_id, slug, true AS is_listed
+        FROM tokens WHERE NOT is_filler
     ) USING (own_id, slug)
     GROUP BY own_id
 )

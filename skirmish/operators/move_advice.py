@@ -104,7 +104,9 @@ def best_learnable_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(attacking_moves(move_catalog(cache, move_responses)).hint("rebalance"), "slug")
         .withColumn("is_physical", F.col("damage_class") == "physical")
         .groupBy("league_id", own, "move_type", "is_physical", "move_power")
-        .agg(F.min(slug).alias("slug"), F.min(F.when(F.col("is_listed"), slug)).alias("listed_slug"))
+        .agg(
+            F.min(slug).alias("slug"), F.min(F.when(F.col("is_listed"), slug)).alias("listed_slug")
+        )
     )
 
     def best_by(name: str) -> Column:

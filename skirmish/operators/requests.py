@@ -190,7 +190,9 @@ def best_move_duels(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.collect_list(F.struct("move_type", "damage_class", "power")).alias("arsenal"))
     )
     # In a duel the chart counts only for moves of the defender's own two types.
-    exposures = {f"{slot}_exposure": chart.look_up(F.col(slot), F.col("type1")) for slot in TYPE_SLOTS}
+    exposures = {
+        f"{slot}_exposure": chart.look_up(F.col(slot), F.col("type1")) for slot in TYPE_SLOTS
+    }
     armed = species.withColumns(exposures).join(arsenals, "species", "left")
 
     matches = requests.select("request_id", "p1_species", "p2_species").distinct()
