@@ -16,6 +16,7 @@ bytes, so the vocabularies bound the number of distinct pairs, and their counts
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -33,12 +34,12 @@ from skirmish.sources.storage import new_run_folder
 DEFAULT_BYTE_BPE, DEFAULT_PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # No token joins a space to a byte before it, unless that byte may end white space or the mark.
-BLANK_ENDS = sorted(
-    {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-    | {character.encode()[-1] for character in (SPACE_MARK, "\N{MONGOLIAN VOWEL SEPARATOR}")}
-)
-REMEMBERED_BYTES = 32 << 20
-WORDS_PER_CALL = 4096
+BLANK_ENDS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()} | {
+    character.encode()[-1] for character in (SPACE_MARK, "\N{MONGOLIAN VOWEL SEPARATOR}")
+}
+REMEMBERED_BYTES = 16 << 20
+LINK_BYTES_PER_BATCH = 8 << 20
+WORDS_PER_CALL, WORDS_PER_CHUNK = 8192, 64
 # A link is stored as one number, with A's id above these bits and B's id in them.
 ID_BITS = 32
 # What follows an id in the notation of groups: within a side, after A, after B, and at the end.
@@ -54,10 +55,12 @@ class TokenizerPair(NamedTuple):
     b_bytes: pa.Array
 
 
-def read_tokenizers(byte_bpe_path: str | None = None, model_path: str | None = None) -> TokenizerPair:
+def read_tokenizers(
+    byte_bpe_path: str | None = None, model_path: str | None = None
+) -> TokenizerPair:
     """Read both files, by default from the folder that ``TOKENIZER_DIR`` names.
 
-    Vocabularies with a token that runs from one word into the next are refused.
+    An A that normalises its input is refused, as is a token that runs from one word into the next.
     """
     byte_bpe = Path(byte_bpe_path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_BYTE_BPE}")
     model = Path(model_path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_PIECE_MODEL}").read_bytes()
@@ -66,7 +69,10 @@ def read_tokenizers(byte_bpe_path: str | None = None, model_path: str | None = N
     # Byte-level entries write a visible byte as itself, and the others as code points from 256 on.
     unseen = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     to_bytes = dict(enumerate(unseen, start=256))
-    entries = json.loads(description)["model"]["vocab"]
+    settings = json.loads(description)
+    if settings.get("normalizer"):
+        raise ValueError(f"{byte_bpe} normalises its input, so its tokens have no byte offsets")
+    entries = settings["model"]["vocab"]
     a_bytes = [b""] * (max(entries.values()) + 1)
     for entry, token_id in entries.items():
         a_bytes[token_id] = entry.translate(to_bytes).encode("latin-1")
@@ -92,7 +98,7 @@ def _spaced_words(texts: pa.Array) -> pa.ListArray:
 
     spaces = np.flatnonzero(data == 32)
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[spaces[~np.isin(data[spaces - 1], BLANK_ENDS)]] = True
+    is_cut[spaces[~np.isin(data[spaces - 1], list(BLANK_ENDS))]] = True
     # A text's last space stays with the word before it, since B would encode nothing for it alone.
     is_cut[bounds - 1] = False
     is_cut[bounds] = True
@@ -119,34 +125,46 @@ class _Aligner:
         self.byte_bpe = Tokenizer.from_str(pair.byte_bpe)
         self.byte_bpe.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_proto=pair.piece_model)
-        self.known = self.encode_words(pa.array([], pa.binary()))
+        self.a_sizes = pc.binary_length(pair.a_bytes).to_numpy()
+        self.known, self.places = self.encode_words([]), {}
         id_count = max(len(pair.a_bytes), len(pair.b_bytes))
         self.notation = pa.array([f"{k}{mark}" for k in range(id_count) for mark in SEPARATORS])
 
-    def encode_words(self, words: pa.Array) -> pa.RecordBatch:
+    def encode_a(self, texts: list[str]) -> pa.ListArray:
+        """Encode words in chunks, which is faster, joining them only where a text could be cut."""
+        spelled = [text.encode() for text in texts]
+        blanks = {k + 1 for k, word in enumerate(spelled) if word[-1] in BLANK_ENDS}
+        cuts = sorted({*range(0, len(texts), WORDS_PER_CHUNK), *blanks, len(texts)})
+        chunks = ["".join(texts[start:end]) for start, end in pairwise(cuts)]
+        encodings = self.byte_bpe.encode_batch_fast(chunks, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        word_ends = offsets_of(list(map(len, spelled)))
+        return pa.ListArray.from_arrays(offsets_of(self.a_sizes[ids]).searchsorted(word_ends), ids)
+
+    def encode_words(self, words: list[bytes]) -> pa.RecordBatch:
         """Each word's ids on both sides, and whether both give the word's bytes back."""
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
-        encodings = self.byte_bpe.encode_batch_fast(texts, add_special_tokens=False)
-        a = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        texts = [word.decode(errors="replace") for word in words]
+        spelled = pa.array(words, pa.binary())
+        a = self.encode_a(texts)
         b = pa.array(self.pieces.encode([text[1:] for text in texts], num_threads=1), a.type)
         a_joined, b_joined = (
             pc.binary_join(pa.ListArray.from_arrays(ids.offsets, table.take(ids.values)), b"")
             for ids, table in [(a, self.pair.a_bytes), (b, self.pair.b_bytes)]
         )
-        is_faithful = pc.and_(pc.equal(a_joined, words), pc.equal(b_joined, words))
-        return pa.record_batch({"word": words, "a": a, "b": b, "is_faithful": is_faithful})
+        is_faithful = pc.and_(pc.equal(a_joined, spelled), pc.equal(b_joined, spelled))
+        return pa.record_batch({"a": a, "b": b, "is_faithful": is_faithful})
 
     def look_up(self, words: pa.Array) -> pa.RecordBatch:
         if self.known.nbytes > REMEMBERED_BYTES:
-            self.known = self.known[:0]
-        places = pc.index_in(words, self.known["word"])
-        new = words.filter(places.is_null()).dictionary_encode()
-        new_places = pc.add(new.indices, pa.scalar(len(self.known), pa.int32()))
-        calls = range(0, len(new.dictionary), WORDS_PER_CALL)
-        added = [self.encode_words(new.dictionary[k : k + WORDS_PER_CALL]) for k in calls]
+            self.known, self.places = self.known[:0], {}
+        coded, seen = words.dictionary_encode(), self.places
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.array([seen.setdefault(word, len(seen)) for word in distinct], int)
+        new = distinct[places >= len(self.known)].tolist()
+        calls = range(0, len(new), WORDS_PER_CALL)
+        added = [self.encode_words(new[first : first + WORDS_PER_CALL]) for first in calls]
         self.known = pa.concat_batches([self.known, *added])
-        places = pc.replace_with_mask(places, places.is_null(), new_places)
-        return self.known.drop_columns("word").take(places)
+        return self.known.take(places[coded.indices.to_numpy()])
 
     def align(self, texts: pa.Array) -> dict[str, pa.Array]:
         words = _spaced_words(texts)
@@ -210,6 +228,9 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         for batch in small_batches(batches):
             aligner = aligner or _Aligner(shared.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], **aligner.align(batch["text"])})
+        # The worker lives on for later stages, which need the room.
+        del aligner
+        pa.default_memory_pool().release_unused()
 
     id_field = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     return docs.select("doc_id", "text").mapInArrow(
@@ -218,7 +239,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
 
 def parse_groups(groups: Column) -> Column:
-    """The ``groups`` of ``align_tokens`` as an array of structs with the id arrays ``a`` and ``b``."""
+    """The ``groups`` of ``align_tokens`` as an array of structs of the id arrays ``a``, ``b``."""
 
     def sides(group: Column) -> Column:
         a, b = (F.split(F.split(group, r"\|")[side], ",").cast("array<int>") for side in (0, 1))
@@ -235,7 +256,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count_partially(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = pa.table({"link": np.zeros(0, np.int64), "count": np.zeros(0, np.int64)})
-        for batch in batches:
+        for batch in small_batches(batches, LINK_BYTES_PER_BATCH):
             links = pa.table({"link": pc.list_flatten(batch["links"])})
             counts = links.group_by("link", use_threads=False).aggregate([([], "count_all")])
             both = pa.concat_tables([totals, counts.rename_columns({"count_all": "count"})])
@@ -268,7 +289,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("n_links long, n_best long, count_sum long")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in small_batches(batches, 8 << 20):
+        for lists in small_batches(batches, LINK_BYTES_PER_BATCH):
             places = pc.index_in(pc.list_flatten(lists), shared.value["link"].combine_chunks())
             bounds = offsets_of(pc.list_value_length(lists).to_numpy())
             sums = [
@@ -286,7 +307,7 @@ def alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens line up, and how usual its links are in the whole corpus."""
     aligned = align_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), read_tokenizers())
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    # The links are read twice, to count and to score them, and are far cheaper to read than to make.
+    # The links are needed twice, to count and to score them, and are cheaper to read than to make.
     path = new_run_folder(spark, "token_links")
     digested = aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links")
     digested.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
