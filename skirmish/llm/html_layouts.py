@@ -26,12 +26,18 @@ STOCK_PHRASES = {
         "Copyright © {year} {name}",
         "(c) {year} {name} | Privacy policy | Terms of use",
         "Powered by {name}",
+        "All rights reserved.",
         "All rights reserved. Contact the webmaster.",
     ],
     Mark.NOTICE: ["We use cookies to improve your experience.", "This site uses cookies. Accept"],
     Mark.ADVERT: ["Advertisement", "Sponsored", "Sponsored links"],
     Mark.FORM: ["Subscribe to our newsletter", "Login or register", "Sign up for our newsletter."],
 }
+# The words that give those away. Drawn texts are without them, so that they mean what they say.
+FURNITURE_WORDS = """
+    © (c) copyright rights reserved privacy powered webmaster cookies advertisement sponsored
+    subscribe newsletter login register impressum
+""".split()
 NEUTRAL_NAMES = "wrap container row col inner box page site layout block grid text".split()
 INNER_FURNITURE = [Mark.ADVERT, Mark.RELATED, Mark.FORM, Mark.NOTICE, Mark.SIDEBAR, Mark.NAVIGATION]
 
@@ -45,7 +51,8 @@ class LayoutMaker:
     """Draws pages from ``texts``, which must not be empty, and knows each one's article."""
 
     def __init__(self, texts: list[str], seed: int):
-        self.words = [word for text in texts for word in text.split()]
+        words = (word for text in texts for word in text.split())
+        self.words = [word for word in words if word.lower().strip(".,") not in FURNITURE_WORDS]
         self.rng, self.article, self.style = random.Random(seed), [], "semantic"
 
     def chance(self, share: float) -> bool:
@@ -150,6 +157,9 @@ class LayoutMaker:
                 inner = element(self.pick("div", "h2", "b"), escape(self.text(1, 4)))
             else:
                 inner = heading * (mark != Mark.NAVIGATION and self.chance(0.5)) + self.links()
+                if mark == Mark.SIDEBAR and self.chance(0.5):
+                    blurb = element("p", escape(self.text(4, 20, True)))
+                    inner = heading + blurb + self.links() * self.chance(0.7)
             return element("div", inner)
 
         def paragraphs() -> str:
@@ -180,6 +190,14 @@ class LayoutMaker:
         chosen = [mark for mark, share in shares.items() if self.chance(share)]
         return "".join(self.furniture(mark, may_be_bare) for mark in chosen)
 
+    def teasers(self) -> list[str]:
+        """Other articles in brief, which nothing but their place marks as furniture."""
+        parts = [element("h2", escape(self.text(1, 3)))] * self.chance(0.6)
+        for _ in range(self.rng.randint(1, 4)):
+            heading = element("h3", element(self.pick("a href='/'", "b"), escape(self.text(2, 9))))
+            parts.append(element("article", heading, element("p", escape(self.text(3, 30, True)))))
+        return parts
+
     def main_column(self) -> str:
         """The article with the furniture inside and right after it."""
         landmarks = {
@@ -203,6 +221,9 @@ class LayoutMaker:
             parts.append(self.article_part(paragraph, is_marked))
             if self.chance(0.12):
                 parts.append(self.furniture(self.rng.choice(INNER_FURNITURE), may_be_bare=False))
+        if is_marked and self.chance(0.25):
+            # A closing line on rights is part of the article if the markup puts it there.
+            parts.append(self.kept(paragraph, self.stock_phrase(Mark.FOOTER), 0))
         if not is_marked:
             parts.insert(
                 self.rng.randint(0, len(parts)), self.kept(paragraph, self.text(20, 60, True))
@@ -217,11 +238,13 @@ class LayoutMaker:
 
         closing = {Mark.RELATED: 0.2, Mark.FOOTER: 0.08, Mark.COMMENT: 0.3, Mark.FORM: 0.1}
         inside, after = (self.some_furniture(closing, False) * self.chance(p) for p in (0.4, 0.8))
+        if opening == "article" and "<h1" in title and self.chance(0.3):
+            after += element(self.pick("section", "div"), *self.teasers())
         if self.style == "named" and title.startswith("<h1") and self.chance(0.25):
             return element("div", title, element(opening, body, inside), after)
         if not is_marked and self.chance(0.4):
             small_print = element(paragraph, escape(self.stock_phrase(Mark.FOOTER)))
-            return title + body + after + small_print * self.chance(0.4)
+            return title + body + after + small_print * self.chance(0.7)
         return element(opening, title, body, inside) + after
 
     def wrapped(self, inner: str) -> str:

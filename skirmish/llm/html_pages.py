@@ -97,6 +97,10 @@ MARK_WORDS = {
     Mark.COMMENT: "comment comments commentlist replies reply respond responses disqus discussion",
 }
 CONTROL_TAGS = set(DECLARED_MARKS[Mark.CONTROL].split())
+# The id of a heading or section is often made from its title, so it names a landmark only if it
+# has no other words than those above and these.
+LAYOUT_WORDS = "area bar block box container list section site top bottom wrap wrapper".split()
+KNOWN_WORDS = {*LAYOUT_WORDS, *" ".join(MARK_WORDS.values()).split()}
 HIDING_CLASSES = {"hidden", "hide", "d-none", "sr-only", "visually-hidden", "screen-reader-text"}
 # A class such as 'has-sidebar' or 'comments-open' tells a state or a topic, not a kind of element.
 MODIFIER_CLASS = re.compile(
@@ -122,18 +126,23 @@ NAMED_DOUBT, DECLARED_DOUBT, TITLE_CREDIT, LANDMARK_CREDIT = 2.0, 4.0, 2.0, 2.0
 TAG_CODES = {tag: code for code, tag in enumerate(BLOCK_TAGS, start=1)}
 # The width of each depth-aware part of a leaf's path: three tags, three landmarks and the zone.
 PATH_WIDTHS = [len(TAG_CODES) + 1] * 3 + [len(Mark)] * 4
-MEASURE_COUNT = 24
+MEASURE_COUNT = 25
+
+
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
 
 
 @lru_cache(4096)
-def _marks_of(tag: str, role: str, names: str) -> int:
+def _marks_of(tag: str, role: str, classes: str, anchor: str) -> int:
     """The landmarks that an element's tag, role, class and id give it."""
+    is_titled = (tag in PROSE_TAGS or tag == "section") and not _words_of(anchor) <= KNOWN_WORDS
+    names = classes if is_titled else f"{classes} {anchor}"
     roles = {tag, *role.lower().split()}
     declared = [mark for mark, tags in DECLARED_MARKS.items() if roles.intersection(tags.split())]
     if bits(*declared) & FURNITURE_MARKS & ~bits(Mark.FORM):
         declared.append(Mark.DECLARED)
-    telling = MODIFIER_CLASS.sub("", f"{names} {tag}" if "-" in tag else names)
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", telling)}
+    words = _words_of(MODIFIER_CLASS.sub("", f"{names} {tag}" if "-" in tag else names))
     named = [mark for mark, members in MARK_WORDS.items() if words.intersection(members.split())]
     if HIDING_CLASSES.intersection(names.lower().split()):
         named.append(Mark.HIDDEN)
@@ -204,7 +213,7 @@ class Page(HTMLParser):
             is_hidden |= given.get("hidden", "until-found") != "until-found"
             is_hidden |= "style" in given and HIDING_STYLE.search(given["style"]) is not None
             role = f"{given.get('role', '')} {given.get('itemprop', '')}"
-            marks = _marks_of(tag, role, f"{given.get('class', '')} {given.get('id', '')}")
+            marks = _marks_of(tag, role, given.get("class", ""), given.get("id", ""))
             if given.get("aria-hidden") == "true":
                 marks |= bits(Mark.HIDDEN)
         if not is_block and "-" not in tag:
@@ -265,28 +274,15 @@ class Outline:
     """
 
     def __init__(self, page: Page):
-        self.page, parents = page, page.parents
-        self.zones, self.marks = array("i", [0]), array("i", page.marks)
-        # The article landmarks around each element: all of them, and those within its zone.
-        self.around, self.inner = array("i", [0]), array("i", [0])
-        for element in range(1, len(parents)):
-            parent, marks = parents[element], self.marks[element]
-            around = self.around[parent] | marks & ARTICLE_MARKS
-            # The header of an article is part of it.
-            is_headed = around & bits(Mark.ARTICLE_TAG, Mark.ARTICLE) or (
-                marks & bits(Mark.DECLARED) and page.tags[parent] == TAG_CODES["main"]
-            )
-            if is_headed and marks & FURNITURE_MARKS == bits(Mark.HEADER):
-                marks = self.marks[element] = marks & ARTICLE_MARKS
-            self.zones.append(element if marks & FURNITURE_MARKS else self.zones[parent])
-            self.around.append(around)
-            own = marks & ARTICLE_MARKS
-            self.inner.append(own if marks & FURNITURE_MARKS else own | self.inner[parent])
-
+        self.page, self.marks, parents = page, array("i", page.marks), page.parents
         self.chars = self._totals(map(len, page.texts))
         self.linked = self._totals(page.link_chars)
         self.leaf_counts = self._totals(1 for _ in page.texts)
+        self._find_zones()
         self.leader = wrapper = self._leading_zone()
+        if body := self._misnamed_body():
+            self.marks[body] &= ~FURNITURE_MARKS
+            self._find_zones()
         # The names of the elements around the leading zone tell of the page's layout.
         while wrapper:
             self.marks[wrapper] &= ~FURNITURE_MARKS
@@ -298,10 +294,45 @@ class Outline:
         self.best_marks = self._best_marks()
         self.title_leaf = self._title_leaf()
         self.core = self._core()
+        self.main_article = self._main_article()
         self.frame = self.core
         if self.title_leaf is not None:
             self.frame = self._common_ancestor(self.core, page.owners[self.title_leaf])
 
+    def _find_zones(self) -> None:
+        """Give each element its zone, the article landmarks around it, and those in its zone."""
+        page = self.page
+        self.zones, self.around, self.inner = (array("i", [0]) for _ in range(3))
+        for element in range(1, len(page.parents)):
+            parent, marks = page.parents[element], self.marks[element]
+            own = marks & ARTICLE_MARKS
+            around = self.around[parent] | own
+            # The header of an article is part of it.
+            is_headed = around & bits(Mark.ARTICLE_TAG, Mark.ARTICLE) or (
+                marks & bits(Mark.DECLARED) and page.tags[parent] == TAG_CODES["main"]
+            )
+            if is_headed and marks & FURNITURE_MARKS == bits(Mark.HEADER):
+                marks = self.marks[element] = own
+            self.zones.append(element if marks & FURNITURE_MARKS else self.zones[parent])
+            self.around.append(around)
+            self.inner.append(own if marks & FURNITURE_MARKS else own | self.inner[parent])
+
+    def _misnamed_body(self) -> int | None:
+        """If the leading zone has only headings, the fullest zone of prose within its landmarks."""
+        page, headings = self.page, {TAG_CODES[tag] for tag in HEADINGS}
+        if any(page.tags[owner] not in headings for _, owner in self._leading_leaves()):
+            return None
+        named = [
+            zone
+            for zone in set(self.zones) - {self.leader, 0}
+            if self.zones[page.parents[zone]] == self.leader
+            and self.inner[page.parents[zone]]
+            and self.leaf_counts[zone] > 1
+            and self.linked[zone] < self.chars[zone] / 4
+            and not self.marks[zone] & bits(Mark.DECLARED, Mark.COMMENT, Mark.HIDDEN, Mark.FORM)
+        ]
+        return max(named, key=self.chars.__getitem__, default=None)
+
     def _totals(self, amounts) -> array:
         """Add up one amount per leaf over each element and all that it holds."""
         parents = self.page.parents
@@ -384,6 +415,15 @@ class Outline:
                 core = element
         return core
 
+    def _main_article(self) -> int:
+        """The outermost article element around the title, or else around the core; 0 if none is."""
+        element = self.core if self.title_leaf is None else self.page.owners[self.title_leaf]
+        found = 0
+        while element:
+            found = element if self.marks[element] & bits(Mark.ARTICLE_TAG) else found
+            element = self.page.parents[element]
+        return found
+
     def _common_ancestor(self, one: int, other: int) -> int:
         while one != other:
             one, other = min(one, other), self.page.parents[max(one, other)]
@@ -395,7 +435,7 @@ class Outline:
         parents, tags, blocks = page.parents, page.tags, page.blocks
         # By element: its nearest landmark, the marks beyond that, and where it meets the core.
         nearest, beyond, meetings = (array("i", [0]) for _ in range(3))
-        spine, element = {0}, self.core
+        spine, element, in_main = {0}, self.core, array("B", [not self.main_article])
         while element:
             spine.add(element)
             element = parents[element]
@@ -403,6 +443,7 @@ class Outline:
             parent = parents[element]
             nearest.append(element if marks[element] else nearest[parent])
             beyond.append(beyond[parent] | marks[nearest[parent]] * bool(marks[element]))
+            in_main.append(in_main[parent] or element == self.main_article)
             meetings.append(element if element in spine else meetings[parent])
 
         all_free, title = max(self.free[0], 1), self.title_leaf
@@ -420,7 +461,7 @@ class Outline:
             )
             # The siblings of a list item or cell tell more than those of a paragraph do.
             group = owner if parent in spine else parent
-            is_marked = bool(self.inner[owner] & self.best_marks)
+            is_marked = bool(self.inner[owner] & self.best_marks and in_main[owner])
             yield path, (
                 zone == self.leader,
                 zone != self.leader,
@@ -428,6 +469,7 @@ class Outline:
                 is_marked and zone == self.leader,
                 bool(self.best_marks) and not is_marked,
                 not self.best_marks,
+                not in_main[owner],
                 meeting == self.core,
                 meeting >= self.frame,
                 meeting < self.frame,

@@ -22,14 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from skirmish.llm.corpus import offsets_of, ranges, small_batches, split_words, string_hashes
-from skirmish.llm.html_layouts import LayoutMaker
+from skirmish.llm.html_layouts import FURNITURE_WORDS, LayoutMaker
 from skirmish.llm.html_pages import MEASURE_COUNT, PATH_WIDTHS, Outline, Page
 
-# Words that furniture is fond of share the first bucket, and all others are hashed into the rest.
-FURNITURE_WORDS = """
-    © (c) copyright rights reserved privacy powered webmaster cookies advertisement sponsored
-    subscribe newsletter login register impressum
-""".split()
+# The ``FURNITURE_WORDS`` share the first bucket, and all others are hashed into the rest.
 WORD_BUCKETS = 32
 FEATURE_COUNT = sum(PATH_WIDTHS) + WORD_BUCKETS + MEASURE_COUNT
 STATE_SIZE = 24
@@ -234,7 +230,7 @@ def train_block_labeller(
     labelled: DataFrame | None = None,
     max_pages: int = 512,
     layouts: int = 4096,
-    epochs: int = 8,
+    epochs: int = 10,
     seed: int = 0,
 ) -> Weights:
     """Fit the network to about ``layouts`` pages that are made of ``max_pages`` pages' words.

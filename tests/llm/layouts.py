@@ -63,3 +63,45 @@ WITHOUT_LANDMARKS = [
     f"<div class='a1'><div class='b2'>{LINKS}</div><div class='c3'>{ARTICLE}</div>"
     f"<div class='d4'><h3>More news</h3>{LINKS}</div></div><div class='e5'>Harbour Times Ltd</div>",
 ]
+LIKE_REAL_SITES = [
+    # A blog theme with a title bar, post navigation and a reply form.
+    f"<div id='page' class='site'><a class='skip-link screen-reader-text' href='#c'>Skip</a>"
+    f"<header id='masthead'><h1 class='site-title'><a href='/'>Harbour Times</a></h1></header>"
+    f"<div id='primary' class='content-area'><main id='main' class='site-main'>"
+    f"<article id='post-7' class='post-7 post type-post hentry category-social tag-menu'>"
+    f"<header class='entry-header'><h1 class='entry-title'>{TITLE}</h1></header>"
+    f"<div class='entry-content'>{BODY}</div></article><nav class='post-navigation'>{BAR}</nav>"
+    f"<div id='respond'><h3>Leave a Reply</h3><form><textarea>Hi</textarea></form></div></main>"
+    f"</div><div id='secondary' class='widget-area'><p>{REMARK}</div></div>",
+    # A wiki, whose paragraphs are full of links and whose headings have edit links.
+    f"<div id='mw-navigation'>{LINKS}</div><div id='content' role='main'><h1>{TITLE}</h1>"
+    f"<div id='bodyContent'><div id='toc'>{LINKS}</div>"
+    f"<p>{' '.join(f'<a href=/w>{word}</a>' if len(word) > 5 else word for word in FIRST.split())}"
+    f"<p>{SECOND}</div></div><div id='footer'>{SMALL_PRINT}</div>",
+    # A news site with the title outside the body and teasers that are articles too.
+    f"<main><div class='hero'><h1>{TITLE}</h1></div><div class='grid'><article>{BODY}</article>"
+    f"<aside>{f'<article><h2>Ferry</h2><p>{REMARK}</article>' * 5}</aside></div></main>",
+    f"<main><article>{ARTICLE}</article><section><h2>More stories</h2>"
+    f"{'<article><h3><a href=/1>Ferry fares to rise</a></h3><p>Fares go up.</p></article>' * 3}"
+    "</section></main>",
+    # A body that is cut into several containers of one class, with adverts between them.
+    f"<h1>{TITLE}</h1><div class='story-text'><p>{FIRST}</div><div id='div-gpt-ad-1'>{REMARK}</div>"
+    f"<div class='story-text'><p>{SECOND}</div><div class='cc-window cookieBanner'>{REMARK}</div>",
+    # A manual with its table of contents first.
+    f"<div class='wy-nav-side'>{LINKS * 20}</div><section class='wy-nav-content-wrap'>"
+    f"<div class='document' itemprop='articleBody'>{ARTICLE}</div><footer>{SMALL_PRINT}</footer>",
+    # Comments as nested articles, and a thread far longer than the article.
+    f"<article>{ARTICLE}<section><h2 class='comments-title'>3 comments</h2>"
+    f"{f'<article class=comment><p>{REMARK}</article>' * 40}</section></article>",
+    f"<div>{ARTICLE}</div><div class='user-comments'><h1>Comments</h1>{THREAD * 5}</div>",
+    # Words of furniture in names that mean something else.
+    f"<article><h1 class='article-header'>{TITLE}</h1><p class='lead'>{FIRST}</p>"
+    f"<p id='social-impact'>{SECOND}</p></article>",
+    f"<article><h1 id='cookie-recipes'>{TITLE}</h1><section id='legal-background'>{BODY}</section>",
+    f"<div class='ad-layout'><div class='main-content'>{ARTICLE}</div></div>"
+    f"<div class='modal'><h1>Subscribe</h1><p>{REMARK}</p></div>",
+    f"<main><h1>{TITLE}</h1><div class='text-block share-selection'>{BODY}</div></main>",
+    f"<div class='container'><div class='row'><div class='col-md-8'>{ARTICLE}</div>"
+    f"<div class='col-md-4'><h4>About us</h4><p>{REMARK}</p>{LINKS}</div></div></div>",
+    f"<div><p>{REMARK}</p></div><article>{ARTICLE}</article><div class='end'>Harbour Road 1</div>",
+]

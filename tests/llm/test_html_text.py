@@ -143,7 +143,9 @@ def test_layouts_that_training_never_saw(spark, weights):
     assert [row.page_id for row in extracted if row.text != ARTICLE_TEXT] == []
 
 
-@pytest.mark.parametrize("kind", ["WRAPPED", "WITH_FURNITURE_INSIDE", "WITHOUT_LANDMARKS"])
+@pytest.mark.parametrize(
+    "kind", ["WRAPPED", "WITH_FURNITURE_INSIDE", "WITHOUT_LANDMARKS", "LIKE_REAL_SITES"]
+)
 def test_hand_written_layouts_give_exactly_the_article(weights, kind):
     texts = html_text.main_texts(getattr(layouts, kind), weights)
     assert {k: text for k, text in enumerate(texts) if text != layouts.ARTICLE_TEXT} == {}
