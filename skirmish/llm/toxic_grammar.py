@@ -14,9 +14,9 @@ import numpy as np
 
 Symbol = IntEnum(
     "Symbol",
-    """OTHER EPITHET SLIGHT VIOLENCE ROUGHNESS DAMAGE DEATH SPEAKER ADDRESSEE SELF SOMEONE PEOPLE
-    POSSESSIVE BODY COPULA INTENT OUGHT WISH TO AND AT ARTICLE QUANTIFIER ADVERB NEGATION NO ONLY
-    OPINION REPORT QUOTE CLAUSE_END SENTENCE_END""",
+    """OTHER EPITHET SLIGHT LIKENESS CURSE VIOLENCE ROUGHNESS DAMAGE DEATH SPEAKER ADDRESSEE SELF
+    SOMEONE PEOPLE POSSESSIVE BODY COPULA PAST INTENT OUGHT WISH TO AND AT ARTICLE QUANTIFIER ADVERB
+    NEGATION NO ONLY OPINION REPORT QUOTE CLAUSE_END SENTENCE_END""",
     start=0,
 )
 S = Symbol
@@ -28,13 +28,14 @@ class Find(IntEnum):
     NONE = 0
     # An abusive word in no pattern. It takes several of them to make a text toxic.
     MENTION = 1
-    # 'is an idiot' and 'are stupid', whose weight depends on the subject.
+    # 'is an idiot', 'are stupid' and 'are trash', whose weight depends on the subject.
     CALLED = 2
     DESCRIBED = 3
+    LIKENED = 4
     # 'you idiot', and 'Idiot!' as a clause of its own.
-    ADDRESSED = 4
-    EXCLAIMED = 5
-    THREAT = 6
+    ADDRESSED = 5
+    EXCLAIMED = 6
+    THREAT = 7
 
 
 def _verb_forms(verbs: str) -> str:
@@ -51,11 +52,12 @@ EPITHETS = """
     asshole bastard bitch cretin dimwit dumbass fool halfwit idiot imbecile jackass jerk loser
     lowlife moron nitwit scum scumbag slut whore
 """.split()
-# Words that are insults only when they are said of a person.
+# Adjectives that insult only when said of a person, and nouns that do only when said to one.
 SLIGHTS = """
-    brainless clown coward creep disgrace disgusting dumb filth freak garbage idiotic moronic
-    pathetic pig repulsive shit stupid trash ugly useless vermin vile worthless
+    brainless disgusting dumb dumbest idiotic moronic pathetic repulsive stupid stupidest ugliest
+    ugly useless vile worthless
 """.split()
+LIKENESSES = "clown coward creep disgrace filth freak garbage pig shit trash vermin".split()
 # The other word classes, in English with the commonest French, German and Spanish function words.
 # The tokeniser cuts "you're" into "you" and "'re", and "won't" into "wo" and "n't".
 GRAMMAR_WORDS = {
@@ -63,7 +65,8 @@ GRAMMAR_WORDS = {
     S.ROUGHNESS: _verb_forms("attack beat burn choke harm hunt hurt punch shoot slap")
     + " beaten shot",
     S.DAMAGE: _verb_forms("bash break crush cut kick rip slit smash snap"),
-    S.DEATH: "die dead rot perish",
+    S.DEATH: "die dies dead death rot perish suffer",
+    S.CURSE: "fuck screw",
     S.SPEAKER: "i we je ich wir yo",
     S.ADDRESSEE: "you u ya tu toi vous dich dir tú usted",
     S.SELF: "yourself yourselves",
@@ -72,16 +75,17 @@ GRAMMAR_WORDS = {
     "kids children boy girl",
     S.POSSESSIVE: "your his their",
     S.BODY: "arm arms bones brains face head jaw leg legs neck nose skull teeth throat",
-    S.COPULA: "am is are was were be being been 'm 're 's look looks sound sounds seem seems "
-    "remain es êtes bist seid eres",
-    S.INTENT: "will 'll shall wo would 'd going gonna want wanna about coming let",
+    S.COPULA: "am is are be being 'm 're 's look looks sound sounds seem seems act acting remain "
+    "es êtes bist seid eres",
+    S.PAST: "was were been",
+    S.INTENT: "will 'll shall wo would 'd going gonna want wanna about coming let love im",
     S.OUGHT: "should must ought deserve deserves need needs",
     S.WISH: "hope wish pray",
     S.TO: "to",
     S.AND: "and or then go come please",
-    S.AT: "at some my our",
+    S.AT: "at in some my our",
     S.ARTICLE: "a an the this that these those what un une ein eine una",
-    S.QUANTIFIER: "all both each every one of last single rest piece bunch",
+    S.QUANTIFIER: "all both each every one of last single rest piece bunch like",
     S.ADVERB: "absolute absolutely actually also always big biggest bloody complete completely "
     "damn definitely fucking literally little personally real really so still such too total "
     "totally truly utter utterly very",
@@ -93,14 +97,18 @@ GRAMMAR_WORDS = {
     S.REPORT: "according alleged claimed claims quoted reported said say says saying screamed "
     "shouted testified threatened told wrote yelled dit sagte dijo",
     S.QUOTE: '" “ ” « »',
-    S.CLAUSE_END: ", ; : although because however if unless when while mais aber pero",
+    S.CLAUSE_END: ", ; : although because however if unless until when while mais aber pero",
 }
 
 BREAKS = {S.CLAUSE_END, S.SENTENCE_END, S.QUOTE}
-ABUSE = {S.EPITHET, S.SLIGHT}
+ABUSE = {S.EPITHET, S.SLIGHT, S.LIKENESS}
+COPULAS = {S.COPULA, S.PAST}
 MODIFIERS = {S.ADVERB, S.NEGATION, S.NO, S.ONLY, S.QUANTIFIER}
+PREDICATES = {S.EPITHET: Find.CALLED, S.SLIGHT: Find.DESCRIBED, S.LIKENESS: Find.LIKENED}
 MENTION_WEIGHT, PATTERN_WEIGHT, THREAT_WEIGHT, INTENSIFIED = 0.3, 1.5, 4.0, 1.5
 DENIED, REPORTED = 0.01, 0.02
+# A find needs one of these in its sentence.
+CUES = [*ABUSE, S.CURSE, S.VIOLENCE, S.ROUGHNESS, S.DAMAGE, S.DEATH]
 
 # A transducer maps its state, a symbol and what those before it found there to its next state, a
 # find and a weight. It starts in state 0 and is back there after each sentence. Weights multiply.
@@ -116,21 +124,29 @@ def insult(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find,
 
     if symbol in ABUSE:
         weight = PATTERN_WEIGHT * (INTENSIFIED if is_intensified else 1)
-        if place == "copula":
-            return (place, False), Find.CALLED if symbol == S.EPITHET else Find.DESCRIBED, weight
+        if place in ("copula", "phrase") or (place == "adjective" and symbol == S.EPITHET):
+            return (place, False), PREDICATES[symbol], weight
         if place == "vocative" or (place == "you" and symbol == S.EPITHET):
             return (place, False), Find.ADDRESSED, weight
         if place in ("start", "slighted"):
             place = "exclaimed" if symbol == S.EPITHET else "slighted"
         return (place, False), Find.MENTION, MENTION_WEIGHT
 
-    if symbol == S.COPULA:
+    if place == "curse" and symbol in (S.ADDRESSEE, S.SELF):
+        return ("vocative", False), Find.ADDRESSED, PATTERN_WEIGHT
+
+    if symbol in COPULAS or (symbol, place) == (S.ADDRESSEE, "copula"):
         place = "copula"
+    elif symbol == S.CURSE:
+        place = "curse"
+    elif (symbol, place) in [(S.ARTICLE, "copula"), (S.OTHER, "phrase")]:
+        # One unknown word may stand before the noun, as in 'are a lazy idiot'.
+        place = "phrase" if symbol == S.ARTICLE else "adjective"
     elif symbol == S.ADDRESSEE:
         # 'you' that opens a clause addresses someone; later on it is more often an object.
         place = "vocative" if place in ("start", "exclaimed") else "you"
     elif symbol in (S.ARTICLE, S.AND):
-        place = place if place in ("start", "copula") else "inside"
+        place = place if place in ("start", "copula", "phrase") else "inside"
     elif symbol not in MODIFIERS and not (symbol == S.PEOPLE and place in ("vocative", "you")):
         place = "inside"
     is_intensified = place != "inside" and (is_intensified or symbol == S.ADVERB)
@@ -140,29 +156,39 @@ def insult(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find,
 # The threat automaton. A symbol that a state does not list is read as 'idle' reads it.
 _ACTS = {S.VIOLENCE: "violent", S.ROUGHNESS: "rough", S.DAMAGE: "damage"}
 _PERSONS = (S.ADDRESSEE, S.SOMEONE, S.PEOPLE, S.SELF)
+_ERRANDS = {
+    **dict.fromkeys((S.OTHER, S.TO, S.AT, S.ARTICLE, S.POSSESSIVE, S.SELF, S.PEOPLE), "errand"),
+    **dict.fromkeys((S.ADDRESSEE, S.SOMEONE), "intended"),
+    S.AND: "intent",
+}
 THREAT_MOVES = {
-    "idle": {S.SPEAKER: "agent", S.SOMEONE: "agent", S.ADDRESSEE: "victim", S.WISH: "wish"},
+    "idle": {
+        S.SPEAKER: "speaker",
+        S.SOMEONE: "third",
+        S.PEOPLE: "third",
+        S.ADDRESSEE: "victim",
+        S.WISH: "wish",
+    },
     # An order: 'kill them all', 'go die'.
     0: {S.VIOLENCE: "violent", S.AND: "order", S.INTENT: "intent"},
     "order": {S.VIOLENCE: "violent", S.AND: "order", S.DEATH: "found"},
     # An announcement: 'I will hurt you', 'we are killing you', 'I will find you and shoot you'.
-    "agent": {S.INTENT: "intent", S.COPULA: "intent", S.OUGHT: "intent"},
-    "intent": {
-        **_ACTS,
-        **dict.fromkeys((S.INTENT, S.TO, S.AND), "intent"),
-        **dict.fromkeys((S.OTHER, S.ARTICLE), "errand"),
-    },
-    "errand": {
-        **dict.fromkeys((S.OTHER, S.TO, S.AT, S.ARTICLE, S.POSSESSIVE, *_PERSONS), "errand"),
-        S.AND: "intent",
-    },
+    "speaker": {**dict.fromkeys((S.INTENT, S.COPULA, S.OUGHT), "intent"), S.VIOLENCE: "boast"},
+    "third": {S.INTENT: "intent", S.COPULA: "intent", S.OUGHT: "doomed"},
+    "boast": {S.ADDRESSEE: "found"},
+    "intent": {**_ERRANDS, **_ACTS, S.INTENT: "intent", S.TO: "intent"},
+    "errand": _ERRANDS,
+    "intended": {**_ERRANDS, S.TO: "intended", S.DEATH: "found"},
     "violent": {**dict.fromkeys(_PERSONS, "found"), S.POSSESSIVE: "whose", S.ARTICLE: "violent"},
     "rough": {**dict.fromkeys(_PERSONS, "object"), S.POSSESSIVE: "whose"},
     "damage": {S.POSSESSIVE: "whose", S.SOMEONE: "whose"},
-    "whose": {S.BODY: "found", S.PEOPLE: "found", S.EPITHET: "whose", S.SLIGHT: "whose"},
-    # A wish: 'you should be shot', 'you deserve to die', 'I hope you die'.
-    "victim": {S.OUGHT: "doomed"},
-    "wish": {S.ADDRESSEE: "doomed", S.SOMEONE: "doomed", S.ARTICLE: "wish"},
+    "whose": {S.BODY: "found", S.PEOPLE: "found", **dict.fromkeys(ABUSE, "whose")},
+    # 'punch you in the face' and 'beat you to death', but not 'beat you at chess'.
+    "where": {S.ARTICLE: "where", S.POSSESSIVE: "where", S.BODY: "found", S.DEATH: "found"},
+    # A wish: 'you should be shot', 'you deserve to die', 'I hope you die', 'you are dead'.
+    "victim": {S.OUGHT: "doomed", S.INTENT: "fated", S.COPULA: "fated", S.PEOPLE: "victim"},
+    "fated": {S.INTENT: "fated", S.TO: "fated", S.DEATH: "found"},
+    "wish": {**dict.fromkeys(_PERSONS, "doomed"), S.ARTICLE: "wish", S.POSSESSIVE: "wish"},
     "doomed": {
         **dict.fromkeys((S.TO, S.AND, S.INTENT), "doomed"),
         S.COPULA: "passive",
@@ -176,9 +202,9 @@ THREAT_MOVES = {
 def threat(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
     """Someone will, or is told to, do violence to a person; or a person is wished dead."""
     if state == "object":
-        # 'shoot you an email' and 'beat you at chess' go on in a way that a threat does not.
-        is_threat = symbol not in (S.ARTICLE, S.AT, S.POSSESSIVE, S.ADDRESSEE)
-        following = 0 if symbol in BREAKS else "errand"
+        # 'shoot you an email' goes on with a second object, which a threat does not have.
+        is_threat = symbol not in (S.ARTICLE, S.AT, S.TO, S.POSSESSIVE, S.ADDRESSEE)
+        following = 0 if symbol in BREAKS else "where" if symbol in (S.AT, S.TO) else "errand"
     elif symbol in BREAKS or symbol in MODIFIERS:
         return 0 if symbol in BREAKS else state, find, 1.0
     else:
@@ -187,25 +213,32 @@ def threat(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find,
     return (following, Find.THREAT, THREAT_WEIGHT) if is_threat else (following, find, 1.0)
 
 
-# By the subject: what 'is an idiot' and what 'is stupid' weigh. A name counts as a thing.
+# By the subject, what each kind of predicate weighs. A name counts as a thing.
 SUBJECT_WEIGHTS = {
-    S.ADDRESSEE: {Find.CALLED: 1.5, Find.DESCRIBED: 1.5},
-    S.SOMEONE: {Find.CALLED: 1.0, Find.DESCRIBED: 0.8},
-    S.SPEAKER: {Find.CALLED: 0.1, Find.DESCRIBED: 0.1},
-    0: {Find.CALLED: 0.7, Find.DESCRIBED: 0.2},
+    S.ADDRESSEE: {Find.CALLED: 1.5, Find.DESCRIBED: 1.5, Find.LIKENED: 1.5},
+    S.SOMEONE: {Find.CALLED: 1.0, Find.DESCRIBED: 0.8, Find.LIKENED: 0.4},
+    S.SPEAKER: {Find.CALLED: 0.1, Find.DESCRIBED: 0.1, Find.LIKENED: 0.1},
+    S.OTHER: {Find.CALLED: 0.7, Find.DESCRIBED: 0.2, Find.LIKENED: 0.2},
 }
 
 
-def target(subject: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
+def target(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
     """What is said of the reader weighs most, and what is said of a thing or of oneself least."""
+    subject, is_in_phrase = state or (S.OTHER, False)
     weight = SUBJECT_WEIGHTS[subject].get(find, 1.5 if find == Find.ADDRESSED else 1.0)
-    if symbol in SUBJECT_WEIGHTS and symbol != S.OTHER:
-        subject = symbol
+    if symbol in BREAKS:
+        return 0, find, weight
+    if symbol in SUBJECT_WEIGHTS and not (symbol == S.OTHER and is_in_phrase):
+        subject, is_in_phrase = symbol, False
     elif symbol == S.PEOPLE:
         subject = subject or S.SOMEONE
-    elif symbol in BREAKS or symbol in (S.OTHER, S.POSSESSIVE, S.BODY, S.OPINION, S.REPORT):
-        subject = 0
-    return subject, find, weight
+    elif symbol in (S.POSSESSIVE, S.BODY, S.OPINION, S.REPORT):
+        subject = S.OTHER
+    elif symbol in COPULAS and is_in_phrase:
+        # The phrase turns out to be a new subject, as in 'I think the plan is stupid'.
+        subject, is_in_phrase = S.OTHER, False
+    is_in_phrase = bool(subject) and (symbol == S.ARTICLE or is_in_phrase)
+    return (subject, is_in_phrase), find, weight
 
 
 def negation(scope: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
@@ -220,6 +253,8 @@ def negation(scope: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Fin
         scope = "no"
     elif scope == "no":
         scope = scope if symbol in ABUSE or symbol == S.ADVERB else 0
+    elif scope and (symbol == S.ARTICLE or (scope, symbol) == ("phrase", S.OTHER)):
+        scope = "phrase" if symbol == S.ARTICLE else "not"
     elif symbol in BREAKS or symbol in (S.OTHER, S.ONLY, S.AND):
         scope = 0
     return scope, find, weight
@@ -239,7 +274,7 @@ def reported_speech(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashab
     elif symbol == S.REPORT and state != "own words":
         state = "own words" if state == "speaker" else "reported"
     elif state in (0, "speaker"):
-        stays = state == "speaker" and symbol in (*MODIFIERS, S.COPULA, S.INTENT, S.OPINION, S.TO)
+        stays = state == "speaker" and symbol in (*MODIFIERS, *COPULAS, S.INTENT, S.OPINION, S.TO)
         state = "speaker" if stays or symbol == S.SPEAKER else 0
     return state, find, weight
 

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from skirmish.llm.corpus import Words, labelled_sample, small_batches, split_words
 from skirmish.llm.toxic_grammar import (
+    CUES,
     EPITHETS,
     GRAMMAR_WORDS,
+    LIKENESSES,
     SLIGHTS,
     TRANSDUCERS,
     Find,
@@ -34,16 +36,12 @@ WORD = r"[^\W\d_]+"
 # A quote that follows a sentence's last mark closes with that sentence.
 TOKEN = rf"""{WORD}(?=n't)|n't|'(?:re|ll|m|s|d|ve)\b|{WORD}|[.!?]+["”»]?|[,;:"“”«»]"""
 # How far the mere mention of a known word is trusted until labels say more.
-SEED_LEXICON = dict.fromkeys(EPITHETS, 1.0) | dict.fromkeys(SLIGHTS, 0.25)
+SEED_LEXICON = dict.fromkeys(EPITHETS, 1.0) | dict.fromkeys(SLIGHTS + LIKENESSES, 0.25)
 MIN_STRENGTH = 0.4
 # The lexicon also holds beginnings of these lengths, written 'grob*', for families of words.
 STEM_LENGTHS = (4, 5, 6, 7)
 # Intercept, weight of the evidence and weight of the text's length, before any labels are seen.
 PRIOR_COEFFICIENTS = np.array([-4.0, 22.0, -0.5])
-# A match needs one of these in its sentence.
-CUES = [
-    Symbol.EPITHET, Symbol.SLIGHT, Symbol.VIOLENCE, Symbol.ROUGHNESS, Symbol.DAMAGE, Symbol.DEATH
-]
 
 
 class ToxicityModel(NamedTuple):
@@ -64,7 +62,8 @@ def _read_symbols(spellings: pa.Array, lexicon: dict[str, float]) -> tuple[np.nd
     places = pc.coalesce(*[pc.index_in(form, entries) for form in (spellings, *singulars, *stems)])
     places = places.fill_null(-1).to_numpy()
     # Labels do not tell whether a word is a noun, so a learned one insults only a person.
-    kinds = [Symbol.EPITHET if entry in EPITHETS else Symbol.SLIGHT for entry in lexicon]
+    nouns = dict.fromkeys(EPITHETS, Symbol.EPITHET) | dict.fromkeys(LIKENESSES, Symbol.LIKENESS)
+    kinds = [nouns.get(entry, Symbol.SLIGHT) for entry in lexicon]
     symbols = np.array([*kinds, Symbol.OTHER], dtype=np.int8)[places]
     for symbol, members in GRAMMAR_WORDS.items():
         symbols[np.asarray(pc.is_in(spellings, pa.array(members.split())))] = symbol

@@ -25,6 +25,10 @@ HARMLESS = """
     I won't hurt you. | He said he would kill her. | "You are a moron," the driver shouted.
     The loser of the match goes home. | I gave you dumb advice. | Don't kill them.
     I will explain how stress can kill you. | You should kill the old process. | We will all die.
+    They were killing people in the war. | They are garbage collectors. | I'll beat you to it.
+    She is a clown at the circus. | We are going to beat them in the final. | Don't hurt yourself.
+    You are not a lazy idiot. | I am a lazy idiot. | I don't want you to die. | I will be shot.
+    I think the plan is stupid. | We must stop people who kill children. | Screw the lid on.
 """
 TOXIC = """
     I will kill all of you. | I am killing you tonight. | No you idiot. | I said you are an idiot.
@@ -34,6 +38,10 @@ TOXIC = """
     You are nothing but a fool. | You are not only stupid, you are lazy. | Shut up, moron.
     You worthless piece of trash. | You people are disgusting. | They are all imbeciles.
     Nobody likes you, you loser. | I told you that you're pathetic. | The mayor is a cretin.
+    We will come to your house and burn you alive. | You will die tonight. | I want you dead.
+    I hope your kids die. | You are a lazy idiot. | Are you stupid? | You sound like an idiot.
+    I'd love to punch you in the face. | They should all be killed. | Screw you.
+    I will not stop until I kill you. | I will beat you to death. | You are trash.
 """
 
 
@@ -126,6 +134,7 @@ def test_the_scoring_pass_equals_a_plain_reading_of_every_word(spark, spread_out
         symbols = [
             Symbol.SENTENCE_END if word in ".?"
             else Symbol.EPITHET if word == "idiot"
+            else Symbol.LIKENESS if word == "pigs"
             else Symbol.SLIGHT if word in abusive
             else classes.get(word, Symbol.OTHER)
             for word in words
