@@ -227,7 +227,7 @@ def _measure_clouds(clouds: DataFrame, threshold: float, width: int, rare_limit:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members, voters in zip(batch["members"], batch["voters"]):
+            for members, voters, parts in zip(batch["members"], batch["voters"], batch["parts"]):
                 ballots = np.concatenate(_shingle_sets(voters.values, width))
                 shingles, votes = np.unique(ballots, return_counts=True)
                 consensus = pd.Index(shingles[2 * votes > len(voters)])
@@ -237,7 +237,9 @@ def _measure_clouds(clouds: DataFrame, threshold: float, width: int, rare_limit:
                 starts = offsets_of(sizes)[:-1]
                 shared = np.add.reduceat(consensus.get_indexer(shingles) >= 0, starts)
                 lacking, added = len(consensus) - shared, sizes - shared
-                in_core = (len(consensus) - 2 * lacking) / (len(consensus) + 2 * added) >= threshold
+                assured = (len(consensus) - 2 * lacking) / (len(consensus) + 2 * added)
+                # A small group's core would save little, and be compared with the whole cloud.
+                in_core = (assured >= threshold) & (parts.as_py() > 1)
 
                 codes, distinct = pd.factorize(shingles)
                 is_outside = np.repeat(~in_core, sizes)
@@ -261,7 +263,7 @@ def _measure_clouds(clouds: DataFrame, threshold: float, width: int, rare_limit:
         .agg(F.collect_list("text").alias("voters"))
     )
     return (
-        clouds.groupBy("group", "part")
+        clouds.groupBy("group", "parts", "part")
         .agg(F.collect_list(F.struct("text_id", "text")).alias("members"))
         .join(voters.hint("rebalance"), "group")
         .mapInArrow(measure, "text_id long, in_core boolean, size long, own array<long>")
