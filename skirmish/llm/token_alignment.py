@@ -37,8 +37,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 BLANK_ENDS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()} | {
     character.encode()[-1] for character in (SPACE_MARK, "\N{MONGOLIAN VOWEL SEPARATOR}")
 }
-REMEMBERED_BYTES = 16 << 20
-LINK_BYTES_PER_BATCH = 8 << 20
+REMEMBERED_BYTES = 12 << 20
+TEXT_BYTES_PER_BATCH, LINK_BYTES_PER_BATCH = 512 << 10, 8 << 20
 WORDS_PER_CALL, WORDS_PER_CHUNK = 8192, 64
 # A link is stored as one number, with A's id above these bits and B's id in them.
 ID_BITS = 32
@@ -225,7 +225,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         # Spark already gives each core a task of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = None
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
             aligner = aligner or _Aligner(shared.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], **aligner.align(batch["text"])})
         # The worker lives on for later stages, which need the room.
