@@ -51,6 +51,8 @@ BLOCK_BYTES = 1 << 20
 SHINGLES_PER_PRODUCT = 4096
 # This many texts vote on a cloud's consensus. Any consensus gives the same links.
 CONSENSUS_VOTERS = 15
+# While no group has more blocks than this, its tiles cost less than finding and splitting its rim.
+MAX_TILED_PARTS = 4
 # The zones of a group. Texts outside any cloud count as middle.
 CORE, MIDDLE, RIM, SPLIT_RIM = range(4)
 # Up to this many 8-byte keys are broadcast, so that only the texts to be compared are shuffled.
@@ -168,13 +170,14 @@ def _final_buckets(
     mean_signs = [F.avg(2 * signature[k].bitwiseAND(1) - 1) for k in range(DENSITY_BITS)]
     similarity = F.aggregate(F.array(*mean_signs), F.lit(0.0), lambda total, x: total + x * x)
     is_dense = similarity / DENSITY_BITS >= DENSE_SHARE * threshold
-    children = F.array(*[child(branch) for branch in range(BRANCHES)])
+    children = F.array(*[child(branch) for branch in range(BRANCHES)]).alias("children")
 
     signatures = texts.select("text_id", "signature")
     crowded = signatures.withColumn("bucket", F.explode(F.lit(np.arange(runs))))
+    crowded = crowded.select("text_id", children)
     small, large = [], []
     for split in range(MAX_SPLITS):
-        members = crowded.select("text_id", F.explode(children).alias("bucket"))
+        members = crowded.select("text_id", F.explode("children").alias("bucket"))
         sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
         members = members.join(sizes.hint("rebalance"), "bucket").checkpoint()
         if split == 0:
@@ -186,10 +189,11 @@ def _final_buckets(
         signed = crowded.join(signatures, "text_id")
         density = signed.groupBy("bucket").agg(is_dense.alias("is_dense"))
         # A checkpoint would keep Spark's size estimate, whose digits multiply with every join.
+        crowded = signed.select("bucket", "text_id", children)
         crowded.join(density.hint("rebalance"), "bucket").write.parquet(f"{work_dir}/{split}")
         crowded = spark.read.parquet(f"{work_dir}/{split}")
         large.append(crowded.where(F.col("is_dense")).select("bucket", "text_id"))
-        crowded = crowded.where(~F.col("is_dense")).join(signatures, "text_id")
+        crowded = crowded.where(~F.col("is_dense"))
     # Whatever the last split leaves crowded is compared in full, like the dense buckets.
     large.append(crowded.select("bucket", "text_id"))
 
@@ -370,28 +374,33 @@ def _plan_comparisons(
 ) -> tuple[DataFrame, DataFrame]:
     """The texts of the final buckets with their groups, and the seats of all tiles."""
     members = _group_texts(buckets, texts, MIDDLE, block_texts)
-    large_groups = members.where(F.col("parts") > 1)
-    if large_groups.isEmpty():
+    most_parts = members.agg(F.max("parts")).first()[0] or 1
+    if most_parts == 1:
         return members, _tile_seats(buckets, members)
 
-    # A cloud includes the small groups that would otherwise be compared with all of it.
-    cloudy = buckets.join(large_groups, "text_id", "left_semi").select("bucket").distinct()
-    in_cloud = buckets.join(cloudy.hint("rebalance"), "bucket", "left_semi")
-    clouds = members.join(in_cloud.select("text_id").distinct(), "text_id").checkpoint()
-    clouds = _with_texts(clouds, docs).checkpoint()
+    clouds, has_rim = members.where(F.col("parts") > 1), most_parts > MAX_TILED_PARTS
+    if has_rim:
+        # A cloud includes the small groups that would otherwise be compared with all of it.
+        cloudy = buckets.join(clouds, "text_id", "left_semi").select("bucket").distinct()
+        in_cloud = buckets.join(cloudy.hint("rebalance"), "bucket", "left_semi")
+        clouds = members.join(in_cloud.select("text_id").distinct(), "text_id").checkpoint()
     rare_limit = min(small_bucket, block_texts // 8)
-    measured = _measure_clouds(clouds, threshold, width, rare_limit).checkpoint()
-    zones = _zones(measured, threshold, rare_limit).checkpoint()
+    measured = _measure_clouds(_with_texts(clouds, docs).checkpoint(), threshold, width, rare_limit)
+    if has_rim:
+        zones = _zones(measured.checkpoint(), threshold, rare_limit).checkpoint()
+    else:
+        zones = measured.where(F.col("in_core")).select("text_id", F.lit(CORE).alias("zone"))
 
     group = F.col("group").withField("zone", F.coalesce("zone", F.lit(MIDDLE)))
     members = members.join(zones, "text_id", "left").withColumn("group", group)
     members = _cut_into_parts(members, block_texts)
     seats = _tile_seats(buckets, members)
-    rim = zones.select("text_id", F.explode("on").alias("bucket"))
-    if rim.isEmpty():
-        return members, seats
-    rim_seats = _tile_seats(rim, _group_texts(rim, texts, SPLIT_RIM, block_texts))
-    return members, seats.unionByName(rim_seats)
+    if has_rim:
+        rim = zones.select("text_id", F.explode("on").alias("bucket"))
+        seats = seats.unionByName(
+            _tile_seats(rim, _group_texts(rim, texts, SPLIT_RIM, block_texts))
+        )
+    return members, seats
 
 
 def _tiles(seats: DataFrame, docs: DataFrame) -> DataFrame:

@@ -134,7 +134,9 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     assert copies[0] < len(rows) / 2
 
 
-def test_a_cloud_with_a_core_a_middle_and_a_rim_loses_no_link(spark):
+@pytest.mark.parametrize("tiled_parts", [1, 100])
+def test_a_cloud_with_a_core_a_middle_and_a_rim_loses_no_link(spark, monkeypatch, tiled_parts):
+    monkeypatch.setattr(near_duplicates, "MAX_TILED_PARTS", tiled_parts)
     # Pages differ in the length of their own part, and some share a section or half of that part.
     rng, template, texts = random.Random(3), prose(9, 170), []
     for number in range(260):
