@@ -95,7 +95,8 @@ def test_fingerprints_tell_nulls_and_repeats_apart(spark):
         ("quality_rules", 7),
         ("jaccard_join", 10),
         ("substring_dedup", 11),
-        ("decontamination", 15),
+        # The text 'one' is the whole of a benchmark item.
+        ("decontamination", 14),
         ("sentencepiece", 15),
     ],
 )
