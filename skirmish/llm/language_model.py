@@ -13,6 +13,8 @@ have the same figures, so each pair is stored once and a context has its number,
 
 The model is a table of *blocks*, each a range of the keys, and their number grows with the corpus.
 Counts travel as one array per batch and block, so a frequent n-gram costs one entry per batch.
+A model that is too large to broadcast is taken apart: the filter, its smaller part, still goes to
+the workers while it fits, and whatever does not fit is looked up by a shuffle.
 """
 
 from collections.abc import Iterator
@@ -38,13 +40,19 @@ from skirmish.sources.storage import ensure_checkpoint_dir
 
 UNIGRAM_PRIOR = 0.1
 KEY_BITS = 63
+# An n-gram's key begins with this many bits of its context's. A context's n-grams then travel
+# together more often, and those of a hot one are still spread over a sixteenth of all blocks.
+CONTEXT_BITS = 4
+MAX_ENTRY_COUNT = 127
 # Batches that feed a shuffle are large, so that more of their n-grams repeat.
-TEXT_BYTES_PER_BATCH = 4 << 20
+TEXT_BYTES_PER_BATCH = 16 << 20
 TEXT_BYTES_PER_BLOCK = 8 << 20
 # With these, about one probe in a thousand is a false yes.
 BITS_PER_ENTRY = 16
 HASH_COUNT = 6
 MAX_BROADCAST_BYTES = 192 << 20
+# Texts that wait for shuffled lookups are stored and shuffled once each, so they are packed well.
+CHUNK_COMPRESSION_LEVEL = 6
 # The last profile of a loaded model, whose figures are 0.
 UNSEEN = -1
 
@@ -92,6 +100,7 @@ class BloomModel(NamedTuple):
     n_tokens: int
     n_types: int
     n_bytes: int
+    n_filter_bytes: int
 
 
 def _token_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,11 +131,13 @@ def _short_keys(tokens: np.ndarray) -> np.ndarray:
 
 def _ngram_keys(contexts: np.ndarray, short_keys: np.ndarray) -> np.ndarray:
     mixed = scramble(contexts.view(np.uint64) + short_keys.astype(np.uint64) * MULTIPLIER)
-    return (mixed >> 1).view(np.int64)
+    own_bits = KEY_BITS - CONTEXT_BITS
+    return contexts >> own_bits << own_bits | (mixed >> 64 - own_bits).view(np.int64)
 
 
 def _bit_places(ngrams: np.ndarray, level: int, draw: int, n_bits: np.ndarray | int) -> np.ndarray:
-    hashes = scramble(ngrams.view(np.uint64) + (level * HASH_COUNT + draw))
+    """Only a key's last 32 bits count. Within a block they clash far less than the filter errs."""
+    hashes = scramble((ngrams.view(np.uint64) << 32) + (level * HASH_COUNT + draw))
     return (hashes >> 33).view(np.int64) * n_bits >> 31
 
 
@@ -149,6 +160,36 @@ def _sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [order[starts], *[np.add.reduceat(column[order], starts) for column in columns]]
 
 
+def _pack_counts(contexts: np.ndarray, following: np.ndarray, shift: int) -> pa.RecordBatch:
+    """Count a batch's n-grams, as one row per block that names each of its contexts once.
+
+    A count is a byte, and a larger one takes several entries. It is negative where the next context
+    begins.
+    """
+    ngrams = _ngram_keys(contexts, following)
+    first, counts = _sum_by_key(ngrams, np.ones(len(ngrams), dtype=bool))
+    order = np.lexsort([contexts[first], ngrams[first] >> shift])
+    first, counts = first[order], counts[order] - 1
+
+    n_entries = counts // MAX_ENTRY_COUNT + 1
+    entries = np.repeat(first, n_entries)
+    small = np.full(len(entries), MAX_ENTRY_COUNT, dtype=np.int8)
+    small[np.cumsum(n_entries) - 1] = counts % MAX_ENTRY_COUNT + 1
+    ngrams, contexts = ngrams[entries], contexts[entries]
+    begins = (np.diff(contexts, prepend=-1) | np.diff(ngrams >> shift, prepend=-1)) != 0
+    small[begins] *= -1
+    return pa.record_batch(
+        _rows_by_block(ngrams[begins], shift, contexts=contexts[begins])
+        | _rows_by_block(ngrams, shift, following=following[entries], counts=small)
+    )
+
+
+def _unpack_counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context, following token and count of each entry in rows of ``_pack_counts``."""
+    contexts, following, counts = _flat(rows, "contexts", "following", "counts")
+    return contexts[np.cumsum(counts < 0) - 1], following, np.abs(counts)
+
+
 def _fill_filter(ngrams: np.ndarray, counts: np.ndarray) -> bytes:
     """Enter each n-gram at as many levels as its count has binary digits."""
     levels = np.frexp(counts)[1]
@@ -175,17 +216,11 @@ def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
             tokens, contexts, _ = _token_keys(batch["text"], order)
-            contexts, following = contexts.ravel(), np.tile(_short_keys(tokens), order - 1)
-            ngrams = _ngram_keys(contexts, following)
-            first, counts = _sum_by_key(ngrams, np.ones(len(ngrams), dtype=bool))
-            columns = {"contexts": contexts[first], "following": following[first]}
-            yield pa.record_batch(
-                _rows_by_block(ngrams[first], shift, **columns, counts=counts.astype(np.int32))
-            )
+            yield _pack_counts(contexts.ravel(), np.tile(_short_keys(tokens), order - 1), shift)
 
     def build_filter(rows: pa.Table) -> pa.Table:
         """Fill one block's filter, and pass what its n-grams add to each context to that block."""
-        contexts, following, counts = _flat(rows, "contexts", "following", "counts")
+        contexts, following, counts = _unpack_counts(rows)
         ngrams = _ngram_keys(contexts, following)
         first, counts = _sum_by_key(ngrams, counts)
         bits, contexts = _fill_filter(ngrams[first], counts - 1), contexts[first]
@@ -219,7 +254,7 @@ def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
         docs.select("text")
         .mapInArrow(
             count_batches,
-            "block long, contexts array<long>, following array<int>, counts array<int>",
+            "block long, contexts array<long>, following array<int>, counts array<byte>",
         )
         .groupBy("block")
         .applyInArrow(build_filter, BLOCK_SCHEMA)
@@ -227,25 +262,31 @@ def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
         .applyInArrow(finish_block, f"{BLOCK_SCHEMA}, profiles array<int>, {size_fields}")
         .checkpoint()
     )
-    sizes = blocks.agg(F.sum("n_tokens"), F.sum("n_types"), F.sum("n_bytes")).first()
+    sizes = blocks.agg(*map(F.sum, ["n_tokens", "n_types", "n_bytes", F.length("bits")])).first()
     return BloomModel(blocks, order, shift, *[size or 0 for size in sizes])
 
 
-def _load_blocks(blocks: pa.Table) -> dict[str, np.ndarray]:
-    """Lay blocks end to end. An empty last block answers for the keys beyond them."""
+def _load_filter(blocks: pa.Table) -> dict[str, np.ndarray]:
+    """Lay the blocks' filters end to end. An empty last one answers for the keys beyond them."""
     order = pc.sort_indices(blocks["block"]).to_pylist()
     filters = [*(blocks["bits"][row].as_buffer() for row in order), bytes(1)]
+    return {
+        "blocks": np.sort(blocks["block"].to_numpy()),
+        "bit_offsets": 8 * offsets_of([len(bits) for bits in filters]),
+        "bits": np.frombuffer(b"".join(filters), dtype=np.uint8),
+    }
+
+
+def _load_blocks(blocks: pa.Table) -> dict[str, np.ndarray]:
+    """The filter and the contexts' figures, closed by a context that stands for all unseen ones."""
+    order = pc.sort_indices(blocks["block"]).to_pylist()
     first_profiles = offsets_of([len(blocks["totals"][row]) for row in order]).tolist()
     profiles = [
         blocks["profiles"][row].values.to_numpy() + first
         for row, first in zip(order, first_profiles)
     ]
-    loaded = {
-        "blocks": np.sort(blocks["block"].to_numpy()),
-        "profiles": np.concatenate([*profiles, [UNSEEN]], dtype=np.int32),
-        "bit_offsets": 8 * offsets_of([len(bits) for bits in filters]),
-        "bits": np.frombuffer(b"".join(filters), dtype=np.uint8),
-    }
+    loaded = _load_filter(blocks)
+    loaded["profiles"] = np.concatenate([*profiles, [UNSEEN]], dtype=np.int32)
     for name, beyond in [("contexts", np.iinfo(np.int64).max), ("totals", 0), ("successors", 0)]:
         loaded[name] = np.concatenate([*(blocks[name][row].values for row in order), [beyond]])
     return loaded
@@ -309,24 +350,42 @@ class _Questions:
         }
 
 
-def _answers_by_shuffle(chunks: DataFrame, model: BloomModel) -> DataFrame:
+def _compress(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", CHUNK_COMPRESSION_LEVEL))
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _decompress(chunk: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(chunk.as_buffer()).read_next_batch()
+
+
+def _answers_by_shuffle(chunks: DataFrame, model: BloomModel, ask_ngrams: bool) -> DataFrame:
     """Send each chunk's questions to the blocks that they concern, and return the answers."""
     order, shift = model.order, model.shift
+    stored = model.blocks if ask_ngrams else model.blocks.withColumn("bits", F.lit(bytes(1)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, docs in zip(batch["chunk"], batch["docs"]):
-                questions = _Questions(docs.values.field("text"), order)
-                keys = {"ngrams": questions.ngrams, "contexts": questions.contexts}
-                blocks = np.union1d(questions.ngrams >> shift, questions.contexts >> shift)
+                questions = _Questions(_decompress(docs)["text"], order)
+                ngrams = questions.ngrams if ask_ngrams else questions.ngrams[:0]
+                blocks = np.union1d(ngrams >> shift, questions.contexts >> shift)
                 rows = {"chunk": pa.repeat(chunk, len(blocks)), "block": blocks}
-                for name, values in keys.items():
-                    bounds = np.append(np.searchsorted(values >> shift, blocks), len(values))
-                    rows[name] = pa.ListArray.from_arrays(bounds, values)
+                for name, keys, sent in [
+                    ("ngrams", ngrams, ngrams.astype(np.int32)),
+                    ("contexts", questions.contexts, questions.contexts),
+                ]:
+                    bounds = np.append(np.searchsorted(keys >> shift, blocks), len(keys))
+                    rows[name] = pa.ListArray.from_arrays(bounds, sent)
                 yield pa.record_batch(rows)
 
-    def answer(questions: pa.Table, block: pa.Table) -> pa.Table:
-        found = _look_up(_load_blocks(block), *_flat(questions, "ngrams", "contexts"), shift)
+    def answer(key: tuple[pa.Scalar, ...], questions: pa.Table, block: pa.Table) -> pa.Table:
+        endings, contexts = _flat(questions, "ngrams", "contexts")
+        ngrams = endings.view(np.uint32).astype(np.int64) | key[0].as_py() << shift
+        found = _look_up(_load_blocks(block), ngrams, contexts, shift)
         rows = questions.select(["chunk", "block"])
         asked_in = {"levels": "ngrams", "totals": "contexts", "successors": "contexts"}
         for (name, asked), values in zip(asked_in.items(), found):
@@ -335,9 +394,9 @@ def _answers_by_shuffle(chunks: DataFrame, model: BloomModel) -> DataFrame:
         return rows
 
     return (
-        chunks.mapInArrow(ask, "chunk long, block long, ngrams array<long>, contexts array<long>")
+        chunks.mapInArrow(ask, "chunk long, block long, ngrams array<int>, contexts array<long>")
         .groupBy("block")
-        .cogroup(model.blocks.groupBy("block"))
+        .cogroup(stored.groupBy("block"))
         .applyInArrow(
             answer,
             "chunk long, block long, levels array<byte>, totals array<long>, "
@@ -352,8 +411,8 @@ def score_documents(
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     The scores are the whole text's log10 probability under the unigram model and the full model.
-    The model is broadcast if it fits ``max_broadcast_bytes``. A larger one stays where it is and
-    the lookups go to it, with the same results.
+    The model is broadcast if it fits ``max_broadcast_bytes``, or else its filter if that fits. What
+    is larger stays where it is and the lookups go to it, with the same results.
 
     A null or empty text is just the end token. Null ids and repeated rows pass as they are, and
     other columns are ignored. A model trained on no rows knows no token and scores everything 0.
@@ -364,9 +423,10 @@ def score_documents(
     texts = docs.select("doc_id", "text")
     id_field = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
     schema = f"{id_field}, n_tokens long, n_known long, base_score double, score double"
+    broadcast = docs.sparkSession.sparkContext.broadcast
 
     if model.n_bytes <= max_broadcast_bytes:
-        shared = docs.sparkSession.sparkContext.broadcast(_load_blocks(model.blocks.toArrow()))
+        shared = broadcast(_load_blocks(model.blocks.toArrow()))
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
@@ -377,23 +437,29 @@ def score_documents(
 
         return texts.mapInArrow(score_batches, schema)
 
+    shared_filter = None
+    if model.n_filter_bytes <= max_broadcast_bytes:
+        shared_filter = broadcast(_load_filter(model.blocks.select("block", "bits").toArrow()))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
-            rows = pa.StructArray.from_arrays(batch.columns, batch.schema.names)
-            yield pa.record_batch({"docs": pa.ListArray.from_arrays([0, len(rows)], rows)})
+            yield pa.record_batch({"docs": [_compress(batch)]})
 
     def score_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = chunk["docs"][0].values
-        in_key_order = _flat(answers.sort_by("block"), "levels", "totals", "successors")
-        scores = _Questions(rows.field("text"), order).scores(in_key_order, unigram_mass)
-        return pa.table({"doc_id": rows.field("doc_id"), **scores})
+        rows = _decompress(chunk["docs"][0])
+        questions = _Questions(rows["text"], order)
+        levels, *figures = _flat(answers.sort_by("block"), "levels", "totals", "successors")
+        if shared_filter is not None:
+            levels = _probe_levels(shared_filter.value, questions.ngrams, shift)
+        scores = questions.scores([levels, *figures], unigram_mass)
+        return pa.table({"doc_id": rows["doc_id"], **scores})
 
     chunks = (
-        texts.mapInArrow(pack, f"docs array<struct<{id_field}, text string>>")
+        texts.mapInArrow(pack, "docs binary")
         .withColumn("chunk", F.monotonically_increasing_id())
         .checkpoint()
     )
-    answers = _answers_by_shuffle(chunks, model).groupBy("chunk")
+    answers = _answers_by_shuffle(chunks, model, ask_ngrams=shared_filter is None).groupBy("chunk")
     return chunks.groupBy("chunk").cogroup(answers).applyInArrow(score_chunk, schema)
 
 

@@ -55,7 +55,7 @@ def test_unigram_scores_agree_with_sql(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_both_lookups_agree_with_exact_counts(spark, spread_out, monkeypatch, order):
+def test_all_lookups_agree_with_exact_counts(spark, spread_out, monkeypatch, order):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_BLOCK", 10_000)
     training = [chain_text(seed, 100) for seed in range(200)] + [None, "W1 É é"]
     fluent = chain_text(-1000, 300)
@@ -66,9 +66,10 @@ def test_both_lookups_agree_with_exact_counts(spark, spread_out, monkeypatch, or
     model = language_model.train_language_model(as_documents(spark, [*enumerate(training)]), order)
     broadcast = sorted(language_model.score_documents(docs, model).collect())
     shuffle = language_model.score_documents(docs, model, max_broadcast_bytes=0).collect()
+    filter_only = language_model.score_documents(docs, model, model.n_filter_bytes).collect()
 
-    assert model.blocks.count() >= 8
-    assert bag(broadcast) == bag(shuffle)
+    assert model.blocks.count() >= 8 and model.n_filter_bytes < model.n_bytes
+    assert bag(broadcast) == bag(shuffle) == bag(filter_only)
     expected = exact_scores(training, texts, order)
     assert [row.score for row in broadcast] == pytest.approx(expected, rel=0.02)
     # Held-out text is predicted almost as well as by its true source, and word order matters.
@@ -91,6 +92,36 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     assert excess.min() == 0 and np.mean(excess > 0) < 0.002
 
 
+@pytest.mark.parametrize("n_blocks", [1, 16, 1024])
+def test_packed_counts_unpack_to_the_same_counts(n_blocks):
+    rng = np.random.default_rng(0)
+    counts = [*rng.integers(1, 4, 2000), 126, 127, 128, 254, 255, 70_000]
+    contexts = np.repeat(rng.choice(rng.integers(0, 2**63, 100), len(counts)), counts)
+    following = np.repeat(rng.integers(-(2**31), 2**31, len(counts), dtype=np.int32), counts)
+    shift = language_model.KEY_BITS - (n_blocks - 1).bit_length()
+
+    rows = pa.table(language_model._pack_counts(contexts, following, shift))
+
+    unpacked = Counter()
+    for row in range(len(rows)):
+        entries = language_model._unpack_counts(rows[row : row + 1])
+        blocks = language_model._ngram_keys(*entries[:2]) >> shift
+        assert set(blocks) == {rows["block"][row].as_py()}
+        assert len(rows["contexts"][row]) == len(set(entries[0]))
+        for context, token, count in zip(*entries):
+            unpacked[context, token] += int(count)
+    assert unpacked == Counter(zip(contexts, following))
+
+
+def test_a_hot_context_is_spread_over_a_fixed_share_of_the_blocks():
+    following = np.arange(64_000, dtype=np.int32)
+
+    rows = language_model._pack_counts(np.full(64_000, 12345), following, 63 - 10)
+
+    sizes = [len(counts) for counts in rows["counts"]]
+    assert len(sizes) == 1024 >> language_model.CONTEXT_BITS and max(sizes) < 1200
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark, empty_corpus_dir):
     model = language_model.train_language_model(as_documents(spark, []))
 
