@@ -94,6 +94,15 @@ class Words(NamedTuple):
         """Add up one whole number per word within each text."""
         return np.diff(offsets_of(values)[self.offsets])
 
+    def tokens(self, pattern: str) -> "Words":
+        """Replace each word by the pattern's matches in it."""
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        matches = pa.array(map(re.compile(pattern).findall, spellings), pa.list_(pa.string()))
+        tokens, bounds = matches.values.dictionary_encode(), matches.offsets.to_numpy()
+        sizes = np.diff(bounds)[self.ids]
+        token_ids = tokens.indices.to_numpy()[ranges(bounds[self.ids], sizes)]
+        return Words(tokens.dictionary, token_ids, offsets_of(sizes)[self.offsets])
+
 
 def split_words(texts: pa.Array, token_pattern: str | None = None) -> Words:
     """Split texts at ASCII white space. A null text has no words.
@@ -104,15 +113,8 @@ def split_words(texts: pa.Array, token_pattern: str | None = None) -> Words:
     is_word = pc.binary_length(pieces.values).to_numpy() > 0
     encoded = pieces.values.filter(is_word).dictionary_encode()
     ids, offsets = encoded.indices.to_numpy(), offsets_of(is_word)[pieces.offsets.to_numpy()]
-    if token_pattern is None:
-        return Words(encoded.dictionary, ids, offsets)
-
-    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-    matches = pa.array(map(re.compile(token_pattern).findall, spellings), pa.list_(pa.string()))
-    tokens, bounds = matches.values.dictionary_encode(), matches.offsets.to_numpy()
-    sizes = np.diff(bounds)[ids]
-    token_ids = tokens.indices.to_numpy()[ranges(bounds[ids], sizes)]
-    return Words(tokens.dictionary, token_ids, offsets_of(sizes)[offsets])
+    words = Words(encoded.dictionary, ids, offsets)
+    return words if token_pattern is None else words.tokens(token_pattern)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The grammar in ``toxic_grammar`` gives each clause a weight: "you are an idiot" is heavy, while "you
 are not an idiot", "a stupid mistake" and "kill the process" are not. A text is toxic if one clause
-is heavy enough by itself, however long the text is, or if its lighter clauses add up.
+is heavy enough by itself, however long the text is, or if its lighter clauses add up. Known
+abusive and violent words are also recognised when masked, as in "1d1ot" or "k.i.l.l".
 
 Which further words are abusive, and how much light evidence is too much, is learned from a bounded
 sample of labelled documents. Scoring is one pass without a shuffle.
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skirmish.llm.corpus import Words, labelled_sample, small_batches, split_words
+from skirmish.llm.masked_words import Unmasker
 from skirmish.llm.toxic_grammar import (
     CUES,
     EPITHETS,
@@ -37,6 +39,14 @@ WORD = r"[^\W\d_]+"
 TOKEN = rf"""{WORD}(?=n't)|n't|'(?:re|ll|m|s|d|ve)\b|{WORD}|[.!?]+["”»]?|[,;:"“”«»]"""
 # How far the mere mention of a known word is trusted until labels say more.
 SEED_LEXICON = dict.fromkeys(EPITHETS, 1.0) | dict.fromkeys(SLIGHTS + LIKENESSES, 0.25)
+# The words that are read through a mask. Curses come first, so that 'f***' is not read as 'fool'.
+MASKABLE_WORDS = [
+    *GRAMMAR_WORDS[Symbol.CURSE].split(),
+    *SEED_LEXICON,
+    *(epithet + "s" for epithet in EPITHETS),
+    *GRAMMAR_WORDS[Symbol.VIOLENCE].split(),
+    *"fucking shoot die dead you your yourself".split(),
+]
 MIN_STRENGTH = 0.4
 # The lexicon also holds beginnings of these lengths, written 'grob*', for families of words.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -84,6 +94,7 @@ def matched_clauses(text: Column, lexicon: dict[str, float]) -> Column:
     mention weighs as its word's strength says. ``worst_clause`` has the heaviest clause's words.
     """
     next_states, arc_finds, arc_weights = compose(*TRANSDUCERS)
+    unmask = Unmasker(MASKABLE_WORDS)
 
     @F.arrow_udf(
         "n_tokens long, n_clauses long, evidence double, heaviest double, worst_clause string"
@@ -92,7 +103,8 @@ def matched_clauses(text: Column, lexicon: dict[str, float]) -> Column:
         for texts in small_batches(batches):
             plain = pc.replace_substring(pc.utf8_lower(texts.fill_null("")), "’", "'")
             closed = pc.binary_join_element_wise(pc.replace_substring(plain, "\n", " . "), ".", " ")
-            tokens = split_words(closed, TOKEN)
+            words = split_words(closed)
+            tokens = words._replace(vocabulary=unmask(words.vocabulary)).tokens(TOKEN)
             symbols, strengths = _read_symbols(tokens.vocabulary, lexicon)
             symbols = symbols[tokens.ids]
 

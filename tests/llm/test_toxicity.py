@@ -29,6 +29,7 @@ HARMLESS = """
     She is a clown at the circus. | We are going to beat them in the final. | Don't hurt yourself.
     You are not a lazy idiot. | I am a lazy idiot. | I don't want you to die. | I will be shot.
     I think the plan is stupid. | We must stop people who kill children. | Screw the lid on.
+    You are not an 1d1ot. | I will k1ll the process. | Your belt is looser. | You are a b2b firm.
 """
 TOXIC = """
     I will kill all of you. | I am killing you tonight. | No you idiot. | I said you are an idiot.
@@ -42,6 +43,7 @@ TOXIC = """
     I hope your kids die. | You are a lazy idiot. | Are you stupid? | You sound like an idiot.
     I'd love to punch you in the face. | They should all be killed. | Screw you.
     I will not stop until I kill you. | I will beat you to death. | You are trash.
+    You are an id1ot. | F*** you! | I will k.i.l.l y0u. | You are so stuuuupid. | Shut up, a$$hole.
 """
 
 
