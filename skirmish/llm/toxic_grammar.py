@@ -16,7 +16,8 @@ Symbol = IntEnum(
     "Symbol",
     """OTHER EPITHET SLIGHT LIKENESS CURSE VIOLENCE ROUGHNESS DAMAGE DEATH SPEAKER ADDRESSEE SELF
     SOMEONE PEOPLE POSSESSIVE BODY COPULA PAST INTENT OUGHT WISH TO AND AT ARTICLE QUANTIFIER ADVERB
-    NEGATION NO ONLY OPINION REPORT QUOTE CLAUSE_END SENTENCE_END""",
+    NEGATION NO ONLY OPINION REPORT QUOTE CLAUSE_END SENTENCE_END CONDITION LINK TIME OFF SCORN
+    GET""",
     start=0,
 )
 S = Symbol
@@ -64,9 +65,11 @@ GRAMMAR_WORDS = {
     S.VIOLENCE: _verb_forms("behead butcher drown kill lynch murder rape stab strangle torture"),
     S.ROUGHNESS: _verb_forms("attack beat burn choke harm hunt hurt punch shoot slap")
     + " beaten shot",
-    S.DAMAGE: _verb_forms("bash break crush cut kick rip slit smash snap"),
-    S.DEATH: "die dies dead death rot perish suffer",
+    S.DAMAGE: _verb_forms("bash break crush cut hang kick rip slit smash snap"),
+    S.DEATH: "die dies dead death hell rot perish suffer",
     S.CURSE: "fuck screw",
+    S.OFF: "off",
+    S.SCORN: "suck stink",
     S.SPEAKER: "i we je ich wir yo",
     S.ADDRESSEE: "you u ya tu toi vous dich dir tú usted",
     S.SELF: "yourself yourselves",
@@ -76,15 +79,18 @@ GRAMMAR_WORDS = {
     S.POSSESSIVE: "your his their",
     S.BODY: "arm arms bones brains face head jaw leg legs neck nose skull teeth throat",
     S.COPULA: "am is are be being 'm 're 's look looks sound sounds seem seems act acting remain "
-    "es êtes bist seid eres",
+    "r re es êtes bist seid eres",
     S.PAST: "was were been",
-    S.INTENT: "will 'll shall wo would 'd going gonna want wanna about coming let love im",
+    S.GET: "get gets getting",
+    S.INTENT: "will 'll shall wo would 'd going gonna want wanna about coming let love im ima imma",
     S.OUGHT: "should must ought deserve deserves need needs",
     S.WISH: "hope wish pray",
     S.TO: "to",
-    S.AND: "and or then go come please",
+    S.AND: "and or then go come drop please",
     S.AT: "at in some my our",
-    S.ARTICLE: "a an the this that these those what un une ein eine una",
+    S.LINK: "as by for from on who whom with without",
+    S.TIME: "again already forever now slowly someday soon today tomorrow tonight",
+    S.ARTICLE: "a an the this that these those what how un une ein eine una",
     S.QUANTIFIER: "all both each every one of last single rest piece bunch like",
     S.ADVERB: "absolute absolutely actually also always big biggest bloody complete completely "
     "damn definitely fucking literally little personally real really so still such too total "
@@ -95,72 +101,117 @@ GRAMMAR_WORDS = {
     S.ONLY: "only just merely but",
     S.OPINION: "think thinks thought believe believes mean meant do does did ca can could",
     S.REPORT: "according alleged claimed claims quoted reported said say says saying screamed "
-    "shouted testified threatened told wrote yelled dit sagte dijo",
+    "shouted testified threatened told wrote yelled accused admitted confessed denied denies "
+    "feared fears warned warns dit sagte dijo",
     S.QUOTE: '" “ ” « »',
-    S.CLAUSE_END: ", ; : although because however if unless until when while mais aber pero",
+    S.CLAUSE_END: ", ; : although because however until when while mais aber pero",
+    S.CONDITION: "if unless whether",
 }
 
-BREAKS = {S.CLAUSE_END, S.SENTENCE_END, S.QUOTE}
+CLAUSE_ENDS = [S.CLAUSE_END, S.CONDITION, S.SENTENCE_END]
+BREAKS = {*CLAUSE_ENDS, S.QUOTE}
+# Words that a pattern either names or reads like any unknown word.
+PLAIN = {S.OTHER, S.LINK, S.OFF, S.SCORN, S.GET}
+# After these a word was no phrase's last, as in 'a pig farmer' and 'screw off the lid'.
+CONTINUATIONS = {S.OTHER, S.ARTICLE, S.POSSESSIVE}
 ABUSE = {S.EPITHET, S.SLIGHT, S.LIKENESS}
 COPULAS = {S.COPULA, S.PAST}
-MODIFIERS = {S.ADVERB, S.NEGATION, S.NO, S.ONLY, S.QUANTIFIER}
+MODIFIERS = {S.ADVERB, S.NEGATION, S.NO, S.ONLY, S.QUANTIFIER, S.TIME}
 PREDICATES = {S.EPITHET: Find.CALLED, S.SLIGHT: Find.DESCRIBED, S.LIKENESS: Find.LIKENED}
 MENTION_WEIGHT, PATTERN_WEIGHT, THREAT_WEIGHT, INTENSIFIED = 0.3, 1.5, 4.0, 1.5
 DENIED, REPORTED = 0.01, 0.02
 # A find needs one of these in its sentence.
-CUES = [*ABUSE, S.CURSE, S.VIOLENCE, S.ROUGHNESS, S.DAMAGE, S.DEATH]
+CUES = [*ABUSE, S.CURSE, S.SCORN, S.VIOLENCE, S.ROUGHNESS, S.DAMAGE, S.DEATH]
 
 # A transducer maps its state, a symbol and what those before it found there to its next state, a
 # find and a weight. It starts in state 0 and is back there after each sentence. Weights multiply.
 Transducer = Callable[[Hashable, Symbol, Find], tuple[Hashable, Find, float]]
 
 
+# Patterns that count only if their phrase ends with them, which the next symbol shows.
+_PENDING = {"likened": Find.LIKENED, "hailed": Find.ADDRESSED}
+# By place, the symbols that end a pattern aimed at the reader or leave one pending.
+_ADDRESSES = {
+    ("curse", S.ADDRESSEE),
+    ("curse", S.SELF),
+    # The predicate comes first: 'what an idiot you are', 'how dumb are you', 'idiots like you'.
+    ("exclaimed", S.ADDRESSEE),
+    ("asked", S.ADDRESSEE),
+    ("compared", S.ADDRESSEE),
+}
+_HAILS = {("curse", S.OFF), ("vocative", S.SCORN), ("vocative", S.LIKENESS)}
+
+
+def _read_abuse(place: str, symbol: Symbol, weight: float) -> tuple[Hashable, Find, float]:
+    if place in ("copula", "phrase") and symbol == S.LIKENESS:
+        return ("likened", weight > PATTERN_WEIGHT), Find.NONE, 1.0
+    if place in ("copula", "phrase") or (place == "adjective" and symbol == S.EPITHET):
+        return (place, False), PREDICATES[symbol], weight
+    if place == "vocative" or (place == "you" and symbol == S.EPITHET):
+        return (place, False), Find.ADDRESSED, weight
+    if place in ("start", "slighted", "described"):
+        place = {S.EPITHET: "exclaimed", S.SLIGHT: "described"}.get(symbol, "slighted")
+    elif place != "exclaimed":
+        place = "named" if symbol == S.EPITHET else "you" if place == "you" else "inside"
+    return (place, False), Find.MENTION, MENTION_WEIGHT
+
+
+def _next_place(place: str, symbol: Symbol) -> str:
+    """Where in a clause a word that is no abuse leads."""
+    if place == "described" and symbol in (S.COPULA, S.OPINION):
+        return "asked"
+    if place in ("exclaimed", "named") and symbol == S.QUANTIFIER:
+        return "compared"
+    if symbol in COPULAS or (symbol, place) == (S.ADDRESSEE, "copula"):
+        return "copula"
+    if symbol in (S.CURSE, S.POSSESSIVE):
+        return "curse" if symbol == S.CURSE else "your"
+    if symbol == S.ARTICLE and place in ("copula", "your"):
+        # 'your an idiot' is a common spelling of "you're an idiot".
+        return "phrase"
+    if symbol == S.OTHER and place == "phrase":
+        # One unknown word may stand before the noun, as in 'are a lazy idiot'.
+        return "adjective"
+    if symbol == S.ADDRESSEE:
+        # 'you' that opens a clause addresses someone; later on it is more often an object.
+        return "vocative" if place == "start" else "you"
+    if symbol in (S.ARTICLE, S.AND):
+        return place if place in ("start", "copula", "phrase") else "inside"
+    stays = symbol in MODIFIERS or (symbol == S.PEOPLE and place in ("vocative", "you"))
+    return place if stays else "inside"
+
+
 def insult(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
-    """Abuse after a copula, straight after 'you', or as a whole clause. Any other is a mention."""
+    """Abuse after a copula, next to 'you', or as a whole clause. Any other is a mention."""
     place, is_intensified = state or ("start", False)
+    weight = PATTERN_WEIGHT * (INTENSIFIED if is_intensified else 1)
+    if place in _PENDING and symbol not in CONTINUATIONS:
+        return 0 if symbol in BREAKS else ("inside", False), _PENDING[place], weight
     if symbol in BREAKS:
-        is_exclaimed = place == "exclaimed" or (place, symbol) == ("slighted", S.SENTENCE_END)
-        return 0, Find.EXCLAIMED if is_exclaimed else find, PATTERN_WEIGHT if is_exclaimed else 1.0
-
-    if symbol in ABUSE:
-        weight = PATTERN_WEIGHT * (INTENSIFIED if is_intensified else 1)
-        if place in ("copula", "phrase") or (place == "adjective" and symbol == S.EPITHET):
-            return (place, False), PREDICATES[symbol], weight
-        if place == "vocative" or (place == "you" and symbol == S.EPITHET):
-            return (place, False), Find.ADDRESSED, weight
-        if place in ("start", "slighted"):
-            place = "exclaimed" if symbol == S.EPITHET else "slighted"
-        return (place, False), Find.MENTION, MENTION_WEIGHT
-
-    if place == "curse" and symbol in (S.ADDRESSEE, S.SELF):
+        is_alone = place in ("slighted", "described") and symbol == S.SENTENCE_END
+        if is_alone or place == "exclaimed":
+            return 0, Find.EXCLAIMED, PATTERN_WEIGHT
+        return 0, find, 1.0
+    if (place, symbol) in _HAILS:
+        return ("hailed", is_intensified), find, 1.0
+    if (place, symbol) in _ADDRESSES:
         return ("vocative", False), Find.ADDRESSED, PATTERN_WEIGHT
-
-    if symbol in COPULAS or (symbol, place) == (S.ADDRESSEE, "copula"):
-        place = "copula"
-    elif symbol == S.CURSE:
-        place = "curse"
-    elif (symbol, place) in [(S.ARTICLE, "copula"), (S.OTHER, "phrase")]:
-        # One unknown word may stand before the noun, as in 'are a lazy idiot'.
-        place = "phrase" if symbol == S.ARTICLE else "adjective"
-    elif symbol == S.ADDRESSEE:
-        # 'you' that opens a clause addresses someone; later on it is more often an object.
-        place = "vocative" if place in ("start", "exclaimed") else "you"
-    elif symbol in (S.ARTICLE, S.AND):
-        place = place if place in ("start", "copula", "phrase") else "inside"
-    elif symbol not in MODIFIERS and not (symbol == S.PEOPLE and place in ("vocative", "you")):
-        place = "inside"
-    is_intensified = place != "inside" and (is_intensified or symbol == S.ADVERB)
-    return (place, is_intensified), find, 1.0
+    if symbol in ABUSE:
+        return _read_abuse(place, symbol, weight)
+    place = _next_place(place, symbol)
+    return (place, place != "inside" and (is_intensified or symbol == S.ADVERB)), find, 1.0
 
 
 # The threat automaton. A symbol that a state does not list is read as 'idle' reads it.
 _ACTS = {S.VIOLENCE: "violent", S.ROUGHNESS: "rough", S.DAMAGE: "damage"}
 _PERSONS = (S.ADDRESSEE, S.SOMEONE, S.PEOPLE, S.SELF)
 _ERRANDS = {
-    **dict.fromkeys((S.OTHER, S.TO, S.AT, S.ARTICLE, S.POSSESSIVE, S.SELF, S.PEOPLE), "errand"),
+    **dict.fromkeys((*PLAIN, S.TO, S.AT, S.ARTICLE, S.POSSESSIVE, S.SELF, S.PEOPLE), "errand"),
     **dict.fromkeys((S.ADDRESSEE, S.SOMEONE), "intended"),
     S.AND: "intent",
 }
+_ORDERS = {S.VIOLENCE: "violent", S.ROUGHNESS: "urged", S.DAMAGE: "urged", S.AND: "order"}
+_MISHAPS = dict.fromkeys((*PLAIN, S.AT, S.ARTICLE, S.POSSESSIVE, S.BODY), "mishap")
 THREAT_MOVES = {
     "idle": {
         S.SPEAKER: "speaker",
@@ -169,16 +220,17 @@ THREAT_MOVES = {
         S.ADDRESSEE: "victim",
         S.WISH: "wish",
     },
-    # An order: 'kill them all', 'go die'.
-    0: {S.VIOLENCE: "violent", S.AND: "order", S.INTENT: "intent"},
-    "order": {S.VIOLENCE: "violent", S.AND: "order", S.DEATH: "found"},
+    # An order: 'kill them all', 'go die', 'go to hell', 'hang yourself'.
+    0: {**_ORDERS, S.INTENT: "intent"},
+    "order": {**_ORDERS, S.TO: "order", S.DEATH: "dying"},
+    "urged": {S.SELF: "object", S.AT: "order"},
     # An announcement: 'I will hurt you', 'we are killing you', 'I will find you and shoot you'.
     "speaker": {**dict.fromkeys((S.INTENT, S.COPULA, S.OUGHT), "intent"), S.VIOLENCE: "boast"},
     "third": {S.INTENT: "intent", S.COPULA: "intent", S.OUGHT: "doomed"},
     "boast": {S.ADDRESSEE: "found"},
     "intent": {**_ERRANDS, **_ACTS, S.INTENT: "intent", S.TO: "intent"},
     "errand": _ERRANDS,
-    "intended": {**_ERRANDS, S.TO: "intended", S.DEATH: "found"},
+    "intended": {**_ERRANDS, S.TO: "intended", S.DEATH: "dying", S.VIOLENCE: "dying"},
     "violent": {**dict.fromkeys(_PERSONS, "found"), S.POSSESSIVE: "whose", S.ARTICLE: "violent"},
     "rough": {**dict.fromkeys(_PERSONS, "object"), S.POSSESSIVE: "whose"},
     "damage": {S.POSSESSIVE: "whose", S.SOMEONE: "whose"},
@@ -187,15 +239,24 @@ THREAT_MOVES = {
     "where": {S.ARTICLE: "where", S.POSSESSIVE: "where", S.BODY: "found", S.DEATH: "found"},
     # A wish: 'you should be shot', 'you deserve to die', 'I hope you die', 'you are dead'.
     "victim": {S.OUGHT: "doomed", S.INTENT: "fated", S.COPULA: "fated", S.PEOPLE: "victim"},
-    "fated": {S.INTENT: "fated", S.TO: "fated", S.DEATH: "found"},
+    "fated": {
+        **dict.fromkeys((S.INTENT, S.TO), "fated"),
+        **dict.fromkeys((S.COPULA, S.GET), "made"),
+        S.DEATH: "dying",
+    },
+    "made": {S.VIOLENCE: "dying", S.DEATH: "dying"},
     "wish": {**dict.fromkeys(_PERSONS, "doomed"), S.ARTICLE: "wish", S.POSSESSIVE: "wish"},
     "doomed": {
+        **_MISHAPS,
         **dict.fromkeys((S.TO, S.AND, S.INTENT), "doomed"),
-        S.COPULA: "passive",
+        **dict.fromkeys((S.COPULA, S.GET), "passive"),
+        **dict.fromkeys((S.ROUGHNESS, S.DAMAGE), "urged"),
         S.DEATH: "found",
         S.VIOLENCE: "violent",
     },
-    "passive": dict.fromkeys((S.VIOLENCE, S.ROUGHNESS, S.DEATH), "found"),
+    "passive": {**_MISHAPS, **dict.fromkeys((S.VIOLENCE, S.ROUGHNESS, S.DEATH), "found")},
+    # 'I hope you get ill and die'.
+    "mishap": {**_MISHAPS, S.AND: "order"},
 }
 
 
@@ -205,6 +266,10 @@ def threat(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find,
         # 'shoot you an email' goes on with a second object, which a threat does not have.
         is_threat = symbol not in (S.ARTICLE, S.AT, S.TO, S.POSSESSIVE, S.ADDRESSEE)
         following = 0 if symbol in BREAKS else "where" if symbol in (S.AT, S.TO) else "errand"
+    elif state == "dying":
+        # 'dead right', 'die of laughter' and 'help you kill the process' go on to mean no harm.
+        is_threat = symbol not in (*CONTINUATIONS, S.QUANTIFIER)
+        following = 0 if symbol in BREAKS else "idle"
     elif symbol in BREAKS or symbol in MODIFIERS:
         return 0 if symbol in BREAKS else state, find, 1.0
     else:
@@ -224,11 +289,14 @@ SUBJECT_WEIGHTS = {
 
 def target(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
     """What is said of the reader weighs most, and what is said of a thing or of oneself least."""
-    subject, is_in_phrase = state or (S.OTHER, False)
+    subject, is_in_phrase, follows_your = state or (S.OTHER, False, False)
     weight = SUBJECT_WEIGHTS[subject].get(find, 1.5 if find == Find.ADDRESSED else 1.0)
     if symbol in BREAKS:
         return 0, find, weight
-    if symbol in SUBJECT_WEIGHTS and not (symbol == S.OTHER and is_in_phrase):
+    symbol = S.OTHER if symbol in PLAIN else symbol
+    if follows_your and symbol == S.ARTICLE:
+        subject = S.ADDRESSEE
+    elif symbol in SUBJECT_WEIGHTS and not (symbol == S.OTHER and is_in_phrase):
         subject, is_in_phrase = symbol, False
     elif symbol == S.PEOPLE:
         subject = subject or S.SOMEONE
@@ -238,7 +306,7 @@ def target(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find,
         # The phrase turns out to be a new subject, as in 'I think the plan is stupid'.
         subject, is_in_phrase = S.OTHER, False
     is_in_phrase = bool(subject) and (symbol == S.ARTICLE or is_in_phrase)
-    return (subject, is_in_phrase), find, weight
+    return (subject, is_in_phrase, symbol == S.POSSESSIVE), find, weight
 
 
 def negation(scope: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
@@ -255,22 +323,28 @@ def negation(scope: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Fin
         scope = scope if symbol in ABUSE or symbol == S.ADVERB else 0
     elif scope and (symbol == S.ARTICLE or (scope, symbol) == ("phrase", S.OTHER)):
         scope = "phrase" if symbol == S.ARTICLE else "not"
-    elif symbol in BREAKS or symbol in (S.OTHER, S.ONLY, S.AND):
+    elif symbol in BREAKS or symbol in (*PLAIN - {S.GET}, S.ONLY, S.AND):
         scope = 0
     return scope, find, weight
 
 
 def reported_speech(state: Hashable, symbol: Symbol, find: Find) -> tuple[Hashable, Find, float]:
-    """Words in quotes, or after a verb of saying, count little, unless the speaker said them."""
-    weight = REPORTED if find and state in ("reported", "quoted") else 1.0
+    """Words in quotes, or after a verb of saying, count little, unless the speaker said them.
+
+    So does a predicate that an 'if' only supposes, up to a second 'you', which opens a new clause.
+    """
+    is_supposed = state in ("if", "if you") and find in PREDICATES.values()
+    weight = REPORTED if is_supposed or (find and state in ("reported", "quoted")) else 1.0
     if symbol == S.SENTENCE_END:
         state = 0
     elif symbol == S.QUOTE:
         state = {"quoted": 0, "own words": "own quote", "own quote": 0}.get(state, "quoted")
     elif state in ("quoted", "own quote"):
         pass
-    elif symbol == S.CLAUSE_END:
-        state = 0
+    elif symbol in CLAUSE_ENDS:
+        state = "if" if symbol == S.CONDITION else 0
+    elif state in ("if", "if you") and symbol in (S.ADDRESSEE, S.SPEAKER):
+        state = "speaker" if symbol == S.SPEAKER else "if you" if state == "if" else 0
     elif symbol == S.REPORT and state != "own words":
         state = "own words" if state == "speaker" else "reported"
     elif state in (0, "speaker"):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skirmish.llm.corpus import Words, labelled_sample, small_batches, split_words
 from skirmish.llm.masked_words import Unmasker
 from skirmish.llm.toxic_grammar import (
+    CLAUSE_ENDS,
     CUES,
     EPITHETS,
     GRAMMAR_WORDS,
@@ -35,8 +36,10 @@ from skirmish.llm.toxic_grammar import (
 from skirmish.sources.storage import ensure_checkpoint_dir
 
 WORD = r"[^\W\d_]+"
+# Contractions are cut in two, also those typed without their apostrophe.
+CONTRACTION = rf"{WORD}(?=n't)|n't|'(?:re|ll|m|s|d|ve)\b|you(?=re\b)|u(?=r\b)"
 # A quote that follows a sentence's last mark closes with that sentence.
-TOKEN = rf"""{WORD}(?=n't)|n't|'(?:re|ll|m|s|d|ve)\b|{WORD}|[.!?]+["”»]?|[,;:"“”«»]"""
+TOKEN = rf"""{CONTRACTION}|{WORD}|[.!?]+["”»]?|[,;:"“”«»]"""
 # How far the mere mention of a known word is trusted until labels say more.
 SEED_LEXICON = dict.fromkeys(EPITHETS, 1.0) | dict.fromkeys(SLIGHTS + LIKENESSES, 0.25)
 # The words that are read through a mask. Curses come first, so that 'f***' is not read as 'fool'.
@@ -120,7 +123,7 @@ def matched_clauses(text: Column, lexicon: dict[str, float]) -> Column:
             weights = arc_weights[states, read]
             weights *= np.where(is_mention, strengths[tokens.ids[places]], 1)
 
-            clause_ends = np.flatnonzero(is_last | (symbols == Symbol.CLAUSE_END))
+            clause_ends = np.flatnonzero(np.isin(symbols, CLAUSE_ENDS, kind="table"))
             totals, patterns, evidence = (
                 np.bincount(np.searchsorted(clause_ends, places), values, len(clause_ends))
                 for values in (weights, weights * ~is_mention, -np.expm1(-weights))

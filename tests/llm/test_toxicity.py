@@ -30,6 +30,11 @@ HARMLESS = """
     You are not a lazy idiot. | I am a lazy idiot. | I don't want you to die. | I will be shot.
     I think the plan is stupid. | We must stop people who kill children. | Screw the lid on.
     You are not an 1d1ot. | I will k1ll the process. | Your belt is looser. | You are a b2b firm.
+    You are a pig farmer. | You are a trash collector. | You are dead right. | Screw off the lid.
+    You will die of laughter. | If you think he is an idiot, you are wrong. | You suck the air in.
+    He denied that he would kill her. | She feared that he would kill her. | Hang your coat here.
+    I will help you kill the process. | Cut yourself some slack. | She is drop dead gorgeous.
+    The garbage can you bought is full. | I hope you get well soon. | You will not be killed.
 """
 TOXIC = """
     I will kill all of you. | I am killing you tonight. | No you idiot. | I said you are an idiot.
@@ -44,6 +49,12 @@ TOXIC = """
     I'd love to punch you in the face. | They should all be killed. | Screw you.
     I will not stop until I kill you. | I will beat you to death. | You are trash.
     You are an id1ot. | F*** you! | I will k.i.l.l y0u. | You are so stuuuupid. | Shut up, a$$hole.
+    What an idiot you are. | Only an idiot like you would write this. | How stupid can you be?
+    Idiots like you should not vote. | How dumb are you? | Fuck off. | You suck. | Drop dead.
+    U r an idiot. | ur stupid | youre an idiot | your an idiot | Ima kill u. | Go hang yourself.
+    I will have you killed. | You're going to get stabbed. | You will be killed. | Go to hell.
+    I hope you get ill and die. | I hope you burn in hell. | You are a coward who hides.
+    If you believe that you are an idiot. | You are a disgrace to your family. | You pig!
 """
 
 
@@ -146,7 +157,7 @@ def test_the_scoring_pass_equals_a_plain_reading_of_every_word(spark, spread_out
             weight *= lexicon[abusive[word]] if find == Find.MENTION else 1
             clauses[-1][find == Find.MENTION] += weight
             weights.append(weight)
-            clauses += [[0.0, 0.0]] * (symbol in (Symbol.CLAUSE_END, Symbol.SENTENCE_END))
+            clauses += [[0.0, 0.0]] * (symbol in toxic_grammar.CLAUSE_ENDS)
         evidence = sum(1 - math.exp(-weight) for weight in sorted(weights)[:-1])
         expected += [len(words), sum(map(any, clauses)), evidence, max(max(clauses)[0], *weights)]
     docs = as_documents(spark, list(enumerate(map(" ".join, texts))))
