@@ -14,10 +14,12 @@ have the same figures, so each pair is stored once and a context has its number,
 The model is a table of *blocks*, each a range of the keys, and their number grows with the corpus.
 Counts travel as one array per batch and block, so a frequent n-gram costs one entry per batch.
 A model that is too large to broadcast is taken apart: the filter, its smaller part, still goes to
-the workers while it fits, and whatever does not fit is looked up by a shuffle.
+the workers while it fits, and whatever does not fit is looked up by a shuffle. The counts' shuffle
+files are freed once the model is stored, so that training and scoring never need disk together.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +57,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 CHUNK_COMPRESSION_LEVEL = 6
 # The last profile of a loaded model, whose figures are 0.
 UNSEEN = -1
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BLOCK_SCHEMA = (
     "block long, contexts array<long>, totals array<long>, successors array<long>, bits binary"
@@ -201,6 +204,24 @@ def _fill_filter(ngrams: np.ndarray, counts: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the queries built here as soon as each has run.
+
+    They would otherwise stay until the JVM happens to collect their plans. That is safe for a query
+    that ends in a checkpoint, since a lost executor's work is then read again from there.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
     """Count the n-grams of all whole texts, up to ``order`` tokens long, and build the model.
 
@@ -250,18 +271,19 @@ def train_language_model(docs: DataFrame, order: int = 2) -> BloomModel:
         return finished.append_column("n_bytes", pa.array([finished.nbytes]))
 
     size_fields = "n_tokens long, n_types long, n_bytes long"
-    blocks = (
-        docs.select("text")
-        .mapInArrow(
-            count_batches,
-            "block long, contexts array<long>, following array<int>, counts array<byte>",
+    with _releasing_shuffles(docs.sparkSession):
+        blocks = (
+            docs.select("text")
+            .mapInArrow(
+                count_batches,
+                "block long, contexts array<long>, following array<int>, counts array<byte>",
+            )
+            .groupBy("block")
+            .applyInArrow(build_filter, BLOCK_SCHEMA)
+            .groupBy("block")
+            .applyInArrow(finish_block, f"{BLOCK_SCHEMA}, profiles array<int>, {size_fields}")
+            .checkpoint()
         )
-        .groupBy("block")
-        .applyInArrow(build_filter, BLOCK_SCHEMA)
-        .groupBy("block")
-        .applyInArrow(finish_block, f"{BLOCK_SCHEMA}, profiles array<int>, {size_fields}")
-        .checkpoint()
-    )
     sizes = blocks.agg(*map(F.sum, ["n_tokens", "n_types", "n_bytes", F.length("bits")])).first()
     return BloomModel(blocks, order, shift, *[size or 0 for size in sizes])
 

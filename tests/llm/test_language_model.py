@@ -1,6 +1,8 @@
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,34 @@ def test_all_lookups_agree_with_exact_counts(spark, spread_out, monkeypatch, ord
     assert broadcast[1].score < broadcast[1].base_score < broadcast[0].score
 
 
+def test_training_leaves_no_counts_in_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def new_bytes():
+        try:
+            return sum(path.stat().st_size for path in shuffle_files() - earlier)
+        except FileNotFoundError:
+            return math.inf
+
+    texts = [text_of(f"w{seed}x{k}" for k in range(500)) for seed in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    earlier = shuffle_files()
+
+    model = language_model.train_language_model(docs)
+
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while new_bytes() > model.n_bytes / 10 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert new_bytes() <= model.n_bytes / 10
+    assert spark.conf.get(language_model.SHUFFLE_CLEANUP) == "false"
+    scores = language_model.score_documents(docs, model, max_broadcast_bytes=0).collect()
+    assert [row.n_known for row in scores] == [501] * 100
+
+
 def test_the_filter_never_undercounts_and_seldom_overcounts():
     rng = np.random.default_rng(0)
     keys = rng.integers(0, 2**63, 60_000)
